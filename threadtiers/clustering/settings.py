@@ -1,0 +1,72 @@
+"""The parameters of a clustering."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+from threadtiers.functions.nearest import Place
+from threadtiers.functions.randomness import DEFAULT_SEED
+from threadtiers.plans.bounded import collect_bounded
+
+# The place of each centre, by cluster id.
+Centres = Mapping[int, Place]
+
+FEATURES = ("x", "y")
+
+# Defaults: the distance between neighbouring languages, the number of clusters, the summed
+# squared move below which a fit has converged, and the most iterations of a fit.
+DEFAULT_SPREAD = 50_000
+DEFAULT_K = 45
+DEFAULT_TOL = 20.0
+DEFAULT_MAX_ITER = 120
+# From this spread on, seeds are drawn per language.
+STRATIFIED_FROM_SPREAD = 500
+
+# Centres travel inside query plans, so their number is checked.
+MAX_CENTRES = 100_000
+
+
+@dataclass(frozen=True)
+class StopRule:
+    """Stop once an iteration's squared moves sum to less than ``tol``, or after ``max_iter``."""
+
+    tol: float = DEFAULT_TOL
+    max_iter: int = DEFAULT_MAX_ITER
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything that can be chosen about the clustering job."""
+
+    spread: int = DEFAULT_SPREAD
+    k: int = DEFAULT_K
+    stop: StopRule = StopRule()
+    seed: int = DEFAULT_SEED
+    expected_rows: int | None = None
+
+
+@dataclass(frozen=True)
+class Run:
+    """A named configuration in a study, with the start centres supplied for it, if any."""
+
+    name: str
+    spread: int
+    k: int
+    stop: StopRule = StopRule()
+    centres: Centres = field(default_factory=dict)
+
+
+def require_spread(spread: int) -> None:
+    """Refuse a spread that would not let a language be told from its x coordinate."""
+    if spread < 1:
+        raise ValueError(f"spread must be at least 1, not {spread}")
+
+
+def collect_centres(frame: DataFrame) -> Centres:
+    """Load a table of ``cluster_id``, ``x`` and ``y``."""
+    rows = set(collect_bounded(frame.select("cluster_id", *FEATURES), MAX_CENTRES, "centres"))
+    centres = {cluster_id: (x, y) for cluster_id, x, y in sorted(rows)}
+    if len(centres) < len(rows):
+        raise ValueError("a cluster id is given with two different places")
+    return centres

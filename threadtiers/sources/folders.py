@@ -1,0 +1,104 @@
+"""Folders and small files on any file system that the session can reach."""
+
+from __future__ import annotations
+
+import json
+import re
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadtiers.plans.bounded import local_frame
+
+
+class Folder:
+    """A folder, seen through Hadoop's file system API. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._location.getFileSystem(settings)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def make_child(self, name: str) -> Folder:
+        self._files.mkdirs(self._entry(name))
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def make_temporary_child(self, prefix: str) -> Folder:
+        """Make a folder under a new name, to be removed when the application ends."""
+        child = self.make_child(f"{prefix}-{uuid4().hex}")
+        self._files.deleteOnExit(child._location)
+        return child
+
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Move an entry to a name that is still free."""
+        if target.has(new_name) or not self._files.rename(
+            self._entry(name), target._entry(new_name)
+        ):
+            raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file, which appears whole or not at all."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, self, name)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+class Journal:
+    """Successive states of something small, as numbered JSON files with a single writer."""
+
+    _ENTRY = re.compile(r"(\d{10})\.json")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+        entries = filter(None, map(self._ENTRY.fullmatch, self.folder.names()))
+        self._last_seen = max((int(entry[1]) for entry in entries), default=0)
+
+    def last_number(self) -> int:
+        """The number of the latest entry, from 1; 0 while there is none."""
+        while self.folder.has(self._name(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
+    def latest(self) -> dict | None:
+        number = self.last_number()
+        return json.loads(self.folder.read_text(self._name(number))) if number else None
+
+    def add(self, state: dict) -> None:
+        self.folder.write_text(self._name(self.last_number() + 1), json.dumps(state) + "\n")
+
+    def frame(self, schema: str) -> DataFrame:
+        """All entries, one per row."""
+        spark = self.folder.spark
+        if not self.last_number():
+            return local_frame(spark, [], schema)
+        return spark.read.schema(schema).json(self.folder.path, mode="FAILFAST")
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
