@@ -117,7 +117,7 @@ def _candidates(rectangles: DataFrame, scores: DataFrame, fan_out: int) -> DataF
         .selectExpr("*", f"explode({blocks}) AS block")
         .join(at_first, [LABEL, "block"])
         .where("first BETWEEN first_from AND first_to AND first < second")
-        .withColumn("gain", sum(F.pow(total, 2) / count for count, total in _tier_totals()))
+        .withColumn("gain", sum(F.try_divide(F.pow(total, 2), n) for n, total in _tier_totals()))
     )
 
 
