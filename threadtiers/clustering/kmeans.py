@@ -12,6 +12,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 from threadtiers.clustering.assignment import places_of, with_centre
 from threadtiers.clustering.points import Totals, WeightedPoints
 from threadtiers.clustering.settings import DEFAULT_MAX_ITER, Centres, StopRule
+from threadtiers.clustering.tiling import TiledPoints
 from threadtiers.functions.nearest import is_whole, squared_distance
 from threadtiers.plans.bounded import local_frame
 from threadtiers.schemas import CENTRES
 
 logger = logging.getLogger(__name__)
 
+# A fit that goes past its first pass tiles its points if a pass makes this many comparisons.
+_WORTH_TILING = 200_000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -65,8 +70,9 @@ class Fit:
     def is_finished(self) -> bool:
         return self.converged or self.iterations >= max(self.stop.max_iter, 1)
 
-    def advanced(self, totals: Mapping[int, Totals], truncate: bool) -> Fit:
+    def advanced(self, totals: Mapping[int, Totals], whole_points: bool) -> Fit:
         """The fit after moving each centre to the mean of its cluster's ``totals``."""
+        truncate = whole_points and is_whole(places_of(self.centres))
         means = {i: t.truncated_mean() if truncate else t.mean() for i, t in totals.items()}
         sizes = {i: totals[i].size if i in totals else 0 for i in self.centres}
         step = Step(self.iterations + 1, self.centres, {**self.centres, **means}, sizes)
@@ -107,12 +113,13 @@ def resume_kmeans(
     on_step: Callable[[Fit], None] | None = None,
 ) -> Fit:
     """Carry a fit on to its end, or until it has had ``pause_after`` iterations in all."""
-    while not fit.is_finished and (pause_after is None or fit.iterations < pause_after):
-        (fit,) = _iterate(points, "0", [fit])
-        logger.info("%s", fit.steps[-1])
+    allowed = None if pause_after is None else max(pause_after - fit.iterations, 0)
+    latest = fit
+    for (latest,) in islice(_iterations(points, "0", [fit]), allowed):
+        logger.info("%s", latest.steps[-1])
         if on_step:
-            on_step(fit)
-    return fit
+            on_step(latest)
+    return latest
 
 
 def fit_many(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> list[Fit]:
@@ -120,9 +127,8 @@ def fit_many(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> list[F
 
     The column ``chosen`` holds the number of the fit that a point belongs to.
     """
-    while not all(fit.is_finished for fit in fits):
-        fits = list(_iterate(points, chosen, fits))
-    return list(fits)
+    *_, finished = list(fits), *_iterations(points, chosen, fits)
+    return finished
 
 
 def update_centres(points: WeightedPoints, centres: Centres) -> DataFrame:
@@ -165,9 +171,17 @@ def trace_until_stable(
     )
 
 
-def _iterate(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> Iterator[Fit]:
-    """Advance each unfinished fit by one iteration, all in a single pass."""
-    sets = [{} if fit.is_finished else fit.centres for fit in fits]
-    for fit, totals in zip(fits, points.totals_by(chosen, sets)):
-        truncate = points.is_whole and is_whole(places_of(fit.centres))
-        yield fit if fit.is_finished else fit.advanced(totals, truncate)
+def _iterations(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> Iterator[list[Fit]]:
+    """The fits after each pass, which advances every unfinished one by an iteration."""
+    tiled = None
+    while running := [fit for fit in fits if not fit.is_finished]:
+        comparisons = points.distinct * max(len(fit.centres) for fit in running)
+        if tiled is None and running[0].steps and comparisons >= _WORTH_TILING:
+            tiled = TiledPoints.of(points, chosen, len(fits))
+        sets = [{} if fit.is_finished else fit.centres for fit in fits]
+        found = tiled.totals(sets) if tiled else points.totals_by(chosen, sets)
+        fits = [
+            fit if fit.is_finished else fit.advanced(totals, points.is_whole)
+            for fit, totals in zip(fits, found)
+        ]
+        yield fits

@@ -92,7 +92,7 @@ def seed_runs(
     accepted = [run for run, status in statuses if status == "ok"]
     if not accepted:
         return refused
-    drawn = _draw_for_runs(known, accepted, len(vocabulary), seed)
+    drawn = _draw_for_runs(known, accepted, sizes, seed)
     return drawn.withColumn("status", F.lit("ok")).select(refused.columns).unionByName(refused)
 
 
@@ -125,13 +125,15 @@ def _status(run: Run, sizes: Mapping[int, int]) -> str:
     return "ok" if available >= run.k else "too_few_points"
 
 
-def _draw_for_runs(known: DataFrame, runs: Sequence[Run], languages: int, seed: int) -> DataFrame:
+def _draw_for_runs(
+    known: DataFrame, runs: Sequence[Run], sizes: Mapping[int, int], seed: int
+) -> DataFrame:
     orders = [
         {
             "run_name": run.name,
             "spread": run.spread,
             "strategy": strategy_for(run.spread),
-            "quota": run.k if strategy_for(run.spread) == UNIFORM else run.k // languages,
+            "quota": run.k if strategy_for(run.spread) == UNIFORM else run.k // len(sizes),
         }
         for run in runs
     ]
@@ -140,15 +142,14 @@ def _draw_for_runs(known: DataFrame, runs: Sequence[Run], languages: int, seed:
 
     # The rows that lead the shuffle overall are among those that lead it in their language.
     overall = Window.orderBy(random_rank(seed, "point_id"), "point_id")
-    pool = sample_up_to(known, "label_index", depth, "point_id", seed).withColumn(
-        "leads_overall", F.row_number().over(overall) <= depth
-    )
+    pool = sample_up_to(known, "label_index", depth, "point_id", seed, min(sizes.values()))
     stratified = F.col("strategy") == STRATIFIED
     luck = [random_rank(seed, "run_name", "point_id"), "point_id"]
     in_stratum = Window.partitionBy("run_name", F.when(stratified, F.col("label_index")))
     in_run = Window.partitionBy("run_name").orderBy("label_index", *luck)
     return (
-        pool.select("*", F.inline(constant(orders, order_type)))
+        pool.withColumn("leads_overall", F.row_number().over(overall) <= depth)
+        .select("*", F.inline(constant(orders, order_type)))
         .where(stratified | F.col("leads_overall"))
         .withColumn("pick", F.row_number().over(in_stratum.orderBy(*luck)))
         .where(F.col("pick") <= F.col("quota"))

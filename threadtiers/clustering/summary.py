@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.assignment import assign_clusters, places_of
+from threadtiers.clustering.assignment import places_of
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.clustering.settings import Centres, require_spread
 from threadtiers.functions.nearest import is_whole, squared_distance
@@ -21,6 +21,7 @@ from threadtiers.plans.ordering import (
     value_at_rank,
     weighted_medians,
 )
+from threadtiers.plans.skew import bounded_join
 from threadtiers.vocabulary import Vocabulary
 
 # An exact share is the true percent; a truncated one is 100 in a pure cluster and otherwise 0.
@@ -125,10 +126,26 @@ def cluster_quantiles(assigned: DataFrame, percents: Sequence[int] = (50, 90, 99
     )
 
 
-def cluster_outliers(rows: DataFrame, centres: Centres, key: str, n: int = 10) -> DataFrame:
-    """The ``n`` rows of each cluster that lie farthest from its centre, by ``place``."""
-    order = [F.desc("distance"), key]
-    return top_per_group(assign_clusters(rows, centres), ["cluster_id"], order, n, "place")
+def cluster_outliers(
+    rows: DataFrame, points: WeightedPoints, centres: Centres, key: str, n: int = 10
+) -> DataFrame:
+    """The ``n`` rows of each cluster that lie farthest from its centre, by ``place``.
+
+    ``points`` are those of ``rows``. Only rows at least as far out as a cluster's n-th farthest
+    point can be listed, so only those are ranked.
+    """
+    distance = squared_distance(points.features, "centre", "bigint" if points.is_whole else "double")
+    assigned = points.assign(centres).select(
+        *points.features, "cluster_id", F.expr(distance).alias("distance")
+    )
+    bars = (
+        top_per_group(assigned, ["cluster_id"], [F.desc("distance")], n, "place")
+        .groupBy("cluster_id")
+        .agg(F.min("distance").alias("bar"))
+    )
+    remote = bounded_join(assigned, bars, "cluster_id", len(centres)).where("distance >= bar")
+    candidates = bounded_join(rows, remote.drop("bar"), points.features, points.distinct)
+    return top_per_group(candidates, ["cluster_id"], [F.desc("distance"), key], n, "place")
 
 
 def centre_costs(points: WeightedPoints, centres: Centres) -> DataFrame:

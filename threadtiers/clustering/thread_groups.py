@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.assignment import assign_clusters
 from threadtiers.clustering.bisecting import learn_centres
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.clustering.settings import DEFAULT_K
 from threadtiers.operators.features import thread_features
 from threadtiers.plans.lineage import spooled
+from threadtiers.plans.skew import bounded_join
 
 MEASURES = ("question_score", "n_answers", "high_score")
 
 # Features are whole steps of a standard deviation. The grid is far finer than any cluster, and it
 # keeps the number of distinct points from growing with the number of threads.
-_STEPS_PER_DEVIATION = 32
+_STEPS_PER_DEVIATION = 16
 
 
 def cluster_threads(postings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -30,6 +30,7 @@ def cluster_threads(postings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         for name, log, (mean, deviation) in zip(MEASURES, logs, scales)
     }
     placed = threads.withColumns({name: steps.cast("bigint") for name, steps in features.items()})
-    learned = learn_centres(WeightedPoints.of(placed, list(features)), k)
-    centres = {cluster_id: tuple(map(round, place)) for cluster_id, place in learned.items()}
-    return assign_clusters(placed, centres, list(features)).select("id", *MEASURES, "cluster_id")
+    points = WeightedPoints.of(placed, list(features))
+    assigned = points.assign(learn_centres(points, k))
+    labelled = bounded_join(placed, assigned, points.features, points.distinct)
+    return labelled.select("id", *MEASURES, "cluster_id")

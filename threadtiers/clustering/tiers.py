@@ -74,7 +74,7 @@ def _numbered_scores(score_points: DataFrame) -> DataFrame:
 
     Sums are taken around the language's whole-number mean, which keeps their squares small.
     """
-    histogram = weigh_points(score_points, [LABEL, "score"]).selectExpr(
+    histogram = checkpointed(weigh_points(score_points, [LABEL, "score"])).selectExpr(
         "*", "1L AS one", "CAST(weight AS decimal(19, 0)) * score AS mass"
     )
     totals = running_totals(histogram, [LABEL], "score", ["one", "weight", "mass"])

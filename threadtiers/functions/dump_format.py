@@ -3,7 +3,8 @@
 A line is ``posting_type,id,accepted_answer_id,parent_id,score[,tag]``. It is split at every
 comma, with no quoting or trimming; trailing empty fields are dropped and fields after the tag are
 ignored. Spark's CSV reader cannot express this: it skips blank lines, strips quotes and refuses
-five-field lines.
+five-field lines. Casts cannot judge it either, as they accept padding. So one regular expression
+decides whether a line is well formed, ranges included, and only such lines are split and cast.
 """
 
 from typing import NamedTuple
@@ -12,59 +13,72 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _numbers_up_to(limit: int) -> str:
+    """A pattern for digits that are shorter than the limit, first differ downward, or equal it."""
+    digits = str(limit)
+    lower = (
+        f"{digits[:at]}[0-{int(digit) - 1}][0-9]{{{len(digits) - at - 1}}}"
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"(?=[0-9])0*+(?:[0-9]{{0,{len(digits) - 1}}}+|{'|'.join(lower)}|{digits})"
+
+
 class _NumberField(NamedTuple):
     name: str
-    data_type: str
+    bits: int
     optional: bool = False
 
+    @property
+    def pattern(self) -> str:
+        """Matches a valid field together with the comma or line end after it."""
+        half = 2 ** (self.bits - 1)
+        number = rf"\+?{_numbers_up_to(half - 1)}|-{_numbers_up_to(half)}"
+        return rf"(?>(?:{'|' if self.optional else ''}{number})(?:,|\z))"
+
 
 # The integer fields that open a line, in order. The tag follows them.
 _NUMBER_FIELDS = (
-    _NumberField("posting_type", "int"),
-    _NumberField("id", "bigint"),
-    _NumberField("accepted_answer_id", "bigint", optional=True),
-    _NumberField("parent_id", "bigint", optional=True),
-    _NumberField("score", "int"),
+    _NumberField("posting_type", 32),
+    _NumberField("id", 64),
+    _NumberField("accepted_answer_id", 64, optional=True),
+    _NumberField("parent_id", 64, optional=True),
+    _NumberField("score", 32),
 )
 _TAG = len(_NUMBER_FIELDS)
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-
-# Up to 9 digits always fit 32 bits and up to 18 fit 64, so a match is well formed for certain.
-_PLAIN_LINE = (
-    r"\A[+-]?[0-9]{1,9},[+-]?[0-9]{1,18},[0-9]{0,18},[0-9]{0,18},[+-]?[0-9]{1,9}(?:,|\z)"
-)
+_ENOUGH_FIELDS = rf"\A(?:[^,]*+,){{{len(_NUMBER_FIELDS) - 1}}},*+[^,]"
 
 
-def split_fields(line: Column) -> Column:
-    """The numbers, the tag, and everything after the tag as one last element."""
-    return F.split(line, ",", _TAG + 2)
+def is_well_formed(line: Column) -> Column:
+    return line.isNotNull() & _opens_with_valid_fields(line, len(_NUMBER_FIELDS))
 
 
 def line_fault(line: Column) -> Column:
-    """Why a line cannot be parsed: ``too_few_fields`` or ``bad_<field>``; null if it can.
-
-    One regular expression clears nearly all lines. Only the others are examined field by field.
-    """
-    fields = split_fields(F.rtrim(F.coalesce(line, F.lit("")), F.lit(",")))
-    fault = F.when(line.rlike(_PLAIN_LINE), F.lit(None).cast("string"))
-    fault = fault.when(F.size(fields) < len(_NUMBER_FIELDS), "too_few_fields")
-    for position, field in enumerate(_NUMBER_FIELDS):
-        text = F.get(fields, position)
-        # A cast alone would accept padding; the pattern alone would accept overflow.
-        valid = text.rlike(_INTEGER) & text.try_cast(field.data_type).isNotNull()
-        if field.optional:
-            valid = (text == "") | valid
-        fault = fault.when(~valid, f"bad_{field.name}")
+    """Why a malformed line is so: ``too_few_fields``, or ``bad_`` and its first invalid field."""
+    fault = F.when(line.isNull() | ~line.rlike(_ENOUGH_FIELDS), "too_few_fields")
+    for count, field in enumerate(_NUMBER_FIELDS, start=1):
+        fault = fault.when(~_opens_with_valid_fields(line, count), f"bad_{field.name}")
     return fault
 
 
+def split_fields(line: Column) -> Column:
+    """The numbers, the tag, and everything after the tag as one last element."""
+    return F.split(line, ",", _TAG + 2)
+
+
 def posting_columns(fields: Column) -> dict[str, Column]:
     """The typed posting columns, given the :func:`split_fields` of a well-formed line."""
-    columns = {
-        field.name: F.nullif(F.get(fields, position), F.lit("")).try_cast(field.data_type)
+    numbers = {
+        field.name: F.nullif(F.get(fields, position), F.lit("")).try_cast("bigint")
         for position, field in enumerate(_NUMBER_FIELDS)
     }
     tag, rest = F.get(fields, _TAG), F.get(fields, _TAG + 1)
-    tag_is_kept = (tag != "") | (F.btrim(rest, F.lit(",")) != "")
-    return columns | {"score": columns["score"].cast("bigint"), "tag": F.when(tag_is_kept, tag)}
+    return numbers | {
+        "posting_type": numbers["posting_type"].try_cast("int"),
+        "tag": F.when((tag != "") | (F.btrim(rest, F.lit(",")) != ""), tag),
+    }
+
+
+def _opens_with_valid_fields(line: Column, count: int) -> Column:
+    return line.rlike(r"\A" + "".join(field.pattern for field in _NUMBER_FIELDS[:count]))

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtiers.clustering.kmeans import fit_kmeans
+from threadtiers.clustering.kmeans import Fit
 from threadtiers.clustering.model import Model, ModelStore
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.clustering.seeding import draw_seeds, require_seedable
 from threadtiers.clustering.settings import Centres, Settings, require_spread
 from threadtiers.clustering.summary import cluster_summary
 from threadtiers.jobs.loading import load_dump
+from threadtiers.jobs.models import train
 from threadtiers.operators.features import posting_vectors, require_row_count
 from threadtiers.plans.bounded import local_frame
 from threadtiers.sources.report import write_report
@@ -47,7 +48,7 @@ def cluster_dump(
 
     Malformed lines go to the quarantine in ``<output>/loaded``, or fail the job if ``strict``.
     """
-    _require_runnable(vocabulary, settings, centres)
+    require_runnable(vocabulary, settings, centres)
     postings = load_dump(spark, dump, output, strict).postings()
     return cluster_postings(postings, output, vocabulary, settings, centres)
 
@@ -65,14 +66,12 @@ def cluster_postings(
     on the distinct points that this leaves. Every iteration's centres and moves are logged.
     Writes ``model``, ``summary`` and ``report`` in ``output``.
     """
-    _require_runnable(vocabulary, settings, centres)
+    require_runnable(vocabulary, settings, centres)
     points = WeightedPoints.of(posting_vectors(postings, vocabulary, settings.spread))
-    require_row_count(points.rows, settings.expected_rows)
-    seeds = draw_seeds(points, vocabulary, settings) if centres is None else centres
-    model = Model(fit_kmeans(points, seeds, settings.stop), vocabulary, settings.spread)
-    ModelStore(postings.sparkSession, f"{output}/model").save(model)
+    start = starting_model(points, vocabulary, settings, centres)
+    model = train(points, start, ModelStore(postings.sparkSession, f"{output}/model"))
     summary = cluster_summary(points, model.fit.centres, vocabulary, settings.spread)
-    return Clustering(seeds, model, publish_summary(summary, output))
+    return Clustering(start.fit.centres, model, publish_summary(summary, output))
 
 
 def publish_summary(summary: DataFrame, output: str) -> DataFrame:
@@ -82,8 +81,18 @@ def publish_summary(summary: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def _require_runnable(vocabulary: Vocabulary, settings: Settings, centres: Centres | None) -> None:
+def require_runnable(vocabulary: Vocabulary, settings: Settings, centres: Centres | None) -> None:
+    """Refuse bad settings before any data is read. With given centres, ``k`` is not used."""
     if centres is None:
         require_seedable(settings, vocabulary)
     else:
         require_spread(settings.spread)
+
+
+def starting_model(
+    points: WeightedPoints, vocabulary: Vocabulary, settings: Settings, centres: Centres | None
+) -> Model:
+    """Check the number of points, then start from ``centres`` or else from seeds drawn at random."""
+    require_row_count(points.rows, settings.expected_rows)
+    seeds = draw_seeds(points, vocabulary, settings) if centres is None else centres
+    return Model(Fit(seeds, settings.stop), vocabulary, settings.spread)

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.assignment import assign_clusters
 from threadtiers.clustering.kmeans import fit_kmeans
 from threadtiers.clustering.model import Model, ModelStore
 from threadtiers.clustering.points import WeightedPoints
@@ -47,22 +46,22 @@ def label_questions(
     A language's tiers number the clusters that hold its questions from 1, by the centre's score.
     ``vectors`` must have the model's vocabulary and spread; pass their ``points`` if at hand.
     """
-    centres = model.fit.centres
-    by_score = Window.partitionBy("x").orderBy("centre_y", "cluster_id")
+    points = points or WeightedPoints.of(vectors)
+    assigned = points.assign(model.fit.centres)
+    by_score = Window.partitionBy("x").orderBy(F.col("centre")[1], "cluster_id")
     tiers = (
-        (points or WeightedPoints.of(vectors))
-        .assign(centres)
-        .select("x", "cluster_id", F.col("centre")[1].alias("centre_y"))
+        assigned.select("x", "cluster_id", "centre")
         .distinct()
-        .select("x", "cluster_id", F.row_number().over(by_score).alias("tier"))
+        .select(
+            "x",
+            "cluster_id",
+            model.vocabulary.label_of(F.expr(f"x DIV {model.spread}")).alias("label"),
+            F.row_number().over(by_score).alias("tier"),
+        )
     )
-    most_tiers = len(model.vocabulary) * len(centres)
-    tiered = bounded_join(assign_clusters(vectors, centres), tiers, ["x", "cluster_id"], most_tiers)
-    labelled = tiered.select(
-        "id",
-        model.vocabulary.label_of(F.expr(f"x DIV {model.spread}")).alias("label"),
-        F.col("y").alias("high_score"),
-        "cluster_id",
-        "tier",
+    most_tiers = len(model.vocabulary) * len(model.fit.centres)
+    placed = bounded_join(assigned, tiers, ["x", "cluster_id"], most_tiers)
+    labelled = bounded_join(vectors, placed, points.features, points.distinct).select(
+        "id", "label", F.col("y").alias("high_score"), "cluster_id", "tier"
     )
     return Table(vectors.sparkSession, f"{output}/labelled").replace(labelled).read()

@@ -1,15 +1,17 @@
 """A fit that can be stopped at any moment and taken up again by another application."""
 
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.clustering.kmeans import Fit, resume_kmeans
-from threadtiers.clustering.model import Model, ModelStore
+from threadtiers.clustering.model import ModelStore
 from threadtiers.clustering.points import WeightedPoints
+from threadtiers.clustering.settings import Centres, Settings
+from threadtiers.jobs.clustering import require_runnable, starting_model
 from threadtiers.operators.features import posting_vectors, weigh_points
 from threadtiers.sources.table import Table
+from threadtiers.vocabulary import Vocabulary
 
 
 class ResumableFit:
@@ -19,20 +21,30 @@ class ResumableFit:
         self._folder = folder
         self._points = Table(spark, f"{folder}/points", "x bigint, y bigint, weight bigint")
         self._models = ModelStore(spark, f"{folder}/model")
+        self._held: WeightedPoints | None = None
 
     def has_begun(self) -> bool:
         return self._models.exists()
 
-    def begin(self, postings: DataFrame, start: Model) -> None:
+    def begin(
+        self,
+        postings: DataFrame,
+        vocabulary: Vocabulary = Vocabulary.of(),
+        settings: Settings = Settings(),
+        centres: Centres | None = None,
+    ) -> None:
         """Save the points of ``postings`` and the start. The postings are not needed afterwards."""
         if self.has_begun():
             raise FileExistsError(f"a fit has already begun in {self._folder}")
-        self._points.replace(weigh_points(posting_vectors(postings, start.vocabulary, start.spread)))
-        self._models.save(start)
+        require_runnable(vocabulary, settings, centres)
+        self._points.replace(weigh_points(posting_vectors(postings, vocabulary, settings.spread)))
+        self._held = None
+        self._models.save(starting_model(self.points(), vocabulary, settings, centres))
 
-    @cached_property
     def points(self) -> WeightedPoints:
-        return WeightedPoints.hold(self._points.read())
+        """The saved points."""
+        self._held = self._held or WeightedPoints.hold(self._points.read())
+        return self._held
 
     def run(self, pause_after: int | None = None) -> Fit:
         """Go on from the last saved iteration, saving each new one.
@@ -44,7 +56,7 @@ class ResumableFit:
         if model.fit.is_finished:
             return model.fit
         return resume_kmeans(
-            self.points,
+            self.points(),
             model.fit,
             pause_after,
             on_step=lambda fit: self._models.save(replace(model, fit=fit)),

@@ -9,6 +9,7 @@ from threadtiers.clustering.settings import DEFAULT_SPREAD, FEATURES, require_sp
 from threadtiers.functions.scalars import floored, holds
 from threadtiers.operators.scoring import answer_counts, high_score, high_scores
 from threadtiers.operators.threads import questions
+from threadtiers.plans.lineage import checkpointed
 from threadtiers.plans.ordering import running_totals
 from threadtiers.vocabulary import Vocabulary
 
@@ -52,7 +53,7 @@ def weigh_points(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFram
 
 def score_histogram(vectors: DataFrame) -> DataFrame:
     """Weighted points with ``at_or_below``: the weight at the same ``x`` and no higher ``y``."""
-    totals = running_totals(weigh_points(vectors), ["x"], "y")
+    totals = running_totals(checkpointed(weigh_points(vectors)), ["x"], "y")
     return totals.select("x", "y", "weight", F.col("weight_so_far").alias("at_or_below"))
 
 

@@ -1,18 +1,14 @@
 """Reports that compare the vocabulary's languages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtiers.functions.bitsets import bitset_has, bitset_of
+from threadtiers.functions.literals import constant
 from threadtiers.functions.scalars import percent, power_of_two_floor
 from threadtiers.operators.features import weigh_points
-from threadtiers.operators.scoring import (
-    answer_counts,
-    answered_questions,
-    distinct_answers,
-    high_score,
-    top_scores,
-)
-from threadtiers.operators.threads import answers, questions
+from threadtiers.operators.scoring import answered_questions, distinct_answers, high_score
+from threadtiers.operators.threads import answers, is_answer, is_question, questions, thread_rows
 from threadtiers.plans.bounded import local_frame
 from threadtiers.plans.lineage import checkpointed, spooled
 from threadtiers.plans.ordering import running_totals, top_per_group, weighted_medians
@@ -22,7 +18,7 @@ from threadtiers.vocabulary import Vocabulary
 
 def language_profile(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per ``label``: how many of its questions are answered, and how their best answers score."""
-    rows = _language_questions(postings, vocabulary, top_scores(postings))
+    rows = _language_questions(_thread_facts(postings, vocabulary), vocabulary)
     histogram = checkpointed(weigh_points(rows, ["label", "top_score"])).select("*", high_score())
     weight, answered = F.col("weight"), F.col("top_score").isNotNull()
     n_answered = F.sum(F.when(answered, weight))
@@ -44,10 +40,14 @@ def language_profile(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def thread_size_histogram(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per ``label`` and power-of-two class of thread length: questions, answers and mean score."""
+    per_answer = (
+        _thread_facts(postings, vocabulary)
+        .groupBy("question_id", "slot", "answer_id")
+        .agg(F.max("score").alias("score"))
+    )
     return (
-        _language_questions(postings, vocabulary, answer_counts(postings))
-        .fillna(0, ["n_answers"])
-        .select("label", power_of_two_floor("n_answers").alias("size_from"), "n_answers", high_score())
+        _language_questions(per_answer, vocabulary, F.count("answer_id").alias("n_answers"))
+        .select("*", power_of_two_floor("n_answers").alias("size_from"), high_score())
         .groupBy("label", "size_from")
         .agg(
             F.count("*").alias("n_questions"),
@@ -84,7 +84,7 @@ def high_score_percentiles(postings: DataFrame, vocabulary: Vocabulary) -> DataF
     answered = _answered_by_language(postings, vocabulary)
     scored = spooled(answered.select(*key, F.col("question_id").alias("id")), "scored-questions")
     so_far, in_all = F.col("weight_so_far"), F.col("weight_in_all")
-    ranks = running_totals(weigh_points(scored, key), ["label"], "high_score").select(
+    ranks = running_totals(checkpointed(weigh_points(scored, key)), ["label"], "high_score").select(
         *key,
         (in_all - so_far + 1).alias("place"),
         percent(so_far, in_all).alias("pct_at_or_below"),
@@ -125,15 +125,30 @@ def question_languages(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return known.groupBy("question_id").agg(F.min(vocabulary.index_of("tag")).alias("label_index"))
 
 
-def _language_questions(
-    postings: DataFrame, vocabulary: Vocabulary, per_thread: DataFrame, how: str = "left"
-) -> DataFrame:
-    """Each ``question_id`` once per ``label`` that it is tagged with, joined to ``per_thread``."""
-    known = questions(postings).where(vocabulary.contains("tag"))
-    labelled = known.select("question_id", F.col("tag").alias("label"))
-    return lookup_join(labelled, per_thread, "question_id", how).distinct()
+def _thread_facts(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What each row says about its thread: a question's language, or an answer's id and score."""
+    slot = vocabulary.slot_of(vocabulary.index_of("tag"))
+    return thread_rows(postings.where(is_answer() | vocabulary.contains("tag"))).select(
+        "question_id",
+        F.when(is_question(), slot).alias("slot"),
+        F.when(is_answer(), F.col("id")).alias("answer_id"),
+        F.when(is_answer(), F.col("score")).alias("score"),
+    )
+
+
+def _language_questions(facts: DataFrame, vocabulary: Vocabulary, *extra: Column) -> DataFrame:
+    """Each ``question_id`` once per ``label`` that it has, with its ``top_score``, if any.
+
+    Gathering a thread's languages and answers in one aggregate takes the place of a join.
+    """
+    threads = facts.groupBy("question_id").agg(
+        bitset_of("slot", len(vocabulary)).alias("slots"), F.max("score").alias("top_score"), *extra
+    )
+    labels = F.posexplode(constant(list(vocabulary.indexes), "array<string>"))
+    candidates = threads.select("*", labels.alias("slot", "label"))
+    return candidates.where(bitset_has("slots", "slot")).drop("slots", "slot")
 
 
 def _answered_by_language(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    answered = _language_questions(postings, vocabulary, top_scores(postings), "inner")
-    return answered.select("*", high_score())
+    rows = _language_questions(_thread_facts(postings, vocabulary), vocabulary)
+    return rows.where(F.col("top_score").isNotNull()).select("*", high_score())

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtiers.functions.randomness import DEFAULT_SEED, random_rank, uniform
-from threadtiers.functions.scalars import holds
 from threadtiers.operators.threads import question_ids, thread_rows
+from threadtiers.plans.lineage import checkpointed
 from threadtiers.plans.ordering import top_per_group
 from threadtiers.plans.skew import lookup_join
 
@@ -21,11 +21,19 @@ def sample_exact(rows: DataFrame, n: int, key: str, seed: int = DEFAULT_SEED) ->
     return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*order)) - 1)
 
 
-def sample_up_to(rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_up_to(
+    rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED, smallest_group: int = 0
+) -> DataFrame:
     """``n`` rows of each group, or all if it has fewer; ``draw_no`` counts from 0 in each.
 
     Sampling the union of two such samples gives the sample of the union of their inputs.
+
+    Knowing the size of the ``smallest_group`` spares the sort all but the head of the shuffle.
+    The head is cut so generously that the chance of its missing a draw is below e^-100.
     """
+    head = 2 * n + 200
+    if head < smallest_group:
+        rows = rows.where(uniform(seed, key) < head / smallest_group)
     drawn = top_per_group(rows, [by], [random_rank(seed, key), key], n, "draw_no")
     return drawn.withColumn("draw_no", F.col("draw_no") - 1)
 
@@ -33,16 +41,16 @@ def sample_up_to(rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT
 def sample_per_group(
     rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Exactly ``n`` rows of each group, with its ``group_size``. A smaller group fails the job.
+    """Exactly ``n`` rows of each group, with its ``group_size``; a smaller group is an error.
 
     Rows with a null in ``by`` belong to no group.
     """
-    too_few = F.format_string(
-        f"cannot draw {n} rows from group %s, which has %d", F.col(by).cast("string"), "group_size"
-    )
-    sizes = rows.groupBy(by).agg(F.count("*").alias("group_size"))
-    large_enough = sizes.where(holds(F.col("group_size") >= n, too_few))
-    return sample_up_to(rows, by, n, key, seed).join(large_enough, by)
+    rows = rows.where(F.col(by).isNotNull())
+    sizes = checkpointed(rows.groupBy(by).agg(F.count("*").alias("group_size")))
+    group, smallest = sizes.orderBy("group_size", by).first() or (None, n)
+    if smallest < n:
+        raise ValueError(f"cannot draw {n} rows where {by} is {group!r}: it has only {smallest}")
+    return sample_up_to(rows, by, n, key, seed, smallest).join(sizes, by)
 
 
 def sample_threads(postings: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadtiers.functions.scalars import floored
 from threadtiers.operators.threads import (
     answers,
+    flatten_threads,
     is_answer,
     is_question,
     question_ids,
@@ -64,12 +65,8 @@ def score_threads(threads: DataFrame, floor: int | None = 0) -> DataFrame:
 
     Pairs without a question or an answer score are skipped.
     """
-    # Zipping the two needed fields lets the scan skip the rest of each answer.
-    needed = threads.select(
-        F.col("pairs.question").alias("question"), F.col("pairs.answer.score").alias("answer_score")
-    )
     return (
-        needed.select(F.inline(F.arrays_zip("question", "answer_score")))
+        flatten_threads(threads, {"question": "question", "answer_score": "answer.score"})
         .where(F.col("question").isNotNull() & F.col("answer_score").isNotNull())
         .select("question.*", "answer_score")
         .groupBy(*RECORD)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtiers.functions.bitsets import bitset_of, bitset_size
 from threadtiers.functions.scalars import percent
 from threadtiers.functions.tags import split_tag_list
 from threadtiers.operators.scoring import answered_questions
@@ -29,13 +30,18 @@ def unknown_tags(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_tag_lists(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per question ``id``: the first language that a piece of its tags names, and how many do."""
-    pieces = questions(postings).select("id", F.explode(split_tag_list(F.col("tag"))).alias("piece"))
-    named = pieces.select("id", F.explode(vocabulary.loosely_named_by("piece")).alias("named"))
     first = F.min("named")
-    return named.groupBy("id").agg(
-        first.alias("label_index"),
-        vocabulary.label_of(first).alias("label"),
-        F.count_distinct("named").cast("int").alias("n_languages"),
+    return (
+        questions(postings)
+        .select("id", F.explode(split_tag_list(F.col("tag"))).alias("piece"))
+        .select("id", F.explode(vocabulary.loosely_named_by("piece")).alias("named"))
+        .withColumn("slot", vocabulary.slot_of(F.col("named")))
+        .groupBy("id")
+        .agg(
+            first.alias("label_index"),
+            vocabulary.label_of(first).alias("label"),
+            bitset_size(bitset_of("slot", len(vocabulary))).alias("n_languages"),
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """Questions, their answers, and the threads that the two make."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,16 @@ from threadtiers.schemas import ANSWER, QUESTION, RECORD
 # A longer thread is stored in several rows, so that no list outgrows a task's memory.
 MAX_PAIRS_PER_PIECE = 10_000
 
+# Ways to show a pair, as column names with their paths in the pair.
+WHOLE_RECORDS = {"question": "question", "answer": "answer"}
+MAIN_FIELDS = {
+    "question_score": "question.score",
+    "accepted_answer_id": "question.accepted_answer_id",
+    "tag": "question.tag",
+    "answer_id": "answer.id",
+    "answer_score": "answer.score",
+}
+
 
 def is_question() -> Column:
     return F.col("posting_type") == QUESTION
@@ -42,7 +54,7 @@ def thread_rows(postings: DataFrame) -> DataFrame:
 
 def question_ids(postings: DataFrame) -> DataFrame:
     """Each ``question_id`` once."""
-    return questions(postings).select("question_id").distinct()
+    return postings.where(is_question()).select(F.col("id").alias("question_id")).distinct()
 
 
 def question_answer_pairs(postings: DataFrame) -> DataFrame:
@@ -60,50 +72,47 @@ def group_threads(postings: DataFrame, max_pairs: int = MAX_PAIRS_PER_PIECE) ->
     """Nest the ``pairs`` of each ``question_id``, in no particular order.
 
     A thread takes several rows if it has over ``max_pairs`` pairs or would overfill a task.
-    Nesting reuses the partitioning of the join, so the pairs themselves are not shuffled again.
+    Nesting reuses the partitioning and order of the join, so the pairs are never shuffled.
     """
     share = ["question_id", SALT]
-    pair_no = F.row_number().over(Window.partitionBy(*share).orderBy("question_id"))
+    so_far = Window.partitionBy(*share).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         _salted_pairs(*_records(postings))
-        .withColumn("piece", F.ceil(pair_no / max_pairs))
+        .withColumn("piece", F.ceil(F.count("*").over(so_far) / max_pairs))
         .groupBy(*share, "piece")
         .agg(F.collect_list(F.struct("question", "answer")).alias("pairs"))
         .select("question_id", "pairs")
     )
 
 
-def flatten_threads(threads: DataFrame) -> DataFrame:
-    """One row per element of ``pairs``, with its place ``pair_no`` in the list, from 0."""
-    elements = threads.select("question_id", F.posexplode("pairs").alias("pair_no", "pair"))
-    return elements.select("question_id", "pair_no", "pair.question", "pair.answer")
+def flatten_threads(threads: DataFrame, fields: Mapping[str, str] = WHOLE_RECORDS) -> DataFrame:
+    """One row per element of ``pairs``: its place ``pair_no``, from 0, and its ``fields``.
+
+    The fields are picked before the lists are unnested, so that the scan can skip all others.
+    """
+    picked = (F.col(f"pairs.{path}").alias(name) for name, path in fields.items())
+    return (
+        threads.select("question_id", *picked)
+        .select("question_id", F.posexplode(F.arrays_zip(*fields)).alias("pair_no", "pair"))
+        .select("question_id", "pair_no", "pair.*")
+    )
 
 
 def describe_threads(threads: DataFrame) -> DataFrame:
     """Per thread, over all its pieces: pairs, question records, answer ids and summed scores."""
+    fields = {"question": "question", "answer_id": "answer.id", "answer_score": "answer.score"}
     return (
-        flatten_threads(threads)
+        flatten_threads(threads, fields)
         .groupBy("question_id")
         .agg(
             F.count("*").alias("n_pairs"),
             F.count_distinct("question").alias("n_versions"),
-            F.count_distinct("answer.id").alias("n_answers"),
-            F.sum("answer.score").alias("score_sum"),
+            F.count_distinct("answer_id").alias("n_answers"),
+            F.sum("answer_score").alias("score_sum"),
         )
     )
 
 
-def pair_fields() -> list[Column]:
-    """The fields of a pair that reports show, as flat columns."""
-    return [
-        F.col("question.score").alias("question_score"),
-        F.col("question.accepted_answer_id").alias("accepted_answer_id"),
-        F.col("question.tag").alias("tag"),
-        F.col("answer.id").alias("answer_id"),
-        F.col("answer.score").alias("answer_score"),
-    ]
-
-
 def _records(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     record = F.struct(*RECORD)
     return (

@@ -39,7 +39,7 @@ def running_totals(
 
     ``histogram`` has one row per group and value, and no null in ``by``. Each amount gains
     ``<amount>_so_far``, which includes the row itself, and ``<amount>_in_all``. Totals are first
-    run over ranges of values and then within each range.
+    run over ranges of values and then within each range, so the histogram is read twice.
     """
     ranged = histogram.withColumn("_range", F.shiftright(value, _RANGE_BITS))
     group = Window.partitionBy(*by)

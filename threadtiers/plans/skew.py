@@ -23,7 +23,7 @@ _HOT_SHARE = 0.5
 # Several salts per partition even out the collisions of hash partitioning.
 _SALTS_PER_PARTITION = 4
 
-_MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def hot_keys(frame: DataFrame, key: Sequence[str]) -> set[int]:
@@ -76,7 +76,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys are sought in
     ``probe``; pass one when a cheaper frame than ``rows`` has the same keys.
     """
-    key = [on] if isinstance(on, str) else list(on)
+    key = _names(on)
     if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in key):
         raise TypeError(f"both sides must have the same types in {key}, to hash alike")
     hot = set() if will_broadcast(lookup) else hot_keys(rows if probe is None else probe, key)
@@ -94,7 +94,7 @@ def bounded_join(
     Spark cannot tell that a ranked or aggregated frame is small before it has shuffled both sides.
     """
     if most_rows <= _MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), on)
+        return rows.join(F.broadcast(lookup), _names(on))
     return lookup_join(rows, lookup, on)
 
 
@@ -102,3 +102,7 @@ def will_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast a frame, so that a join shuffles nothing."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

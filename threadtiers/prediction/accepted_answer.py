@@ -34,7 +34,7 @@ def _terms(score: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class AcceptanceModel:
-    """A factor for each term of an answer's score."""
+    """The factors of the two terms of a score; an appeal is the exponential of their sum."""
 
     factors: tuple[float, ...] = (0.0, 0.0)
 
@@ -57,7 +57,8 @@ class AcceptanceModel:
 
     def with_probability(self, candidates: DataFrame) -> DataFrame:
         """Add each answer's chance of being the accepted one in its thread, given that one is."""
-        appeal = F.exp(sum(t * factor for t, factor in zip(_terms(F.col("score")), self.factors)))
+        up, down = self.factors
+        appeal = F.pow(F.abs("score") + 1, F.when(F.col("score") > 0, up).otherwise(down))
         threads = candidates.groupBy("question_id").agg(F.sum(appeal).alias("thread_appeal"))
         return (
             lookup_join(candidates, threads, "question_id")

@@ -35,8 +35,9 @@ def kmeans_until_stable(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Fit from the run ``wide`` and list the ten points of each cluster that fit it worst."""
     tables = Catalog(spark, folder)
-    fit = kmeans.fit_kmeans(*points_and_centres(tables, "wide"))
-    outliers = summary.cluster_outliers(score_vectors(tables, "wide"), fit.centres, "point_id")
+    points, start = points_and_centres(tables, "wide")
+    centres = kmeans.fit_kmeans(points, start).centres
+    outliers = summary.cluster_outliers(score_vectors(tables, "wide"), points, centres, "point_id")
     return outliers.select("cluster_id", "place", "point_id", "score", "distance")
 
 

@@ -35,7 +35,8 @@ def split_postings(spark: SparkSession, folder: str, output: str | None = None)
 def question_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pair every question row with each of its answer rows."""
     pairs = threads.question_answer_pairs(Catalog(spark, folder).postings())
-    return pairs.select("question_id", *threads.pair_fields())
+    fields = (F.col(path).alias(name) for name, path in threads.MAIN_FIELDS.items())
+    return pairs.select("question_id", *fields)
 
 
 def group_threads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -46,8 +47,7 @@ def group_threads(spark: SparkSession, folder: str, output: str | None = None) -
 
 def flatten_threads(spark: SparkSession, folder: str) -> DataFrame:
     """Unnest the archived threads into one row per pair."""
-    pairs = threads.flatten_threads(Catalog(spark, folder).thread_archive())
-    return pairs.select("question_id", "pair_no", *threads.pair_fields())
+    return threads.flatten_threads(Catalog(spark, folder).thread_archive(), threads.MAIN_FIELDS)
 
 
 def score_threads(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,14 +56,14 @@ def cluster_postings_restart(
     tables, output = Catalog(spark, folder), output_folder(spark, output)
     first_run = ResumableFit(spark, output)
     if not first_run.has_begun():
-        first_run.begin(tables.postings(), start_model(tables, "wide"))
+        first_run.begin(tables.postings(), tables.vocabulary(), centres=tables.start_centres("wide"))
     paused = first_run.run(pause_after).centres_frame(spark)
 
     second_run = ResumableFit(spark, output)
     fit = second_run.run()
     return (
         paused.selectExpr("cluster_id", "x AS saved_x", "y AS saved_y")
-        .join(centre_costs(second_run.points, fit.centres).drop("cost"), "cluster_id")
+        .join(centre_costs(second_run.points(), fit.centres).drop("cost"), "cluster_id")
         .withColumn("rounds", F.lit(fit.iterations))
     )
 

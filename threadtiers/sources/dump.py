@@ -5,7 +5,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtiers.functions.dump_format import line_fault, posting_columns, split_fields
+from threadtiers.functions.dump_format import (
+    is_well_formed,
+    line_fault,
+    posting_columns,
+    split_fields,
+)
 from threadtiers.functions.scalars import holds
 from threadtiers.schemas import RECORD
 
@@ -16,8 +21,12 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and unchanged ``line`` of every line of the text files at ``path``."""
-    text = spark.read.text(path)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), text.value.alias("line"))
+    return _as_lines(spark.read.text(path))
+
+
+def watch_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Like :func:`read_lines`, as a stream of the files that arrive; ``options`` go to the source."""
+    return _as_lines(spark.readStream.options(**options).text(path))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -35,17 +44,17 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def require_well_formed(lines: DataFrame) -> DataFrame:
     """The same lines, in a frame that fails at a malformed one and quotes it."""
-    fault = line_fault(F.col("line"))
-    message = F.format_string("malformed line (%s): '%s'", fault, F.col("line"))
-    return lines.where(holds(fault.isNull(), message))
+    line = F.col("line")
+    message = F.format_string("malformed line (%s): '%s'", line_fault(line), line)
+    return lines.where(holds(is_well_formed(line), message))
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add to every line its posting columns or, where it is malformed, the ``reason``."""
-    fields = F.when(F.col("reason").isNull(), split_fields(F.col("line")))
+    line = F.col("line")
     return (
-        lines.withColumn("reason", line_fault(F.col("line")))
-        .withColumn("_fields", fields)
+        lines.withColumn("_fields", F.when(is_well_formed(line), split_fields(line)))
+        .withColumn("reason", F.when(F.col("_fields").isNull(), line_fault(line)))
         .withColumns(posting_columns(F.col("_fields")))
         .select(*lines.columns, "reason", *RECORD)
     )
@@ -56,7 +65,7 @@ def parse_postings(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     if on_error == "fail":
         lines = require_well_formed(lines)
     elif on_error == "drop":
-        lines = lines.where(line_fault(F.col("line")).isNull())
+        lines = lines.where(is_well_formed(F.col("line")))
     else:
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
     fields = lines.select(split_fields(F.col("line")).alias("_fields"))
@@ -65,9 +74,14 @@ def parse_postings(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be parsed, unchanged, each with its ``reason``."""
-    return lines.withColumn("reason", line_fault(F.col("line"))).where(F.col("reason").isNotNull())
+    line = F.col("line")
+    return lines.where(~is_well_formed(line)).withColumn("reason", line_fault(line))
 
 
 def read_postings(spark: SparkSession, path: str, on_error: OnError = "fail") -> DataFrame:
     """Scan headerless text files as typed postings."""
     return parse_postings(read_lines(spark, path), on_error)
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")

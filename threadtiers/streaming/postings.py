@@ -1,14 +1,19 @@
-"""Streaming jobs over dump lines and postings."""
+"""Streaming jobs over dump lines and postings.
+
+A posting has no event time, and an answer may come at any time before or after its question, so
+what is known about a thread can never expire. These jobs therefore keep that knowledge in their
+Parquet tables, and not in state stores that would have to hold every thread on the executors.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers.jobs.loading import LoadedDump
 from threadtiers.operators.scoring import high_score
-from threadtiers.operators.threads import is_answer, is_question, thread_rows
+from threadtiers.operators.threads import answers, is_answer, is_question, question_ids, thread_rows
 from threadtiers.plans.skew import lookup_join
-from threadtiers.sources.table import SECTION, LatestRowTable, SectionedTable
-from threadtiers.streaming.job import StreamJob, first_arrivals, rebuild_state
+from threadtiers.sources.table import SECTION, MergedTable, SectionedTable, Table
+from threadtiers.streaming.job import StreamJob
 from threadtiers.vocabulary import Vocabulary
 
 
@@ -29,82 +34,91 @@ class DumpIngest(StreamJob):
 class PairMatcher(StreamJob):
     """Appends each distinct question, answer and answer score once, when both sides have come.
 
-    A stream-to-stream join would keep a whole thread in one partition of its state. Here the
-    state only tells what is new, and is keyed by the answer. Matching is a batch join, which can
-    split a hot thread: new answers meet all questions, and new questions meet waiting answers.
+    New answers meet all questions so far and are paired or left waiting; new questions release
+    the answers that wait for them. These are batch joins, which can split a hot thread, whereas
+    a stream-to-stream join would keep it in one partition.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "question_id bigint, answer_id bigint, answer_score bigint"
-        self._arrived = SectionedTable(spark, f"{output}/arrived", schema, ["questions", "answers"])
-        self._matched = SectionedTable(spark, f"{output}/matched", schema, ["pairs", "waiting"])
+        self._questions = Table(spark, f"{output}/questions", "question_id bigint")
+        self._answers = SectionedTable(
+            spark,
+            f"{output}/answers",
+            "question_id bigint, answer_id bigint, answer_score bigint",
+            ["paired", "waiting"],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sides = thread_rows(stream).select(
-            "question_id",
-            F.when(is_answer(), F.col("id")).alias("answer_id"),
-            F.when(is_answer(), F.col("score")).alias("answer_score"),
-        )
-        return first_arrivals(sides, sides.columns)
+        return stream.select("id", "posting_type", "parent_id", "score")
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        if self._arrived.has_batch(batch):
-            rebuild_state(rows)
-        side = F.when(F.col("answer_id").isNull(), "questions").otherwise("answers")
-        self._arrived.append(rows.withColumn(SECTION, side), batch)
-        if not self._matched.has_batch(batch):
-            self._matched.append(self._new_answers().unionByName(self._released_answers()), batch)
+        if self._answers.has_batch(batch):
+            return
+        # A repeat has an id of this batch, so stored files with only other ids need not be read.
+        ids = rows.agg(F.min("id"), F.max("id")).first()
+        asked = self._questions.read().where(F.col("question_id").between(*ids))
+        answered = self._answers.read().where(F.col("answer_id").between(*ids))
+
+        self._questions.append(question_ids(rows).join(asked, "question_id", "left_anti"), batch)
+        arrived = answers(rows).select("question_id", "id", "score").toDF(*answered.columns)
+        new = arrived.distinct().join(answered, answered.columns, "left_anti")
+        self._answers.append(self._placed(new, arrived).unionByName(self._released()), batch)
 
     def result(self) -> DataFrame:
-        return self._matched.section("pairs").read()
+        return self._answers.section("paired").read()
 
-    def _new_answers(self) -> DataFrame:
-        new = self._arrived.section("answers").read_last_write()
-        asked = self._arrived.section("questions").read()
-        paired = asked.select("question_id", F.lit("pairs").alias(SECTION))
-        return lookup_join(new, paired, "question_id", "left").fillna("waiting", [SECTION])
+    def _placed(self, new_answers: DataFrame, probe: DataFrame) -> DataFrame:
+        known = self._questions.read().withColumn(SECTION, F.lit("paired"))
+        placed = lookup_join(new_answers, known, "question_id", "left", probe)
+        return placed.fillna("waiting", [SECTION])
 
-    def _released_answers(self) -> DataFrame:
+    def _released(self) -> DataFrame:
         """A question is new only once, so its waiting answers are released only once."""
-        asked = self._arrived.section("questions").read_last_write().select("question_id")
-        waiting = self._matched.section("waiting").read()
-        return lookup_join(waiting, asked, "question_id").withColumn(SECTION, F.lit("pairs"))
+        waiting = self._answers.section("waiting").read()
+        released = lookup_join(waiting, self._questions.read_last_write(), "question_id")
+        return released.withColumn(SECTION, F.lit("paired"))
 
 
 class HighScoreTracker(StreamJob):
-    """Keeps a table of each answered question's high score, language and number of answer rows."""
+    """Keeps a table of each answered question's high score, language and number of answer rows.
 
-    output_mode = "update"
+    Questions and answers each contribute to their thread's row, which makes the order of their
+    arrival irrelevant. A batch costs as much as the threads that it touches.
+    """
 
     def __init__(self, spark: SparkSession, output: str, vocabulary: Vocabulary):
         super().__init__(spark, output)
         self._vocabulary = vocabulary
-        schema = "question_id bigint, label_index bigint, high_score bigint, n_answer_rows bigint"
-        self._scores = LatestRowTable(spark, f"{output}/scores", schema, "question_id")
+        self._scores = MergedTable(
+            spark,
+            f"{output}/scores",
+            "question_id bigint, is_asked boolean, label_index bigint, top_score bigint, "
+            "n_answer_rows bigint",
+            merge=_by_thread,
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """One aggregate over both kinds of rows stands in for a join, whichever comes first."""
-        return (
-            thread_rows(stream)
-            .groupBy("question_id")
-            .agg(
-                F.bool_or(is_question()).alias("is_asked"),
-                F.min(F.when(is_question(), self._vocabulary.index_of("tag"))).alias("label_index"),
-                F.max(F.when(is_answer(), F.col("score"))).alias("top_score"),
-                F.count_if(is_answer()).alias("n_answer_rows"),
-            )
-            .where(F.col("is_asked") & (F.col("n_answer_rows") > 0))
-            .select("question_id", "label_index", high_score(), "n_answer_rows")
+        return thread_rows(stream).select(
+            "question_id",
+            is_question().alias("is_asked"),
+            F.when(is_question(), self._vocabulary.index_of("tag")).alias("label_index"),
+            F.when(is_answer(), F.col("score")).alias("top_score"),
+            is_answer().cast("bigint").alias("n_answer_rows"),
         )
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        if self._scores.has_batch(batch):
-            rebuild_state(rows)
-        else:
-            self._scores.upsert(rows, batch)
+        self._scores.upsert(_by_thread(rows), batch)
 
     def result(self) -> DataFrame:
-        return self._scores.read()
+        answered = self._scores.read().where(F.col("is_asked") & (F.col("n_answer_rows") > 0))
+        return answered.select("question_id", "label_index", high_score(), "n_answer_rows")
+
+
+def _by_thread(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("question_id").agg(
+        F.bool_or("is_asked").alias("is_asked"),
+        F.min("label_index").alias("label_index"),
+        F.max("top_score").alias("top_score"),
+        F.sum("n_answer_rows").alias("n_answer_rows"),
+    )

@@ -72,6 +72,11 @@ class Vocabulary:
         labels = {position: label for label, position in self.indexes.items()}
         return look_up(labels, index, "bigint", "string")
 
+    def slot_of(self, index: Column) -> Column:
+        """A label's place from 0 in ``indexes``. Unlike indexes, slots have no gaps."""
+        slots = {known: slot for slot, known in enumerate(self.indexes.values())}
+        return look_up(slots, index, "bigint", "int")
+
     def loosely_named_by(self, tag: str) -> Column:
         """The indexes of the labels that a tag equals but for padding, quotes and ASCII case."""
         spellings = defaultdict(list)
