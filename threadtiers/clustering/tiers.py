@@ -70,32 +70,26 @@ def optimal_score_tiers(score_points: DataFrame, fan_out: int = FAN_OUT) -> Data
 
 
 def _numbered_scores(score_points: DataFrame) -> DataFrame:
-    """Each distinct score with its ``position``, and the ``count`` and ``sum`` of rows up to it.
-
-    Sums are taken around the language's whole-number mean, which keeps their squares small.
-    """
-    histogram = checkpointed(weigh_points(score_points, [LABEL, "score"])).selectExpr(
-        "*", "1L AS one", "CAST(weight AS decimal(19, 0)) * score AS mass"
-    )
-    totals = running_totals(histogram, [LABEL], "score", ["one", "weight", "mass"])
-    middle = "CAST(mass_in_all DIV weight_in_all AS decimal(19, 0))"
-    return totals.selectExpr(
+    """Each distinct score with its ``position``, and the ``count`` and ``sum`` of rows up to it."""
+    histogram = checkpointed(weigh_points(score_points, [LABEL, "score"]))
+    amounts = histogram.selectExpr("*", "1L AS one", "weight * score AS mass")
+    return running_totals(amounts, [LABEL], "score", ["one", "weight", "mass"]).selectExpr(
         LABEL,
         "score",
         "weight",
         "one_so_far AS position",
         "one_in_all AS n_scores",
         "weight_so_far AS count",
-        f"CAST(mass_so_far - {middle} * weight_so_far AS bigint) AS sum",
+        "mass_so_far AS sum",
         "weight_in_all AS last_count",
-        f"CAST(mass_in_all - {middle} * weight_in_all AS bigint) AS last_sum",
+        "mass_in_all AS last_sum",
     )
 
 
 def _candidates(rectangles: DataFrame, scores: DataFrame, fan_out: int) -> DataFrame:
     """Evenly spaced second cuts of each rectangle, ends included, with each of its first cuts.
 
-    The cost of two cuts is a constant less their ``gain``: each tier's squared sum by its count.
+    ``gain`` is the cost that both cuts save, and ``first_gain`` the first cut's part of it.
     """
     stride = f"greatest(ceil((second_to - second_from) / {fan_out}), 1)"
     spaced = f"array_union(sequence(second_from, second_to, {stride}), array(second_to))"
@@ -117,23 +111,26 @@ def _candidates(rectangles: DataFrame, scores: DataFrame, fan_out: int) -> DataF
         .selectExpr("*", f"explode({blocks}) AS block")
         .join(at_first, [LABEL, "block"])
         .where("first BETWEEN first_from AND first_to AND first < second")
-        .withColumn("gain", sum(F.try_divide(F.pow(total, 2), n) for n, total in _tier_totals()))
+        .withColumn("first_gain", _saving("count", "sum", "second_count", "second_sum"))
+        .withColumn("second_gain", _saving("second_count", "second_sum", "last_count", "last_sum"))
+        .withColumn("gain", F.col("first_gain") + F.col("second_gain"))
     )
 
 
-def _tier_totals() -> list[tuple[Column, Column]]:
-    """The count and sum of each tier of a candidate."""
-    return [
-        (F.col("count"), F.col("sum")),
-        (F.expr("second_count - count"), F.expr("second_sum - sum")),
-        (F.expr("last_count - second_count"), F.expr("last_sum - second_sum")),
-    ]
+def _saving(count: str, total: str, all_count: str, all_total: str) -> Column:
+    """The cost saved by cutting some rows off the rest. The one subtraction in it is exact."""
+    imbalance = F.expr(
+        f"CAST({total} AS decimal(19, 0)) * {all_count} - CAST({all_total} AS decimal(19, 0)) * {count}"
+    )
+    sizes = F.expr(f"CAST({all_count} AS double) * {count} * ({all_count} - {count})")
+    return F.try_divide(F.pow(imbalance, 2), sizes)
 
 
 def _staircase(candidates: DataFrame) -> DataFrame:
     """The rectangles between the best first cuts of neighbouring second cuts."""
     rectangle = [LABEL, "second_from", "second_to"]
-    solved = candidates.groupBy(*rectangle, "second").agg(F.max_by("first", "gain").alias("first"))
+    best_first = F.max_by("first", "first_gain").alias("first")
+    solved = candidates.groupBy(*rectangle, "second").agg(best_first)
     onward = Window.partitionBy(*rectangle).orderBy("second")
     return (
         solved.withColumns({f"next_{cut}": F.lead(cut).over(onward) for cut in ("first", "second")})
@@ -149,13 +146,19 @@ def _staircase(candidates: DataFrame) -> DataFrame:
 
 
 def _best_cuts(candidates: DataFrame) -> DataFrame:
-    """Each language's winning cuts; the gain is split into an exact whole and a small fraction."""
+    """Each language's winning cuts.
+
+    Up to a constant, the gain is the sum of each tier's squared sum by its count. That is split
+    into an exact whole number and a small fraction, so no tie is lost to rounding.
+    """
     best = candidates.groupBy(LABEL).agg(F.max("gain").alias("best_gain"))
     finalists = lookup_join(candidates, checkpointed(best), LABEL).where(
         F.col("gain") >= F.col("best_gain") * (1 - _NEAR_TIE)
     )
     whole, fraction = F.lit(0), F.lit(0.0)
-    for count, total in _tier_totals():
+    counts = map(F.expr, ["count", "second_count - count", "last_count - second_count"])
+    totals = map(F.expr, ["sum", "second_sum - sum", "last_sum - second_sum"])
+    for count, total in zip(counts, totals):
         square = total.cast("decimal(19, 0)") * total
         whole += ((square - square % count) / count).cast("decimal(37, 0)")
         fraction += (square % count).cast("double") / count

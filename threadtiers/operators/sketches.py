@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches: one scan, and a shuffle that does not grow with the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtiers.functions.scalars import utc_date
@@ -9,9 +9,11 @@ from threadtiers.operators.threads import answers, thread_rows
 # 2^14 registers give a standard error below 1%.
 _REGISTER_BITS = 14
 
-# A frequent-items sketch of m counters overestimates by at most 3.5 / m of all rows. This many
-# counters per possible heavy thread keep that below a quarter of the threshold.
-_COUNTERS_PER_HEAVY_THREAD = 14
+# A frequent-items sketch of m counters errs by at most 3.5 / m of its rows, and may leave out
+# items of up to twice that. These figures, per possible heavy thread, keep both below a quarter
+# of the threshold.
+_COUNTERS_PER_HEAVY_THREAD = 28
+_LISTED_PER_HEAVY_THREAD = 8
 
 # Input partitions whose sketches one task merges, so that no task has to merge them all.
 _MERGE_FAN_IN = 1_000
@@ -49,26 +51,25 @@ def approx_distinct_threads(updates: DataFrame, days: int = 7) -> DataFrame:
 def heavy_threads(postings: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The threads that hold at least one in ``one_in`` of all answer rows.
 
-    None of them is missed. ``estimate`` may exceed a thread's rows by a quarter of that threshold,
-    so threads a little below it may be listed too. ``total`` is exact.
+    None of them is missed, and none with under half as many is listed. ``estimate`` is off by at
+    most a quarter of that threshold; ``total`` is exact.
     """
-    counters = _COUNTERS_PER_HEAVY_THREAD * one_in
-    merged = (
+    listed, counters = _LISTED_PER_HEAVY_THREAD * one_in, _COUNTERS_PER_HEAVY_THREAD * one_in
+    frequent = f"approx_top_k(parent_id, {listed}, {counters})"
+    # The total travels with the estimates, as that of a null thread.
+    everything = "array(named_struct('item', bigint(NULL), 'count', count(*)))"
+    leaders = (
         answers(postings)
         .select("parent_id", F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("slice"))
         .groupBy("slice")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(parent_id, {counters})").alias("sketch"),
-            F.count("*").alias("total"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("total").alias("total"),
-        )
-        .where(F.col("total") > 0)
+        .agg(F.expr(f"concat({frequent}, {everything}) AS counts"))
+        .select(F.inline("counts"))
+        .groupBy(F.col("item").alias("parent_id"))
+        .agg(F.sum("count").alias("estimate"))
+        .orderBy(F.desc("estimate"))
+        .limit(2 * one_in + 1)
     )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total")
-        .toDF("parent_id", "estimate", "total")
-        .where(F.col("estimate") * one_in >= F.col("total"))
+    total = F.max(F.when(F.col("parent_id").isNull(), F.col("estimate"))).over(Window.partitionBy())
+    return leaders.withColumn("total", total).where(
+        F.col("parent_id").isNotNull() & (F.col("estimate") * one_in >= F.col("total") * 0.75)
     )

@@ -26,3 +26,19 @@ SELECT label_index,
 FROM score_points JOIN totals USING (label_index, score) LEFT JOIN cuts USING (label_index)
 GROUP BY 1, 2
 """
+
+# The columns that the clustering of threads and the prediction of high scores start from.
+THREAD_FEATURES = """
+SELECT q.id, greatest(max(q.score), 0) AS question_score, count(DISTINCT a.id) AS n_answers,
+    greatest(max(a.score), 0) AS high_score
+FROM postings q JOIN postings a ON a.parent_id = q.id AND q.posting_type = 1 AND a.posting_type = 2
+GROUP BY q.id
+"""
+
+# The columns that the prediction of accepted answers starts from.
+ANSWER_CANDIDATES = """
+SELECT q.id AS question_id, a.id AS answer_id, max(a.score) AS score,
+    a.id IS NOT DISTINCT FROM min(q.accepted_answer_id) AS is_accepted, q.id % 5 = 0 AS held_out
+FROM postings q JOIN postings a ON a.parent_id = q.id AND q.posting_type = 1 AND a.posting_type = 2
+GROUP BY q.id, a.id
+"""

@@ -8,6 +8,7 @@ Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention job what
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -21,6 +22,8 @@ from threadtiers.sources.folders import Folder, Journal
 
 SECTION = "section"
 
+_DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
+
 Gate = Callable[[DataFrame], object]
 
 
@@ -83,8 +86,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced and unfinished writes. Ask only while nothing is writing."""
-        used = {"_journal", *self._state().folders}
-        names = Folder(self.spark, self.path).names()
+        used = self._state().folders
+        names = filter(_DATA_FOLDER.fullmatch, Folder(self.spark, self.path).names())
         return [f"{self.path}/{name}" for name in names if name not in used]
 
     def _state(self) -> _State:
@@ -120,7 +123,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> str:
         """Write the files of one commit and return their schema."""
         if self._blank.schema:
-            rows = rows.to(StructType.fromDDL(self._blank.schema))
+            rows = _conformed(rows, self._blank.schema)
         rows.write.format(self._blank.file_format).save(f"{self.path}/{folder}")
         return self._blank.schema or rows.schema.toNullable().toDDL()
 
@@ -146,7 +149,7 @@ class SectionedTable(Table):
 
     def _write(self, rows: DataFrame, folder: str) -> str:
         target = Folder(self.spark, f"{self.path}/{folder}")
-        conformed = rows.to(StructType.fromDDL(f"{self._blank.schema}, {SECTION} string"))
+        conformed = _conformed(rows, f"{self._blank.schema}, {SECTION} string")
         conformed.write.partitionBy(SECTION).parquet(target.path)
         for name in self._sections:
             target.make_child(f"{SECTION}={name}")
@@ -201,3 +204,7 @@ class LatestRowTable(MergedTable):
     def _latest_rows(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name != self._key)
         return rows.groupBy(self._key).agg(*(F.max_by(v, "version").alias(v) for v in values))
+
+
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
