@@ -17,9 +17,10 @@ def parse(line: str) -> tuple | str:
     widths = {"posting_type": 32, "id": 64, "accepted_answer_id": 64, "parent_id": 64, "score": 32}
     numbers = []
     for (name, bits), text in zip(widths.items(), fields):
+        half = 2 ** (bits - 1)
         if text == "" and name.endswith("_id"):
             numbers.append(None)
-        elif re.fullmatch("[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+        elif re.fullmatch("[+-]?[0-9]+", text) and -half <= int(text) < half:
             numbers.append(int(text))
         else:
             return f"bad_{name}"

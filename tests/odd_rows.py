@@ -89,7 +89,8 @@ ARCHIVE = [
     (BASE, []),
     (BASE + 1, [None, (None, answer(1, 2, 3)), (question(BASE + 1), None)]),
     (BASE + 2, [(question(BASE + 2), answer(1, 2, None)), ((None,) * 6, answer(1, 2, -3))]),
-    (BASE + 3, [(question(BASE + 2), answer(1, 2, 4)), (question(BASE + 2, "java"), answer(1, 2, 1))]),
+    (BASE + 3, [(question(BASE + 2), answer(1, 2, 4))]),
+    (BASE + 4, [(question(BASE + 2, "java"), answer(1, 2, 1))]),
 ]
 
 # Languages outside the vocabulary, with one, two and three distinct scores; a tie; far outliers.

@@ -49,7 +49,7 @@ def points_of(spark: SparkSession, points: Iterable[tuple[int, int]]) -> Weighte
 
 def in_order(records: Iterable[Sequence]) -> list[tuple]:
     """Records as tuples in a canonical order, nulls last."""
-    return sorted(map(tuple, records), key=lambda r: [(v is None, 0 if v is None else v) for v in r])
+    return sorted(map(tuple, records), key=lambda r: [(value is None, value) for value in r])
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

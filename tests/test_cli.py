@@ -25,7 +25,8 @@ def run(spark, tmp_path, capsys):
     (tmp_path / "in" / "first.csv").write_text(DUMP)
 
     def command(name, *options):
-        main(["--quiet", name, "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out", *options])
+        paths = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+        main(["--quiet", name, *paths, *options])
         return capsys.readouterr().out.splitlines()
 
     return command

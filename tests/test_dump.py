@@ -43,7 +43,8 @@ BAD = [(line, outcome) for line, outcome in EXPECTED.items() if isinstance(outco
 
 
 def lines_of(spark, texts, file_name="a.csv"):
-    return local_frame(spark, ((n, file_name, t) for n, t in enumerate(texts)), schemas.POSTING_LINES)
+    numbered = ((number, file_name, text) for number, text in enumerate(texts))
+    return local_frame(spark, numbered, schemas.POSTING_LINES)
 
 
 def outcomes(spark, texts):
@@ -65,7 +66,7 @@ def test_worked_lines(spark, configure, ansi):
 
 def test_every_digit_of_the_range_limits_counts(spark):
     near = [2**bits + step * 10**at for bits in (31, 63) for at in range(20) for step in (-1, 0, 1)]
-    numbers = [f"{sign}{zeros}{abs(n)}" for n in near for sign in ("", "+", "-") for zeros in ("", "00")]
+    numbers = [f"{lead}{abs(n)}" for n in near for lead in ("", "+", "-", "00", "+00", "-00")]
     texts = [shape.format(n) for n in numbers for shape in ("1,{},,,0", "2,1,,{},0", "1,1,,,{}")]
     assert outcomes(spark, texts) == [brute_force.parse(text) for text in texts]
 
@@ -111,7 +112,7 @@ def test_loading_twice_replaces_and_a_failed_strict_load_changes_nothing(spark,
 
 
 def test_no_posting_of_a_refused_file_is_stored(spark, tmp_path):
-    lines = lines_of(spark, ["1,1,,,5,Java"], "good").union(lines_of(spark, ["2,2,,1,3", "?"], "bad"))
-    verdicts = load_valid_files(lines, str(tmp_path))
+    good, bad = lines_of(spark, ["1,1,,,5,Java"], "good"), lines_of(spark, ["2,2,,1,3", "?"], "bad")
+    verdicts = load_valid_files(good.union(bad), str(tmp_path))
     assert rows(verdicts) == [("bad", 2, 0, 1, 0, 1, 1, False), ("good", 1, 1, 0, 0, 0, None, True)]
     assert rows(Table(spark, f"{tmp_path}/postings").read()) == [(1, 1, None, None, 5, "Java")]

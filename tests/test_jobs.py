@@ -43,7 +43,9 @@ def slow_to_settle(spark):
     ],
     ids=["stratified", "uniform"],
 )
-def test_the_job_ends_where_its_seeds_lead(spark, small_folder, tmp_path, caplog, query, statement, spread):
+def test_the_job_ends_where_its_seeds_lead(
+    spark, small_folder, tmp_path, caplog, query, statement, spread
+):
     with caplog.at_level(logging.INFO, "threadtiers"):
         found = rows(query(spark, small_folder, str(tmp_path)))
     points = sql_rows(small_folder, f"SELECT x, y FROM {statement}")
@@ -116,7 +118,7 @@ def updates_of(spark, *updates):
 
 def test_merges_survive_late_repeated_and_broken_batches(spark, tmp_path):
     store = PostingStore(spark, str(tmp_path))
-    store.load(postings_of(spark, [question(1), question(1), question(2), question(2), question(3)]))
+    store.load(postings_of(spark, map(question, [1, 1, 2, 2, 3])))
     newer = updates_of(
         spark,
         update(5, question(2, None), 9),
@@ -124,11 +126,12 @@ def test_merges_survive_late_repeated_and_broken_batches(spark, tmp_path):
         update(7, question(4), 9),
     )
     late = timedelta(days=2)
-    older = updates_of(spark, update(8, question(2, "Perl"), 1, late), update(9, question(3), 1, late))
+    older = updates_of(spark, update(8, question(2), 1, late), update(9, question(3), 1, late))
+    broken = older.repartition(2).withColumn("tag", F.expr("string(raise_error('stopped'))"))
     for batch in (newer, older, newer):
         store.merge(batch)
     with pytest.raises(Exception, match="stopped"):
-        store.merge(older.repartition(2).withColumn("tag", F.raise_error(F.lit("stopped")).cast("string")))
+        store.merge(broken)
 
     assert rows(PostingStore(spark, str(tmp_path)).read_with_origin()) == [
         *[(*question(1), "kept")] * 2,

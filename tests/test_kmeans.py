@@ -44,7 +44,9 @@ WORKED = {
 
 def long_tailed(count, spread, seed=0):
     draw = random.Random(seed)
-    return [(draw.randrange(6) * spread, int(draw.paretovariate(0.6)) % 10**6 - 4) for _ in range(count)]
+    return [
+        (draw.randrange(6) * spread, int(draw.paretovariate(0.6)) % 10**6 - 4) for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("points, start, final, shifts", WORKED.values(), ids=WORKED)
@@ -141,7 +143,8 @@ def test_runs_fitted_together_on_tiles_and_many_tasks_end_as_alone(spark):
 def test_equal_groupings_agree_fully_and_tie_on_the_lowest_name(spark):
     one = Run("b", 1, 2, centres={0: (0, 0), 1: (0, 12)})
     renumbered = replace(one, name="a", centres={0: (0, 12), 1: (0, 0)})
-    study = Study.fit(scores_of(spark, FOUR), [one, renumbered, Run("c", 1, 1, centres={0: (0, 0)})])
+    undivided = Run("c", 1, 1, centres={0: (0, 0)})
+    study = Study.fit(scores_of(spark, FOUR), [one, renumbered, undivided])
     assert rows(study.agreement()) == [("a", "b", 2, 1.0), ("a", "c", 2, 0.0), ("b", "c", 2, 0.0)]
     assert rows(study.cheapest_fit()) == [(0, "a", 0, 11, 2, 5.0), (1, "a", 0, 0, 2, 1.0)]
     assert rows(study.separation()) == [

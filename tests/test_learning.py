@@ -103,7 +103,8 @@ def test_a_coreset_keeps_weights_and_costs(spark, medium_folder):
     original = [(*point, n) for point, n in Counter(sql_rows(medium_folder, SCORES)).items()]
     assert len({row[:2] for row in coreset}) == len(coreset) <= 1_000 < len(original)
     for label in range(15):
-        assert sum(r[2] for r in coreset if r[0] == label) == sum(r[2] for r in original if r[0] == label)
+        kept, given = (sum(r[2] for r in side if r[0] == label) for side in (coreset, original))
+        assert kept == given
 
     def cost(points, run):
         places = np.array([(row[0] * run.spread, row[1]) for row in points], dtype=float)
@@ -131,12 +132,13 @@ def test_mixtures_beat_a_single_distribution(spark, medium_folder):
         values[label].append(math.log1p(max(score, 0)))
 
     def log_density(value, weight, mean, variance):
-        return np.log(weight) - np.log(2 * np.pi * variance) / 2 - (value - mean) ** 2 / (2 * variance)
+        return np.log(weight) - (np.log(2 * np.pi * variance) + (value - mean) ** 2 / variance) / 2
 
     found, gain = rows(score_mixture(scores_of(spark, scores))), 0
     for label, own in values.items():
         own = np.array(own)
-        _, tiers, counts, weights, means, variances, logliks = zip(*(r for r in found if r[0] == label))
+        components = [row[1:] for row in found if row[0] == label]
+        tiers, counts, weights, means, variances, logliks = zip(*components)
         assert tiers == (1, 2, 3) and set(counts) == {len(own)} and list(means) == sorted(means)
         assert sum(weights) == pytest.approx(1) and min(variances) >= 0.1
         terms = [log_density(own, *component) for component in zip(weights, means, variances)]

@@ -59,11 +59,12 @@ def test_top_rows_of_each_group(spark, configure, threshold):
 
 
 def test_running_totals_across_many_ranges(spark):
-    values = sorted({-(2**31), -65537, -65536, -1, 0, 65535, 65536, 2**31 - 1, *range(5, 10**6, 9973)})
+    edges = [-(2**31), -65537, -65536, -1, 0, 65535, 65536, 2**31 - 1]
+    values = sorted({*edges, *range(5, 10**6, 9973)})
     weights = [value % 7 + 1 for value in values]
-    histogram = local_frame(spark, zip("g" * len(values), values, weights), "g string, v long, weight long")
+    histogram = local_frame(spark, zip(values, weights), "v bigint, weight bigint")
     expected = [(v, so_far, sum(weights)) for v, so_far in zip(values, accumulate(weights))]
-    totals = running_totals(histogram, ["g"], "v")
+    totals = running_totals(histogram.withColumn("g", F.lit("all")), ["g"], "v")
     assert rows(totals, "v", "weight_so_far", "weight_in_all") == expected
 
 
@@ -93,7 +94,9 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
 def cluster_session(settings):
     """A stand-in for a session on a cluster, which records where it is told to checkpoint."""
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings), chosen
 
 
@@ -104,7 +107,7 @@ def test_a_cluster_checkpoints_only_in_the_folder_that_it_names():
         shared_folder(cluster_session({})[0])
 
 
-def test_scoring_shuffles_each_side_once_and_aggregates_answers_first(spark, small_folder, no_broadcast):
+def test_scoring_shuffles_each_side_once_and_aggregates_first(spark, small_folder, no_broadcast):
     plan = plan_of(threads.high_scores(spark, small_folder))
     assert plan.count("Exchange") == 2
     assert plan.index("partial_max") > plan.index("SortMergeJoin")

@@ -54,6 +54,6 @@ def test_acceptance_is_predicted_without_seeing_held_out_choices(spark, odd_fold
 
 
 def test_with_nothing_to_learn_from_predictions_are_neutral(spark):
-    postings = postings_of(spark, [question(5, None, accepted=1), answer(1, 5, 9), answer(2, 5, -9)])
+    postings = postings_of(spark, [question(5, accepted=1), answer(1, 5, 9), answer(2, 5, -9)])
     assert rows(predict_accepted_answer(postings), "probability") == [(0.5,), (0.5,)]
     assert rows(predict_high_score(postings)) == [(5, 0, 2, 9, True, 0.0)]

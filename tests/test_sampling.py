@@ -45,7 +45,8 @@ def test_every_language_gives_three_rows(spark, odd_folder):
 def test_skipping_the_tail_of_the_shuffle_changes_no_draw(spark):
     numbers = spark.range(20_000).selectExpr("id", "least(id % 10, 2) AS part")
     quick = sampling.sample_per_group(numbers, "part", 5, "id")
-    assert rows(quick, "id", "part", "draw_no") == rows(sampling.sample_up_to(numbers, "part", 5, "id"))
+    sorted_in_full = sampling.sample_up_to(numbers, "part", 5, "id")
+    assert rows(quick, "id", "part", "draw_no") == rows(sorted_in_full)
 
 
 def test_rows_of_a_group_have_equal_chances(spark):
@@ -55,15 +56,17 @@ def test_rows_of_a_group_have_equal_chances(spark):
 
 
 def test_a_group_that_is_too_small_is_an_error(spark):
+    scores = scores_of(spark, [(1, 0)] * 3 + [(4, 0)] * 2)
     with pytest.raises(ValueError, match="label_index is 4: it has only 2"):
-        sampling.sample_per_group(scores_of(spark, [(1, 0)] * 3 + [(4, 0)] * 2), "label_index", 3, "point_id")
+        sampling.sample_per_group(scores, "label_index", 3, "point_id")
 
 
 def test_sampled_threads_are_whole(spark, odd_folder):
     everything = sql_rows(
         odd_folder,
         """SELECT if(posting_type = 1, id, parent_id) AS thread, * FROM postings
-        WHERE posting_type IN (1, 2) AND thread IN (SELECT id FROM postings WHERE posting_type = 1)""",
+        WHERE posting_type IN (1, 2)
+            AND thread IN (SELECT id FROM postings WHERE posting_type = 1)""",
     )
     questions = len({row[0] for row in everything})
     choices = []

@@ -67,7 +67,8 @@ def test_pairs_are_stored_exactly_once(spark, small, output, with_a_crash):
 
 
 def test_answer_rows_are_counted_exactly_once(spark, small, output, with_a_crash):
-    job = with_a_crash(lambda: HighScoreTracker(spark, output, small.vocabulary()), small.postings())
+    vocabulary = small.vocabulary()
+    job = with_a_crash(lambda: HighScoreTracker(spark, output, vocabulary), small.postings())
     assert_matches_sql(job.result(), small.folder, streams_sql.THREAD_SCORES)
 
 
@@ -76,7 +77,7 @@ def test_latest_records_survive_a_crash(spark, small, output, with_a_crash):
     assert_matches_sql(job.result(), small.folder, streams_sql.LATEST_RECORDS)
 
 
-def test_updates_are_counted_once_however_often_they_come(spark, small, output, with_a_crash, deliver):
+def test_repeated_updates_are_counted_once(spark, small, output, with_a_crash, deliver):
     def new_job():
         return DailyLanguageScores(spark, output, small.postings(), small.vocabulary())
 
@@ -86,8 +87,10 @@ def test_updates_are_counted_once_however_often_they_come(spark, small, output,
 
 
 def test_the_summary_survives_a_crash(spark, small, output, with_a_crash):
-    centres, vocabulary = small.start_centres("close"), small.vocabulary()
-    job = with_a_crash(lambda: LiveSummary(spark, output, centres, vocabulary, 20), small.score_points())
+    def new_job():
+        return LiveSummary(spark, output, small.start_centres("close"), small.vocabulary(), 20)
+
+    job = with_a_crash(new_job, small.score_points())
     assert_matches_sql(job.result(), small.folder, streams_sql.CLOSE_SUMMARY)
 
 
@@ -98,7 +101,7 @@ def test_the_streamed_sample_is_the_batch_sample(spark, small, output, with_a_cr
     assert rows(sample) == rows(streams.stream_seed_sample(spark, small.folder)) == expected
 
 
-def test_centres_survive_a_crash_between_the_deliveries_of_a_batch(spark, small, output, with_a_crash):
+def test_centres_survive_a_crash_between_two_deliveries(spark, small, output, with_a_crash):
     def new_job():
         return StreamingKMeans(spark, output, small.start_centres("wide"))
 
@@ -106,6 +109,15 @@ def test_centres_survive_a_crash_between_the_deliveries_of_a_batch(spark, small,
     assert_matches_sql(job.result(), small.folder, streams_sql.CENTRES_BY_DELIVERY)
 
 
+def test_a_replay_that_was_cut_short_goes_on(spark, small, output, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LatestPostings, "publish", lambda job, rows, batch: 1 / 0)
+        streams.stream_latest_postings(spark, small.folder, output)
+    for _ in range(2):
+        result = streams.stream_latest_postings(spark, small.folder, output)
+        assert_matches_sql(result, small.folder, streams_sql.LATEST_RECORDS)
+
+
 def test_an_answer_waits_for_its_question_and_repeats_add_nothing(spark, output, deliver):
     job, early = PairMatcher(spark, output), answer(10, 1, 5)
     assert rows(deliver(job, postings_of(spark, [early, early])).result()) == []

@@ -27,7 +27,7 @@ def test_a_failed_write_leaves_the_last_state_and_removes_nothing(spark, frame,
     first = table.replace(frame((1, 1))).read()
     table.replace(frame((2, 2)))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9).selectExpr("id AS key", "if(id = 8, raise_error('stopped'), 1) n"))
+        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), 1) AS n"))
 
     assert rows(Table(spark, str(tmp_path)).read()) == [(2, 2)]
     assert rows(spark.read.parquet(*table.folders())) == [(2, 2)]

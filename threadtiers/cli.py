@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = fitting.add_argument
     option("--k", type=int, default=defaults.k, help="number of clusters")
-    option("--tol", type=float, default=defaults.stop.tol, help="summed squared move that ends a fit")
+    option("--tol", type=float, default=defaults.stop.tol, help="squared move that ends a fit")
     option("--max-iter", type=int, default=defaults.stop.max_iter, help="most iterations")
     option("--seed", type=int, default=defaults.seed, help="seed for drawing start centres")
     option("--centres", help="Parquet table of cluster_id, x and y to start from instead")
@@ -152,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(command=run)
         return added.add_argument
 

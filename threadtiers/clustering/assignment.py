@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from threadtiers.clustering.settings import FEATURES, Centres
 from threadtiers.functions.literals import numbers_sql
@@ -25,9 +25,7 @@ def assign_clusters(
     This is a plain projection, so it works on streams too. Without centres there are no rows.
     """
     places = places_of(centres)
-    whole = is_whole(places) and all(
-        isinstance(rows.schema[name].dataType, IntegralType) for name in features
-    )
+    whole = has_whole_features(rows, features) and is_whole(places)
     if not centres:
         assigned = without_centres(rows)
     elif whole:
@@ -39,6 +37,15 @@ def assign_clusters(
     return assigned.withColumn("distance", F.expr(distance)).drop("centre")
 
 
+def has_whole_features(rows: DataFrame, features: Sequence[str]) -> bool:
+    """Whether all features are integers. They must be numbers, and have plain names."""
+    types = {name: rows.schema[name].dataType for name in features}
+    for name, data_type in types.items():
+        if not (name.isascii() and name.isidentifier() and isinstance(data_type, NumericType)):
+            raise ValueError(f"feature {name!r} must be a numeric column with a plain name")
+    return all(isinstance(data_type, IntegralType) for data_type in types.values())
+
+
 def places_of(centres: Centres) -> list[Place]:
     """The places in cluster id order, which makes the lowest position the lowest id."""
     return [centres[cluster_id] for cluster_id in sorted(centres)]

@@ -83,7 +83,8 @@ def _worst_error(histogram: DataFrame, coreset: DataFrame, runs: Sequence[Run])
     )
     distance = squared_distance(["x", "y"], "c", "double")
     cost = F.expr(f"weight * array_min(transform(centres, c -> {distance}))")
-    original, summary = (F.sum(F.when(F.col("is_original") == side, cost)) for side in (True, False))
+    original = F.sum(F.when(F.col("is_original"), cost))
+    summary = F.sum(F.when(~F.col("is_original"), cost))
     errors = (
         both.repartition(shuffle_partitions(both.sparkSession))
         .select("*", F.inline(constant(candidates, candidate_type)))

@@ -50,8 +50,8 @@ class Step:
 
     def __str__(self) -> str:
         moves = (
-            f"  centre {i}: {place} -> {self.after[i]}, shift {self.shift(i)}, {self.sizes[i]} points"
-            for i, place in sorted(self.before.items())
+            f"  centre {i}: {old} -> {self.after[i]}, shift {self.shift(i)}, size {self.sizes[i]}"
+            for i, old in sorted(self.before.items())
         )
         return "\n".join([f"iteration {self.iteration}: total shift {self.total_shift}", *moves])
 
@@ -127,8 +127,8 @@ def fit_many(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> list[F
 
     The column ``chosen`` holds the number of the fit that a point belongs to.
     """
-    *_, finished = list(fits), *_iterations(points, chosen, fits)
-    return finished
+    progress = [list(fits), *_iterations(points, chosen, fits)]
+    return progress[-1]
 
 
 def update_centres(points: WeightedPoints, centres: Centres) -> DataFrame:

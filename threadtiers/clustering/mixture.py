@@ -37,12 +37,8 @@ def score_mixture(score_points: DataFrame, min_variance: float = 0.1) -> DataFra
     Scores are floored at 0. ``avg_loglik`` is the mean log density of the language's rows, and is
     never below that of the best single normal distribution.
     """
-    counts = weigh_points(score_points, ["label_index", "score"])
-    values = checkpointed(
-        counts.select(
-            "label_index", F.log1p(floored(F.col("score"))).alias("value"), F.col("weight").alias("n")
-        )
-    )
+    counts = weigh_points(score_points, ["label_index", "score"]).withColumnRenamed("weight", "n")
+    values = checkpointed(counts.withColumn("value", F.log1p(floored(F.col("score")))))
     bins = values.groupBy("label_index", F.floor(F.col("value") * _BINS_PER_UNIT).alias("bin")).agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(n * value) / sum(n) AS mean"),

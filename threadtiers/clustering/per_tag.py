@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadtiers.clustering.kmeans import Fit, fit_many
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.clustering.settings import StopRule
 from threadtiers.functions.literals import constant, look_up
+from threadtiers.operators.features import weigh_points
 from threadtiers.plans.lineage import checkpointed
 from threadtiers.plans.ordering import weighted_medians
 from threadtiers.plans.skew import lookup_join
@@ -24,7 +25,27 @@ from threadtiers.plans.skew import lookup_join
 MAX_SCORES_PER_ROW = 20_000
 
 _LONG_TAGS_PER_FIT = 256
-_TIERS = range(3)
+
+# The centre of `fit` that is nearest to `score`.
+_NEAREST = """
+CASE
+    WHEN abs(score.y - fit.centres[0])
+        <= least(abs(score.y - fit.centres[1]), abs(score.y - fit.centres[2])) THEN 0
+    WHEN abs(score.y - fit.centres[1]) <= abs(score.y - fit.centres[2]) THEN 1
+    ELSE 2
+END"""
+
+# The centres of `fit`, each moved to the truncated mean of its `scores`.
+_MOVED = f"""
+transform(fit.centres, (centre, number) -> aggregate(
+    filter(scores, score -> {_NEAREST} = number),
+    struct(0L AS size, 0L AS total),
+    (t, score) -> struct(t.size + score.weight AS size, t.total + score.weight * score.y AS total),
+    t -> if(t.size = 0, centre, t.total DIV t.size)
+))"""
+
+# The summed squared moves in the last iteration of `fit`.
+_SHIFT = " + ".join(f"pow(fit.centres[{i}] - fit.before[{i}], 2)" for i in range(3))
 
 
 def kmeans_per_tag(
@@ -35,7 +56,7 @@ def kmeans_per_tag(
     The three centres start at the tag's lowest, median and highest score.
     """
     tagged = scored.where(F.col("tag").isNotNull()).selectExpr("tag", "high_score AS y")
-    histogram = checkpointed(tagged.groupBy("tag", "y").agg(F.count("*").alias("weight")))
+    histogram = checkpointed(weigh_points(tagged, ["tag", "y"]))
     long_tags = histogram.groupBy("tag").count().where(F.col("count") > max_scores).select("tag")
     if long_tags.isEmpty():
         return _fit_in_rows(histogram, stop)
@@ -53,60 +74,26 @@ def _fit_in_rows(histogram: DataFrame, stop: StopRule) -> DataFrame:
         F.collect_list(F.struct("y", "weight")).alias("scores"),
         F.array(F.min("y"), median, F.max("y")).alias("start"),
     )
-
-    def state(centres: Column, rounds: Column, converged: Column) -> Column:
-        return F.struct(centres.alias("centres"), rounds.alias("rounds"), converged.alias("done"))
-
-    def iterate(fit: Column, iteration: Column) -> Column:
-        def move(totals: Column) -> Column:
-            old = [fit.centres[tier] for tier in _TIERS]
-            new = [F.coalesce(_mean(totals, tier), old[tier]) for tier in _TIERS]
-            shift = sum(F.pow(after - before, 2) for after, before in zip(new, old))
-            return state(F.array(*new), iteration, shift < stop.tol)
-
-        return F.when(fit.done, fit).otherwise(_tier_totals(fit.centres, move))
-
-    iterations = F.sequence(F.lit(1), F.lit(max(stop.max_iter, 1)))
-    fit = F.aggregate(iterations, state(F.col("start"), F.lit(0), F.lit(False)), iterate)
-    # Inlining makes the fit a generator, which the optimizer will not copy into later steps.
-    fitted = tags.select("tag", "scores", F.inline(F.array(fit)))
-    cluster = _nearest_tier(F.col("y"), F.col("centres"))
+    has_stopped = f"fit.rounds < n - 1 OR (n > 1 AND {_SHIFT} < double('{stop.tol}'))"
+    fit = f"""aggregate(
+        sequence(1, {max(stop.max_iter, 1)}),
+        struct(start AS centres, start AS before, 0 AS rounds),
+        (fit, n) -> if(
+            {has_stopped}, fit, struct({_MOVED} AS centres, fit.centres AS before, n AS rounds)
+        )
+    )"""
     return (
-        fitted.select("tag", "centres", "rounds", F.inline("scores"))
+        tags.selectExpr("tag", "scores", f"{fit} AS fit")
+        .selectExpr("tag", "fit", "explode(scores) AS score")
         .groupBy(
             "tag",
-            cluster.cast("bigint").alias("cluster_id"),
-            F.get("centres", cluster).alias("centre"),
+            F.expr(f"bigint({_NEAREST}) AS cluster_id"),
+            F.expr(f"fit.centres[{_NEAREST}] AS centre"),
         )
-        .agg(F.sum("weight").alias("size"), F.max("rounds").alias("rounds"))
+        .agg(F.sum("score.weight").alias("size"), F.max("fit.rounds").alias("rounds"))
     )
 
 
-def _nearest_tier(score: Column, centres: Column) -> Column:
-    low, middle, high = (F.abs(score - centres[tier]) for tier in _TIERS)
-    return F.when(low <= F.least(middle, high), 0).when(middle <= high, 1).otherwise(2)
-
-
-def _tier_totals(centres: Column, finish) -> Column:
-    """Apply ``finish`` to an array that holds each tier's count and sum of scores."""
-
-    def add(totals: Column, score: Column) -> Column:
-        tier = _nearest_tier(score.y, centres)
-        return F.transform(
-            totals,
-            lambda total, number: F.when(
-                number == tier, F.array(total[0] + score.weight, total[1] + score.weight * score.y)
-            ).otherwise(total),
-        )
-
-    return F.aggregate("scores", constant([[0, 0] for _ in _TIERS], "array<array<bigint>>"), add, finish)
-
-
-def _mean(totals: Column, tier: int) -> Column:
-    size, total = totals[tier][0], totals[tier][1]
-    return F.when(size > 0, F.call_function("div", total, size))
-
-
 def _fit_in_passes(histogram: DataFrame, starts: Sequence[Row], stop: StopRule) -> DataFrame:
     numbers = {start.tag: number for number, start in enumerate(starts)}
     numbered = histogram.withColumn("fit", look_up(numbers, F.col("tag"), "string", "int"))

@@ -13,9 +13,13 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from threadtiers.clustering.assignment import places_of, with_centre, without_centres
+from threadtiers.clustering.assignment import (
+    has_whole_features,
+    places_of,
+    with_centre,
+    without_centres,
+)
 from threadtiers.clustering.settings import FEATURES, Centres
 from threadtiers.functions.nearest import Place, nearest_in_set
 from threadtiers.operators.features import weigh_points
@@ -70,7 +74,7 @@ class WeightedPoints:
     @classmethod
     def hold(cls, weighted: DataFrame, features: Sequence[str] = FEATURES) -> WeightedPoints:
         """Checkpoint points that already have a whole-number ``weight``."""
-        whole = all(isinstance(weighted.schema[name].dataType, IntegralType) for name in features)
+        whole = has_whole_features(weighted, features)
         widened = {name: F.col(name).cast("bigint" if whole else "double") for name in features}
         held = checkpointed(weighted.withColumns(widened))
         distinct, rows, incomplete, *reaches = held.selectExpr(

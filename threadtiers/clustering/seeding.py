@@ -30,7 +30,7 @@ UNIFORM = "uniform"
 STRATIFIED = "stratified"
 
 # Runs draw from a shared pool of this many rows per language, or more if one run needs them.
-_POOL_ROWS = 1_000
+_POOL_ROWS = 250
 
 _RUN_SEEDS = (
     "run_name string, cluster_id bigint, strategy string, status string, "

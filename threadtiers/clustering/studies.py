@@ -157,7 +157,8 @@ class Study:
 
 def _cost_around(cluster: Totals, centre: Place) -> int:
     """The summed squared distances of a cluster's rows to any place."""
-    return cluster.squares + sum(c * (cluster.size * c - 2 * s) for c, s in zip(centre, cluster.sums))
+    by_axis = zip(centre, cluster.sums)
+    return cluster.squares + sum(at * (cluster.size * at - 2 * total) for at, total in by_axis)
 
 
 def _variance_ratio(clusters: Sequence[Totals]) -> Fraction | None:

@@ -98,6 +98,7 @@ def language_mix(assigned: DataFrame, vocabulary: Vocabulary, spread: int) -> Da
     """Each cluster broken down by language, and each language by cluster."""
     n, in_cluster = F.col("n"), Window.partitionBy("cluster_id")
     size = F.sum(n).over(in_cluster)
+    place = F.row_number().over(in_cluster.orderBy(n.desc(), "label_index"))
     return _language_counts(assigned, spread).select(
         "cluster_id",
         "label_index",
@@ -106,7 +107,7 @@ def language_mix(assigned: DataFrame, vocabulary: Vocabulary, spread: int) -> Da
         percent(n, size).alias("cluster_pct"),
         percent(n, F.sum(n).over(Window.partitionBy("label_index"))).alias("language_pct"),
         ((n == size).cast("int") * 100).alias("whole_pct"),
-        (F.row_number().over(in_cluster.orderBy(n.desc(), "label_index")) == 1).alias("is_dominant"),
+        (place == 1).alias("is_dominant"),
     )
 
 
@@ -134,10 +135,9 @@ def cluster_outliers(
     ``points`` are those of ``rows``. Only rows at least as far out as a cluster's n-th farthest
     point can be listed, so only those are ranked.
     """
-    distance = squared_distance(points.features, "centre", "bigint" if points.is_whole else "double")
-    assigned = points.assign(centres).select(
-        *points.features, "cluster_id", F.expr(distance).alias("distance")
-    )
+    number = "bigint" if points.is_whole and is_whole(places_of(centres)) else "double"
+    distance = F.expr(squared_distance(points.features, "centre", number)).alias("distance")
+    assigned = points.assign(centres).select(*points.features, "cluster_id", distance)
     bars = (
         top_per_group(assigned, ["cluster_id"], [F.desc("distance")], n, "place")
         .groupBy("cluster_id")

@@ -119,9 +119,8 @@ def _candidates(rectangles: DataFrame, scores: DataFrame, fan_out: int) -> DataF
 
 def _saving(count: str, total: str, all_count: str, all_total: str) -> Column:
     """The cost saved by cutting some rows off the rest. The one subtraction in it is exact."""
-    imbalance = F.expr(
-        f"CAST({total} AS decimal(19, 0)) * {all_count} - CAST({all_total} AS decimal(19, 0)) * {count}"
-    )
+    part, whole = (F.col(name).cast("decimal(19, 0)") for name in (total, all_total))
+    imbalance = part * F.col(all_count) - whole * F.col(count)
     sizes = F.expr(f"CAST({all_count} AS double) * {count} * ({all_count} - {count})")
     return F.try_divide(F.pow(imbalance, 2), sizes)
 

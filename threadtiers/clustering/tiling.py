@@ -2,7 +2,7 @@
 
 The points are cut once into a small grid of tiles. Before each pass, a centre is struck from a
 tile's list if another centre is strictly nearer everywhere in the tile's bounding box (the
-filtering test of Kanungo et al., 2002). A point then meets two or three centres instead of all k,
+filtering test of Kanungo et al., 2002). A point then meets a few centres instead of all k,
 and still finds exactly the same one.
 """
 
@@ -66,8 +66,8 @@ class TiledPoints:
             tiles = [tile for tile in self.boxes if tile // self.tiles_per_set == number]
             if centres and tiles:
                 boxes = np.array([self.boxes[tile] for tile in tiles], dtype=float)
-                by_id = sorted(centres.items())
-                for tile, kept in zip(tiles, _contenders(boxes, np.array(places_of(centres), float))):
+                by_id, places = sorted(centres.items()), np.array(places_of(centres), dtype=float)
+                for tile, kept in zip(tiles, _contenders(boxes, places)):
                     short_lists[tile] = dict(compress(by_id, kept))
 
         merged: list[dict[int, Totals]] = [{} for _ in sets]

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 def bitset_of(number: str, size: int) -> Column:
     """An aggregate: the set of a column's non-null values, which lie from 0 to ``size - 1``."""
-    words = (
-        f"bit_or(if({number} DIV 64 = {word}, shiftleft(1L, {number} % 64), 0L))"
-        for word in range(size // 64 + 1)
-    )
-    return F.expr(f"array({', '.join(words)})")
+    return F.array(*_words(number, size))
+
+
+def count_distinct_small(number: str, size: int) -> Column:
+    """An aggregate: the size of :func:`bitset_of`, which takes no shuffle of its own."""
+    return sum(map(F.bit_count, _words(number, size)))
 
 
 def bitset_has(bitset: str, number: str) -> Column:
     return F.expr(f"getbit({bitset}[{number} DIV 64], {number} % 64) = 1")
 
 
-def bitset_size(bitset: Column) -> Column:
-    return F.aggregate(bitset, F.lit(0), lambda count, word: count + F.bit_count(word))
+def _words(number: str, size: int) -> list[Column]:
+    return [
+        F.expr(f"bit_or(if({number} DIV 64 = {word}, shiftleft(1L, {number} % 64), 0L))")
+        for word in range(size // 64 + 1)
+    ]

@@ -24,13 +24,13 @@ _MAX_UNROLLED = 500
 
 def squared_distance(features: Sequence[str], place: str, data_type: str) -> str:
     """The squared Euclidean distance from a row to the array ``place``."""
-    gaps = [f"(CAST({name} AS {data_type}) - {place}[{axis}])" for axis, name in enumerate(features)]
+    gaps = [f"(CAST({name} AS {data_type}) - {place}[{i}])" for i, name in enumerate(features)]
     return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
 
 
 def manhattan_distance(features: Sequence[str], place: str) -> str:
     """The Manhattan distance from a row to the array ``place``."""
-    gaps = (f"abs({name} - {place}[{axis}])" for axis, name in enumerate(features))
+    gaps = (f"abs({name} - {place}[{i}])" for i, name in enumerate(features))
     return "(" + " + ".join(gaps) + ")"
 
 
@@ -55,7 +55,8 @@ def nearest_in_set(
     every_place = [place for places in sets for place in places]
     if not (isinstance(reach, int) and is_whole(every_place)):
         centres = numbers_sql(sets, "array<array<array<double>>>")
-        return _position_of_least(f"{centres}[{chosen}]", squared_distance(features, "_c", "double"))
+        distance = squared_distance(features, "_c", "double")
+        return _position_of_least(f"{centres}[{chosen}]", distance)
     k = max(map(len, sets))
     if reach > _key_reach(every_place, k):
         return _nearest_by_decimals(features, sets, chosen)

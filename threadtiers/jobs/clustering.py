@@ -92,7 +92,7 @@ def require_runnable(vocabulary: Vocabulary, settings: Settings, centres: Centre
 def starting_model(
     points: WeightedPoints, vocabulary: Vocabulary, settings: Settings, centres: Centres | None
 ) -> Model:
-    """Check the number of points, then start from ``centres`` or else from seeds drawn at random."""
+    """Check the number of points, then start from ``centres`` or else from random seeds."""
     require_row_count(points.rows, settings.expected_rows)
     seeds = draw_seeds(points, vocabulary, settings) if centres is None else centres
     return Model(Fit(seeds, settings.stop), vocabulary, settings.spread)

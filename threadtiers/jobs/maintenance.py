@@ -34,7 +34,7 @@ class PostingStore:
         self._changes = change_table(spark, f"{path}/changes")
 
     def load(self, postings: DataFrame) -> None:
-        """Store the postings that the updates follow."""
+        """Store the postings that the updates follow. Updates merged so far stay in force."""
         self._loaded.replace(postings)
 
     def merge(self, updates: DataFrame) -> None:
@@ -42,7 +42,7 @@ class PostingStore:
         self._changes.upsert(latest_updates(updates))
 
     def catch_up(self, updates: DataFrame, batches: int) -> None:
-        """Merge a backlog in ``batches`` equal spans of ``received_at``, each complete in itself."""
+        """Merge a backlog in ``batches`` equal spans of ``received_at``, one after another."""
         received = F.unix_micros("received_at")
         first, last = updates.agg(F.min(received), F.max(received)).first()
         if first is None:

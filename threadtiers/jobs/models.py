@@ -29,11 +29,12 @@ def refit(postings: DataFrame, models: ModelStore) -> DataFrame:
     saved = models.load()
     points = WeightedPoints.of(posting_vectors(postings, saved.vocabulary, saved.spread))
     fit = train(points, saved, models).fit
-    return centre_costs(points, fit.centres).drop("cost").withColumn("rounds", F.lit(fit.iterations))
+    sized = centre_costs(points, fit.centres).drop("cost")
+    return sized.withColumn("rounds", F.lit(fit.iterations))
 
 
 def drift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two results of :func:`refit` side by side, the earlier as ``old_x``, ``old_y``, ``old_size``."""
+    """Two results of :func:`refit` side by side; the earlier one's columns begin with ``old_``."""
     old = before.select("cluster_id", *(F.col(c).alias(f"old_{c}") for c in ("x", "y", "size")))
     return old.join(after, "cluster_id")
 

@@ -63,7 +63,8 @@ def check_row_count(rows: DataFrame, expected: int, strict: bool = False) -> Dat
         F.count("*").alias("actual"), F.lit(expected).cast("bigint").alias("expected")
     ).withColumn("ok", F.col("actual") == F.col("expected"))
     if strict:
-        return verdict.where(holds(F.col("ok"), F.format_string(_WRONG_COUNT, "expected", "actual")))
+        message = F.format_string(_WRONG_COUNT, "expected", "actual")
+        return verdict.where(holds(F.col("ok"), message))
     return verdict
 
 

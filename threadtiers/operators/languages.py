@@ -28,8 +28,9 @@ def language_profile(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.sum(F.when(F.col("top_score") < 0, weight)).alias("n_floored"),
         (F.sum(weight.cast("double") * F.col("high_score")) / n_answered).alias("mean_score"),
     )
-    medians = weighted_medians(histogram.where(answered), ["label"], "high_score", histogram.count())
-    scores = medians.selectExpr("label", "median AS median_score", "highest AS max_score")
+    scores = weighted_medians(
+        histogram.where(answered), ["label"], "high_score", row_bound=histogram.count()
+    ).selectExpr("label", "median AS median_score", "highest AS max_score")
     labels = local_frame(postings.sparkSession, zip(vocabulary.indexes), "label string")
     return (
         labels.join(counts, "label", "left")
@@ -64,8 +65,8 @@ def top_questions_per_language(
 
     Answer ids are counted for the listed questions only, which spares a shuffle of all answers.
     """
-    order = [F.desc("high_score"), "question_id"]
-    leaders = top_per_group(_answered_by_language(postings, vocabulary), ["label"], order, n, "place")
+    answered = _answered_by_language(postings, vocabulary)
+    leaders = top_per_group(answered, ["label"], [F.desc("high_score"), "question_id"], n, "place")
     their_answers = bounded_join(answers(postings), leaders, "question_id", n * len(vocabulary))
     best_id = F.when(F.col("score") == F.col("top_score"), F.col("id"))
     return (

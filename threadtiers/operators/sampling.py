@@ -15,7 +15,7 @@ from threadtiers.plans.skew import lookup_join
 
 
 def sample_exact(rows: DataFrame, n: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``n`` rows drawn uniformly without replacement, or all if fewer; ``draw_no`` counts from 0."""
+    """``n`` rows drawn uniformly without replacement, or all if fewer, with a ``draw_no``."""
     order = [random_rank(seed, key), key]
     drawn = rows.orderBy(*order).limit(n)
     return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*order)) - 1)

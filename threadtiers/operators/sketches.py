@@ -20,7 +20,7 @@ _MERGE_FAN_IN = 1_000
 
 
 def approx_distinct_threads(updates: DataFrame, days: int = 7) -> DataFrame:
-    """The distinct threads that updates touch on each ``change_day`` and in the ``days`` up to it."""
+    """The distinct threads touched on each ``change_day`` and in the ``days`` up to it."""
 
     def estimate(sketch: str) -> Column:
         # Merging a sketch with itself drops its running estimate, which depends on row order.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtiers.functions.bitsets import bitset_of, bitset_size
+from threadtiers.functions.bitsets import count_distinct_small
 from threadtiers.functions.scalars import percent
 from threadtiers.functions.tags import split_tag_list
 from threadtiers.operators.scoring import answered_questions
@@ -40,7 +40,7 @@ def encode_tag_lists(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .agg(
             first.alias("label_index"),
             vocabulary.label_of(first).alias("label"),
-            bitset_size(bitset_of("slot", len(vocabulary))).alias("n_languages"),
+            count_distinct_small("slot", len(vocabulary)).alias("n_languages"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,13 @@ ROWS_PER_TASK = 8_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="threadtiers-")
-    if context.getCheckpointDir() is None:
+    if not in_use or not urlparse(in_use).path.startswith(urlparse(folder).path):
         context.setCheckpointDir(folder)
     return folder
 
@@ -47,7 +49,8 @@ def spooled(frame: DataFrame, purpose: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session asks of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sized_for_passes(checkpoint: DataFrame, rows: int) -> DataFrame:

@@ -40,7 +40,7 @@ class AcceptanceModel:
 
     @classmethod
     def fit(cls, candidates: DataFrame) -> AcceptanceModel:
-        """Learn from rows of :func:`answer_candidates`; with nothing to learn, chances are equal."""
+        """Learn from :func:`answer_candidates`; with nothing to learn, chances are equal."""
         contests = checkpointed(_contests(candidates))
         if contests.isEmpty():
             return cls()
@@ -72,15 +72,17 @@ def answer_candidates(postings: DataFrame) -> DataFrame:
 
     Where the rows of a question disagree, the lowest accepted id counts.
     """
-    choices = questions(postings).groupBy("question_id").agg(F.min("accepted_answer_id").alias("pick"))
-    joined = lookup_join(distinct_answers(postings), choices, "question_id", probe=answers(postings))
+    pick = F.min("accepted_answer_id").alias("pick")
+    picks = questions(postings).groupBy("question_id").agg(pick)
+    joined = lookup_join(distinct_answers(postings), picks, "question_id", probe=answers(postings))
     is_accepted = F.col("answer_id").eqNullSafe(F.col("pick"))
     return joined.select("question_id", "answer_id", "score", is_accepted.alias("is_accepted"))
 
 
 def predict_accepted_answer(postings: DataFrame) -> DataFrame:
     """Train on the questions that are not ``held_out``; give every answer its ``probability``."""
-    candidates = spooled(answer_candidates(postings), "answers").select("*", is_held_out("question_id"))
+    candidates = spooled(answer_candidates(postings), "answers")
+    candidates = candidates.select("*", is_held_out("question_id"))
     return AcceptanceModel.fit(candidates.where(~F.col("held_out"))).with_probability(candidates)
 
 

@@ -41,7 +41,8 @@ class HighScoreModel:
         columns = [*_TERMS, _TARGET]
         products = ", ".join(f"sum({a} * {b})" for a in _TERMS for b in columns)
         sums = np.zeros((_TAG_BUCKETS, len(_TERMS), len(columns)))
-        for bucket, values in threads.groupBy("tag_bucket").agg(F.expr(f"array({products})")).collect():
+        by_bucket = threads.groupBy("tag_bucket").agg(F.expr(f"array({products})"))
+        for bucket, values in by_bucket.collect():
             sums[bucket].flat = values
 
         # The first term is 1, so its products are a bucket's plain sums. Solving each offset in
@@ -60,13 +61,13 @@ class HighScoreModel:
 
 
 def model_inputs(postings: DataFrame) -> DataFrame:
-    """Thread features with a ``tag_bucket``; of a question's several tags, one is picked by hash."""
+    """Thread features with a ``tag_bucket``; of several tags, the lowest hash decides."""
     bucket = F.pmod(F.min(F.hash("tag")), F.lit(_TAG_BUCKETS))
     return thread_features(postings, bucket.alias("tag_bucket"))
 
 
 def predict_high_score(postings: DataFrame) -> DataFrame:
-    """Train on the questions that are not ``held_out``; give every answered one a ``prediction``."""
+    """Train on the questions that are not ``held_out``; give each answered one a prediction."""
     threads = spooled(model_inputs(postings), "thread-features").select("*", is_held_out("id"))
     model = HighScoreModel.fit(threads.where(~F.col("held_out")))
     return threads.withColumn("prediction", model.prediction()).drop("tag_bucket")

@@ -5,7 +5,9 @@ from threadtiers.queries.common_sql import SQUARED, SUMMARY, as_given, given_poi
 _MIXED = as_given(given_points(1), "mixed")
 _CLOSE = as_given(given_points(20), "close")
 
-ASSIGNMENTS = f"WITH {_MIXED} SELECT point_id, cluster_id, distance::BIGINT AS distance FROM assigned"
+ASSIGNMENTS = f"""
+WITH {_MIXED} SELECT point_id, cluster_id, distance::BIGINT AS distance FROM assigned
+"""
 
 CLUSTER_SUMMARY = f"WITH {_MIXED}, {SUMMARY} SELECT * FROM summary"
 CLUSTER_SIZES = f"SELECT cluster_id, size FROM ({CLUSTER_SUMMARY})"

@@ -117,7 +117,8 @@ history AS (
     FROM seeds
     UNION ALL (
         WITH moving AS (
-            SELECT * FROM history WHERE iteration = 0 OR (total_shift >= tol AND iteration < max_iter)
+            SELECT * FROM history
+            WHERE iteration = 0 OR (total_shift >= tol AND iteration < max_iter)
         ),
         middles AS (
             SELECT run, cluster_id, count(*) AS n,

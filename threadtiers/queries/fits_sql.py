@@ -116,7 +116,8 @@ SEPARATION_BY_K = f"""
 WITH RECURSIVE {_study("k")},
 scatters AS (
     SELECT run, cluster_id, count(*) AS n,
-        (n * sum(x::HUGEINT * x + y::HUGEINT * y) - sum(x) * sum(x) - sum(y) * sum(y)) / n AS scatter
+        (n * sum(x::HUGEINT * x + y::HUGEINT * y) - sum(x) * sum(x) - sum(y) * sum(y)) / n
+            AS scatter
     FROM assigned GROUP BY run, ROLLUP (cluster_id)
 ),
 rated AS (

@@ -4,7 +4,8 @@ from threadtiers.queries.common_sql import DISTINCT_ANSWERS, scored
 
 _LANGUAGE_QUESTIONS = f"""(
     SELECT * FROM (
-        SELECT DISTINCT label, id FROM postings JOIN vocabulary ON tag = label WHERE posting_type = 1
+        SELECT DISTINCT label, id FROM postings JOIN vocabulary ON tag = label
+        WHERE posting_type = 1
     ) LEFT JOIN (
         SELECT question_id AS id, count(*) AS n_answers, max(score) AS top_score,
             greatest(max(score), 0) AS high_score,

@@ -12,7 +12,8 @@ from threadtiers.sources.catalog import Catalog
 
 def sample_exact(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable uniform sample of exactly 45 points."""
-    drawn = sampling.sample_exact(Catalog(spark, folder).score_points(), DEFAULT_K, "point_id", seed)
+    points = Catalog(spark, folder).score_points()
+    drawn = sampling.sample_exact(points, DEFAULT_K, "point_id", seed)
     return drawn.select("draw_no", "point_id", "label_index", "score")
 
 
@@ -40,10 +41,13 @@ def farthest_point_seeds(spark: SparkSession, folder: str) -> DataFrame:
     return distant_seeds.seeds_frame(spark, distant_seeds.farthest_point_seeds(points))
 
 
-def distance_weighted_seeds(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def distance_weighted_seeds(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw 45 start centres at random, favouring points far from those already drawn."""
     points = weighted_scores(Catalog(spark, folder), "wide")
-    return distant_seeds.seeds_frame(spark, distant_seeds.distance_weighted_seeds(points, seed=seed))
+    seeds = distant_seeds.distance_weighted_seeds(points, seed=seed)
+    return distant_seeds.seeds_frame(spark, seeds)
 
 
 def point_coreset(spark: SparkSession, folder: str) -> DataFrame:

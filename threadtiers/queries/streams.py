@@ -34,7 +34,9 @@ def stream_high_scores(spark: SparkSession, folder: str, output: str | None = No
     return replay(tables.postings(), HighScoreTracker(spark, output, tables.vocabulary()))
 
 
-def stream_latest_postings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_postings(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Maintain the current record of every changed posting, despite late and repeated updates."""
     job = LatestPostings(spark, output_folder(spark, output))
     return replay(Catalog(spark, folder).posting_updates(), job)
@@ -49,7 +51,9 @@ def stream_daily_language_scores(
     return replay(tables.posting_updates(), job)
 
 
-def stream_cluster_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_cluster_summary(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Assign arriving points to the centres of the run ``close`` and keep the summary current."""
     tables, output = Catalog(spark, folder), output_folder(spark, output)
     centres = tables.start_centres("close")

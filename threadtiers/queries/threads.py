@@ -89,4 +89,5 @@ def check_row_count(
 def weighted_points(spark: SparkSession, folder: str) -> DataFrame:
     """Collapse the feature vectors into distinct points: the score histogram of every language."""
     tables = Catalog(spark, folder)
-    return features.score_histogram(features.posting_vectors(tables.postings(), tables.vocabulary()))
+    vectors = features.posting_vectors(tables.postings(), tables.vocabulary())
+    return features.score_histogram(vectors)

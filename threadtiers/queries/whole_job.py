@@ -30,7 +30,9 @@ def cluster_postings(
     ).summary_by_seed()
 
 
-def cluster_postings_mixed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cluster_postings_mixed(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The whole job at spread 1, where seeds ignore the language and languages share clusters."""
     tables, output = Catalog(spark, folder), output_folder(spark, output)
     return clustering.cluster_postings(
@@ -56,7 +58,8 @@ def cluster_postings_restart(
     tables, output = Catalog(spark, folder), output_folder(spark, output)
     first_run = ResumableFit(spark, output)
     if not first_run.has_begun():
-        first_run.begin(tables.postings(), tables.vocabulary(), centres=tables.start_centres("wide"))
+        start = tables.start_centres("wide")
+        first_run.begin(tables.postings(), tables.vocabulary(), centres=start)
     paused = first_run.run(pause_after).centres_frame(spark)
 
     second_run = ResumableFit(spark, output)

@@ -21,7 +21,7 @@ PREFERRED_SETTINGS = {
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master and resources are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName("threadtiers").config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.config(map=dict(settings or {})).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

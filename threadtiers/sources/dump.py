@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_lines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that arrive; ``options`` go to the source."""
+    """Like :func:`read_lines`, as a stream of arriving files; ``options`` go to the source."""
     return _as_lines(spark.readStream.options(**options).text(path))
 
 

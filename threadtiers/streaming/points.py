@@ -33,7 +33,12 @@ class LiveSummary(StreamJob):
     output_mode = "complete"
 
     def __init__(
-        self, spark: SparkSession, output: str, centres: Centres, vocabulary: Vocabulary, spread: int
+        self,
+        spark: SparkSession,
+        output: str,
+        centres: Centres,
+        vocabulary: Vocabulary,
+        spread: int,
     ):
         super().__init__(spark, output)
         self._centres = centres

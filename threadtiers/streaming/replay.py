@@ -2,12 +2,13 @@
 
 import math
 from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtiers.sources.folders import Folder
+from threadtiers.sources.folders import Folder, Journal
 from threadtiers.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
@@ -27,22 +28,33 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str, **optio
 def replay(
     rows: DataFrame, job: StreamJob, delivery: Column | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Feed all of ``rows``, unchanged, through a new ``job`` in several batches; return its result.
+    """Feed all of ``rows``, unchanged, through ``job`` in several batches, and return its result.
 
     Rows arrive in the text order of their ``delivery``, or dealt out by hash without one. The job
     is stopped after each batch and restarted from its checkpoint, as a scheduled job would be.
+    A replay that was cut short goes on where it was when it is run again.
     """
+    spark = rows.sparkSession
     if delivery is None:
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    spark = rows.sparkSession
-    pending = Folder(spark, f"{job.output}/pending")
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(pending.path)
+    pending = _staged(rows.withColumn(_DELIVERY, delivery), job.output)
     deliveries = [name for name in pending.names() if name.startswith(f"{_DELIVERY}=")]
+    per_batch = math.ceil(len(deliveries) / batches)
 
     inbox = Folder(spark, job.output).make_child("inbox")
     stream = read_inbox(spark, inbox.path, rows.schema)
-    for arriving in batched(deliveries, max(math.ceil(len(deliveries) / batches), 1)):
+    for arriving in batched(deliveries, per_batch) if deliveries else [()]:
         for name in arriving:
             pending.move(name, inbox, name.replace("=", "-"))
         job.catch_up(stream)
     return job.result()
+
+
+def _staged(rows: DataFrame, output: str) -> Folder:
+    """The folder of the deliveries that are still to arrive; it is written only once."""
+    journal = Journal(rows.sparkSession, f"{output}/replay")
+    if not journal.last_number():
+        name = f"pending-{uuid4().hex}"
+        rows.write.partitionBy(_DELIVERY).parquet(f"{journal.folder.path}/{name}")
+        journal.add({"pending": name})
+    return Folder(rows.sparkSession, f"{journal.folder.path}/{journal.latest()['pending']}")

@@ -37,7 +37,9 @@ class DailyLanguageScores(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, postings: DataFrame, vocabulary: Vocabulary):
+    def __init__(
+        self, spark: SparkSession, output: str, postings: DataFrame, vocabulary: Vocabulary
+    ):
         super().__init__(spark, output)
         self._postings = postings
         self._vocabulary = vocabulary
