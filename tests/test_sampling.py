@@ -10,9 +10,9 @@ from tests import brute_force
 from tests.support import points_of, rows, scores_of, sql_rows
 from threadtiers.clustering.distant_seeds import distance_weighted_seeds, farthest_point_seeds
 from threadtiers.clustering.seeding import draw_seeds, seed_runs
-from threadtiers.clustering.settings import Run, Settings
+from threadtiers.clustering.settings import Run, Seeding, Settings
 from threadtiers.operators import sampling
-from threadtiers.queries import samples
+from threadtiers.queries import fits, samples
 from threadtiers.vocabulary import Vocabulary
 
 ALL_POINTS = "SELECT point_id, label_index, score FROM score_points"
@@ -111,6 +111,24 @@ def test_too_few_points_cannot_be_seeded(spark, points, settings, message):
         draw_seeds(points_of(spark, points), Vocabulary.of(), settings)
 
 
+def test_a_method_that_ignores_languages_takes_any_k_at_any_spread(spark):
+    points = points_of(spark, ten_per_language(50_000))
+    assert len(draw_seeds(points, Vocabulary.of(), Settings(k=44, seeding=Seeding.UNIFORM))) == 44
+
+
+def test_each_kind_of_seeds_is_reported_with_the_fit_it_leads_to(spark, small_folder):
+    points = [(label * 50_000, score) for _, label, score in sql_rows(small_folder, ALL_POINTS)]
+    weighted = points_of(spark, points)
+    found = rows(fits.compare_seedings(spark, small_folder))
+    assert {row[0] for row in found} == set(Seeding) - {Seeding.AUTO}
+    for method, *outcome in found:
+        seeds = draw_seeds(weighted, Vocabulary.of(), Settings(seeding=method))
+        centres, shifts = brute_force.kmeans(points, seeds)
+        groups = brute_force.clusters(points, centres)
+        cost = sum(brute_force.squared(p, centres[i]) for i, group in groups.items() for p in group)
+        assert outcome == [len(shifts), shifts[-1] < 20, len(groups), cost]
+
+
 def test_every_configured_run_is_seeded_or_refused(spark, odd_folder):
     points = {point_id: point for point_id, *point in sql_rows(odd_folder, ALL_POINTS)}
     drawn = sorted(samples.seed_centres(spark, odd_folder).collect())

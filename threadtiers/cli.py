@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.clustering.model import ModelStore
-from threadtiers.clustering.settings import Centres, Settings, StopRule, collect_centres
+from threadtiers.clustering.settings import Centres, Seeding, Settings, StopRule, collect_centres
 from threadtiers.jobs.clustering import cluster_dump
 from threadtiers.jobs.loading import load_dump, store_vectors
 from threadtiers.jobs.models import label_questions, refit
@@ -118,7 +118,8 @@ def _postings(options: argparse.Namespace) -> DataFrame:
 
 def _settings(options: argparse.Namespace) -> Settings:
     stop = StopRule(options.tol, options.max_iter)
-    return Settings(options.spread, options.k, stop, options.seed, options.expected_rows)
+    seeding = Seeding(options.seeding)
+    return Settings(options.spread, options.k, stop, options.seed, options.expected_rows, seeding)
 
 
 def _centres(spark: SparkSession, options: argparse.Namespace) -> Centres | None:
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--k", type=int, default=defaults.k, help="number of clusters")
     option("--tol", type=float, default=defaults.stop.tol, help="squared move that ends a fit")
     option("--max-iter", type=int, default=defaults.stop.max_iter, help="most iterations")
+    option("--seeding", choices=list(map(str, Seeding)), default=defaults.seeding)
     option("--seed", type=int, default=defaults.seed, help="seed for drawing start centres")
     option("--centres", help="Parquet table of cluster_id, x and y to start from instead")
 

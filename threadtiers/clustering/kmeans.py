@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers.clustering.assignment import places_of, with_centre
@@ -146,18 +146,20 @@ def trace_until_stable(
     Membership is stable at the latest one iteration after the centres stand still. So the fit
     runs to that standstill, and one more pass replays every point's path through it.
     """
+    spark = points.frame.sparkSession
+    schema = "iteration int, n_moved bigint, n_clusters int, cost double"
     if not (points.distinct and centres):
-        schema = "iteration int, n_moved bigint, n_clusters int, cost double"
-        return local_frame(points.frame.sparkSession, [(1, 0, 0, 0.0)], schema)
+        return local_frame(spark, [(1, 0, 0, 0.0)], schema)
     fit = fit_kmeans(points, centres, StopRule(math.ulp(0), max_iter))
     sets = [*(step.before for step in fit.steps), fit.centres][: max(max_iter, 1)]
     path = f"transform(sequence(0, {len(sets) - 1}), _step -> {points.nearest('_step', sets)})"
+    # For a plain explode the optimizer would work each path out again, to see if it is empty.
     visits = points.frame.withColumn("path", F.expr(path)).select(
-        "*", F.posexplode("path").alias("step", "position")
+        "*", F.posexplode_outer("path").alias("step", "position")
     )
     moved = ~F.col("position").eqNullSafe(F.get("path", F.col("step") - 1))
     cost = F.expr(squared_distance(points.features, "centre", "double")) * F.col("weight")
-    return (
+    trace = sorted(
         with_centre(visits, sets, "step", "position")
         .groupBy((F.col("step") + 1).alias("iteration"))
         .agg(
@@ -165,10 +167,10 @@ def trace_until_stable(
             F.count_distinct("position").cast("int").alias("n_clusters"),
             F.sum(cost).alias("cost"),
         )
-        .withColumn("moved_before", F.lag("n_moved", default=1).over(Window.orderBy("iteration")))
-        .where(F.col("moved_before") > 0)
-        .drop("moved_before")
+        .collect()
     )
+    stable_at = next((row.iteration for row in trace if row.n_moved == 0), len(trace))
+    return local_frame(spark, trace[:stable_at], schema)
 
 
 def _iterations(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> Iterator[list[Fit]]:

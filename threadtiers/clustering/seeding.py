@@ -1,4 +1,4 @@
-"""Drawing start centres at random from the data.
+"""Choosing start centres from the data.
 
 Where languages lie far apart a centre can never cross from one to another, so each language must
 be dealt its share of the seeds. Where they lie close together, seeds ignore the language.
@@ -9,12 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtiers.clustering.distant_seeds import distance_weighted_seeds, farthest_point_seeds
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.clustering.settings import (
     MAX_CENTRES,
-    STRATIFIED_FROM_SPREAD,
     Centres,
     Run,
+    Seeding,
     Settings,
     require_spread,
 )
@@ -23,52 +24,54 @@ from threadtiers.functions.randomness import DEFAULT_SEED, exponential, random_r
 from threadtiers.operators.features import with_coordinates
 from threadtiers.operators.sampling import sample_up_to
 from threadtiers.plans.bounded import local_frame
-from threadtiers.plans.ordering import top_per_group
+from threadtiers.plans.ordering import numbered, top_per_group
 from threadtiers.vocabulary import Vocabulary
 
-UNIFORM = "uniform"
-STRATIFIED = "stratified"
-
 # Runs draw from a shared pool of this many rows per language, or more if one run needs them.
 _POOL_ROWS = 250
 
+_QUEUE = ("turn", "x", "y")
+
 _RUN_SEEDS = (
     "run_name string, cluster_id bigint, strategy string, status string, "
     "point_id bigint, x bigint, y bigint"
 )
 
 
-def strategy_for(spread: int) -> str:
-    return STRATIFIED if spread >= STRATIFIED_FROM_SPREAD else UNIFORM
-
-
 def require_seedable(settings: Settings, vocabulary: Vocabulary) -> None:
-    """Refuse settings that no data could be seeded with."""
+    """Refuse settings that no data could be seeded with.
+
+    Automatic seeding asks for a k that suits stratified seeding, so that any spread will do.
+    """
     require_spread(settings.spread)
     if not 1 <= settings.k <= MAX_CENTRES:
         raise ValueError(f"k must be from 1 to {MAX_CENTRES}, not {settings.k}")
-    if not vocabulary or settings.k % len(vocabulary):
+    by_language = settings.seeding in (Seeding.AUTO, Seeding.STRATIFIED)
+    if by_language and (not vocabulary or settings.k % len(vocabulary)):
         raise ValueError(f"k = {settings.k} is no multiple of the {len(vocabulary)} languages")
 
 
 def draw_seeds(points: WeightedPoints, vocabulary: Vocabulary, settings: Settings) -> Centres:
-    """Draw exactly k of the rows behind ``points``, without replacement; numbered by ascending x.
+    """Choose exactly k of the rows behind ``points``, numbered by ascending x, or fail.
 
-    Seeds may coincide, as rows do. Fails if there are too few rows overall or, when seeds are
-    drawn per language, in one language.
+    Uniform and stratified seeds are drawn without replacement, but may coincide as rows do.
     """
     require_seedable(settings, vocabulary)
-    k, strategy = settings.k, strategy_for(settings.spread)
-    order = ["turn", "x", "y"]
-    if strategy == STRATIFIED:
-        each = k // len(vocabulary)
-        drawn = top_per_group(_turns(points, each, settings.seed), ["x"], order, each, "place")
-    else:
-        drawn = _turns(points, k, settings.seed).orderBy(*order).limit(k)
-    seeds = sorted(drawn.select("x", "turn", "y").take(k + 1))
-    if len(seeds) != k:
-        raise ValueError(f"{strategy} seeding needs {k} points but could draw {len(seeds)}")
-    return {cluster_id: (seed.x, seed.y) for cluster_id, seed in enumerate(seeds)}
+    k, seed, method = settings.k, settings.seed, Seeding(settings.seeding).at(settings.spread)
+    match method:
+        case Seeding.UNIFORM:
+            places = _turns(points, k, seed).orderBy(*_QUEUE).select("x", "y").take(k)
+        case Seeding.STRATIFIED:
+            each = k // len(vocabulary)
+            drawn = top_per_group(_turns(points, each, seed), ["x"], _QUEUE, each, "place")
+            places = drawn.orderBy(*_QUEUE).select("x", "y").take(k + 1)
+        case Seeding.FARTHEST_POINT:
+            places = [chosen.place for chosen in farthest_point_seeds(points, k)]
+        case Seeding.DISTANCE_WEIGHTED:
+            places = [chosen.place for chosen in distance_weighted_seeds(points, k, seed)]
+    if len(places) != k:
+        raise ValueError(f"{method} seeding needs {k} points but could draw {len(places)}")
+    return dict(enumerate(sorted(map(tuple, places), key=lambda place: place[0])))
 
 
 def seed_runs(
@@ -79,12 +82,12 @@ def seed_runs(
     The points are scanned twice, however many runs there are: once to count them and once to
     draw a pool. Each run then makes its own draw from the pool, which is uniform again.
     """
-    known = score_points.where(F.col("label_index").isin(list(vocabulary.indexes.values())))
+    known = score_points.where(vocabulary.has_index("label_index"))
     counted = dict(known.groupBy("label_index").count().collect())
     sizes = {index: counted.get(index, 0) for index in vocabulary.indexes.values()}
     statuses = [(run, _status(run, sizes)) for run in runs]
     refusals = (
-        (run.name, -1, strategy_for(run.spread), status, None, None, None)
+        (run.name, -1, Seeding.AUTO.at(run.spread).value, status, None, None, None)
         for run, status in statuses
         if status != "ok"
     )
@@ -113,12 +116,16 @@ def _turns(points: WeightedPoints, most: int, seed: int) -> DataFrame:
     return points.frame.withColumn("copy", copies).withColumn("turn", turn)
 
 
+def _is_stratified(run: Run) -> bool:
+    return Seeding.AUTO.at(run.spread) is Seeding.STRATIFIED
+
+
 def _status(run: Run, sizes: Mapping[int, int]) -> str:
     if min(run.spread, run.k, len(sizes)) < 1:
         return "bad_parameters"
     if run.k % len(sizes):
         return "k_not_multiple"
-    if strategy_for(run.spread) == STRATIFIED:
+    if _is_stratified(run):
         available = min(sizes.values()) * len(sizes)
     else:
         available = sum(sizes.values())
@@ -132,8 +139,8 @@ def _draw_for_runs(
         {
             "run_name": run.name,
             "spread": run.spread,
-            "strategy": strategy_for(run.spread),
-            "quota": run.k if strategy_for(run.spread) == UNIFORM else run.k // len(sizes),
+            "strategy": Seeding.AUTO.at(run.spread).value,
+            "quota": run.k // len(sizes) if _is_stratified(run) else run.k,
         }
         for run in runs
     ]
@@ -141,16 +148,15 @@ def _draw_for_runs(
     depth = max(_POOL_ROWS, *(order["quota"] for order in orders))
 
     # The rows that lead the shuffle overall are among those that lead it in their language.
-    overall = Window.orderBy(random_rank(seed, "point_id"), "point_id")
     pool = sample_up_to(known, "label_index", depth, "point_id", seed, min(sizes.values()))
-    stratified = F.col("strategy") == STRATIFIED
+    stratified = F.col("strategy") == Seeding.STRATIFIED.value
     luck = [random_rank(seed, "run_name", "point_id"), "point_id"]
     in_stratum = Window.partitionBy("run_name", F.when(stratified, F.col("label_index")))
     in_run = Window.partitionBy("run_name").orderBy("label_index", *luck)
     return (
-        pool.withColumn("leads_overall", F.row_number().over(overall) <= depth)
+        numbered(pool, [random_rank(seed, "point_id"), "point_id"], "overall")
         .select("*", F.inline(constant(orders, order_type)))
-        .where(stratified | F.col("leads_overall"))
+        .where(stratified | (F.col("overall") <= depth))
         .withColumn("pick", F.row_number().over(in_stratum.orderBy(*luck)))
         .where(F.col("pick") <= F.col("quota"))
         .withColumn("cluster_id", (F.row_number().over(in_run) - 1).cast("bigint"))

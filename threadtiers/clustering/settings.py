@@ -1,7 +1,10 @@
 """The parameters of a clustering."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +30,22 @@ STRATIFIED_FROM_SPREAD = 500
 MAX_CENTRES = 100_000
 
 
+class Seeding(StrEnum):
+    """How start centres are chosen. ``auto`` is uniform or stratified, depending on the spread."""
+
+    AUTO = auto()
+    UNIFORM = auto()
+    STRATIFIED = auto()
+    FARTHEST_POINT = auto()
+    DISTANCE_WEIGHTED = auto()
+
+    def at(self, spread: int) -> Seeding:
+        """The method that this choice stands for at a spread."""
+        if self is not Seeding.AUTO:
+            return self
+        return Seeding.STRATIFIED if spread >= STRATIFIED_FROM_SPREAD else Seeding.UNIFORM
+
+
 @dataclass(frozen=True)
 class StopRule:
     """Stop once an iteration's squared moves sum to less than ``tol``, or after ``max_iter``."""
@@ -44,6 +63,7 @@ class Settings:
     stop: StopRule = StopRule()
     seed: int = DEFAULT_SEED
     expected_rows: int | None = None
+    seeding: Seeding = Seeding.AUTO
 
 
 @dataclass(frozen=True)

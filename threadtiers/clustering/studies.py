@@ -7,7 +7,7 @@ every pass advances all unfinished runs. Runs are ranked on exact totals, so tie
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 from itertools import combinations
@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.kmeans import Fit, fit_many
 from threadtiers.clustering.points import Totals, WeightedPoints
-from threadtiers.clustering.settings import Run
+from threadtiers.clustering.seeding import draw_seeds
+from threadtiers.clustering.settings import Run, Seeding, Settings
 from threadtiers.functions.literals import constant
 from threadtiers.functions.nearest import Place
 from threadtiers.functions.scalars import percent
 from threadtiers.operators.features import weigh_points, with_coordinates
 from threadtiers.plans.bounded import local_frame
+from threadtiers.vocabulary import Vocabulary
+
+_SCORES = ("label_index", "score")
 
 
 @dataclass(frozen=True)
@@ -37,15 +41,47 @@ class Study:
     @classmethod
     def fit(cls, score_points: DataFrame, runs: Iterable[Run]) -> Study:
         """Fit each run that has start centres on rows of ``label_index`` and ``score``."""
+        return cls._fit_weighted(weigh_points(score_points, _SCORES), runs)
+
+    @classmethod
+    def of_seedings(
+        cls, score_points: DataFrame, vocabulary: Vocabulary, settings: Settings = Settings()
+    ) -> Study:
+        """Fit the vocabulary's languages once from each kind of seeds; runs are named for them."""
+        known = score_points.where(vocabulary.has_index("label_index"))
+        points = WeightedPoints.of(with_coordinates(known, settings.spread), by=_SCORES)
+
+        def run(method: Seeding) -> Run:
+            seeds = draw_seeds(points, vocabulary, replace(settings, seeding=method))
+            return Run(method.value, settings.spread, settings.k, settings.stop, seeds)
+
+        methods = (method for method in Seeding if method is not Seeding.AUTO)
+        return cls._fit_weighted(points.frame, map(run, methods))
+
+    @classmethod
+    def _fit_weighted(cls, scores: DataFrame, runs: Iterable[Run]) -> Study:
         runs = sorted((run for run in runs if run.centres), key=lambda run: run.name)
         spreads = constant([run.spread for run in runs], "array<bigint>")
-        copies = weigh_points(score_points, ["label_index", "score"]).select(
-            "*", F.posexplode(spreads).alias("run", "spread")
-        )
+        copies = scores.select("*", F.posexplode(spreads).alias("run", "spread"))
         points = WeightedPoints.hold(with_coordinates(copies, F.col("spread")))
         fits = fit_many(points, "run", [Fit(run.centres, run.stop) for run in runs])
         return cls(runs, fits, points)
 
+    def outcomes(self) -> DataFrame:
+        """Per run: its ``rounds``, its non-empty clusters and their ``cost`` around its centres."""
+        rows = (
+            (
+                run.name,
+                fit.iterations,
+                fit.converged,
+                len(totals),
+                float(sum(_cost_around(cluster, fit.centres[i]) for i, cluster in totals.items())),
+            )
+            for run, fit, totals in zip(self.runs, self.fits, self._totals())
+        )
+        schema = "run_name string, rounds int, converged boolean, n_clusters int, cost double"
+        return self._frame(rows, schema)
+
     def language_mixing(self) -> DataFrame:
         """Per run: its clusters, those that mix languages, and the percent of dominant points."""
         clusters = (
@@ -112,7 +148,7 @@ class Study:
         # Points that every run labels alike are folded together before the runs are paired.
         labellings = (
             self._assigned()
-            .groupBy("label_index", "score", "weight")
+            .groupBy(*_SCORES, "weight")
             .agg(F.array_sort(F.collect_list(F.struct("run", "cluster_id"))).alias("by_run"))
             .groupBy(F.col("by_run.cluster_id").alias("clusters"))
             .agg(F.sum("weight").alias("weight"))

@@ -16,6 +16,7 @@ from threadtiers.functions.nearest import is_whole, squared_distance
 from threadtiers.functions.scalars import percent
 from threadtiers.plans.bounded import local_frame
 from threadtiers.plans.ordering import (
+    numbered,
     running_totals,
     top_per_group,
     value_at_rank,
@@ -77,20 +78,19 @@ def cluster_summary(
     """
     assigned = points.assign(centres)
     scores = weighted_medians(assigned, ["cluster_id"], "y", points.distinct)
-    position = F.row_number().over(Window.orderBy("median", "cluster_id"))
     return (
         dominant_languages(assigned, vocabulary, spread, share)
         .join(scores, "cluster_id")
+        .transform(numbered, ["median", "cluster_id"], "position")
         .select(
             "cluster_id",
-            position.alias("position"),
+            "position",
             "dominant_label",
             "dominant_pct",
             "size",
             F.col("median").alias("median_score"),
             F.col("highest").alias("max_score"),
         )
-        .sortWithinPartitions("position")
     )
 
 

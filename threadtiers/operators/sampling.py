@@ -4,21 +4,21 @@ A sample is the rows that come first in a seeded shuffle of a unique key. ``Data
 would give only an approximate count, and other rows for another file layout.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtiers.functions.randomness import DEFAULT_SEED, random_rank, uniform
 from threadtiers.operators.threads import question_ids, thread_rows
 from threadtiers.plans.lineage import checkpointed
-from threadtiers.plans.ordering import top_per_group
+from threadtiers.plans.ordering import numbered, top_per_group
 from threadtiers.plans.skew import lookup_join
 
 
 def sample_exact(rows: DataFrame, n: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` rows drawn uniformly without replacement, or all if fewer, with a ``draw_no``."""
     order = [random_rank(seed, key), key]
-    drawn = rows.orderBy(*order).limit(n)
-    return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*order)) - 1)
+    drawn = numbered(rows.orderBy(*order).limit(n), order, "draw_no")
+    return drawn.withColumn("draw_no", F.col("draw_no") - 1)
 
 
 def sample_up_to(

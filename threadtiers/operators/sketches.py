@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches: one scan, and a shuffle that does not grow with the rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtiers.functions.scalars import utc_date
@@ -69,7 +69,12 @@ def heavy_threads(postings: DataFrame, one_in: int = 1_000) -> DataFrame:
         .orderBy(F.desc("estimate"))
         .limit(2 * one_in + 1)
     )
-    total = F.max(F.when(F.col("parent_id").isNull(), F.col("estimate"))).over(Window.partitionBy())
-    return leaders.withColumn("total", total).where(
-        F.col("parent_id").isNotNull() & (F.col("estimate") * one_in >= F.col("total") * 0.75)
+    is_total = F.col("parent_id").isNull()
+    return (
+        leaders.agg(
+            F.collect_list(F.when(~is_total, F.struct("parent_id", "estimate"))).alias("threads"),
+            F.max(F.when(is_total, F.col("estimate"))).alias("total"),
+        )
+        .select(F.inline("threads"), "total")
+        .where(F.col("estimate") * one_in >= F.col("total") * 0.75)
     )

@@ -1,6 +1,6 @@
 """The tags that questions carry, measured against the vocabulary."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtiers.functions.bitsets import count_distinct_small
@@ -48,7 +48,6 @@ def encode_tag_lists(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def derive_vocabulary(postings: DataFrame, current: Vocabulary, size: int = 15) -> DataFrame:
     """The ``size`` tags with the most answered questions, beside their ``current`` indexes."""
     # The rollup's total row, which counts untagged questions too, sorts first.
-    order = [F.desc("is_total"), F.desc("n_questions"), "tag"]
     leaders = (
         answered_questions(postings)
         .rollup("tag")
@@ -57,14 +56,19 @@ def derive_vocabulary(postings: DataFrame, current: Vocabulary, size: int = 15)
             F.count_distinct("question_id").alias("n_questions"),
         )
         .where(F.col("is_total") | (F.col("tag") != ""))
-        .orderBy(*order)
+        .orderBy(F.desc("is_total"), F.desc("n_questions"), "tag")
         .limit(size + 1)
     )
-    in_order = Window.orderBy(*order)
-    return leaders.select(
-        (F.row_number().over(in_order) - 2).cast("bigint").alias("new_index"),
-        "tag",
-        "n_questions",
-        current.index_of("tag").alias("old_index"),
-        percent(F.col("n_questions"), F.first("n_questions").over(in_order)).alias("pct"),
-    ).where(F.col("new_index") >= 0)
+    n = F.col("n_questions")
+    entry = F.when(~F.col("is_total"), F.struct((-n).alias("rank"), "tag", n))
+    return (
+        leaders.agg(F.max(n).alias("total"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("total", F.posexplode("entries"))
+        .select(
+            F.col("pos").cast("bigint").alias("new_index"),
+            "col.tag",
+            "col.n_questions",
+            current.index_of("col.tag").alias("old_index"),
+            percent(F.col("col.n_questions"), F.col("total")).alias("pct"),
+        )
+    )

@@ -9,7 +9,7 @@ from threadtiers.plans.skew import SALT, hot_keys, salted, will_broadcast
 from threadtiers.schemas import ANSWER, QUESTION, RECORD
 
 # A longer thread is stored in several rows, so that no list outgrows a task's memory.
-MAX_PAIRS_PER_PIECE = 10_000
+MAX_PAIRS_PER_PIECE = 1_000
 
 # Ways to show a pair, as column names with their paths in the pair.
 WHOLE_RECORDS = {"question": "question", "answer": "answer"}

@@ -13,6 +13,12 @@ _RANGE_BITS = 16
 MAX_VALUES_IN_MEMORY = 500_000
 
 
+def numbered(few_rows: DataFrame, order: Sequence[Column | str], place: str) -> DataFrame:
+    """Sort a frame of bounded size, such as one row per cluster, and number it from 1."""
+    in_order = few_rows.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn(place, (F.monotonically_increasing_id() + 1).cast("int"))
+
+
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, place: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that fit clusters from given start centres, and compare such fits."""
+"""Queries that fit clusters from start centres, and compare such fits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,5 +73,12 @@ def compare_clusterings(spark: SparkSession, folder: str) -> DataFrame:
     return _study(Catalog(spark, folder), "start").agreement()
 
 
+def compare_seedings(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit from each kind of seeds, to see which settles soonest and ends with the least cost."""
+    tables = Catalog(spark, folder)
+    outcomes = Study.of_seedings(tables.score_points(), tables.vocabulary()).outcomes()
+    return outcomes.withColumnRenamed("run_name", "seeding")
+
+
 def _study(tables: Catalog, name: str) -> Study:
     return Study.fit(tables.score_points(), tables.runs_with_centres(name))

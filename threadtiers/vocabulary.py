@@ -63,6 +63,10 @@ class Vocabulary:
         """Whether the whole tag equals a label; the test is pushed down to Parquet scans."""
         return F.col(tag).isin(list(self.indexes))
 
+    def has_index(self, index: str) -> Column:
+        """Whether a label has this index."""
+        return F.col(index).isin(list(self.indexes.values()))
+
     def index_of(self, tag: str) -> Column:
         """The index of the label that the whole tag equals exactly, or null."""
         return look_up(self.indexes, F.col(tag), "string", "bigint")
