@@ -58,7 +58,8 @@ def with_centre(rows: DataFrame, sets: Sequence[Centres], chosen: str, position:
     ids = numbers_sql([sorted(centres) for centres in sets], "array<array<bigint>>")
     coordinates = numbers_sql(places, f"array<array<array<{number}>>>")
     found = {
-        "cluster_id": F.expr(f"{ids}[{chosen}][_position]"),
+        # Were the id nullable, a join on it would add a null filter that repeats the search.
+        "cluster_id": F.expr(f"coalesce({ids}[{chosen}][_position], -1)"),
         "centre": F.expr(f"{coordinates}[{chosen}][_position]"),
     }
     return rows.withColumn("_position", F.expr(position)).withColumns(found).drop("_position")

@@ -25,7 +25,8 @@ _MAX_UNROLLED = 500
 def squared_distance(features: Sequence[str], place: str, data_type: str) -> str:
     """The squared Euclidean distance from a row to the array ``place``."""
     gaps = [f"(CAST({name} AS {data_type}) - {place}[{i}])" for i, name in enumerate(features)]
-    return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+    square = "pow({0}, 2)" if data_type == "double" else "{0} * {0}"
+    return "(" + " + ".join(map(square.format, gaps)) + ")"
 
 
 def manhattan_distance(features: Sequence[str], place: str) -> str:
