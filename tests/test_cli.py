@@ -4,8 +4,8 @@ import pytest
 
 from tests.support import rows
 from threadtiers.cli import main
-from threadtiers.jobs.loading import LoadedDump
 from threadtiers.sources.table import Table
+from threadtiers.streaming.postings import DumpIngest
 
 DUMP = """\
 1,1,,,0,Elm
@@ -63,8 +63,8 @@ def test_watch_appends_only_new_files(spark, tmp_path, run):
     run("watch")
     (tmp_path / "in" / "second.csv").write_text("2,32,,3,77\n")
     run("watch")
-    loaded = LoadedDump(spark, f"{tmp_path}/out/loaded")
-    assert (loaded.postings().count(), loaded.quarantine().count()) == (7, 1)
+    job = DumpIngest(spark, f"{tmp_path}/out")
+    assert (job.result().count(), job.quarantine().count()) == (7, 1)
 
 
 def test_named_queries_are_listed_and_run(spark, small_folder, tmp_path, capsys):

@@ -9,14 +9,9 @@ from tests.odd_rows import LINES
 from tests.support import in_order, rows
 from threadtiers import schemas
 from threadtiers.jobs.loading import LoadedDump, load_dump, load_valid_files
+from threadtiers.operators.parsing import inspect_lines, parse_postings
 from threadtiers.plans.bounded import local_frame
-from threadtiers.sources.dump import (
-    inspect_lines,
-    parse_postings,
-    read_lines,
-    read_postings,
-    write_lines,
-)
+from threadtiers.sources.dump import read_lines, read_postings, write_lines
 from threadtiers.sources.table import Table
 
 EXPECTED = {

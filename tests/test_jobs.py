@@ -13,7 +13,6 @@ from tests.support import answer, postings_of, question, rows, sql_rows
 from threadtiers import schemas
 from threadtiers.clustering.kmeans import Fit
 from threadtiers.clustering.model import Model, ModelStore
-from threadtiers.clustering.settings import Settings, StopRule
 from threadtiers.jobs.clustering import cluster_dump, cluster_postings
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
 from threadtiers.jobs.resumable import ResumableFit
@@ -21,6 +20,7 @@ from threadtiers.plans.bounded import local_frame
 from threadtiers.queries import whole_job
 from threadtiers.queries.common_sql import posting_points
 from threadtiers.queries.dumps_sql import FEATURE_VECTORS
+from threadtiers.settings import Settings, StopRule
 from threadtiers.sources.table import Table
 from threadtiers.vocabulary import DEFAULT_LANGUAGES, Vocabulary
 

@@ -12,10 +12,10 @@ from threadtiers.clustering.kmeans import Fit, fit_kmeans, resume_kmeans, trace_
 from threadtiers.clustering.kmedians import fit_kmedians
 from threadtiers.clustering.per_tag import kmeans_per_tag
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import Run, StopRule
 from threadtiers.clustering.studies import Study
 from threadtiers.clustering.tiling import TiledPoints
 from threadtiers.plans.bounded import local_frame
+from threadtiers.settings import Run, StopRule
 
 FOUR = [(0, 0), (0, 1), (0, 10), (0, 13)]
 THREE_SEEDS = [(0, 0), (0, 1), (50000, 0)]

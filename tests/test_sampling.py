@@ -10,9 +10,9 @@ from tests import brute_force
 from tests.support import points_of, rows, scores_of, sql_rows
 from threadtiers.clustering.distant_seeds import distance_weighted_seeds, farthest_point_seeds
 from threadtiers.clustering.seeding import draw_seeds, seed_runs
-from threadtiers.clustering.settings import Run, Seeding, Settings
 from threadtiers.operators import sampling
 from threadtiers.queries import fits, samples
+from threadtiers.settings import Run, Seeding, Settings
 from threadtiers.vocabulary import Vocabulary
 
 ALL_POINTS = "SELECT point_id, label_index, score FROM score_points"

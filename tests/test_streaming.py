@@ -11,7 +11,7 @@ from threadtiers import schemas
 from threadtiers.operators.sampling import sample_per_group
 from threadtiers.plans.bounded import local_frame
 from threadtiers.queries import dumps_sql, streams, streams_sql
-from threadtiers.sources.folders import Journal
+from threadtiers.sources.journal import Journal
 from threadtiers.streaming.points import LiveSummary, SeedSampler, StreamingKMeans
 from threadtiers.streaming.postings import DumpIngest, HighScoreTracker, PairMatcher
 from threadtiers.streaming.replay import read_inbox
@@ -27,10 +27,10 @@ def output(tmp_path):
 def deliver(spark, tmp_path):
     """Let some rows arrive, and let a job catch up with them."""
 
-    def run(job, arriving):
+    def run(job, arriving, tamper=lambda stream: stream):
         inbox = str(tmp_path / "inbox")
         arriving.write.mode("append").parquet(inbox)
-        job.catch_up(read_inbox(spark, inbox, arriving.schema))
+        job.catch_up(tamper(read_inbox(spark, inbox, arriving.schema)))
         return job
 
     return run
@@ -55,10 +55,20 @@ def with_a_crash(deliver, monkeypatch):
     return run
 
 
-def test_lines_are_stored_exactly_once(spark, small, output, with_a_crash):
-    job = with_a_crash(lambda: DumpIngest(spark, output), small.posting_lines())
+def test_lines_are_stored_exactly_once(spark, small, output, deliver):
+    def fail_on_late_lines(lines):
+        return lines.where("assert_true(line_id < 2000, 'simulated crash') IS NULL")
+
+    lines, job = small.posting_lines(), DumpIngest(spark, output)
+    deliver(job, lines.where("line_id < 1000"))
+    rest = lines.where("line_id >= 1000").repartitionByRange(4, "line_id")
+    with pytest.raises(StreamingQueryException, match="crash"):
+        deliver(job, rest, fail_on_late_lines)
+    assert job.result().count() + job.quarantine().count() == lines.where("line_id < 1000").count()
+
+    deliver(job, lines.limit(0))
     assert_matches_sql(job.result(), small.folder, streams_sql.NUMBERED_POSTINGS)
-    assert_matches_sql(job.loaded.quarantine(), small.folder, dumps_sql.MALFORMED_LINES)
+    assert_matches_sql(job.quarantine(), small.folder, dumps_sql.MALFORMED_LINES)
 
 
 def test_pairs_are_stored_exactly_once(spark, small, output, with_a_crash):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from threadtiers.plans.bounded import local_frame
-from threadtiers.sources.folders import Journal
+from threadtiers.sources.journal import Journal
 from threadtiers.sources.table import LatestRowTable, MergedTable, SectionedTable, Table
 
 SCHEMA = "key bigint, n bigint"

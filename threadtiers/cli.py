@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.clustering.model import ModelStore
-from threadtiers.clustering.settings import Centres, Seeding, Settings, StopRule, collect_centres
 from threadtiers.jobs.clustering import cluster_dump
 from threadtiers.jobs.loading import load_dump, store_vectors
 from threadtiers.jobs.models import label_questions, refit
 from threadtiers.jobs.resumable import ResumableFit
 from threadtiers.queries.registry import named_queries
 from threadtiers.session import get_session
+from threadtiers.settings import Centres, Seeding, Settings, StopRule, collect_centres
 from threadtiers.sources.dump import watch_lines
 from threadtiers.sources.table import Table
 from threadtiers.streaming.postings import DumpIngest

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from threadtiers.clustering.settings import FEATURES, Centres
 from threadtiers.functions.literals import numbers_sql
 from threadtiers.functions.nearest import (
     Place,
@@ -15,6 +14,7 @@ from threadtiers.functions.nearest import (
     nearest_unrolled,
     squared_distance,
 )
+from threadtiers.settings import FEATURES, Centres
 
 
 def assign_clusters(

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.kmeans import fit_kmeans
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_K, Centres, StopRule
 from threadtiers.functions.literals import numbers_sql
 from threadtiers.functions.nearest import squared_distance
 from threadtiers.plans.bounded import local_frame
+from threadtiers.settings import DEFAULT_K, Centres, StopRule
 
 # Bins widen with the distance from the leaf's centre, which suits long tails and needs no range.
 _BINS_PER_DOUBLING = 8

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.settings import Run
 from threadtiers.functions.literals import constant
 from threadtiers.functions.nearest import squared_distance
 from threadtiers.functions.scalars import weighted_moments
 from threadtiers.operators.features import weigh_points, with_coordinates
 from threadtiers.plans.lineage import checkpointed, shuffle_partitions
+from threadtiers.settings import Run
 
 # Cells are even steps of the signed square root of the score. The coarsest grid holds all 32-bit
 # scores in one cell and the finest holds each in its own.

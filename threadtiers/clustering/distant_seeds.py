@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_K
 from threadtiers.functions.nearest import squared_distance
 from threadtiers.functions.randomness import DEFAULT_SEED, exponential
 from threadtiers.plans.bounded import local_frame
 from threadtiers.schemas import CENTRES
+from threadtiers.settings import DEFAULT_K
 
 _SHORT_LIST = 256
 

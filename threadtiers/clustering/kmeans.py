@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.assignment import places_of, with_centre
 from threadtiers.clustering.points import Totals, WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_MAX_ITER, Centres, StopRule
 from threadtiers.clustering.tiling import TiledPoints
 from threadtiers.functions.nearest import is_whole, squared_distance
 from threadtiers.plans.bounded import local_frame
 from threadtiers.schemas import CENTRES
+from threadtiers.settings import DEFAULT_MAX_ITER, Centres, StopRule
 
 logger = logging.getLogger(__name__)
 

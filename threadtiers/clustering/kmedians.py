@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from threadtiers.clustering.assignment import places_of, with_centre, without_centres
 from threadtiers.clustering.kmeans import Fit
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_MAX_ITER, Centres, StopRule
 from threadtiers.clustering.summary import for_every_centre
 from threadtiers.functions.nearest import manhattan_distance, nearest_by_manhattan
 from threadtiers.plans.ordering import weighted_medians
+from threadtiers.settings import DEFAULT_MAX_ITER, Centres, StopRule
 
 
 def fit_kmedians(points: WeightedPoints, centres: Centres, max_iter: int = DEFAULT_MAX_ITER) -> Fit:

@@ -7,8 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import SparkSession
 
 from threadtiers.clustering.kmeans import Fit
-from threadtiers.clustering.settings import StopRule
-from threadtiers.sources.folders import Journal
+from threadtiers.settings import StopRule
+from threadtiers.sources.journal import Journal
 from threadtiers.vocabulary import Vocabulary
 
 

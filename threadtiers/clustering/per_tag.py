@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.kmeans import Fit, fit_many
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import StopRule
 from threadtiers.functions.literals import constant, look_up
 from threadtiers.operators.features import weigh_points
 from threadtiers.plans.lineage import checkpointed
 from threadtiers.plans.ordering import weighted_medians
 from threadtiers.plans.skew import lookup_join
+from threadtiers.settings import StopRule
 
 # The most distinct scores that are gathered into one row.
 MAX_SCORES_PER_ROW = 20_000

@@ -20,10 +20,10 @@ from threadtiers.clustering.assignment import (
     with_centre,
     without_centres,
 )
-from threadtiers.clustering.settings import FEATURES, Centres
 from threadtiers.functions.nearest import Place, nearest_in_set
 from threadtiers.operators.features import weigh_points
 from threadtiers.plans.lineage import checkpointed, sized_for_passes
+from threadtiers.settings import FEATURES, Centres
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import Centres
 from threadtiers.functions.literals import numbers_sql
 from threadtiers.functions.nearest import squared_distance
+from threadtiers.settings import Centres
 
 
 def cluster_silhouette(points: WeightedPoints, centres: Centres) -> DataFrame:

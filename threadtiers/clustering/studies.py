@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from threadtiers.clustering.kmeans import Fit, fit_many
 from threadtiers.clustering.points import Totals, WeightedPoints
 from threadtiers.clustering.seeding import draw_seeds
-from threadtiers.clustering.settings import Run, Seeding, Settings
 from threadtiers.functions.literals import constant
 from threadtiers.functions.nearest import Place
 from threadtiers.functions.scalars import percent
 from threadtiers.operators.features import weigh_points, with_coordinates
 from threadtiers.plans.bounded import local_frame
+from threadtiers.settings import Run, Seeding, Settings
 from threadtiers.vocabulary import Vocabulary
 
 _SCORES = ("label_index", "score")

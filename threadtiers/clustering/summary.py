@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.assignment import places_of
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import Centres, require_spread
 from threadtiers.functions.nearest import is_whole, squared_distance
 from threadtiers.functions.scalars import percent
 from threadtiers.plans.bounded import local_frame
@@ -23,6 +22,7 @@ from threadtiers.plans.ordering import (
     weighted_medians,
 )
 from threadtiers.plans.skew import bounded_join
+from threadtiers.settings import Centres, require_spread
 from threadtiers.vocabulary import Vocabulary
 
 # An exact share is the true percent; a truncated one is 100 in a pure cluster and otherwise 0.

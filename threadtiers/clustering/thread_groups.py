@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.bisecting import learn_centres
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_K
 from threadtiers.operators.features import thread_features
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import bounded_join
+from threadtiers.settings import DEFAULT_K
 
 MEASURES = ("question_score", "n_answers", "high_score")
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.assignment import places_of
 from threadtiers.clustering.points import Totals, WeightedPoints
-from threadtiers.clustering.settings import Centres
 from threadtiers.functions.literals import numbers_sql
 from threadtiers.plans.lineage import checkpointed, sized_for_passes
+from threadtiers.settings import Centres
 
 # The tiles' lists travel in every plan, which limits the tiles of one set and of all sets.
 _TILES_PER_SET = 64

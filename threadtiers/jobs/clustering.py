@@ -8,12 +8,12 @@ from threadtiers.clustering.kmeans import Fit
 from threadtiers.clustering.model import Model, ModelStore
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.clustering.seeding import draw_seeds, require_seedable
-from threadtiers.clustering.settings import Centres, Settings, require_spread
 from threadtiers.clustering.summary import cluster_summary
 from threadtiers.jobs.loading import load_dump
 from threadtiers.jobs.models import train
 from threadtiers.operators.features import posting_vectors, require_row_count
 from threadtiers.plans.bounded import local_frame
+from threadtiers.settings import Centres, Settings, require_spread
 from threadtiers.sources.report import write_report
 from threadtiers.sources.table import Table
 from threadtiers.vocabulary import Vocabulary

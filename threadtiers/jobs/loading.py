@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers import schemas
-from threadtiers.clustering.settings import DEFAULT_SPREAD
 from threadtiers.operators.audits import file_verdicts
 from threadtiers.operators.features import posting_vectors, require_row_count
+from threadtiers.operators.parsing import inspect_lines, parse_postings, require_well_formed
 from threadtiers.operators.threads import answers, group_threads, questions
 from threadtiers.plans.skew import lookup_join
-from threadtiers.sources.dump import inspect_lines, parse_postings, read_lines, require_well_formed
+from threadtiers.settings import DEFAULT_SPREAD
+from threadtiers.sources.dump import read_lines
 from threadtiers.sources.table import SECTION, SectionedTable, Table
 from threadtiers.vocabulary import Vocabulary
 
-_POSTINGS = "postings"
-_QUARANTINE = "quarantine"
+# A loaded dump has two sections. Each fills only its own columns of the schema.
+POSTINGS = "postings"
+QUARANTINE = "quarantine"
+LOADED_SCHEMA = f"{schemas.POSTING_LINES}, reason string, {schemas.POSTINGS}"
+QUARANTINE_COLUMNS = ("line_id", "file_name", "line", "reason")
 
 
 class LoadedDump:
@@ -26,29 +30,33 @@ class LoadedDump:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{schemas.POSTING_LINES}, reason string, {schemas.POSTINGS}"
-        self._table = SectionedTable(spark, path, schema, [_POSTINGS, _QUARANTINE])
+        self._table = SectionedTable(spark, path, LOADED_SCHEMA, [POSTINGS, QUARANTINE])
 
     def replace(self, lines: DataFrame, strict: bool = False) -> LoadedDump:
         """Load ``lines`` in place of any earlier load. If ``strict``, a malformed one fails it."""
-        self._table.replace(_sorted_out(require_well_formed(lines) if strict else lines))
+        self._table.replace(into_sections(require_well_formed(lines) if strict else lines))
         return self
 
-    def append(self, lines: DataFrame, batch: int) -> None:
-        """Add one batch of ``lines``, unless it has been added already."""
-        self._table.append(_sorted_out(lines), batch)
-
     def postings(self) -> DataFrame:
-        return self.numbered_postings().drop("line_id")
-
-    def numbered_postings(self) -> DataFrame:
-        """The postings with the ``line_id`` that they came from, if the lines had one."""
-        return self._table.section(_POSTINGS).read().select("line_id", *schemas.RECORD)
+        return self._table.section(POSTINGS).read().select(*schemas.RECORD)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, unchanged, with where they came from and the ``reason``."""
-        rows = self._table.section(_QUARANTINE).read()
-        return rows.select("line_id", "file_name", "line", "reason")
+        return self._table.section(QUARANTINE).read().select(*QUARANTINE_COLUMNS)
+
+
+def into_sections(lines: DataFrame) -> DataFrame:
+    """Parse ``lines`` and give each its section. Only a malformed line keeps its text."""
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
+    malformed = F.col("reason").isNotNull()
+    return inspect_lines(lines).withColumns(
+        {
+            "file_name": F.when(malformed, F.col("file_name")),
+            "line": F.when(malformed, F.col("line")),
+            SECTION: F.when(malformed, QUARANTINE).otherwise(POSTINGS),
+        }
+    )
 
 
 def load_dump(spark: SparkSession, dump: str, output: str, strict: bool = False) -> LoadedDump:
@@ -99,16 +107,3 @@ def store_vectors(
 
     table = Table(postings.sparkSession, f"{output}/vectors", schemas.VECTORS)
     return table.replace(posting_vectors(postings, vocabulary, spread), gate=gate).read()
-
-
-def _sorted_out(lines: DataFrame) -> DataFrame:
-    if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
-    malformed = F.col("reason").isNotNull()
-    return inspect_lines(lines).withColumns(
-        {
-            "file_name": F.when(malformed, F.col("file_name")),
-            "line": F.when(malformed, F.col("line")),
-            SECTION: F.when(malformed, _QUARANTINE).otherwise(_POSTINGS),
-        }
-    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtiers.clustering.kmeans import Fit, resume_kmeans
 from threadtiers.clustering.model import ModelStore
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import Centres, Settings
 from threadtiers.jobs.clustering import require_runnable, starting_model
 from threadtiers.operators.features import posting_vectors, weigh_points
+from threadtiers.settings import Centres, Settings
 from threadtiers.sources.table import Table
 from threadtiers.vocabulary import Vocabulary
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtiers.operators.parsing import inspect_lines
 from threadtiers.operators.threads import answers, is_answer, is_question, questions, thread_id
 from threadtiers.plans.skew import lookup_join
 from threadtiers.schemas import RECORD
-from threadtiers.sources.dump import inspect_lines
 from threadtiers.vocabulary import Vocabulary
 
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.settings import DEFAULT_SPREAD, FEATURES, require_spread
 from threadtiers.functions.scalars import floored, holds
 from threadtiers.operators.scoring import answer_counts, high_score, high_scores
 from threadtiers.operators.threads import questions
 from threadtiers.plans.lineage import checkpointed
 from threadtiers.plans.ordering import running_totals
+from threadtiers.settings import DEFAULT_SPREAD, FEATURES, require_spread
 from threadtiers.vocabulary import Vocabulary
 
 _WRONG_COUNT = "expected %d rows, found %d"

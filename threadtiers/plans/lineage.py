@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtiers.sources.folders import Folder
+from threadtiers.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtiers.clustering.kmeans import Fit
 from threadtiers.clustering.model import Model
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_SPREAD, Centres
 from threadtiers.operators.features import with_coordinates
 from threadtiers.plans.lineage import scratch_folder
+from threadtiers.settings import DEFAULT_SPREAD, Centres
 from threadtiers.sources.catalog import Catalog
 from threadtiers.sources.dump import write_lines
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.jobs import loading
-from threadtiers.operators import audits
+from threadtiers.operators import audits, parsing
 from threadtiers.queries.common import output_folder, text_dump
-from threadtiers.sources import dump
 from threadtiers.sources.catalog import Catalog
 
 
 def parse_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Turn every well-formed line into a typed posting, without storing anything."""
-    return dump.parse_postings(Catalog(spark, folder).posting_lines(), on_error="drop")
+    return parsing.parse_postings(Catalog(spark, folder).posting_lines(), on_error="drop")
 
 
 def read_postings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -22,7 +21,7 @@ def read_postings(spark: SparkSession, folder: str, output: str | None = None) -
 
 def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     """List every malformed line with its place and the reason that it cannot be parsed."""
-    return dump.malformed_lines(Catalog(spark, folder).posting_lines())
+    return parsing.malformed_lines(Catalog(spark, folder).posting_lines())
 
 
 def validate_dump_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.clustering import coreset, distant_seeds, seeding
-from threadtiers.clustering.settings import DEFAULT_K
 from threadtiers.functions.randomness import DEFAULT_SEED
 from threadtiers.operators import sampling
 from threadtiers.queries.common import weighted_scores
+from threadtiers.settings import DEFAULT_K
 from threadtiers.sources.catalog import Catalog
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from threadtiers.clustering.model import ModelStore
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.clustering.settings import Settings
 from threadtiers.clustering.summary import centre_costs, cluster_summary
 from threadtiers.jobs import clustering, models
 from threadtiers.jobs.loading import store_vectors
 from threadtiers.jobs.resumable import ResumableFit
 from threadtiers.operators.features import posting_vectors
 from threadtiers.queries.common import SPREADS, output_folder, start_model, text_dump
+from threadtiers.settings import Settings
 from threadtiers.sources.catalog import Catalog
 from threadtiers.sources.report import report_lines
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers import schemas
-from threadtiers.clustering.settings import MAX_CENTRES, Centres, Run, StopRule, collect_centres
 from threadtiers.plans.bounded import collect_bounded
+from threadtiers.settings import MAX_CENTRES, Centres, Run, StopRule, collect_centres
 from threadtiers.vocabulary import Vocabulary
 
 # Runs are parameters that the application holds, so their number is checked.

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtiers.filesystem import Folder
 from threadtiers.plans.bounded import local_frame
-from threadtiers.sources.folders import Folder, Journal
+from threadtiers.sources.journal import Journal
 
 SECTION = "section"
 

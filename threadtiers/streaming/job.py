@@ -5,43 +5,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its results in one ``output`` folder.
 
-    After a stop, Spark offers an unfinished batch again under the same number. Jobs publish under
-    that number and skip what is already published, so no row is lost or counted twice. The
-    numbers belong to the checkpoint: to start afresh, use a new folder.
+    The two belong together: to start afresh, use a new folder.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming plan, with Spark keeping any state."""
-        return stream
-
     @abstractmethod
-    def publish(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored results up to date with one batch of the prepared stream."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's query with its sink, but without checkpoint or trigger."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The stored result as of the last published batch."""
+        """The stored result as of the last complete batch."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job; ``trigger`` goes to ``DataStreamWriter.trigger``."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self.publish)
-        )
+        writer = self.writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -53,6 +40,28 @@ class StreamJob(ABC):
             query.stop()
 
 
+class PublishingJob(StreamJob):
+    """A job that updates its stored results itself, batch by batch.
+
+    After a stop, Spark offers an unfinished batch again under the same number. These jobs publish
+    under that number and skip what is already published, so no row is lost or counted twice.
+    """
+
+    output_mode = "append"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        prepared = self.prepare(stream)
+        return prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.publish)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the job that runs as a streaming plan, with Spark keeping any state."""
+        return stream
+
+    @abstractmethod
+    def publish(self, rows: DataFrame, batch: int) -> None:
+        """Bring the stored results up to date with one batch of the prepared stream."""
+
+
 def rebuild_state(rows: DataFrame) -> None:
     """Run a stateful batch whose output is already published, as Spark still needs its state."""
     rows.write.format("noop").mode("append").save()

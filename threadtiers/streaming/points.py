@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers.clustering.points import Totals, WeightedPoints
-from threadtiers.clustering.settings import DEFAULT_SPREAD, Centres
 from threadtiers.clustering.summary import cluster_summary
 from threadtiers.functions.randomness import DEFAULT_SEED
 from threadtiers.operators.features import weigh_points, with_coordinates
 from threadtiers.operators.sampling import sample_up_to
 from threadtiers.plans.bounded import collect_bounded
 from threadtiers.plans.ordering import top_per_group
-from threadtiers.sources.folders import Journal
+from threadtiers.settings import DEFAULT_SPREAD, Centres
+from threadtiers.sources.journal import Journal
 from threadtiers.sources.table import Table
-from threadtiers.streaming.job import StreamJob
+from threadtiers.streaming.job import PublishingJob
 from threadtiers.vocabulary import Vocabulary
 
 _MAX_DELIVERIES_PER_BATCH = 100_000
 
 
-class LiveSummary(StreamJob):
+class LiveSummary(PublishingJob):
     """Publishes the summary of fixed centres after each batch.
 
     The state is a count per distinct point, from which even the median follows exactly.
@@ -63,7 +63,7 @@ class LiveSummary(StreamJob):
         return self._summary.read()
 
 
-class SeedSampler(StreamJob):
+class SeedSampler(PublishingJob):
     """Publishes, after each batch, a uniform sample of each language's rows so far.
 
     The sample is the rows that lead a seeded shuffle, so the last sample and the new batch are all
@@ -148,7 +148,7 @@ class _Progress:
         )
 
 
-class StreamingKMeans(StreamJob):
+class StreamingKMeans(PublishingJob):
     """Moves the centres with each delivery of points, never revisiting an earlier delivery.
 
     A delivery's points go to the centres as they stood before it. Each centre then moves to the

@@ -7,31 +7,42 @@ Parquet tables, and not in state stores that would have to hold every thread on
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from threadtiers.jobs.loading import LoadedDump
+from threadtiers.jobs import loading
 from threadtiers.operators.scoring import high_score
 from threadtiers.operators.threads import answers, is_answer, is_question, question_ids, thread_rows
 from threadtiers.plans.skew import lookup_join
+from threadtiers.schemas import RECORD
 from threadtiers.sources.table import SECTION, MergedTable, SectionedTable, Table
-from threadtiers.streaming.job import StreamJob
+from threadtiers.streaming.job import PublishingJob, StreamJob
 from threadtiers.vocabulary import Vocabulary
 
 
 class DumpIngest(StreamJob):
-    """Parses arriving lines, appending each to the postings or to the quarantine."""
+    """Parses arriving lines, appending each to the postings or to the quarantine.
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.loaded = LoadedDump(spark, f"{output}/loaded")
+    The two are partitions of one file sink, which commits a batch to both at once.
+    """
 
-    def publish(self, rows: DataFrame, batch: int) -> None:
-        self.loaded.append(rows, batch)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        sink = loading.into_sections(stream).writeStream.format("parquet").partitionBy(SECTION)
+        return sink.option("path", f"{self.output}/ingested")
 
     def result(self) -> DataFrame:
-        return self.loaded.numbered_postings()
+        """The postings, with the ``line_id`` that they came from if the lines had one."""
+        return self._section(loading.POSTINGS).select("line_id", *RECORD)
+
+    def quarantine(self) -> DataFrame:
+        """The malformed lines, unchanged, with where they came from and the ``reason``."""
+        return self._section(loading.QUARANTINE).select(*loading.QUARANTINE_COLUMNS)
+
+    def _section(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{loading.LOADED_SCHEMA}, {SECTION} string")
+        return reader.parquet(f"{self.output}/ingested").where(F.col(SECTION) == name)
 
 
-class PairMatcher(StreamJob):
+class PairMatcher(PublishingJob):
     """Appends each distinct question, answer and answer score once, when both sides have come.
 
     New answers meet all questions so far and are paired or left waiting; new questions release
@@ -80,7 +91,7 @@ class PairMatcher(StreamJob):
         return released.withColumn(SECTION, F.lit("paired"))
 
 
-class HighScoreTracker(StreamJob):
+class HighScoreTracker(PublishingJob):
     """Keeps a table of each answered question's high score, language and number of answer rows.
 
     Questions and answers each contribute to their thread's row, which makes the order of their

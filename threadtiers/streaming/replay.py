@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtiers.sources.folders import Folder, Journal
+from threadtiers.filesystem import Folder
+from threadtiers.sources.journal import Journal
 from threadtiers.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3

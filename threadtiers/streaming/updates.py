@@ -10,11 +10,11 @@ from threadtiers.operators.threads import answers
 from threadtiers.operators.updates import latest_updates
 from threadtiers.schemas import RECORD
 from threadtiers.sources.table import MergedTable, Table
-from threadtiers.streaming.job import StreamJob, first_arrivals, rebuild_state
+from threadtiers.streaming.job import PublishingJob, first_arrivals, rebuild_state
 from threadtiers.vocabulary import Vocabulary
 
 
-class LatestPostings(StreamJob):
+class LatestPostings(PublishingJob):
     """Keeps the current record of every changed posting, upserting and deleting batch by batch."""
 
     def __init__(self, spark: SparkSession, output: str):
@@ -29,7 +29,7 @@ class LatestPostings(StreamJob):
         return current.select(*RECORD, "update_id", "changed_at")
 
 
-class DailyLanguageScores(StreamJob):
+class DailyLanguageScores(PublishingJob):
     """Counts changes to answers per UTC day and language, with the top score and the late ones.
 
     The language of each question is worked out from ``postings`` once, and kept with the results.
