@@ -116,6 +116,12 @@ def test_real_features_in_three_dimensions_keep_real_means(spark):
     assert rows(assigned, "cluster_id", "distance") == [(0, 0.3125), (0, 0.3125), (1, 0.0)]
 
 
+def test_real_centres_are_reported_as_they_are(spark):
+    fit = fit_kmeans(points_of(spark, [(0, 0), (0, 1)]), {0: (0.0, 0.0)})
+    assert rows(fit.centres_frame(spark)) == [(0, 0.0, 0.5, 1, True)]
+    assert rows(fit.history_frame(spark)) == [(1, 0, 0.0, 0.0, 2, 0.0, 0.5, 0.25, 0.25, True)]
+
+
 def test_tiles_change_no_total_even_on_ties(spark):
     points = points_of(spark, [(x, y) for x in range(-10, 11) for y in range(-10, 11)])
     tiled = TiledPoints.of(points, "0", 1)

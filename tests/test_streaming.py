@@ -41,8 +41,8 @@ def with_a_crash(deliver, monkeypatch):
     """Deliver a table in two batches; the second crashes just after it first publishes anything."""
     add = Journal.add
 
-    def add_then_crash(journal, state):
-        add(journal, state)
+    def add_then_crash(journal, *entry):
+        add(journal, *entry)
         raise RuntimeError("simulated crash")
 
     def run(new_job, table, comes_first="hash(*) > 0"):

@@ -42,6 +42,15 @@ def test_unused_folders_are_only_the_tables_own(spark, frame, tmp_path):
     assert rows(table.read()) == []
 
 
+def test_a_write_that_was_overtaken_fails(spark, frame, tmp_path):
+    def overtake(written):
+        Table(spark, str(tmp_path)).append(frame((2, 2)))
+
+    with pytest.raises(OSError):
+        Table(spark, str(tmp_path)).replace(frame((1, 1)), gate=overtake)
+    assert rows(Table(spark, str(tmp_path)).read()) == [(2, 2)]
+
+
 def test_a_repeated_batch_is_written_once(spark, frame, tmp_path):
     for batch in (0, 1, 1, 0):
         Table(spark, str(tmp_path), SCHEMA).append(frame((batch, 1)), batch)

@@ -14,7 +14,14 @@ from threadtiers.jobs.models import label_questions, refit
 from threadtiers.jobs.resumable import ResumableFit
 from threadtiers.queries.registry import named_queries
 from threadtiers.session import get_session
-from threadtiers.settings import Centres, Seeding, Settings, StopRule, collect_centres
+from threadtiers.settings import (
+    CLUSTERS_PER_LANGUAGE,
+    Centres,
+    Seeding,
+    Settings,
+    StopRule,
+    collect_centres,
+)
 from threadtiers.sources.dump import watch_lines
 from threadtiers.sources.table import Table
 from threadtiers.streaming.postings import DumpIngest
@@ -117,9 +124,14 @@ def _postings(options: argparse.Namespace) -> DataFrame:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    stop = StopRule(options.tol, options.max_iter)
-    seeding = Seeding(options.seeding)
-    return Settings(options.spread, options.k, stop, options.seed, options.expected_rows, seeding)
+    return Settings(
+        spread=options.spread,
+        k=CLUSTERS_PER_LANGUAGE * len(options.languages) if options.k is None else options.k,
+        stop=StopRule(options.tol, options.max_iter),
+        seed=options.seed,
+        expected_rows=options.expected_rows,
+        seeding=Seeding(options.seeding),
+    )
 
 
 def _centres(spark: SparkSession, options: argparse.Namespace) -> Centres | None:
@@ -142,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--expected-rows", type=int, help="fail unless there are this many vectors")
 
     option = fitting.add_argument
-    option("--k", type=int, default=defaults.k, help="number of clusters")
+    option("--k", type=int, help=f"number of clusters; {CLUSTERS_PER_LANGUAGE} per language")
     option("--tol", type=float, default=defaults.stop.tol, help="squared move that ends a fit")
     option("--max-iter", type=int, default=defaults.stop.max_iter, help="most iterations")
     option("--seeding", choices=list(map(str, Seeding)), default=defaults.seeding)

@@ -51,12 +51,16 @@ def places_of(centres: Centres) -> list[Place]:
     return [centres[cluster_id] for cluster_id in sorted(centres)]
 
 
+def coordinate_type(*sets: Centres) -> str:
+    """The SQL type that holds the coordinates of these centres."""
+    return "bigint" if all(is_whole(places_of(centres)) for centres in sets) else "double"
+
+
 def with_centre(rows: DataFrame, sets: Sequence[Centres], chosen: str, position: str) -> DataFrame:
     """Add the ``cluster_id`` and ``centre`` at an SQL ``position`` in the ``chosen`` set."""
     places = [places_of(centres) for centres in sets]
-    number = "bigint" if all(map(is_whole, places)) else "double"
     ids = numbers_sql([sorted(centres) for centres in sets], "array<array<bigint>>")
-    coordinates = numbers_sql(places, f"array<array<array<{number}>>>")
+    coordinates = numbers_sql(places, f"array<array<array<{coordinate_type(*sets)}>>>")
     found = {
         # Were the id nullable, a join on it would add a null filter that repeats the search.
         "cluster_id": F.expr(f"coalesce({ids}[{chosen}][_position], -1)"),

@@ -17,12 +17,11 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.assignment import places_of, with_centre
+from threadtiers.clustering.assignment import coordinate_type, places_of, with_centre
 from threadtiers.clustering.points import Totals, WeightedPoints
 from threadtiers.clustering.tiling import TiledPoints
 from threadtiers.functions.nearest import is_whole, squared_distance
 from threadtiers.plans.bounded import local_frame
-from threadtiers.schemas import CENTRES
 from threadtiers.settings import DEFAULT_MAX_ITER, Centres, StopRule
 
 logger = logging.getLogger(__name__)
@@ -30,6 +29,9 @@ logger = logging.getLogger(__name__)
 # A fit that goes past its first pass tiles its points if a pass makes this many comparisons.
 _WORTH_TILING = 200_000
 
+# The columns of a centre's move, for coordinates of some type.
+_MOVE = "cluster_id bigint, old_x {0}, old_y {0}, size bigint, x {0}, y {0}, shift {0}"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -48,6 +50,11 @@ class Step:
     def total_shift(self) -> int | float:
         return sum(map(self.shift, self.before))
 
+    def moves(self) -> Iterator[tuple]:
+        """Each centre's id, old coordinates, size, new coordinates and shift."""
+        for i, old in self.before.items():
+            yield i, *old, self.sizes[i], *self.after[i], self.shift(i)
+
     def __str__(self) -> str:
         moves = (
             f"  centre {i}: {old} -> {self.after[i]}, shift {self.shift(i)}, size {self.sizes[i]}"
@@ -82,23 +89,18 @@ class Fit:
     def centres_frame(self, spark: SparkSession) -> DataFrame:
         """The centres of a fit on ``x`` and ``y``, with ``rounds`` and ``converged``."""
         rows = ((i, *place, self.iterations, self.converged) for i, place in self.centres.items())
-        return local_frame(spark, rows, f"{CENTRES}, rounds int, converged boolean")
+        schema = "cluster_id bigint, x {0}, y {0}, rounds int, converged boolean"
+        return local_frame(spark, rows, schema.format(coordinate_type(self.centres)))
 
     def history_frame(self, spark: SparkSession) -> DataFrame:
         """Every centre's move in every step of a fit on ``x`` and ``y``."""
         rows = []
         for step in self.steps:
             outcome = step.total_shift, step.total_shift < self.stop.tol
-            rows += (
-                (step.iteration, i, *old, step.sizes[i], *step.after[i], step.shift(i), *outcome)
-                for i, old in step.before.items()
-            )
-        return local_frame(
-            spark,
-            rows,
-            "iteration int, cluster_id bigint, old_x bigint, old_y bigint, size bigint, "
-            "x bigint, y bigint, shift bigint, total_shift bigint, converged boolean",
-        )
+            rows += ((step.iteration, *move, *outcome) for move in step.moves())
+        number = coordinate_type(self.centres)
+        schema = f"iteration int, {_MOVE.format(number)}, total_shift {number}, converged boolean"
+        return local_frame(spark, rows, schema)
 
 
 def fit_kmeans(points: WeightedPoints, centres: Centres, stop: StopRule = StopRule()) -> Fit:
@@ -133,9 +135,9 @@ def fit_many(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> list[F
 
 def update_centres(points: WeightedPoints, centres: Centres) -> DataFrame:
     """A single iteration: each centre's old place, ``size``, new place and ``shift``."""
-    fit = fit_kmeans(points, centres, StopRule(max_iter=1))
-    moves = fit.history_frame(points.frame.sparkSession)
-    return moves.drop("iteration", "total_shift", "converged")
+    (step,) = fit_kmeans(points, centres, StopRule(max_iter=1)).steps
+    schema = _MOVE.format(coordinate_type(step.after))
+    return local_frame(points.frame.sparkSession, step.moves(), schema)
 
 
 def trace_until_stable(

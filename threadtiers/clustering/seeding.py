@@ -17,14 +17,7 @@ from threadtiers.operators.features import with_coordinates
 from threadtiers.operators.sampling import sample_up_to
 from threadtiers.plans.bounded import local_frame
 from threadtiers.plans.ordering import numbered, top_per_group
-from threadtiers.settings import (
-    MAX_CENTRES,
-    Centres,
-    Run,
-    Seeding,
-    Settings,
-    require_spread,
-)
+from threadtiers.settings import MAX_CENTRES, Centres, Run, Seeding, Settings, require_spread
 from threadtiers.vocabulary import Vocabulary
 
 # Runs draw from a shared pool of this many rows per language, or more if one run needs them.

@@ -9,9 +9,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.assignment import places_of
+from threadtiers.clustering.assignment import coordinate_type
 from threadtiers.clustering.points import WeightedPoints
-from threadtiers.functions.nearest import is_whole, squared_distance
+from threadtiers.functions.nearest import squared_distance
 from threadtiers.functions.scalars import percent
 from threadtiers.plans.bounded import local_frame
 from threadtiers.plans.ordering import (
@@ -135,7 +135,7 @@ def cluster_outliers(
     ``points`` are those of ``rows``. Only rows at least as far out as a cluster's n-th farthest
     point can be listed, so only those are ranked.
     """
-    number = "bigint" if points.is_whole and is_whole(places_of(centres)) else "double"
+    number = coordinate_type(centres) if points.is_whole else "double"
     distance = F.expr(squared_distance(points.features, "centre", number)).alias("distance")
     assigned = points.assign(centres).select(*points.features, "cluster_id", distance)
     bars = (
@@ -158,7 +158,7 @@ def for_every_centre(
     assigned: DataFrame, centres: Centres, features: Sequence[str], cost: Column
 ) -> DataFrame:
     """Each centre's place with the ``size`` and summed ``cost`` of its points, 0 if it has none."""
-    number = "bigint" if is_whole(places_of(centres)) else "double"
+    number = coordinate_type(centres)
     schema = ", ".join(["cluster_id bigint", *(f"{name} {number}" for name in features)])
     places = local_frame(assigned.sparkSession, ((i, *p) for i, p in centres.items()), schema)
     totals = assigned.groupBy("cluster_id").agg(

@@ -7,6 +7,8 @@ solving a few evenly spaced second cuts confines the search to a staircase of re
 them. Each level of that refinement is a linear amount of joining and grouping.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from threadtiers.functions.scalars import weighted_moments
 from threadtiers.operators.features import weigh_points
 from threadtiers.plans.lineage import checkpointed, sized_for_passes
 from threadtiers.plans.ordering import running_totals
-from threadtiers.plans.skew import lookup_join
+from threadtiers.plans.skew import bounded_join
 
 LABEL = "label_index"
 
@@ -37,7 +39,9 @@ def optimal_score_tiers(score_points: DataFrame, fan_out: int = FAN_OUT) -> Data
     if fan_out < 2:
         raise ValueError(f"fan_out must be at least 2, not {fan_out}")
     scores = checkpointed(_numbered_scores(score_points))
-    rows, width = scores.selectExpr("count(*)", "coalesce(max(position), 0)").first()
+    rows, languages, width = scores.selectExpr(
+        "count(*)", "count_if(position = 1)", "coalesce(max(position), 0)"
+    ).first()
     scores = sized_for_passes(scores, rows)
 
     rectangles = scores.where("position = n_scores AND n_scores >= 3").selectExpr(
@@ -49,15 +53,15 @@ def optimal_score_tiers(score_points: DataFrame, fan_out: int = FAN_OUT) -> Data
     )
     while width > fan_out:
         rectangles = checkpointed(_staircase(_candidates(rectangles, scores, fan_out)))
-        width = -(-width // fan_out)
-    cuts = _best_cuts(_candidates(rectangles, scores, fan_out))
+        width = math.ceil(width / fan_out)
+    cuts = _best_cuts(_candidates(rectangles, scores, fan_out), languages)
 
     position = F.col("position")
     passed = (position > F.col("first")).cast("int") + (position > F.col("second")).cast("int")
     tier = F.coalesce(passed + 1, position).cast("int")
     mean, scatter = weighted_moments("score")
     return (
-        lookup_join(scores, cuts, LABEL, "left")
+        bounded_join(scores, cuts, LABEL, languages, "left")
         .groupBy(LABEL, tier.alias("tier"))
         .agg(
             F.min("score").alias("min_score"),
@@ -144,14 +148,14 @@ def _staircase(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _best_cuts(candidates: DataFrame) -> DataFrame:
+def _best_cuts(candidates: DataFrame, languages: int) -> DataFrame:
     """Each language's winning cuts.
 
     Up to a constant, the gain is the sum of each tier's squared sum by its count. That is split
     into an exact whole number and a small fraction, so no tie is lost to rounding.
     """
     best = candidates.groupBy(LABEL).agg(F.max("gain").alias("best_gain"))
-    finalists = lookup_join(candidates, checkpointed(best), LABEL).where(
+    finalists = bounded_join(candidates, best, LABEL, languages).where(
         F.col("gain") >= F.col("best_gain") * (1 - _NEAR_TIE)
     )
     whole, fraction = F.lit(0), F.lit(0.0)

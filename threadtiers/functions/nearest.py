@@ -40,11 +40,6 @@ def is_whole(places: Sequence[Place]) -> bool:
     return all(isinstance(value, int) for place in places for value in place)
 
 
-def places_sql(places: Sequence[Place]) -> str:
-    """The places as a constant array of arrays."""
-    return numbers_sql(places, f"array<array<{'bigint' if is_whole(places) else 'double'}>>")
-
-
 def nearest_in_set(
     features: Sequence[str], sets: Sequence[Sequence[Place]], chosen: str, reach: int | float
 ) -> str:
@@ -89,7 +84,8 @@ def nearest_by_manhattan(features: Sequence[str], places: Sequence[Place]) -> st
     """Search whole-number centres by Manhattan distance."""
     k = len(places)
     key = f"{manhattan_distance(features, '_c')} * {k} + _i"
-    return f"CAST(pmod(array_min(transform({places_sql(places)}, (_c, _i) -> {key})), {k}) AS INT)"
+    centres = numbers_sql(places, "array<array<bigint>>")
+    return f"CAST(pmod(array_min(transform({centres}, (_c, _i) -> {key})), {k}) AS INT)"
 
 
 def _key_terms(places: Sequence[Place], k: int) -> list[list[int]]:

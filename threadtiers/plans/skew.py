@@ -87,15 +87,15 @@ def lookup_join(
 
 
 def bounded_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], most_rows: int
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], most_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """An inner :func:`lookup_join` to a narrow ``lookup`` known to have at most ``most_rows``.
+    """A :func:`lookup_join` to a narrow ``lookup`` known to have at most ``most_rows``.
 
     Spark cannot tell that a ranked or aggregated frame is small before it has shuffled both sides.
     """
     if most_rows <= _MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), _names(on))
-    return lookup_join(rows, lookup, on)
+        return rows.join(F.broadcast(lookup), _names(on), how)
+    return lookup_join(rows, lookup, on, how)
 
 
 def will_broadcast(frame: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from threadtiers.jobs.loading import store_vectors
 from threadtiers.jobs.resumable import ResumableFit
 from threadtiers.operators.features import posting_vectors
 from threadtiers.queries.common import SPREADS, output_folder, start_model, text_dump
-from threadtiers.settings import Settings
+from threadtiers.settings import CLUSTERS_PER_LANGUAGE, Settings
 from threadtiers.sources.catalog import Catalog
 from threadtiers.sources.report import report_lines
 
@@ -20,13 +20,15 @@ def cluster_postings(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """The whole job: from a text dump to 45 clusters of language and best answer score."""
     tables, output = Catalog(spark, folder), output_folder(spark, output)
+    vocabulary = tables.vocabulary()
+    settings = settings or Settings(k=CLUSTERS_PER_LANGUAGE * len(vocabulary))
     return clustering.cluster_dump(
-        spark, text_dump(tables), output, tables.vocabulary(), settings, strict=strict
+        spark, text_dump(tables), output, vocabulary, settings, strict=strict
     ).summary_by_seed()
 
 

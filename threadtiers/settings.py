@@ -23,6 +23,8 @@ DEFAULT_SPREAD = 50_000
 DEFAULT_K = 45
 DEFAULT_TOL = 20.0
 DEFAULT_MAX_ITER = 120
+# Unless told otherwise, the whole job looks for this many clusters in each language.
+CLUSTERS_PER_LANGUAGE = 3
 # From this spread on, seeds are drawn per language.
 STRATIFIED_FROM_SPREAD = 500
 

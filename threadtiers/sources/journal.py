@@ -29,8 +29,10 @@ class Journal:
         number = self.last_number()
         return json.loads(self.folder.read_text(self._name(number))) if number else None
 
-    def add(self, state: dict) -> None:
-        self.folder.write_text(self._name(self.last_number() + 1), json.dumps(state) + "\n")
+    def add(self, state: dict, number: int | None = None) -> None:
+        """Add an entry. Given the ``number`` that it should get, fail if another writer took it."""
+        name = self._name(number or self.last_number() + 1)
+        self.folder.write_text(name, json.dumps(state) + "\n")
 
     def frame(self, schema: str) -> DataFrame:
         """All entries, one per row."""

@@ -108,8 +108,8 @@ class Table:
     ) -> Table:
         if batch is not None and self.has_batch(batch):
             return self
-        before = self._state()
-        folder = f"v{self._journal.last_number() + 1}-{uuid4().hex[:12]}"
+        version, before = self._journal.last_number() + 1, self._state()
+        folder = f"v{version}-{uuid4().hex[:12]}"
         after = _State(
             schema=self._write(rows, folder),
             file_format=self._blank.file_format,
@@ -118,7 +118,7 @@ class Table:
         )
         if gate:
             gate(self._load(after, [folder]))
-        self._journal.add(asdict(after))
+        self._journal.add(asdict(after), version)
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> str:
@@ -160,8 +160,9 @@ class SectionedTable(Table):
 class MergedTable(Table):
     """A keyed table that takes upserts at the cost of the changed rows alone.
 
-    Upserts are appended, and ``merge`` reduces the rows of a key to one when the table is read.
-    Once ``max_folders`` writes have piled up, the merged rows replace them.
+    Upserts are appended, and ``merge`` reduces the rows of a key to one when the table is read,
+    so it must be read through this class. Once ``max_folders`` writes have piled up, the merged
+    rows replace them.
     """
 
     def __init__(
