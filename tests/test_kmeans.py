@@ -74,6 +74,12 @@ def test_without_points_or_centres(spark):
     assert rows(points.assign({})) == rows(assign_clusters(points.frame, {})) == []
 
 
+def test_points_depend_on_nothing_that_an_executor_holds(spark):
+    lineage = points_of(spark, FOUR).frame.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "Shuffled" not in lineage and "CachedPartitions" not in lineage
+
+
 def test_points_with_a_null_are_refused(spark):
     with pytest.raises(ValueError, match="null"):
         points_of(spark, [(1, None)])

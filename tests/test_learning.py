@@ -76,6 +76,18 @@ def test_learned_centres_are_cheap(spark, medium_folder, wide_points, cost_of_be
     assert sum(row[-1] for row in found) <= 1.5 * cost_of_best_tiers
 
 
+@pytest.mark.parametrize(
+    "scores",
+    [list(range(60)), [mode + n for mode in (0, 1_000, 2_000) for n in range(5)]],
+    ids=["evenly spread", "three tight modes"],
+)
+def test_the_tree_stays_cheap_when_all_languages_are_alike(spark, scores):
+    points = points_of(spark, [(50_000 * label, score) for label in range(15) for score in scores])
+    tree = bisecting.describe_tree(points, bisecting.grow_tree(points))
+    least = 15 * sum(map(brute_force.scatter, brute_force.best_tiers(scores)))
+    assert sum(cost for (cost,) in rows(tree.where("is_leaf"), "cost")) <= 1.5 * least
+
+
 def test_few_distinct_points_each_get_a_centre(spark):
     few = [(0, 0)] * 500 + [(0, 1), (0, 2**31 - 1), (0, 2**31 - 2), (50_000, -7), (1, 0)]
     centres = bisecting.learn_centres(points_of(spark, few))

@@ -13,7 +13,7 @@ from tests.support import plan_of, rows
 from threadtiers.plans.bounded import collect_bounded, local_frame
 from threadtiers.plans.lineage import scratch_folder, shared_folder
 from threadtiers.plans.ordering import running_totals, top_per_group, weighted_medians
-from threadtiers.plans.skew import bounded_join, lookup_join
+from threadtiers.plans.skew import bounded_join, hot_keys, lookup_join, salted
 from threadtiers.queries import centres, languages, samples, threads
 
 
@@ -39,6 +39,13 @@ def test_a_salted_join_spreads_hot_copies_and_nulls(spark, no_broadcast, configu
     assert max(sizes.values()) < 30_000 / 4
 
 
+def test_a_task_that_is_run_again_in_another_row_order_salts_alike(skewed):
+    hot = hot_keys(skewed, ["key"])
+    reordered = skewed.sortWithinPartitions(F.desc("key"))
+    assert len(hot) == 2
+    assert rows(salted(skewed, ["key"], hot)) == rows(salted(reordered, ["key"], hot))
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="same types"):
         lookup_join(skewed, spark.range(3).selectExpr("int(id) AS key"), "key")

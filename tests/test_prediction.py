@@ -43,9 +43,9 @@ def test_acceptance_is_predicted_without_seeing_held_out_choices(spark, odd_fold
     for row in found:
         chances[row.question_id] += row.probability
     assert np.allclose(list(chances.values()), 1) and min(row.probability for row in found) >= 0
-    judged = [row for row in found if row.held_out and row.is_accepted]
-    surprise = -np.log([row.probability for row in judged]).mean()
-    assert surprise <= 0.9 * np.log([sizes[row.question_id] for row in judged]).mean()
+    unseen = [row for row in found if row.held_out and row.is_accepted]
+    surprise = -np.log([row.probability for row in unseen]).mean()
+    assert surprise <= 0.9 * np.log([sizes[row.question_id] for row in unseen]).mean()
 
     hidden = F.expr("if(id % 5 = 0, NULL, accepted_answer_id)")
     postings = Catalog(spark, odd_folder).postings().withColumn("accepted_answer_id", hidden)

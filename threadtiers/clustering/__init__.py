@@ -1 +1 @@
-"""Seeding, fitting, describing and judging clusters of weighted points."""
+"""Seeding, fitting, describing and assessing clusters of weighted points."""

@@ -3,7 +3,7 @@
 A line is ``posting_type,id,accepted_answer_id,parent_id,score[,tag]``. It is split at every
 comma, with no quoting or trimming; trailing empty fields are dropped and fields after the tag are
 ignored. Spark's CSV reader cannot express this: it skips blank lines, strips quotes and refuses
-five-field lines. Casts cannot judge it either, as they accept padding. So one regular expression
+five-field lines. Casts cannot check it either, as they accept padding. So one regular expression
 decides whether a line is well formed, ranges included, and only such lines are split and cast.
 """
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtiers.operators.parsing import inspect_lines
 from threadtiers.operators.threads import answers, is_answer, is_question, questions, thread_id
+from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import lookup_join
 from threadtiers.schemas import RECORD
 from threadtiers.vocabulary import Vocabulary
@@ -19,17 +20,10 @@ def unanswered_questions(postings: DataFrame) -> DataFrame:
 
 def orphan_answers(postings: DataFrame) -> DataFrame:
     """Each ``id`` and ``parent_id`` of answers that reach no question, with the ``reason``."""
-    parents = postings.groupBy(F.col("id").alias("parent_id")).agg(
-        F.bool_or(is_question()).alias("parent_is_question")
-    )
     children = postings.where(is_answer()).select("id", "parent_id", "score")
-    reason = (
-        F.when(F.col("parent_id").isNull(), "no_parent")
-        .when(F.col("parent_is_question").isNull(), "parent_missing")
-        .when(~F.col("parent_is_question"), "parent_not_question")
-    )
+    reason = F.when(F.col("parent_id").isNull(), "no_parent").otherwise(F.col("reason"))
     return (
-        lookup_join(children, parents, "parent_id", "left")
+        lookup_join(children, spooled(_false_parents(postings), "parents"), "parent_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .groupBy("id", "parent_id", "reason")
@@ -46,7 +40,8 @@ def repeated_ids(postings: DataFrame) -> DataFrame:
         return some_null | (F.min(name) != F.max(name))
 
     # Counting bare ids first leaves the comparison of whole records to the few that repeat.
-    repeated = postings.groupBy("id").count().where(F.col("count") > 1).select("id")
+    counts = postings.groupBy("id").count()
+    repeated = spooled(counts.where(F.col("count") > 1).select("id"), "repeated-ids")
     versions = lookup_join(postings, repeated, "id", "left_semi").groupBy(*RECORD).count()
     differing = (F.when(varies(name), name) for name in RECORD if name != "id")
     return versions.groupBy("id").agg(
@@ -117,3 +112,20 @@ def vector_funnel(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for number, (name, previous) in enumerate(zip(names, [names[0], *names]), start=1)
     )
     return totals.select(F.inline(F.array(*steps)))
+
+
+def _false_parents(postings: DataFrame) -> DataFrame:
+    """Each ``parent_id`` that an answer names but no question has, with the ``reason``."""
+    mentions = postings.select(
+        is_question().alias("by_question"),
+        F.posexplode(F.array("id", F.when(is_answer(), F.col("parent_id")))).alias("role", "key"),
+    )
+    as_own_id = F.col("role") == 0
+    reason = F.when(F.bool_or(as_own_id), "parent_not_question").otherwise("parent_missing")
+    is_false = F.bool_or(~as_own_id) & ~F.bool_or(as_own_id & F.col("by_question"))
+    return (
+        mentions.where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("parent_id"))
+        .agg(F.when(is_false, reason).alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

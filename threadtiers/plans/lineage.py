@@ -40,7 +40,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def spooled(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large frame now and continue from Parquet, which later scans can prune."""
+    """Compute a frame now and continue from Parquet.
+
+    Unlike a checkpoint, this lets later scans prune columns, and later joins see the true size.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     frame.write.parquet(path)

@@ -1,4 +1,4 @@
-"""The split between the questions that models learn from and those they are judged on."""
+"""The split between the questions that models learn from and those they are tested on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

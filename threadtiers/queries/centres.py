@@ -1,4 +1,4 @@
-"""Queries that describe and judge the clusters around given centres, without fitting them."""
+"""Queries that describe and assess the clusters around given centres, without fitting them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 # Each applies only where the cluster's configuration or the caller has not chosen otherwise.
 PREFERRED_SETTINGS = {
-    # Look rows up by hashing instead of sorting, wherever every partition is seen to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Fill the few sections of a table side by side instead of sorting the rows by section.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The ids of the updates that a stream has seen never expire, so keep them off the heap.
