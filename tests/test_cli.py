@@ -1,9 +1,12 @@
 """The command line, on a made-up dump with one corrupted line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import rows
 from threadtiers.cli import main
+from threadtiers.queries.registry import named_queries
 from threadtiers.sources.table import Table
 from threadtiers.streaming.postings import DumpIngest
 
@@ -52,6 +55,12 @@ def test_load_and_vectors(run):
         run("vectors", "--strict")
 
 
+def test_validate_loads_only_clean_files(spark, tmp_path, run):
+    (tmp_path / "in" / "second.csv").write_text("2,32,,3,77\n")
+    assert run("validate") == ["1 of 2 files accepted"]
+    assert rows(Table(spark, f"{tmp_path}/out/postings").read(), "id") == [(32,)]
+
+
 def test_fit_from_given_centres_pauses_and_resumes(spark, tmp_path, run):
     spark.sql("SELECT 0L cluster_id, 0L x, 0L y").write.parquet(f"{tmp_path}/centres")
     options = [*LANGUAGES, "--centres", f"{tmp_path}/centres"]
@@ -74,3 +83,8 @@ def test_named_queries_are_listed_and_run(spark, small_folder, tmp_path, capsys)
     assert "first_bad_line_id" in capsys.readouterr().out
     stored = [rows(Table(spark, f"{tmp_path}/{name}").read()) for name in ("result", "verdicts")]
     assert stored[0] == stored[1] != []
+
+
+def test_the_readme_lists_every_named_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.clustering.model import ModelStore
 from threadtiers.jobs.clustering import cluster_dump
-from threadtiers.jobs.loading import load_dump, store_vectors
+from threadtiers.jobs.loading import load_dump, load_valid_files, store_vectors
 from threadtiers.jobs.models import label_questions, refit
 from threadtiers.jobs.resumable import ResumableFit
 from threadtiers.queries.registry import named_queries
@@ -22,7 +22,7 @@ from threadtiers.settings import (
     StopRule,
     collect_centres,
 )
-from threadtiers.sources.dump import watch_lines
+from threadtiers.sources.dump import read_lines, watch_lines
 from threadtiers.sources.table import Table
 from threadtiers.streaming.postings import DumpIngest
 from threadtiers.vocabulary import DEFAULT_LANGUAGES, Vocabulary
@@ -58,6 +58,12 @@ def _load(options: argparse.Namespace) -> None:
     print(f"{loaded.postings().count()} postings, {loaded.quarantine().count()} malformed lines")
 
 
+def _validate(options: argparse.Namespace) -> None:
+    """Load only the dump files in which every line parses, and store each file's verdict."""
+    verdicts = load_valid_files(read_lines(get_session(), options.input), options.output)
+    print(f"{verdicts.where('ok').count()} of {verdicts.count()} files accepted")
+
+
 def _vectors(options: argparse.Namespace) -> None:
     """Turn a text dump into a table of feature vectors."""
     vocabulary = Vocabulary.of(options.languages)
@@ -173,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("cluster", _cluster, paths, strict, placing, fitting)
     command("load", _load, paths, strict)
+    command("validate", _validate, paths)
     command("vectors", _vectors, paths, strict, placing)
     option = command("fit", _fit, paths, strict, placing, fitting)
     option("--pause-after", type=int, help="stop after this many iterations in all")

@@ -47,8 +47,6 @@ class LoadedDump:
 
 def into_sections(lines: DataFrame) -> DataFrame:
     """Parse ``lines`` and give each its section. Only a malformed line keeps its text."""
-    if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
     malformed = F.col("reason").isNotNull()
     return inspect_lines(lines).withColumns(
         {

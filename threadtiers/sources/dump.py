@@ -9,7 +9,10 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and unchanged ``line`` of every line of the text files at ``path``."""
+    """The ``file_name`` and unchanged ``line`` of every line of the text files at ``path``.
+
+    ``line_id`` is null: a file is read in parallel splits, which do not know their line numbers.
+    """
     return _as_lines(spark.read.text(path))
 
 
@@ -37,4 +40,6 @@ def read_postings(spark: SparkSession, path: str, on_error: OnError = "fail") ->
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    return text.selectExpr(
+        "bigint(NULL) AS line_id", "_metadata.file_path AS file_name", "value AS line"
+    )
