@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what its DuckDB statement does, odd rows included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -98,6 +100,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_folder):
+    """Runs the selected comparisons a few at a time, as one alone leaves most cores idle."""
+    session = spark.newSession()
+    # Plan joins as they would be planned on large tables.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def compare(query):
+        assert_matches_sql(query(session, odd_folder), odd_folder, STATEMENTS[query])
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = (test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, odd_folder, no_broadcast, query):
-    assert_matches_sql(query(spark, odd_folder), odd_folder, STATEMENTS[query])
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
