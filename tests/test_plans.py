@@ -43,7 +43,13 @@ def test_a_task_that_is_run_again_in_another_row_order_salts_alike(skewed):
     hot = hot_keys(skewed, ["key"])
     reordered = skewed.sortWithinPartitions(F.desc("key"))
     assert len(hot) == 2
-    assert rows(salted(skewed, ["key"], hot)) == rows(salted(reordered, ["key"], hot))
+    assert rows(salted(skewed, ["key"], hot, {})) == rows(salted(reordered, ["key"], hot, {}))
+
+
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
+    key = "CASE WHEN id % 10 < 7 THEN -1 WHEN id % 10 = 7 THEN -2 ELSE id END AS key"
+    assert sorted(hot_keys(spark.range(500_000).selectExpr(key), ["key"]).values()) == [8, 64]
+    assert hot_keys(spark.range(500_000), ["id"]) == hot_keys(spark.range(0), ["id"]) == {}
 
 
 def test_keys_of_different_types_are_refused(spark, skewed):

@@ -128,6 +128,19 @@ def test_a_replay_that_was_cut_short_goes_on(spark, small, output, monkeypatch):
         assert_matches_sql(result, small.folder, streams_sql.LATEST_RECORDS)
 
 
+def test_a_job_that_keeps_running_takes_one_file_after_another(spark, small, output, tmp_path):
+    small.postings().repartition(3).write.parquet(f"{tmp_path}/inbox")
+    stream = read_inbox(spark, f"{tmp_path}/inbox", schemas.POSTINGS, maxFilesPerTrigger=1)
+    job = HighScoreTracker(spark, output, small.vocabulary())
+    query = job.start(stream, processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    assert_matches_sql(job.result(), small.folder, streams_sql.THREAD_SCORES)
+
+
 def test_an_answer_waits_for_its_question_and_repeats_add_nothing(spark, output, deliver):
     job, early = PairMatcher(spark, output), answer(10, 1, 5)
     assert rows(deliver(job, postings_of(spark, [early, early])).result()) == []

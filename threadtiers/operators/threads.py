@@ -122,10 +122,11 @@ def _records(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _salted_pairs(asked: DataFrame, answered: DataFrame) -> DataFrame:
-    """Join with the hot side of each hot thread dealt over the salts, whichever side it is."""
+    """Join with the hotter side of each hot thread dealt over the salts, whichever side it is."""
     key = ["question_id"]
-    many_answers = hot_keys(answered, key)
-    many_questions = hot_keys(asked, key) - many_answers
+    by_answers, by_questions = hot_keys(answered, key), hot_keys(asked, key)
+    many_answers = {k: n for k, n in by_answers.items() if n >= by_questions.get(k, 0)}
+    many_questions = {k: n for k, n in by_questions.items() if k not in many_answers}
     return salted(asked, key, dealt=many_questions, copied=many_answers).join(
         salted(answered, key, dealt=many_answers, copied=many_questions), [*key, SALT]
     )

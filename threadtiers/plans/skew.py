@@ -6,61 +6,58 @@ their rows on one side are dealt over the salts, and their partners are copied t
 Which keys count as hot affects only the balance of the tasks, never the result.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtiers.plans.lineage import shuffle_partitions
 
 SALT = "_salt"
 
+# The number of salts of each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
+
 _PROBE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key.
 _MIN_SIGHTINGS = 20
 # A key is hot when it alone would fill this share of an average shuffle partition.
 _HOT_SHARE = 0.5
-# Several salts per partition even out the collisions of hash partitioning.
-_SALTS_PER_PARTITION = 4
+# A salt fills at most this share of one, which evens out the collisions of hash partitioning.
+_SALT_SHARE = 0.125
 
 _MAX_BROADCAST_ROWS = 500_000
 
 
-def hot_keys(frame: DataFrame, key: Sequence[str]) -> set[int]:
-    """The hashes of the values of ``key``, null included, that would overfill a task.
+def hot_keys(frame: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The values of ``key``, null included, that would overfill a task, with salts in proportion.
 
-    Runs one job on a sample of the key columns. There cannot be more hot keys than twice the
-    number of shuffle partitions.
+    Counts a sample of the key columns. As each hot key has half a partition's share of the rows,
+    there cannot be more of them than twice the number of shuffle partitions.
     """
-    most = int(shuffle_partitions(frame.sparkSession) / _HOT_SHARE)
-    counts = (
-        frame.select(F.xxhash64(*key).alias("key"))
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.col("key").isNotNull(), F.desc("n"))
-        .take(most + 1)
+    sample = frame.select(F.xxhash64(*key).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    counts = sample.groupBy("key").count()
+    per_partition = counts.agg(F.sum("count") / shuffle_partitions(frame.sparkSession)).scalar()
+    loads = (
+        counts.where(F.col("count") >= _MIN_SIGHTINGS)
+        .select("key", (F.col("count") / per_partition).alias("load"))
+        .where(F.col("load") >= _HOT_SHARE)
     )
-    return {row.key for row in counts[1:] if row.n >= max(_MIN_SIGHTINGS, counts[0].n / most)}
+    return {row.key: 2 ** math.ceil(math.log2(row.load / _SALT_SHARE)) for row in loads.collect()}
 
 
-def salted(
-    frame: DataFrame, key: Sequence[str], dealt: Collection[int] = (), copied: Collection[int] = ()
-) -> DataFrame:
-    """Add the salt column: one of many for ``dealt`` keys, each one for ``copied`` keys, else 0.
+def salted(frame: DataFrame, key: Sequence[str], dealt: HotKeys, copied: HotKeys) -> DataFrame:
+    """Add the salt column: one of its salts for a ``dealt`` key, each for a ``copied`` one, else 0.
 
     The salt follows from a row and its input partition. That splits even exact copies, and it
     comes out the same when a lost task is run again.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    key_hash = F.xxhash64(*key)
     salt = F.lit(0)
     if dealt:
-        drawn = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), F.lit(salts))
-        salt = F.when(key_hash.isin(*dealt), drawn).otherwise(salt)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), _salts_of(key, dealt))
     if copied:
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        salt = F.explode(F.when(key_hash.isin(*copied), every_salt).otherwise(F.array(salt)))
+        salt = F.explode(F.sequence(salt, salt + _salts_of(key, copied) - 1))
     return frame.withColumn(SALT, salt)
 
 
@@ -79,11 +76,11 @@ def lookup_join(
     key = _names(on)
     if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in key):
         raise TypeError(f"both sides must have the same types in {key}, to hash alike")
-    hot = set() if will_broadcast(lookup) else hot_keys(rows if probe is None else probe, key)
+    hot = {} if will_broadcast(lookup) else hot_keys(rows if probe is None else probe, key)
     if not hot:
         return rows.join(lookup, key, how)
-    copies = salted(lookup, key, copied=hot)
-    return salted(rows, key, dealt=hot).join(copies, [*key, SALT], how).drop(SALT)
+    copies = salted(lookup, key, dealt={}, copied=hot)
+    return salted(rows, key, dealt=hot, copied={}).join(copies, [*key, SALT], how).drop(SALT)
 
 
 def bounded_join(
@@ -104,5 +101,14 @@ def will_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _salts_of(key: Sequence[str], hot: HotKeys) -> Column:
+    """How many salts a row's key has. Being powers of two, the counts need only a few set tests."""
+    salts = F.lit(1)
+    for count in set(hot.values()):
+        hashes = [key_hash for key_hash in hot if hot[key_hash] == count]
+        salts = F.when(F.xxhash64(*key).isin(hashes), count).otherwise(salts)
+    return salts
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
