@@ -45,11 +45,14 @@ class Folder:
             raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file, which appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)

@@ -7,9 +7,12 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.filesystem import Folder
+from threadtiers.session import preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Rows of an iterated table that are worth a task of their own; each meets every centre per pass.
 ROWS_PER_TASK = 8_000
 
@@ -43,10 +46,12 @@ def spooled(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame now and continue from Parquet.
 
     Unlike a checkpoint, this lets later scans prune columns, and later joins see the true size.
+    Nothing reads the shuffles behind the frame again, so Spark may release their disk at once.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
+    with preferring(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
