@@ -69,7 +69,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         docs.select(carried(), whole_text())
         .withColumn("lines", once(F.split(text, "\n")))
         .withColumn("faults", once(F.transform(lines, lambda line: _broken_rule(line, rules))))
-        .withColumn("words", once(F.regexp_extract_all(text, F.lit(WORD), 0)))
+        .withColumn("words", once(_words(text)))
         .withColumn("windows", once(_sorted_windows(words)))
     )
     worded = F.filter(lines, lambda line: line.rlike(WORD))
@@ -122,6 +122,11 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
     )
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character is twice as fast as matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def _occurrences(values: Column, wanted: str) -> Column:
     return F.size(F.filter(values, lambda value: value == wanted)).cast("bigint")
 

@@ -1,12 +1,21 @@
 """Each operator applied to its whole table. A query takes a session and the folder of the tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtiers.llm.chat_rotation import rotate_perspectives
 from threadtiers.llm.corpus import read_table
+from threadtiers.llm.decontamination import flag_contamination
 from threadtiers.llm.html_extraction import extract_main_text
 from threadtiers.llm.line_dedup import dedup_lines
+from threadtiers.llm.packing import pack_documents
+from threadtiers.llm.quality_classifier import fit_quality_model, score_quality
 from threadtiers.llm.quality_rules import LINE_RULES, apply_quality_rules
+from threadtiers.llm.simhash import simhash_components
+from threadtiers.llm.substring_dedup import dedup_substrings
+from threadtiers.llm.toxicity import fit_toxicity_model, score_toxicity
+
+TOXIC_FROM = 0.7
 
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,16 +23,46 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, folder, "conversations"))
 
 
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut out of every document the long passages that occurred earlier in the corpus."""
+    return dedup_substrings(_texts(spark, folder))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_main_text(read_table(spark, folder, "pages"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a third of the ids are held out."""
+    docs, labels = _texts(spark, folder), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Take out of every document the lines that are within one edit of an earlier line."""
     return dedup_lines(_texts(spark, folder))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose SimHashes of four-word shingles are within four bits."""
+    return simhash_components(_texts(spark, folder), shingle_words=4, max_distance=4)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and say where each piece went."""
+    return pack_documents(_texts(spark, folder), with_ids=False)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model that is trained on heuristics alone."""
+    docs = _texts(spark, folder)
+    return score_quality(docs, fit_quality_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, count the lines that cleaning removes, and say whether it stays."""
     return apply_quality_rules(_texts(spark, folder)).select(
@@ -40,5 +79,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Say of every document whether it contains a benchmark item, and which."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return flag_contamination(_texts(spark, folder), benchmark).drop("text")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
