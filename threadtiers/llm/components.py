@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return roots
         others = lookup_join(links, forks, "node").where("root < parent")
         hung = roots.union(others.select("parent", "root"))
-        skipped = lookup_join(hung, roots.toDF("root", "above"), "root", "left", probe=roots)
+        skipped = lookup_join(hung, roots.toDF("root", "above"), "root", "left")
         # Links to one parent meet in a task, where they contract well; a hub's are dealt out.
         skipped = skipped.select("node", F.coalesce("above", "root").alias("parent"))
         links = spooled(map_partitions(skipped.hint("rebalance", "parent"), _contract, LINKS), "links")
