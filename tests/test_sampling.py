@@ -42,11 +42,17 @@ def test_every_language_gives_three_rows(spark, odd_folder):
     assert len({(r.point_id, r.label_index, r.score) for r in drawn} & set(points)) == len(drawn)
 
 
-def test_skipping_the_tail_of_the_shuffle_changes_no_draw(spark):
+def test_the_size_check_changes_no_draw(spark):
     numbers = spark.range(20_000).selectExpr("id", "least(id % 10, 2) AS part")
-    quick = sampling.sample_per_group(numbers, "part", 5, "id")
-    sorted_in_full = sampling.sample_up_to(numbers, "part", 5, "id")
-    assert rows(quick, "id", "part", "draw_no") == rows(sorted_in_full)
+    checked = sampling.sample_per_group(numbers, "part", 5, "id")
+    unchecked = sampling.sample_up_to(numbers, "part", 5, "id")
+    assert rows(checked, "id", "part", "draw_no") == rows(unchecked)
+
+
+def test_a_repeating_key_still_gives_full_groups(spark):
+    numbers = spark.range(100_000).selectExpr("id % 7 AS key", "id % 10 AS part")
+    drawn = sampling.sample_per_group(numbers, "part", 3, "key")
+    assert rows(drawn, "part", "draw_no") == [(part, n) for part in range(10) for n in range(3)]
 
 
 def test_rows_of_a_group_have_equal_chances(spark):
@@ -150,6 +156,16 @@ def test_every_configured_run_is_seeded_or_refused(spark, odd_folder):
     assert starts[0] != starts[1]
 
 
+def test_runs_draw_from_all_rows_and_independently_of_each_other(spark):
+    points = spark.range(6_000).selectExpr("id AS point_id", "id % 15 AS label_index", "id AS score")
+    runs = [Run(f"run {n}", spread=1, k=45) for n in range(40)]
+    drawn = rows(seed_runs(points, runs, Vocabulary.of()))
+    # 1,800 independent draws reach about 1,560 of the 6,000 rows.
+    assert len({row[4] for row in drawn}) > 1_500
+    beside_another = seed_runs(points, [runs[0], Run("large", spread=1, k=600)], Vocabulary.of())
+    assert rows(beside_another.where("run_name = 'run 0'")) == drawn[:45]
+
+
 def test_an_empty_vocabulary_refuses_every_run(spark):
     refused = seed_runs(scores_of(spark, [(0, 0)]), [Run("a", 1, 1)], Vocabulary.of([]))
     assert rows(refused, "status") == [("bad_parameters",)]

@@ -14,15 +14,11 @@ from threadtiers.clustering.points import WeightedPoints
 from threadtiers.functions.literals import constant
 from threadtiers.functions.randomness import DEFAULT_SEED, exponential, random_rank
 from threadtiers.operators.features import with_coordinates
-from threadtiers.operators.sampling import sample_up_to
 from threadtiers.plans.bounded import local_frame
-from threadtiers.plans.ordering import numbered, top_per_group
+from threadtiers.plans.ordering import top_per_group
 from threadtiers.settings import MAX_CENTRES, Centres, Run, Seeding, Settings, require_spread
 from threadtiers.vocabulary import Vocabulary
 
-# Runs draw from a shared pool of this many rows per language, or more if one run needs them.
-_POOL_ROWS = 250
-
 _QUEUE = ("turn", "x", "y")
 
 _RUN_SEEDS = (
@@ -72,8 +68,8 @@ def seed_runs(
 ) -> DataFrame:
     """Draw the start centres of every run; a run that cannot be seeded gets one row that says why.
 
-    The points are scanned twice, however many runs there are: once to count them and once to
-    draw a pool. Each run then makes its own draw from the pool, which is uniform again.
+    The points are scanned twice, however many runs there are: once to count them and once to draw.
+    Each run ranks all rows by a hash of its own, so its draw does not depend on the other runs.
     """
     known = score_points.where(vocabulary.has_index("label_index"))
     counted = dict(known.groupBy("label_index").count().collect())
@@ -138,19 +134,16 @@ def _draw_for_runs(
         for run in runs
     ]
     order_type = "array<struct<run_name: string, spread: bigint, strategy: string, quota: int>>"
-    depth = max(_POOL_ROWS, *(order["quota"] for order in orders))
-
-    # The rows that lead the shuffle overall are among those that lead it in their language.
-    pool = sample_up_to(known, "label_index", depth, "point_id", seed, min(sizes.values()))
     stratified = F.col("strategy") == Seeding.STRATIFIED.value
-    luck = [random_rank(seed, "run_name", "point_id"), "point_id"]
-    in_stratum = Window.partitionBy("run_name", F.when(stratified, F.col("label_index")))
-    in_run = Window.partitionBy("run_name").orderBy("label_index", *luck)
+    entries = (
+        known.select("point_id", "label_index", "score", F.inline(constant(orders, order_type)))
+        .withColumn("stratum", F.when(stratified, F.col("label_index")))
+        .withColumn("luck", random_rank(seed, "run_name", "point_id"))
+    )
+    order, most = ["luck", "point_id"], max(order["quota"] for order in orders)
+    in_run = Window.partitionBy("run_name").orderBy("label_index", *order)
     return (
-        numbered(pool, [random_rank(seed, "point_id"), "point_id"], "overall")
-        .select("*", F.inline(constant(orders, order_type)))
-        .where(stratified | (F.col("overall") <= depth))
-        .withColumn("pick", F.row_number().over(in_stratum.orderBy(*luck)))
+        top_per_group(entries, ["run_name", "stratum"], order, most, "pick")
         .where(F.col("pick") <= F.col("quota"))
         .withColumn("cluster_id", (F.row_number().over(in_run) - 1).cast("bigint"))
         .transform(with_coordinates, F.col("spread"))

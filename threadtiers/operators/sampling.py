@@ -1,7 +1,8 @@
 """Repeatable samples of an exact size.
 
 A sample is the rows that come first in a seeded shuffle of a unique key. ``DataFrame.sample``
-would give only an approximate count, and other rows for another file layout.
+would give only an approximate count, and other rows for another file layout. Should a key repeat,
+the size stays exact, but the rows of that key come up together.
 """
 
 from pyspark.sql import DataFrame
@@ -21,19 +22,11 @@ def sample_exact(rows: DataFrame, n: int, key: str, seed: int = DEFAULT_SEED) ->
     return drawn.withColumn("draw_no", F.col("draw_no") - 1)
 
 
-def sample_up_to(
-    rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED, smallest_group: int = 0
-) -> DataFrame:
+def sample_up_to(rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` rows of each group, or all if it has fewer; ``draw_no`` counts from 0 in each.
 
     Sampling the union of two such samples gives the sample of the union of their inputs.
-
-    Knowing the size of the ``smallest_group`` spares the sort all but the head of the shuffle.
-    The head is cut so generously that the chance of its missing a draw is below e^-100.
     """
-    head = 2 * n + 200
-    if head < smallest_group:
-        rows = rows.where(uniform(seed, key) < head / smallest_group)
     drawn = top_per_group(rows, [by], [random_rank(seed, key), key], n, "draw_no")
     return drawn.withColumn("draw_no", F.col("draw_no") - 1)
 
@@ -50,7 +43,7 @@ def sample_per_group(
     group, smallest = sizes.orderBy("group_size", by).first() or (None, n)
     if smallest < n:
         raise ValueError(f"cannot draw {n} rows where {by} is {group!r}: it has only {smallest}")
-    return sample_up_to(rows, by, n, key, seed, smallest).join(sizes, by)
+    return sample_up_to(rows, by, n, key, seed).join(sizes, by)
 
 
 def sample_threads(postings: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
