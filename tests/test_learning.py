@@ -16,6 +16,7 @@ from threadtiers.clustering.thread_groups import cluster_threads
 from threadtiers.clustering.tiers import optimal_score_tiers
 from threadtiers.queries import learning, samples
 from threadtiers.queries.learning_sql import OPTIMAL_SCORE_TIERS, THREAD_FEATURES
+from threadtiers.settings import StopRule
 from threadtiers.sources.catalog import Catalog
 
 SCORES = "SELECT label_index, score FROM score_points"
@@ -159,3 +160,17 @@ def test_mixtures_beat_a_single_distribution(spark, medium_folder):
         assert logliks[0] >= single - 1e-12
         gain += (logliks[0] - single) * len(own)
     assert gain / len(scores) >= 0.08
+
+
+def test_learning_runs_to_its_tolerance_and_warns_at_a_limit(spark, caplog):
+    points = [(0, n * n) for n in range(200)]
+    bisecting.learn_centres(points_of(spark, points), k=3)
+    score_mixture(scores_of(spark, points))
+    assert caplog.messages == []
+
+    bisecting.learn_centres(points_of(spark, points), k=3, relative_tol=0, max_iter=1)
+    score_mixture(scores_of(spark, points), stop=StopRule(tol=1e-7, max_iter=2))
+    assert caplog.messages == [
+        "the fit reached its limit of 1 iterations before it converged",
+        "1 mixtures reached the limit of 2 iterations",
+    ]

@@ -21,16 +21,12 @@ from threadtiers.clustering.points import WeightedPoints
 from threadtiers.functions.literals import numbers_sql
 from threadtiers.functions.nearest import squared_distance
 from threadtiers.plans.bounded import local_frame
-from threadtiers.settings import DEFAULT_K, Centres, StopRule
+from threadtiers.settings import DEFAULT_K, DEFAULT_MAX_ITER, Centres, StopRule
 
 # Bins widen with the distance from the leaf's centre, which suits long tails and needs no range.
-_BINS_PER_DOUBLING = 8
+BINS_PER_DOUBLING = 8
 _MAX_DOUBLINGS = 40
 
-# Polishing ends when the centres' squared moves sum to less than this share of a point's mean cost.
-_POLISH_TOLERANCE = 0.05
-_POLISH_ITERATIONS = 10
-
 
 @dataclass(frozen=True)
 class Node:
@@ -51,8 +47,13 @@ class _Split:
 _Path = tuple[int, ...]
 
 
-def grow_tree(points: WeightedPoints, leaves: int = DEFAULT_K) -> list[Node]:
-    """A tree with that many non-empty leaves, or one per distinct point if there are fewer."""
+def grow_tree(
+    points: WeightedPoints, leaves: int = DEFAULT_K, bins_per_doubling: int = BINS_PER_DOUBLING
+) -> list[Node]:
+    """A tree with that many non-empty leaves, or one per distinct point if there are fewer.
+
+    Cuts are tried at ``bins_per_doubling`` places for each doubling of the distance from a centre.
+    """
     if not points.distinct:
         return []
     (everything,) = points.totals({0: (0,) * len(points.features)}).values()
@@ -62,7 +63,7 @@ def grow_tree(points: WeightedPoints, leaves: int = DEFAULT_K) -> list[Node]:
         unexamined = [number for number, path in enumerate(paths) if path not in splits]
         if not unexamined:
             return tree
-        histograms = _histograms(points, tree, unexamined)
+        histograms = _histograms(points, tree, unexamined, bins_per_doubling)
         for number in unexamined:
             splits[paths[number]] = _best_split(tree[number], histograms[number])
 
@@ -85,16 +86,24 @@ def describe_tree(points: WeightedPoints, tree: Sequence[Node]) -> DataFrame:
     return local_frame(points.frame.sparkSession, rows, schema).join(reached, "node_id")
 
 
-def learn_centres(points: WeightedPoints, k: int = DEFAULT_K) -> Centres:
+def learn_centres(
+    points: WeightedPoints,
+    k: int = DEFAULT_K,
+    relative_tol: float = 0.05,
+    max_iter: int = DEFAULT_MAX_ITER,
+    bins_per_doubling: int = BINS_PER_DOUBLING,
+) -> Centres:
     """Real-valued centres found without seeds: a tree's leaves, polished by k-means.
 
     Centres go where they save the most, so a widely scattered region gets more of them. They are
-    numbered in the order of their coordinates.
+    numbered in the order of their coordinates. Polishing ends when their squared moves sum to less
+    than ``relative_tol`` of a point's mean cost, or with a warning after ``max_iter`` iterations.
     """
-    leaves = dict(enumerate(node.centre for node in grow_tree(points, k) if not node.children))
+    tree = grow_tree(points, k, bins_per_doubling)
+    leaves = dict(enumerate(node.centre for node in tree if not node.children))
     cost = sum(cluster.scatter() for cluster in points.totals(leaves, squares=True).values())
     if cost > 0:
-        stop = StopRule(_POLISH_TOLERANCE * cost / points.rows, _POLISH_ITERATIONS)
+        stop = StopRule(relative_tol * cost / points.rows, max_iter)
         leaves = fit_kmeans(points, leaves, stop).centres
     return dict(enumerate(sorted(leaves.values())))
 
@@ -124,7 +133,7 @@ def _best_tree(
 
 
 def _histograms(
-    points: WeightedPoints, tree: Sequence[Node], leaves: Sequence[int]
+    points: WeightedPoints, tree: Sequence[Node], leaves: Sequence[int], bins_per_doubling: int
 ) -> dict[int, dict[int, list[Row]]]:
     """By leaf and axis, the bins in ascending order, with offsets from the leaf's centre."""
     axes = range(len(points.features))
@@ -136,7 +145,7 @@ def _histograms(
         _descend(points, tree)
         .selectExpr("leaf", "weight", f"array({', '.join(offsets)}) AS offsets")
         .selectExpr("leaf.id", "weight", "offsets", f"posexplode({wanted}) AS (axis, along)")
-        .groupBy("id", "axis", F.expr(f"sign(along) * ceil({_BINS_PER_DOUBLING} * {doublings})"))
+        .groupBy("id", "axis", F.expr(f"sign(along) * ceil({bins_per_doubling} * {doublings})"))
         .agg(
             F.expr("sum(weight) AS size"),
             F.expr(f"array({', '.join(f'sum(weight * offsets[{a}])' for a in axes)}) AS sums"),

@@ -26,6 +26,8 @@ from threadtiers.settings import DEFAULT_MAX_ITER, Centres, StopRule
 
 logger = logging.getLogger(__name__)
 
+_LIMIT_REACHED = "%sthe fit reached its limit of %d iterations before it converged"
+
 # A fit that goes past its first pass tiles its points if a pass makes this many comparisons.
 _WORTH_TILING = 200_000
 
@@ -55,12 +57,14 @@ class Step:
         for i, old in self.before.items():
             yield i, *old, self.sizes[i], *self.after[i], self.shift(i)
 
-    def __str__(self) -> str:
+    def described(self, tol: float) -> str:
+        """The summed shift beside its target, then a line for each centre."""
         moves = (
             f"  centre {i}: {old} -> {self.after[i]}, shift {self.shift(i)}, size {self.sizes[i]}"
             for i, old in sorted(self.before.items())
         )
-        return "\n".join([f"iteration {self.iteration}: total shift {self.total_shift}", *moves])
+        head = f"iteration {self.iteration}: total shift {self.total_shift}, tol {tol:g}"
+        return "\n".join([head, *moves])
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,14 @@ class Fit:
     def is_finished(self) -> bool:
         return self.converged or self.iterations >= max(self.stop.max_iter, 1)
 
+    def log(self, name: str = "") -> None:
+        """Log the last iteration, with a warning if it ends the fit short of its tolerance."""
+        prefix = name and f"run {name}, "
+        if self.steps and logger.isEnabledFor(logging.INFO):
+            logger.info("%s%s", prefix, self.steps[-1].described(self.stop.tol))
+        if self.is_finished and not self.converged:
+            logger.warning(_LIMIT_REACHED, prefix, self.iterations)
+
     def advanced(self, totals: Mapping[int, Totals], whole_points: bool) -> Fit:
         """The fit after moving each centre to the mean of its cluster's ``totals``."""
         truncate = whole_points and is_whole(places_of(self.centres))
@@ -104,7 +116,7 @@ class Fit:
 
 
 def fit_kmeans(points: WeightedPoints, centres: Centres, stop: StopRule = StopRule()) -> Fit:
-    """Iterate from ``centres``, at least once, until ``stop``. Reaching the limit is no error."""
+    """Iterate from ``centres``, at least once, until ``stop``. Reaching the limit only warns."""
     return resume_kmeans(points, Fit(centres, stop))
 
 
@@ -118,24 +130,32 @@ def resume_kmeans(
     allowed = None if pause_after is None else max(pause_after - fit.iterations, 0)
     latest = fit
     for (latest,) in islice(_iterations(points, "0", [fit]), allowed):
-        logger.info("%s", latest.steps[-1])
+        latest.log()
         if on_step:
             on_step(latest)
     return latest
 
 
-def fit_many(points: WeightedPoints, chosen: str, fits: Sequence[Fit]) -> list[Fit]:
+def fit_many(
+    points: WeightedPoints, chosen: str, fits: Sequence[Fit], names: Sequence[str] = ()
+) -> list[Fit]:
     """Finish independent fits side by side, in as many passes as the longest one needs.
 
-    The column ``chosen`` holds the number of the fit that a point belongs to.
+    The column ``chosen`` holds the number of the fit that a point belongs to. Fits that are given
+    ``names`` are logged under them.
     """
-    progress = [list(fits), *_iterations(points, chosen, fits)]
-    return progress[-1]
+    latest = list(fits)
+    for advanced in _iterations(points, chosen, fits):
+        for name, before, after in zip(names, latest, advanced):
+            if after is not before:
+                after.log(name)
+        latest = advanced
+    return latest
 
 
 def update_centres(points: WeightedPoints, centres: Centres) -> DataFrame:
     """A single iteration: each centre's old place, ``size``, new place and ``shift``."""
-    (step,) = fit_kmeans(points, centres, StopRule(max_iter=1)).steps
+    (step,) = Fit(centres).advanced(points.totals(centres), points.is_whole).steps
     schema = _MOVE.format(coordinate_type(step.after))
     return local_frame(points.frame.sparkSession, step.moves(), schema)
 

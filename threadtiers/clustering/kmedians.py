@@ -18,6 +18,7 @@ def fit_kmedians(points: WeightedPoints, centres: Centres, max_iter: int = DEFAU
     while not fit.is_finished:
         moved = _medians(points, fit.centres)
         fit = Fit(moved, fit.stop, fit.iterations + 1, converged=moved == fit.centres)
+    fit.log()
     return fit
 
 

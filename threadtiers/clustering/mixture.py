@@ -5,6 +5,7 @@ than about two thousand. Expectation-maximisation then runs on those bins, one l
 and a last pass measures the result on the exact scores.
 """
 
+import logging
 import math
 import sys
 from itertools import combinations
@@ -19,37 +20,47 @@ from threadtiers.functions.scalars import floored
 from threadtiers.operators.features import weigh_points
 from threadtiers.plans.lineage import checkpointed, spooled
 from threadtiers.plans.skew import lookup_join
+from threadtiers.settings import StopRule
+
+logger = logging.getLogger(__name__)
 
 # Tasks get this module's functions with the plan, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TIERS = 3
-_BINS_PER_UNIT = 100
-_MAX_ITERATIONS = 300
-_TOLERANCE = 1e-7
 # Every choice of three of these quantiles is tried as the start means.
 _START_QUANTILES = (0.05, 0.35, 0.65, 0.9, 0.99)
 
 
-def score_mixture(score_points: DataFrame, min_variance: float = 0.1) -> DataFrame:
+def score_mixture(
+    score_points: DataFrame,
+    min_variance: float = 0.1,
+    stop: StopRule = StopRule(tol=1e-7, max_iter=20_000),
+    bins_per_unit: int = 100,
+) -> DataFrame:
     """Per ``label_index`` and ``tier``: a component of the mixture over ``log(1 + score)``.
 
     Scores are floored at 0. ``avg_loglik`` is the mean log density of the language's rows, and is
-    never below that of the best single normal distribution.
+    never below that of the best single normal distribution. Log scores share their tiers within
+    bins, ``bins_per_unit`` to a unit. A fit ends when an iteration gains less than ``stop.tol`` in
+    mean log density, or with a warning at ``stop.max_iter``.
     """
     counts = weigh_points(score_points, ["label_index", "score"]).withColumnRenamed("weight", "n")
     values = checkpointed(counts.withColumn("value", F.log1p(floored(F.col("score")))))
-    bins = values.groupBy("label_index", F.floor(F.col("value") * _BINS_PER_UNIT).alias("bin")).agg(
+    bins = values.groupBy("label_index", F.floor(F.col("value") * bins_per_unit).alias("bin")).agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(n * value) / sum(n) AS mean"),
         F.expr("sum(n * value * value) / sum(n) AS square"),
     )
     fitted = bins.groupBy("label_index").applyInArrow(
-        lambda language: _fit_language(language, min_variance),
+        lambda language: _fit_language(language, min_variance, stop),
         "label_index bigint, weight array<double>, log_mean array<double>, "
-        "log_variance array<double>",
+        "log_variance array<double>, converged boolean",
     )
-    mixtures = spooled(fitted, "mixtures").select(
+    fitted = spooled(fitted, "mixtures")
+    if unsettled := fitted.where(~F.col("converged")).count():
+        logger.warning("%d mixtures reached the limit of %d iterations", unsettled, stop.max_iter)
+    mixtures = fitted.select(
         "label_index", F.arrays_zip("weight", "log_mean", "log_variance").alias("tiers")
     )
     return (
@@ -75,7 +86,7 @@ def _likelihoods(values: DataFrame, mixtures: DataFrame) -> DataFrame:
     )
 
 
-def _fit_language(bins: pa.Table, min_variance: float) -> pa.Table:
+def _fit_language(bins: pa.Table, min_variance: float, stop: StopRule) -> pa.Table:
     """Run all starts side by side, in arrays of (start, tier, bin), and keep the likeliest.
 
     The values of a bin share their memberships, so the likelihood seen here is a lower bound of
@@ -94,12 +105,12 @@ def _fit_language(bins: pa.Table, min_variance: float) -> pa.Table:
     weight = np.full_like(mean, 1 / _TIERS)
 
     loglik = -np.inf
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max(stop.max_iter, 1)):
         deviation = square - 2 * value * mean + mean**2
         terms = np.log(weight) - np.log(2 * math.pi * variance) / 2 - deviation / (2 * variance)
         density = np.logaddexp.reduce(terms, axis=1, keepdims=True)
         previous, loglik = loglik, density[:, 0] @ share
-        if np.all(loglik - previous < _TOLERANCE):
+        if converged := bool(np.all(loglik - previous < stop.tol)):
             break
         membership = np.maximum(np.exp(terms - density), 1e-200) * share
         weight = membership.sum(axis=2, keepdims=True)
@@ -110,6 +121,6 @@ def _fit_language(bins: pa.Table, min_variance: float) -> pa.Table:
     ascending = mean[best, :, 0].argsort()
     components = {"weight": weight, "log_mean": mean, "log_variance": variance}
     return pa.table(
-        {"label_index": bins["label_index"][:1]}
+        {"label_index": bins["label_index"][:1], "converged": [converged]}
         | {name: [array[best, ascending, 0]] for name, array in components.items()}
     )

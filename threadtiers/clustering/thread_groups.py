@@ -8,29 +8,32 @@ from threadtiers.clustering.points import WeightedPoints
 from threadtiers.operators.features import thread_features
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import bounded_join
-from threadtiers.settings import DEFAULT_K
+from threadtiers.settings import DEFAULT_K, DEFAULT_MAX_ITER
 
 MEASURES = ("question_score", "n_answers", "high_score")
 
-# Features are whole steps of a standard deviation. The grid is far finer than any cluster, and it
-# keeps the number of distinct points from growing with the number of threads.
-_STEPS_PER_DEVIATION = 16
 
-
-def cluster_threads(postings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def cluster_threads(
+    postings: DataFrame,
+    k: int = DEFAULT_K,
+    steps_per_deviation: int = 16,
+    max_iter: int = DEFAULT_MAX_ITER,
+) -> DataFrame:
     """Each answered question's three measures and the ``cluster_id`` of its group.
 
     Every measure has a long tail and a range of its own, so its logarithm is standardised first.
+    It is then rounded to ``steps_per_deviation``. That grid is far finer than any cluster, and it
+    keeps the number of distinct points from growing with the number of threads.
     """
     threads = spooled(thread_features(postings), "thread-features")
     logs = [F.log1p(name) for name in MEASURES]
     scales = threads.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     features = {
-        f"{name}_steps": F.rint((log - (mean or 0)) / (deviation or 1) * _STEPS_PER_DEVIATION)
+        f"{name}_steps": F.rint((log - (mean or 0)) / (deviation or 1) * steps_per_deviation)
         for name, log, (mean, deviation) in zip(MEASURES, logs, scales)
     }
     placed = threads.withColumns({name: steps.cast("bigint") for name, steps in features.items()})
     points = WeightedPoints.of(placed, list(features))
-    assigned = points.assign(learn_centres(points, k))
+    assigned = points.assign(learn_centres(points, k, max_iter=max_iter))
     labelled = bounded_join(placed, assigned, points.features, points.distinct)
     return labelled.select("id", *MEASURES, "cluster_id")

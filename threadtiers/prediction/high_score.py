@@ -20,7 +20,7 @@ from threadtiers.prediction.holdout import is_held_out
 
 _TERMS = ("1D", "log1p(question_score)", "ln(n_answers)")
 _TARGET = "log1p(high_score)"
-_TAG_BUCKETS = 4_096
+TAG_BUCKETS = 4_096
 
 # A tag's offset is shrunk as if the tag had this many more questions that need no offset.
 _TAG_PENALTY = 20.0
@@ -36,11 +36,11 @@ class HighScoreModel:
     tag_offsets: list[float]
 
     @classmethod
-    def fit(cls, threads: DataFrame) -> HighScoreModel:
+    def fit(cls, threads: DataFrame, tag_buckets: int = TAG_BUCKETS) -> HighScoreModel:
         """Learn from rows of :func:`model_inputs`."""
         columns = [*_TERMS, _TARGET]
         products = ", ".join(f"sum({a} * {b})" for a in _TERMS for b in columns)
-        sums = np.zeros((_TAG_BUCKETS, len(_TERMS), len(columns)))
+        sums = np.zeros((tag_buckets, len(_TERMS), len(columns)))
         by_bucket = threads.groupBy("tag_bucket").agg(F.expr(f"array({products})"))
         for bucket, values in by_bucket.collect():
             sums[bucket].flat = values
@@ -60,14 +60,15 @@ class HighScoreModel:
         return sum((F.expr(term) * factor for term, factor in zip(_TERMS, self.factors)), offset)
 
 
-def model_inputs(postings: DataFrame) -> DataFrame:
+def model_inputs(postings: DataFrame, tag_buckets: int = TAG_BUCKETS) -> DataFrame:
     """Thread features with a ``tag_bucket``; of several tags, the lowest hash decides."""
-    bucket = F.pmod(F.min(F.hash("tag")), F.lit(_TAG_BUCKETS))
+    bucket = F.pmod(F.min(F.hash("tag")), F.lit(tag_buckets))
     return thread_features(postings, bucket.alias("tag_bucket"))
 
 
-def predict_high_score(postings: DataFrame) -> DataFrame:
+def predict_high_score(postings: DataFrame, tag_buckets: int = TAG_BUCKETS) -> DataFrame:
     """Train on the questions that are not ``held_out``; give each answered one a prediction."""
-    threads = spooled(model_inputs(postings), "thread-features").select("*", is_held_out("id"))
-    model = HighScoreModel.fit(threads.where(~F.col("held_out")))
+    threads = spooled(model_inputs(postings, tag_buckets), "thread-features")
+    threads = threads.select("*", is_held_out("id"))
+    model = HighScoreModel.fit(threads.where(~F.col("held_out")), tag_buckets)
     return threads.withColumn("prediction", model.prediction()).drop("tag_bucket")
