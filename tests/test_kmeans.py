@@ -98,9 +98,9 @@ def test_assignment_matches_plain_python(spark, k):
 def test_distances_beyond_64_bits_are_compared_exactly(spark):
     top = 2**31 - 1
     points = [(top, top), (top, top - 1), (-top, -top), (0, 0), (0, 1), (-top, top)] * 3
-    frame = local_frame(spark, points[:5], "x bigint, y bigint")
+    frame = local_frame(spark, points, "x bigint, y bigint")
     for centres in ({0: (-top, -top), 1: (top, top)}, {0: (10**9, 0), 1: (0, 10**9), 2: (-9, -9)}):
-        expected = sorted((*point, brute_force.nearest(point, centres)) for point in points[:5])
+        expected = sorted((*point, brute_force.nearest(point, centres)) for point in points)
         assert rows(assign_clusters(frame, centres), "x", "y", "cluster_id") == expected
         fit = fit_kmeans(points_of(spark, points), centres)
         assert fit.centres == brute_force.kmeans(points, centres)[0]

@@ -23,6 +23,7 @@ def assign_clusters(
     """Add each row's nearest ``cluster_id``, the lowest on a tie, and the squared ``distance``.
 
     This is a plain projection, so it works on streams too. Without centres there are no rows.
+    Whole numbers are compared exactly; the returned distance is a double, rounded only above 2^53.
     """
     places = places_of(centres)
     whole = has_whole_features(rows, features) and is_whole(places)
@@ -33,7 +34,7 @@ def assign_clusters(
     else:
         position = nearest_in_set(features, [places], "0", reach=float("inf"))
         assigned = with_centre(rows, [centres], "0", position)
-    distance = squared_distance(features, "centre", "bigint" if whole else "double")
+    distance = squared_distance(features, "centre", "double")
     return assigned.withColumn("distance", F.expr(distance)).drop("centre")
 
 

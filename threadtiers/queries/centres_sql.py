@@ -6,7 +6,7 @@ _MIXED = as_given(given_points(1), "mixed")
 _CLOSE = as_given(given_points(20), "close")
 
 ASSIGNMENTS = f"""
-WITH {_MIXED} SELECT point_id, cluster_id, distance::BIGINT AS distance FROM assigned
+WITH {_MIXED} SELECT point_id, cluster_id, distance::DOUBLE AS distance FROM assigned
 """
 
 CLUSTER_SUMMARY = f"WITH {_MIXED}, {SUMMARY} SELECT * FROM summary"
