@@ -17,8 +17,11 @@ def count_distinct_small(number: str, size: int) -> Column:
     return sum(map(F.bit_count, _words(number, size)))
 
 
-def bitset_has(bitset: str, number: str) -> Column:
-    return F.expr(f"getbit({bitset}[{number} DIV 64], {number} % 64) = 1")
+def members_of(bitset: str) -> Column:
+    """The numbers in a set. Of each word, only the bits from its lowest to its highest are tried."""
+    span = "sequence(instr(reverse(bin(word)), '1') - 1, length(bin(word)) - 1)"
+    bits = f"filter({span}, bit -> word <> 0 AND getbit(word, bit) = 1)"
+    return F.expr(f"flatten(transform({bitset}, (word, n) -> transform({bits}, b -> 64 * n + b)))")
 
 
 def _words(number: str, size: int) -> list[Column]:

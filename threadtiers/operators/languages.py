@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.functions.bitsets import bitset_has, bitset_of
+from threadtiers.functions.bitsets import bitset_of, members_of
 from threadtiers.functions.literals import constant
 from threadtiers.functions.scalars import percent, power_of_two_floor
 from threadtiers.operators.features import weigh_points
@@ -145,9 +145,9 @@ def _language_questions(facts: DataFrame, vocabulary: Vocabulary, *extra: Column
     threads = facts.groupBy("question_id").agg(
         bitset_of("slot", len(vocabulary)).alias("slots"), F.max("score").alias("top_score"), *extra
     )
-    labels = F.posexplode(constant(list(vocabulary.indexes), "array<string>"))
-    candidates = threads.select("*", labels.alias("slot", "label"))
-    return candidates.where(bitset_has("slots", "slot")).drop("slots", "slot")
+    labels = constant(list(vocabulary.indexes), "array<string>")
+    own = threads.select("*", F.explode(members_of("slots")).alias("slot"))
+    return own.withColumn("label", labels[F.col("slot")]).drop("slots", "slot")
 
 
 def _answered_by_language(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
