@@ -52,13 +52,20 @@ def no_broadcast(configure):
 
 
 @pytest.fixture(scope="session")
-def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_folder(data_folder) -> str:
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_folder(data_folder) -> str:
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
