@@ -9,12 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows
+from tests.support import answer, plan_of, postings_of, question, rows
+from threadtiers.operators.features import posting_vectors
+from threadtiers.plans import skew
 from threadtiers.plans.bounded import collect_bounded, local_frame
 from threadtiers.plans.lineage import scratch_folder, shared_folder
 from threadtiers.plans.ordering import running_totals, top_per_group, weighted_medians
 from threadtiers.plans.skew import bounded_join, hot_keys, lookup_join, salted
-from threadtiers.queries import centres, languages, samples, threads
+from threadtiers.queries import centres, changes, languages, samples, threads
+from threadtiers.vocabulary import Vocabulary
 
 
 @pytest.fixture
@@ -131,6 +134,29 @@ def test_the_vocabulary_filter_reaches_the_scan(spark, small_folder, configure):
     assert "In(tag, [" in plan_of(threads.check_row_count(spark, small_folder))
 
 
+def test_the_vocabulary_filter_reaches_the_scan_past_a_salt(spark, tmp_path, configure, no_broadcast):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    records = [question(1, score=n) for n in range(9_000)] + [answer(2, 1, 5)]
+    postings_of(spark, records).write.parquet(f"{tmp_path}/postings")
+    plan = plan_of(posting_vectors(spark.read.parquet(f"{tmp_path}/postings"), Vocabulary.of()))
+    assert "_salt" in plan and plan.count("In(tag, [") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [threads.check_row_count, changes.merge_posting_updates, changes.refresh_high_scores]
+)
+def test_no_job_probes_a_table_and_key_twice(spark, small_folder, no_broadcast, monkeypatch, query):
+    probed = Counter()
+
+    def counting(frame, key):
+        probed[frozenset(frame.inputFiles()), tuple(key)] += 1
+        return hot_keys(frame, key)
+
+    monkeypatch.setattr(skew, "hot_keys", counting)
+    query(spark, small_folder)
+    assert set(probed.values()) == {1}
+
+
 def test_unnesting_reads_only_the_fields_that_it_shows(spark, small_folder, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     assert "posting_type" not in plan_of(threads.flatten_threads(spark, small_folder))

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from threadtiers.plans.bounded import local_frame
 from threadtiers.sources.journal import Journal
-from threadtiers.sources.table import LatestRowTable, MergedTable, SectionedTable, Table
+from threadtiers.sources.table import (
+    IdRanges,
+    LatestRowTable,
+    MergedTable,
+    MergeRule,
+    RangedTable,
+    SectionedTable,
+    Table,
+)
 
 SCHEMA = "key bigint, n bigint"
+ADD_UP = MergeRule(["key"], {"n": "sum(n)"}, shown="n > 0")
 
 
 @pytest.fixture
@@ -65,14 +74,33 @@ def test_sections_are_read_apart_even_when_empty(spark, frame, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_the_batch_number(spark, frame, tmp_path):
-    def add_up(counts):
-        return counts.groupBy("key").agg(F.sum("n").alias("n"))
-
-    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, max_folders=2)
+    table = MergedTable(spark, str(tmp_path), SCHEMA, ADD_UP, max_writes=2)
     for batch in (0, 1, 1, 2, 3):
         table.upsert(frame((1, 1), (10 + batch, 1)), batch)
     assert rows(table.read()) == [(1, 4), (10, 1), (11, 1), (12, 1), (13, 1)]
-    assert len(table.folders()) == 2
+    assert len({file.split("/v")[-1].split("/")[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_upserts_are_merged_for_any_reader_and_are_plain_files_once_compacted(spark, frame, tmp_path):
+    writer, reader = MergedTable(spark, str(tmp_path), SCHEMA, ADD_UP), Table(spark, str(tmp_path))
+    writer.upsert(frame((1, 1), (2, 1))).upsert(frame((1, 2), (2, -3)))
+    assert rows(reader.read()) == [(1, 3)]
+    with pytest.raises(ValueError, match="compact it first"):
+        reader.folders()
+    assert rows(spark.read.parquet(*reader.compact().folders())) == [(1, 3)]
+    writer.upsert(frame((2, 3)))
+    assert rows(reader.read()) == [(1, 3), (2, 1)]
+
+
+def test_ranges_are_read_and_replaced_apart(spark, frame, tmp_path):
+    ranges = IdRanges("key", bits=4)
+    table = RangedTable(spark, str(tmp_path), SCHEMA, ranges)
+    table.append(frame((1, 1), (15, 1), (16, 1), (-1, 1)))
+    low = ranges.touched_by(frame((3, 0)))
+    assert rows(table.read_ranges(low)) == [(1, 1), (15, 1)]
+    table.replace_ranges(low, frame((2, 2)))
+    assert rows(Table(spark, str(tmp_path)).read()) == [(-1, 1), (2, 2), (16, 1)]
+    assert rows(spark.read.parquet(*table.unused_folders())) == [(1, 1), (15, 1)]
 
 
 def test_the_latest_row_stands_even_if_it_is_null(spark, frame, tmp_path):

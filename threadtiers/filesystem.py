@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,15 @@ class Folder:
         self._files.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[Folder]:
+        """Make a folder under a new name, and remove it when the block ends."""
+        child = self.make_child(f"{prefix}-{uuid4().hex}")
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+
     def move(self, name: str, target: Folder, new_name: str) -> None:
         """Move an entry to a name that is still free."""
         if target.has(new_name) or not self._files.rename(

@@ -1,45 +1,81 @@
 """Stored postings and scores that follow a feed of changes."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers import schemas
 from threadtiers.operators.scoring import thread_high_scores
+from threadtiers.operators.threads import thread_rows
 from threadtiers.operators.updates import (
+    VERSION,
     apply_changes,
-    apply_changes_with_origin,
     high_score_changes,
     latest_updates,
+    newer_changes,
+    surviving,
+    untouched,
+    with_origins,
+)
+from threadtiers.plans.lineage import spooled
+from threadtiers.plans.skew import Probe, bounded_join
+from threadtiers.sources.table import (
+    SECTION,
+    LatestRowTable,
+    MergedTable,
+    MergeRule,
+    SectionedTable,
+    Table,
 )
-from threadtiers.sources.table import LatestRowTable, MergedTable, Table
+
+_VERSIONED = f"{schemas.POSTINGS}, update_id bigint, changed_at timestamp"
+_POSTINGS, _VERSIONS = "postings", "versions"
 
 
 def change_table(spark: SparkSession, path: str) -> MergedTable:
-    """A table of each id's latest update.
+    """A table of the record, ``update_id`` and ``changed_at`` of each id's latest update.
 
     Removals stay in it as markers, so that an older update that comes late cannot undo them.
     """
-    return MergedTable(spark, path, schemas.POSTING_UPDATES, latest_updates)
+    schema = f"{_VERSIONED}, is_deleted boolean"
+    order = ", ".join(VERSION)
+    rule = MergeRule.latest(schema, "id", order, shown="NOT is_deleted", hidden=["is_deleted"])
+    return MergedTable(spark, path, schema, rule)
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The ``changes`` of a batch that take effect, and their threads ``before`` and ``after``."""
+
+    changes: DataFrame
+    before: DataFrame
+    after: DataFrame
 
 
 class PostingStore:
     """A table of postings into which updates are merged, in any order and any number of times.
 
-    The loaded postings are never rewritten. Changes are kept beside them and laid over them on
-    reading, so a merge costs as much as its batch and not as much as the table.
+    A merge writes only its batch: changes are kept beside the base and laid over it on reading.
+    When they reach ``fold_share`` of its rows they are folded into it. Of a folded change only its
+    version is remembered, by which an older update that comes late is turned away.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._loaded = Table(spark, f"{path}/loaded", schemas.POSTINGS)
-        self._changes = change_table(spark, f"{path}/changes")
+    def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.2):
+        schema = f"{_VERSIONED}, origin string"
+        self._base = SectionedTable(spark, f"{path}/base", schema, [_POSTINGS, _VERSIONS])
+        self._pending = change_table(spark, f"{path}/changes")
+        self._fold_share = fold_share
 
     def load(self, postings: DataFrame) -> None:
-        """Store the postings that the updates follow. Updates merged so far stay in force."""
-        self._loaded.replace(postings)
+        """Start afresh from these postings."""
+        unchanged = dict.fromkeys(VERSION) | {"origin": "kept", SECTION: _POSTINGS}
+        self._pending.clear()
+        self._base.replace(postings.withColumns({k: F.lit(v) for k, v in unchanged.items()}))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch. If that is cut short, the table stays as it was."""
-        self._changes.upsert(latest_updates(updates))
+        self._add(newer_changes(latest_updates(updates), self._folded_versions()))
 
     def catch_up(self, updates: DataFrame, batches: int) -> None:
         """Merge a backlog in ``batches`` equal spans of ``received_at``, one after another."""
@@ -52,37 +88,99 @@ class PostingStore:
             bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
             self.merge(updates.where(F.col("received_at").between(*bounds)))
 
+    def revision(self, updates: DataFrame) -> Revision:
+        """What a batch would do, for updating derived tables before it is passed to :meth:`apply`.
+
+        The base is scanned for the changed ids and then for their threads. Only those are shuffled.
+        """
+        pending = spooled(self._pending.read_with_markers(), "pending")
+        versions = pending.select("id", *VERSION).union(self._folded_versions().drop("origin"))
+        changes = spooled(newer_changes(latest_updates(updates), versions), "changes")
+        base = self._base_postings().drop("origin")
+
+        def current(key: str, wanted: DataFrame) -> DataFrame:
+            def among(postings: DataFrame) -> DataFrame:
+                return bounded_join(thread_rows(postings), wanted, key, most_rows, "left_semi")
+
+            most_rows = wanted.count()
+            kept = untouched(spooled(among(base), "candidates"), pending)
+            return kept.unionByName(among(surviving(pending)))
+
+        replaced = current("id", changes.select("id")).select("question_id")
+        touched = replaced.union(thread_rows(surviving(changes)).select("question_id")).distinct()
+        before = current("question_id", spooled(touched, "touched-threads")).select(*schemas.RECORD)
+        return Revision(changes, before, apply_changes(before, changes))
+
+    def apply(self, revision: Revision) -> None:
+        self._add(revision.changes)
+
+    def fold(self) -> None:
+        """Write the pending changes into the base. Cut short, this leaves the same postings."""
+        postings, versions = self._folded()
+        sections = (
+            rows.withColumn(SECTION, F.lit(name))
+            for name, rows in ((_POSTINGS, postings), (_VERSIONS, versions))
+        )
+        self._base.replace(DataFrame.unionByName(*sections, allowMissingColumns=True))
+        self._pending.clear()
+
     def read(self) -> DataFrame:
         """The current postings."""
-        return apply_changes(self._loaded.read(), self._changes.read())
+        return apply_changes(self._base_postings(), self._pending.read_with_markers())
 
     def read_with_origin(self) -> DataFrame:
         """The current postings, each marked as kept, updated or inserted since the load."""
-        return apply_changes_with_origin(self._loaded.read(), self._changes.read())
+        return self._folded()[0]
+
+    def _add(self, changes: DataFrame) -> None:
+        self._pending.upsert(changes)
+        if self._pending.count_written() > self._fold_share * self._base_postings().count():
+            self.fold()
+
+    def _folded(self) -> tuple[DataFrame, DataFrame]:
+        """The postings and the versions that the base would have after a fold."""
+        base, versions = self._base_postings(), self._folded_versions()
+        pending, probe = self._pending.read_with_markers(), Probe(base, "id")
+        changes = with_origins(pending, base, versions, probe)
+        changed = changes.where(~F.col("is_deleted")).select(base.columns)
+        return (
+            untouched(base, pending, probe).unionByName(changed),
+            versions.join(pending, "id", "left_anti").unionByName(changes.select(versions.columns)),
+        )
+
+    def _base_postings(self) -> DataFrame:
+        return self._base.section(_POSTINGS).read().select(*schemas.RECORD, "origin")
+
+    def _folded_versions(self) -> DataFrame:
+        return self._base.section(_VERSIONS).read().select("id", *VERSION, "origin")
 
 
 class HighScoreStore:
-    """A table of each answered question's high score, refreshed by rescoring changed threads."""
+    """A table of each answered question's high score, kept current beside the postings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "question_id bigint, high_score bigint"
-        self._scores = LatestRowTable(spark, f"{path}/scores", schema, "question_id")
+        schema, is_scored = "question_id bigint, high_score bigint", "high_score IS NOT NULL"
+        self.postings = PostingStore(spark, f"{path}/postings")
+        self._scores = LatestRowTable(spark, f"{path}/scores", schema, "question_id", is_scored)
         self._last_changes = Table(spark, f"{path}/last_changes")
 
     def load(self, postings: DataFrame) -> None:
-        """Score all of ``postings``."""
+        """Start afresh from these postings, and score them all."""
+        self.postings.load(postings)
         self._scores.replace(thread_high_scores(postings))
 
-    def refresh(self, postings: DataFrame, updates: DataFrame) -> DataFrame:
-        """Bring the scores up to date, and return the changes that this took.
+    def refresh(self, updates: DataFrame) -> DataFrame:
+        """Take in one new batch, rescoring only its threads, and return the scores that changed.
 
-        ``updates`` are all that have followed ``postings``. Repeating a refresh changes nothing.
+        A refresh that was cut short must be repeated. Repeating a finished one changes nothing.
         """
-        needed = high_score_changes(self.read(), postings, updates)
+        revision = self.postings.revision(updates)
+        needed = high_score_changes(revision.before, revision.after)
         changes = self._last_changes.replace(needed).read()
         self._scores.upsert(changes.selectExpr("question_id", "new_high_score AS high_score"))
+        self.postings.apply(revision)
         return changes
 
     def read(self) -> DataFrame:
-        """The current ``question_id`` and ``high_score``. A stored null marks a removed score."""
-        return self._scores.read().where(F.col("high_score").isNotNull())
+        """The current ``question_id`` and ``high_score``."""
+        return self._scores.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtiers.functions.scalars import floored, holds
 from threadtiers.operators.scoring import answer_counts, high_score, high_scores
-from threadtiers.operators.threads import questions
+from threadtiers.operators.threads import is_answer, questions
 from threadtiers.plans.lineage import checkpointed
 from threadtiers.plans.ordering import running_totals
 from threadtiers.settings import DEFAULT_SPREAD, FEATURES, require_spread
@@ -38,7 +38,9 @@ def posting_vectors(
     postings: DataFrame, vocabulary: Vocabulary, spread: int = DEFAULT_SPREAD
 ) -> DataFrame:
     """Score the questions of ``postings`` and give their :func:`feature_vectors`."""
-    return feature_vectors(high_scores(postings), vocabulary, spread)
+    # Filtered here, because the optimizer cannot move a filter below a salt.
+    relevant = postings.where(is_answer() | vocabulary.contains("tag"))
+    return feature_vectors(high_scores(relevant), vocabulary, spread)
 
 
 def with_coordinates(rows: DataFrame, spread: int | Column, score: str = "score") -> DataFrame:

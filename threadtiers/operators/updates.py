@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtiers.operators.scoring import thread_high_scores
-from threadtiers.operators.threads import thread_rows
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.ordering import top_per_group
-from threadtiers.plans.skew import lookup_join
+from threadtiers.plans.skew import Probe, bounded_join, lookup_join
 from threadtiers.schemas import RECORD
 
+# Of two updates of an id, the later is the greater in these columns.
+VERSION = ("changed_at", "update_id")
+
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The update of each ``id`` with the greatest ``changed_at``, then ``update_id``.
 
     Removals are kept, so the result can be merged with further updates by the same function.
     """
-    order = [F.desc("changed_at"), F.desc("update_id")]
-    return top_per_group(updates, ["id"], order, 1, "_age").drop("_age")
+    return top_per_group(updates, ["id"], [*map(F.desc, VERSION)], 1, "_age").drop("_age")
+
+
+def newer_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Those of the :func:`latest_updates` that are later than all known ``versions`` of their id."""
+    if versions.isEmpty():
+        return changes
+    changes = spooled(changes, "changes")
+    rivals = bounded_join(versions, changes.select("id"), "id", changes.count(), "left_semi")
+    rivals = rivals.select(F.col("id").alias("rival_id"), F.struct(*VERSION).alias("rival"))
+    outdated = (F.col("id") == F.col("rival_id")) & (F.struct(*VERSION) <= F.col("rival"))
+    return changes.join(rivals, outdated, "left_anti")
 
 
 def apply_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -25,33 +37,34 @@ def apply_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
 
     A change replaces all rows of its id, adds its record, or removes the id.
     """
-    return _untouched(postings, changes).unionByName(_surviving(changes))
+    return untouched(postings.select(*RECORD), changes).unionByName(surviving(changes))
 
 
-def apply_changes_with_origin(postings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Like :func:`apply_changes`, with each row's ``origin``: kept, updated or inserted."""
-    replaced = lookup_join(postings.select("id"), changes.select("id"), "id", "left_semi")
-    updated = replaced.distinct().withColumn("origin", F.lit("updated"))
-    changed = _surviving(changes).join(updated, "id", "left").fillna("inserted", ["origin"])
-    return _untouched(postings, changes).withColumn("origin", F.lit("kept")).unionByName(changed)
+def untouched(postings: DataFrame, changes: DataFrame, probe: Probe | None = None) -> DataFrame:
+    """The postings whose id has no change."""
+    return lookup_join(postings, changes.select("id"), "id", "left_anti", probe)
+
+
+def surviving(changes: DataFrame) -> DataFrame:
+    """The records of the changes that are not removals."""
+    return changes.where(~F.col("is_deleted")).select(*RECORD)
 
 
-def high_score_changes(scores: DataFrame, postings: DataFrame, updates: DataFrame) -> DataFrame:
-    """How stored ``scores`` must change to describe ``postings`` after ``updates``.
+def with_origins(
+    changes: DataFrame, postings: DataFrame, earlier: DataFrame, probe: Probe | None = None
+) -> DataFrame:
+    """Add ``origin``: ``updated`` if a change's id was there before all changes, else ``inserted``.
 
-    Only the threads that an update names, or takes a row away from, are scored again. ``scores``
-    may already reflect any part of the updates; once it reflects them all, the result is empty.
+    ``postings`` and ``earlier`` changes tell that by origins of their own, ``kept`` among them.
     """
-    changes = spooled(latest_updates(updates), "changes")
-    replaced = lookup_join(postings, changes.select("id"), "id", "left_semi")
-    affected = thread_rows(replaced.unionByName(updates.select(*RECORD)))
-    touched = spooled(affected.select("question_id").distinct(), "touched-threads")
+    replaced = lookup_join(postings, changes.select("id"), "id", "left_semi", probe)
+    known = replaced.select("id", "origin").union(earlier.select("id", "origin"))
+    updated = known.where("origin <> 'inserted'").selectExpr("id", "'updated' AS origin").distinct()
+    return changes.join(updated, "id", "left").fillna("inserted", ["origin"])
 
-    current = thread_rows(apply_changes(postings, changes))
-    rows = lookup_join(current, touched, "question_id", "left_semi", probe=thread_rows(postings))
-    after = thread_high_scores(rows.select(*RECORD))
-    before = scores.join(touched, "question_id", "left_semi")
 
+def high_score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The questions whose high score differs between two states of their threads, and how."""
     old, new = F.col("old_high_score"), F.col("new_high_score")
     kind = (
         F.when(old.isNull(), "added")
@@ -60,16 +73,9 @@ def high_score_changes(scores: DataFrame, postings: DataFrame, updates: DataFram
         .otherwise("lowered")
     )
     return (
-        before.withColumnRenamed("high_score", "old_high_score")
-        .join(after.withColumnRenamed("high_score", "new_high_score"), "question_id", "full")
+        thread_high_scores(before)
+        .toDF("question_id", "old_high_score")
+        .join(thread_high_scores(after).toDF("question_id", "new_high_score"), "question_id", "full")
         .where(~old.eqNullSafe(new))
         .withColumn("change_kind", kind)
     )
-
-
-def _untouched(postings: DataFrame, changes: DataFrame) -> DataFrame:
-    return lookup_join(postings.select(*RECORD), changes.select("id"), "id", "left_anti")
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("is_deleted")).select(*RECORD)

@@ -2,7 +2,12 @@
 
 import math
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +21,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 # Rows of an iterated table that are worth a task of their own; each meets every centre per pass.
 ROWS_PER_TASK = 8_000
 
+_short_lived: ContextVar[Folder | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,19 +32,35 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="threadtiers-")
+        local = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+        folder = local.make_temporary_child("threadtiers").path
     if not in_use or not urlparse(in_use).path.startswith(urlparse(folder).path):
         context.setCheckpointDir(folder)
     return folder
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Let all that this thread checkpoints or spools within the block go when the block ends."""
+    with Folder(spark, shared_folder(spark)).short_lived_child("short-lived") as folder:
+        token = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared one, which lasts until the application ends."""
+    """A new folder in the shared one. Unless short-lived, it lasts until the application ends."""
+    if parent := _short_lived.get():
+        return parent.make_child(f"{purpose}-{uuid4().hex}").path
     return Folder(spark, shared_folder(spark)).make_temporary_child(purpose).path
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame now and continue from a reliable checkpoint of it."""
+    if _short_lived.get():
+        return spooled(frame, "checkpoint")
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

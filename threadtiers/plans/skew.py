@@ -8,6 +8,8 @@ Which keys count as hot affects only the balance of the tasks, never the result.
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +39,30 @@ def hot_keys(frame: DataFrame, key: Sequence[str]) -> HotKeys:
     there cannot be more of them than twice the number of shuffle partitions.
     """
     sample = frame.select(F.xxhash64(*key).alias("key")).sample(_PROBE_FRACTION, seed=0)
-    counts = sample.groupBy("key").count()
-    per_partition = counts.agg(F.sum("count") / shuffle_partitions(frame.sparkSession)).scalar()
-    loads = (
-        counts.where(F.col("count") >= _MIN_SIGHTINGS)
-        .select("key", (F.col("count") / per_partition).alias("load"))
+    return heavy_keys(sample.groupBy("key").agg(F.count("*").alias("work")), _MIN_SIGHTINGS)
+
+
+def heavy_keys(loads: DataFrame, least_work: int) -> dict:
+    """The salts of each ``key`` whose ``work`` would overfill a task and is worth splitting."""
+    per_partition = loads.agg(F.sum("work") / shuffle_partitions(loads.sparkSession)).scalar()
+    heavy = (
+        loads.where(F.col("work") >= least_work)
+        .select("key", (F.col("work") / per_partition).alias("load"))
         .where(F.col("load") >= _HOT_SHARE)
     )
-    return {row.key: 2 ** math.ceil(math.log2(row.load / _SALT_SHARE)) for row in loads.collect()}
+    return {row.key: 2 ** math.ceil(math.log2(row.load / _SALT_SHARE)) for row in heavy.collect()}
+
+
+@dataclass(frozen=True)
+class Probe:
+    """A frame's hot keys, sought when a join first needs them and then shared by later joins."""
+
+    frame: DataFrame
+    key: str | Sequence[str]
+
+    @cached_property
+    def hot(self) -> HotKeys:
+        return hot_keys(self.frame, _names(self.key))
 
 
 def salted(frame: DataFrame, key: Sequence[str], dealt: HotKeys, copied: HotKeys) -> DataFrame:
@@ -55,9 +73,9 @@ def salted(frame: DataFrame, key: Sequence[str], dealt: HotKeys, copied: HotKeys
     """
     salt = F.lit(0)
     if dealt:
-        salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), _salts_of(key, dealt))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), salts_of(key, dealt))
     if copied:
-        salt = F.explode(F.sequence(salt, salt + _salts_of(key, copied) - 1))
+        salt = F.explode(F.sequence(salt, salt + salts_of(key, copied) - 1))
     return frame.withColumn(SALT, salt)
 
 
@@ -66,17 +84,17 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows for each key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys are sought in
-    ``probe``; pass one when a cheaper frame than ``rows`` has the same keys.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass a ``probe`` when several
+    joins meet the same keys, or when a cheaper frame than ``rows`` has them.
     """
     key = _names(on)
     if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in key):
         raise TypeError(f"both sides must have the same types in {key}, to hash alike")
-    hot = {} if will_broadcast(lookup) else hot_keys(rows if probe is None else probe, key)
+    hot = {} if will_broadcast(lookup) else (probe or Probe(rows, key)).hot
     if not hot:
         return rows.join(lookup, key, how)
     copies = salted(lookup, key, dealt={}, copied=hot)
@@ -84,7 +102,12 @@ def lookup_join(
 
 
 def bounded_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], most_rows: int, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    most_rows: int,
+    how: str = "inner",
+    probe: Probe | None = None,
 ) -> DataFrame:
     """A :func:`lookup_join` to a narrow ``lookup`` known to have at most ``most_rows``.
 
@@ -92,7 +115,7 @@ def bounded_join(
     """
     if most_rows <= _MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), _names(on), how)
-    return lookup_join(rows, lookup, on, how)
+    return lookup_join(rows, lookup, on, how, probe)
 
 
 def will_broadcast(frame: DataFrame) -> bool:
@@ -101,7 +124,7 @@ def will_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salts_of(key: Sequence[str], hot: HotKeys) -> Column:
+def salts_of(key: Sequence[str], hot: HotKeys) -> Column:
     """How many salts a row's key has. Being powers of two, the counts need only a few set tests."""
     salts = F.lit(1)
     for count in set(hot.values()):

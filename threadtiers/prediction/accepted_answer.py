@@ -20,7 +20,7 @@ from threadtiers.functions.scalars import floored
 from threadtiers.operators.scoring import distinct_answers
 from threadtiers.operators.threads import answers, questions
 from threadtiers.plans.lineage import checkpointed, spooled
-from threadtiers.plans.skew import lookup_join
+from threadtiers.plans.skew import Probe, lookup_join
 from threadtiers.prediction.holdout import is_held_out
 
 # This penalty also bounds the factors, so that no 32-bit score can make an appeal overflow.
@@ -74,7 +74,8 @@ def answer_candidates(postings: DataFrame) -> DataFrame:
     """
     pick = F.min("accepted_answer_id").alias("pick")
     picks = questions(postings).groupBy("question_id").agg(pick)
-    joined = lookup_join(distinct_answers(postings), picks, "question_id", probe=answers(postings))
+    probe = Probe(answers(postings), "question_id")
+    joined = lookup_join(distinct_answers(postings), picks, "question_id", probe=probe)
     is_accepted = F.col("answer_id").eqNullSafe(F.col("pick"))
     return joined.select("question_id", "answer_id", "score", is_accepted.alias("is_accepted"))
 

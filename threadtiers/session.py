@@ -9,12 +9,6 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Fill the few sections of a table side by side instead of sorting the rows by section.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The ids of the updates that a stream has seen never expire, so keep them off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

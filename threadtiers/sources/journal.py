@@ -27,7 +27,10 @@ class Journal:
 
     def latest(self) -> dict | None:
         number = self.last_number()
-        return json.loads(self.folder.read_text(self._name(number))) if number else None
+        return self.entry(number) if number else None
+
+    def entry(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(self._name(number)))
 
     def add(self, state: dict, number: int | None = None) -> None:
         """Add an entry. Given the ``number`` that it should get, fail if another writer took it."""

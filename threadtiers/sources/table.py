@@ -9,11 +9,12 @@ Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention job what
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,23 +25,52 @@ from threadtiers.sources.journal import Journal
 SECTION = "section"
 
 _DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
+_CURRENT, _MARKERS = "current", "markers"
 
 Gate = Callable[[DataFrame], object]
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How all rows written for a ``key`` make its current row, in SQL that is stored with them.
+
+    ``aggregates`` gives each other column. Merged rows that are not ``shown``, and the ``hidden``
+    columns, are markers: later merges need them, but readers do not see them.
+    """
+
+    key: Sequence[str]
+    aggregates: Mapping[str, str]
+    shown: str = "true"
+    hidden: Sequence[str] = ()
+
+    @classmethod
+    def latest(cls, schema: str, key: str, order: str, **markers) -> MergeRule:
+        """The rule by which the row that is last in ``order`` stands."""
+        values = [name for name in StructType.fromDDL(schema).names if name != key]
+        last = f"max_by(struct({', '.join(values)}), struct({order}))"
+        return cls([key], {name: f"{last}.{name}" for name in values}, **markers)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        columns = (F.expr(aggregate).alias(name) for name, aggregate in self.aggregates.items())
+        return rows.groupBy(*self.key).agg(*columns)
+
+
 @dataclass(frozen=True)
 class _State:
+    """Each of ``folders`` is the folder of a write, or of one section of a write."""
+
     schema: str | None
     file_format: str
     folders: list[str] = field(default_factory=list)
     batch: int | None = None
+    rule: MergeRule | None = None
 
 
 class Table:
     """A stored table with one writer at a time.
 
     With a declared ``schema``, rows are conformed to it when written, and a table that was never
-    written reads as empty. Readers of a written table need to pass only the path.
+    written reads as empty. Readers of a written table, of any kind, need to pass only the path.
     """
 
     def __init__(
@@ -55,26 +85,39 @@ class Table:
         self._blank = _State(schema, file_format)
         self._journal = Journal(spark, f"{self.path}/_journal")
 
+    def exists(self) -> bool:
+        return self._journal.last_number() > 0
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
         state = self._state()
-        return self._load(state, state.folders)
-
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest write stored."""
-        state = self._state()
-        return self._load(state, state.folders[-1:])
+        rows = self._merged(state)
+        return rows.where(state.rule.shown).drop(*state.rule.hidden) if state.rule else rows
 
     def replace(self, rows: DataFrame, batch: int | None = None, gate: Gate | None = None) -> Table:
         """Make ``rows`` the whole content of the table.
 
         ``gate`` is shown the written rows before they are published, and may raise to prevent it.
         """
-        return self._commit(rows, batch, keep=False, gate=gate)
+        return self._commit(rows, self._blank, batch, gate)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Add ``rows`` to the table."""
-        return self._commit(rows, batch, keep=True)
+        return self._commit(rows, replace(self._blank, folders=self._state().folders), batch)
+
+    def clear(self) -> Table:
+        """Leave the table without rows."""
+        if (state := self._state()).folders:
+            self._journal.add(asdict(replace(state, folders=[])))
+        return self
+
+    def compact(self) -> Table:
+        """Rewrite a table of upserts as its merged rows, with the markers set apart."""
+        state = self._state()
+        if not state.rule:
+            return self
+        section = F.when(F.expr(state.rule.shown), _CURRENT).otherwise(_MARKERS)
+        return self._commit(self._merged(state), replace(state, folders=[]), section=section)
 
     def has_batch(self, batch: int) -> bool:
         """Whether a write with this batch number, or a higher one, is complete."""
@@ -82,18 +125,32 @@ class Table:
         return last is not None and batch <= last
 
     def folders(self) -> list[str]:
-        """The paths of the current data, for tools that read plain files."""
-        return [f"{self.path}/{name}" for name in self._state().folders]
+        """The paths of the current rows, for tools that read plain files."""
+        state = self._state()
+        if state.rule and not all(map(_section_of, state.folders)):
+            raise ValueError(f"{self.path} has upserts that are not merged; compact it first")
+        return [f"{self.path}/{name}" for name in state.folders if _section_of(name) != _MARKERS]
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced and unfinished writes. Ask only while nothing is writing."""
-        used = self._state().folders
-        names = filter(_DATA_FOLDER.fullmatch, Folder(self.spark, self.path).names())
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        used, unused = self._state().folders, []
+        for write in filter(_DATA_FOLDER.fullmatch, Folder(self.spark, self.path).names()):
+            if write not in _writes_of(used):
+                unused.append(write)
+            elif write not in used:
+                unused += (name for name in self._sections_in(write) if name not in used)
+        return [f"{self.path}/{name}" for name in unused]
 
     def _state(self) -> _State:
-        entry = self._journal.latest()
-        return _State(**entry) if entry else self._blank
+        if not (entry := self._journal.latest()):
+            return self._blank
+        return _State(**entry | {"rule": entry.get("rule") and MergeRule(**entry["rule"])})
+
+    def _merged(self, state: _State) -> DataFrame:
+        rows = self._load(state, state.folders)
+        if state.rule and len(_writes_of(state.folders)) > 1:
+            return state.rule.merged(rows).select(rows.columns)
+        return rows
 
     def _load(self, state: _State, folders: Sequence[str]) -> DataFrame:
         if state.schema is None:
@@ -104,29 +161,40 @@ class Table:
         return reader.load([f"{self.path}/{name}" for name in folders])
 
     def _commit(
-        self, rows: DataFrame, batch: int | None, keep: bool, gate: Gate | None = None
+        self,
+        rows: DataFrame,
+        kept: _State,
+        batch: int | None = None,
+        gate: Gate | None = None,
+        section: Column | None = None,
     ) -> Table:
+        """Publish what is ``kept`` together with ``rows``, in a folder per ``section`` if given."""
         if batch is not None and self.has_batch(batch):
             return self
-        version, before = self._journal.last_number() + 1, self._state()
-        folder = f"v{version}-{uuid4().hex[:12]}"
-        after = _State(
-            schema=self._write(rows, folder),
-            file_format=self._blank.file_format,
-            folders=[*before.folders, folder] if keep else [folder],
-            batch=before.batch if batch is None else batch,
-        )
+        version, last_batch = self._journal.last_number() + 1, self._state().batch
+        schema = kept.schema or rows.schema.toNullable().toDDL()
+        state = replace(kept, schema=schema, batch=last_batch if batch is None else batch)
+        written = self._write(rows, state, f"v{version}-{uuid4().hex[:12]}", section)
         if gate:
-            gate(self._load(after, [folder]))
-        self._journal.add(asdict(after), version)
+            gate(self._load(state, written))
+        self._journal.add(asdict(replace(state, folders=kept.folders + written)), version)
         return self
 
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        """Write the files of one commit and return their schema."""
-        if self._blank.schema:
-            rows = _conformed(rows, self._blank.schema)
-        rows.write.format(self._blank.file_format).save(f"{self.path}/{folder}")
-        return self._blank.schema or rows.schema.toNullable().toDDL()
+    def _write(
+        self, rows: DataFrame, state: _State, folder: str, section: Column | None
+    ) -> list[str]:
+        """Write the files of one commit and return the folders to publish."""
+        columns = [F.col(f"`{f.name}`").cast(f.dataType) for f in StructType.fromDDL(state.schema)]
+        if section is None:
+            rows.select(columns).write.save(f"{self.path}/{folder}", state.file_format)
+            return [folder]
+        writer = rows.select(*columns, section.alias(SECTION)).write.partitionBy(SECTION)
+        writer.save(f"{self.path}/{folder}", state.file_format)
+        return self._sections_in(folder)
+
+    def _sections_in(self, folder: str) -> list[str]:
+        names = (f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names())
+        return list(filter(_section_of, names))
 
 
 class SectionedTable(Table):
@@ -145,68 +213,110 @@ class SectionedTable(Table):
         return SectionedTable(self.spark, self.path, self._blank.schema, [name])
 
     def _load(self, state: _State, folders: Sequence[str]) -> DataFrame:
-        parts = [f"{folder}/{SECTION}={name}" for folder in folders for name in self._sections]
-        return super()._load(state, parts)
+        return super()._load(state, [f for f in folders if _section_of(f) in self._sections])
 
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        target = Folder(self.spark, f"{self.path}/{folder}")
-        conformed = _conformed(rows, f"{self._blank.schema}, {SECTION} string")
-        conformed.write.partitionBy(SECTION).parquet(target.path)
-        for name in self._sections:
-            target.make_child(f"{SECTION}={name}")
-        return self._blank.schema
+    def _write(
+        self, rows: DataFrame, state: _State, folder: str, section: Column | None
+    ) -> list[str]:
+        return super()._write(rows, state, folder, F.col(SECTION))
 
 
 class MergedTable(Table):
     """A keyed table that takes upserts at the cost of the changed rows alone.
 
-    Upserts are appended, and ``merge`` reduces the rows of a key to one when the table is read,
-    so it must be read through this class. Once ``max_folders`` writes have piled up, the merged
-    rows replace them.
+    Upserts are appended, and whoever reads the table merges them by its ``rule``. Once
+    ``max_writes`` have piled up, the table is compacted.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_folders: int = 32,
+        self, spark: SparkSession, path: str, schema: str, rule: MergeRule, max_writes: int = 16
     ):
         super().__init__(spark, path, schema)
-        self._merge = merge
-        self._max_folders = max_folders
+        self._blank = replace(self._blank, rule=rule)
+        self._max_writes = max_writes
 
-    def read(self) -> DataFrame:
+    def read_with_markers(self) -> DataFrame:
+        """The merged row of every key, shown or not, with its hidden columns."""
+        return self._merged(self._state())
+
+    def count_written(self) -> int:
+        """The number of stored rows before merging, which takes no shuffle to find."""
         state = self._state()
-        rows = self._load(state, state.folders)
-        return self._merge(rows) if len(state.folders) > 1 else rows
+        return self._load(state, state.folders).count()
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Merge in ``rows``, which hold each key at most once."""
-        if len(self._state().folders) >= self._max_folders:
-            self.replace(self.read())
+        if len(_writes_of(self._state().folders)) >= self._max_writes:
+            self.compact()
         return self.append(rows, batch)
 
 
 class LatestRowTable(MergedTable):
-    """A keyed table in which the row written last stands."""
+    """A keyed table in which the row written last stands. It is read only if it is ``shown``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        super().__init__(spark, path, f"{schema}, version bigint", self._latest_rows)
-        self._key = key
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, shown: str = "true"):
+        schema = f"{schema}, version bigint"
+        rule = MergeRule.latest(schema, key, "version", shown=shown, hidden=["version"])
+        super().__init__(spark, path, schema, rule)
 
-    def read(self) -> DataFrame:
-        return super().read().drop("version")
+    def _write(
+        self, rows: DataFrame, state: _State, folder: str, section: Column | None
+    ) -> list[str]:
+        versioned = rows.withColumn("version", F.lit(self._journal.last_number() + 1))
+        return super()._write(versioned, state, folder, section)
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Ranges of ``2 ** bits`` consecutive values of ``key``. Their numbers wrap at ``count``."""
+
+    key: str
+    bits: int = 24
+    count: int = 1024
+
+    def number(self) -> Column:
+        return F.pmod(F.shiftright(self.key, self.bits), F.lit(self.count)).cast("string")
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        return {number for (number,) in rows.select(self.number()).distinct().collect()}
+
+
+class RangedTable(Table):
+    """A table with a section per range of ids, so that a batch reads and rewrites only its own."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, ranges: IdRanges, max_writes: int = 8
+    ):
+        super().__init__(spark, path, schema)
+        self._ranges = ranges
+        self._max_writes = max_writes
+
+    def read_ranges(self, numbers: Collection[str]) -> DataFrame:
+        state = self._state()
+        return self._load(state, [name for name in state.folders if _section_of(name) in numbers])
+
+    def replace_ranges(
+        self, numbers: Collection[str], rows: DataFrame, batch: int | None = None
+    ) -> Table:
+        """Drop the rows of these ranges and add ``rows``, in one step."""
+        others = [name for name in self._state().folders if _section_of(name) not in numbers]
+        return self._commit(rows, replace(self._blank, folders=others), batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> Table:
+        """Add ``rows``, and compact the ranges in which ``max_writes`` have piled up."""
+        writes = Counter(map(_section_of, self._state().folders))
+        crowded = {number for number, count in writes.items() if count >= self._max_writes}
+        return self.replace_ranges(crowded, rows.unionByName(self.read_ranges(crowded)), batch)
+
+    def _write(
+        self, rows: DataFrame, state: _State, folder: str, section: Column | None
+    ) -> list[str]:
+        return super()._write(rows, state, folder, self._ranges.number())
 
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        version = F.lit(self._journal.last_number() + 1)
-        return super()._write(rows.withColumn("version", version), folder)
 
-    def _latest_rows(self, rows: DataFrame) -> DataFrame:
-        values = (name for name in rows.columns if name != self._key)
-        return rows.groupBy(self._key).agg(*(F.max_by(v, "version").alias(v) for v in values))
+def _section_of(folder: str) -> str:
+    return folder.partition(f"/{SECTION}=")[2]
 
 
-def _conformed(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
+def _writes_of(folders: Sequence[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}

@@ -1,12 +1,22 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadtiers.plans.lineage import short_lived_results
+from threadtiers.session import preferring
+
+# What these jobs remember never expires, so it is kept off the heap unless the caller chooses.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its results in one ``output`` folder.
@@ -29,7 +39,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job; ``trigger`` goes to ``DataStreamWriter.trigger``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with preferring(stream.sparkSession, _STATE_STORE):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -50,8 +61,11 @@ class PublishingJob(StreamJob):
     output_mode = "append"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        prepared = self.prepare(stream)
-        return prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.publish)
+        def publish(rows: DataFrame, batch: int) -> None:
+            with short_lived_results(self.spark):
+                self.publish(rows, batch)
+
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(publish)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, with Spark keeping any state."""
@@ -65,18 +79,3 @@ class PublishingJob(StreamJob):
 def rebuild_state(rows: DataFrame) -> None:
     """Run a stateful batch whose output is already published, as Spark still needs its state."""
     rows.write.format("noop").mode("append").save()
-
-
-def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of ``columns`` once, in the batch that first brings it; for update mode.
-
-    Unlike ``dropDuplicates`` on a stream, an aggregate folds copies before the shuffle, so a row
-    that is copied very often does not overfill one task. Nothing expires, so nothing is too late.
-    """
-    return (
-        stream.select(*columns, F.current_timestamp().alias("batch_time"))
-        .groupBy(*columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*columns)
-    )

@@ -9,15 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from threadtiers.functions.scalars import floored
 from threadtiers.jobs import loading
-from threadtiers.operators.scoring import high_score
 from threadtiers.operators.threads import answers, is_answer, is_question, question_ids, thread_rows
-from threadtiers.plans.skew import lookup_join
+from threadtiers.plans.lineage import spooled
+from threadtiers.plans.skew import Probe, lookup_join
 from threadtiers.schemas import RECORD
-from threadtiers.sources.table import SECTION, MergedTable, SectionedTable, Table
+from threadtiers.sources.table import SECTION, IdRanges, MergedTable, MergeRule, RangedTable
 from threadtiers.streaming.job import PublishingJob, StreamJob
 from threadtiers.vocabulary import Vocabulary
 
+_ANSWERS = "question_id bigint, answer_id bigint, answer_score bigint"
+
+_THREAD_SCORES = MergeRule(
+    ["question_id"],
+    {
+        "label_index": "min(label_index)",
+        "high_score": "max(high_score)",
+        "n_answer_rows": "sum(n_answer_rows)",
+        "is_asked": "bool_or(is_asked)",
+    },
+    shown="is_asked AND n_answer_rows > 0",
+    hidden=["is_asked"],
+)
+
 
 class DumpIngest(StreamJob):
     """Parses arriving lines, appending each to the postings or to the quarantine.
@@ -45,50 +60,44 @@ class DumpIngest(StreamJob):
 class PairMatcher(PublishingJob):
     """Appends each distinct question, answer and answer score once, when both sides have come.
 
-    New answers meet all questions so far and are paired or left waiting; new questions release
-    the answers that wait for them. These are batch joins, which can split a hot thread, whereas
-    a stream-to-stream join would keep it in one partition.
+    An answer waits until its question has come, and then moves from ``waiting`` to ``pairs``. The
+    tables are kept by ``ranges`` of question ids, and a batch reads only the ranges that it touches.
+    These are batch joins, which can split a hot thread, whereas a stream-to-stream join would keep
+    it in one partition.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, ranges: IdRanges = IdRanges("question_id")):
         super().__init__(spark, output)
-        self._questions = Table(spark, f"{output}/questions", "question_id bigint")
-        self._answers = SectionedTable(
-            spark,
-            f"{output}/answers",
-            "question_id bigint, answer_id bigint, answer_score bigint",
-            ["paired", "waiting"],
-        )
+        self._ranges = ranges
+        self._pairs = RangedTable(spark, f"{output}/pairs", _ANSWERS, ranges)
+        self._waiting = RangedTable(spark, f"{output}/waiting", _ANSWERS, ranges)
+        self._questions = RangedTable(spark, f"{output}/questions", "question_id bigint", ranges)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("id", "posting_type", "parent_id", "score")
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        if self._answers.has_batch(batch):
+        # Answers leave `waiting` last, so a batch that is cut short loses none of them.
+        if self._waiting.has_batch(batch):
             return
-        # A repeat has an id of this batch, so stored files with only other ids need not be read.
-        ids = rows.agg(F.min("id"), F.max("id")).first()
-        asked = self._questions.read().where(F.col("question_id").between(*ids))
-        answered = self._answers.read().where(F.col("answer_id").between(*ids))
-
+        touched = self._ranges.touched_by(thread_rows(rows))
+        asked = self._questions.read_ranges(touched)
         self._questions.append(question_ids(rows).join(asked, "question_id", "left_anti"), batch)
-        arrived = answers(rows).select("question_id", "id", "score").toDF(*answered.columns)
-        new = arrived.distinct().join(answered, answered.columns, "left_anti")
-        self._answers.append(self._placed(new, arrived).unionByName(self._released()), batch)
 
-    def result(self) -> DataFrame:
-        return self._answers.section("paired").read()
+        waiting = self._waiting.read_ranges(touched)
+        unplaced = waiting.union(answers(rows).select("question_id", "id", "score"))
+        asked = self._questions.read_ranges(touched).withColumn("is_asked", F.lit(True))
+        probe = Probe(unplaced, "question_id")
+        placed = lookup_join(unplaced.distinct(), asked, "question_id", "left", probe)
+        placed = spooled(placed, "answers")
 
-    def _placed(self, new_answers: DataFrame, probe: DataFrame) -> DataFrame:
-        known = self._questions.read().withColumn(SECTION, F.lit("paired"))
-        placed = lookup_join(new_answers, known, "question_id", "left", probe)
-        return placed.fillna("waiting", [SECTION])
+        paired = placed.where("is_asked").drop("is_asked")
+        new = paired.join(self._pairs.read_ranges(touched), paired.columns, "left_anti")
+        self._pairs.append(new, batch)
+        self._waiting.replace_ranges(touched, placed.where("is_asked IS NULL"), batch)
 
-    def _released(self) -> DataFrame:
-        """A question is new only once, so its waiting answers are released only once."""
-        waiting = self._answers.section("waiting").read()
-        released = lookup_join(waiting, self._questions.read_last_write(), "question_id")
-        return released.withColumn(SECTION, F.lit("paired"))
+    def result(self) -> DataFrame:
+        return self._pairs.read()
 
 
 class HighScoreTracker(PublishingJob):
@@ -104,32 +113,22 @@ class HighScoreTracker(PublishingJob):
         self._scores = MergedTable(
             spark,
             f"{output}/scores",
-            "question_id bigint, is_asked boolean, label_index bigint, top_score bigint, "
-            "n_answer_rows bigint",
-            merge=_by_thread,
+            "question_id bigint, label_index bigint, high_score bigint, n_answer_rows bigint, "
+            "is_asked boolean",
+            _THREAD_SCORES,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return thread_rows(stream).select(
             "question_id",
-            is_question().alias("is_asked"),
             F.when(is_question(), self._vocabulary.index_of("tag")).alias("label_index"),
-            F.when(is_answer(), F.col("score")).alias("top_score"),
+            F.when(is_answer(), floored(F.col("score"))).alias("high_score"),
             is_answer().cast("bigint").alias("n_answer_rows"),
+            is_question().alias("is_asked"),
         )
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        self._scores.upsert(_by_thread(rows), batch)
+        self._scores.upsert(_THREAD_SCORES.merged(rows), batch)
 
     def result(self) -> DataFrame:
-        answered = self._scores.read().where(F.col("is_asked") & (F.col("n_answer_rows") > 0))
-        return answered.select("question_id", "label_index", high_score(), "n_answer_rows")
-
-
-def _by_thread(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("question_id").agg(
-        F.bool_or("is_asked").alias("is_asked"),
-        F.min("label_index").alias("label_index"),
-        F.max("top_score").alias("top_score"),
-        F.sum("n_answer_rows").alias("n_answer_rows"),
-    )
+        return self._scores.read()

@@ -31,13 +31,13 @@ def replay(
 ) -> DataFrame:
     """Feed all of ``rows``, unchanged, through ``job`` in several batches, and return its result.
 
-    Rows arrive in the text order of their ``delivery``, or dealt out by hash without one. The job
-    is stopped after each batch and restarted from its checkpoint, as a scheduled job would be.
-    A replay that was cut short goes on where it was when it is run again.
+    Rows arrive in the text order of their ``delivery``, or without one are dealt out by a hash of
+    their place, which parts even copies. The job is stopped after each batch and restarted from its
+    checkpoint, as a scheduled job would be. A replay that was cut short goes on where it was.
     """
     spark = rows.sparkSession
     if delivery is None:
-        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
+        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))
     pending = _staged(rows.withColumn(_DELIVERY, delivery), job.output)
     deliveries = [name for name in pending.names() if name.startswith(f"{_DELIVERY}=")]
     per_batch = math.ceil(len(deliveries) / batches)

@@ -1,18 +1,28 @@
-"""Streaming jobs over the feed of changes. Neither uses a watermark, so no update is too late."""
+"""Streaming jobs over the feed of changes. None uses a watermark, so no update is too late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from threadtiers.clustering.points import WeightedPoints
+from threadtiers.clustering.summary import cluster_summary
 from threadtiers.functions.scalars import utc_date
-from threadtiers.jobs.maintenance import change_table
+from threadtiers.jobs.clustering import publish_summary
+from threadtiers.jobs.maintenance import PostingStore, change_table
+from threadtiers.operators.features import posting_vectors
 from threadtiers.operators.languages import question_languages
 from threadtiers.operators.threads import answers
 from threadtiers.operators.updates import latest_updates
-from threadtiers.schemas import RECORD
-from threadtiers.sources.table import MergedTable, Table
-from threadtiers.streaming.job import PublishingJob, first_arrivals, rebuild_state
+from threadtiers.settings import DEFAULT_SPREAD, FEATURES, Centres
+from threadtiers.sources.table import MergedTable, MergeRule, Table
+from threadtiers.streaming.job import PublishingJob, rebuild_state
 from threadtiers.vocabulary import Vocabulary
 
+_DAILY_SUMS = {"n_updates": "sum(n_updates)", "top_score": "max(top_score)", "n_late": "sum(n_late)"}
+_BY_THREAD = MergeRule(["change_day", "question_id"], _DAILY_SUMS)
+_BY_LANGUAGE = MergeRule(["change_day", "label"], _DAILY_SUMS)
+_POINT_WEIGHTS = MergeRule(FEATURES, {"weight": "sum(weight)"}, shown="weight > 0")
+
 
 class LatestPostings(PublishingJob):
     """Keeps the current record of every changed posting, upserting and deleting batch by batch."""
@@ -25,18 +35,16 @@ class LatestPostings(PublishingJob):
         self._changes.upsert(latest_updates(rows), batch)
 
     def result(self) -> DataFrame:
-        current = self._changes.read().where(~F.col("is_deleted"))
-        return current.select(*RECORD, "update_id", "changed_at")
+        return self._changes.read()
 
 
 class DailyLanguageScores(PublishingJob):
     """Counts changes to answers per UTC day and language, with the top score and the late ones.
 
     The language of each question is worked out from ``postings`` once, and kept with the results.
+    The stream's state is the ids of the counted updates, and nothing else.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, output: str, postings: DataFrame, vocabulary: Vocabulary
     ):
@@ -48,7 +56,7 @@ class DailyLanguageScores(PublishingJob):
             spark,
             f"{output}/days",
             "change_day date, label string, n_updates bigint, top_score bigint, n_late bigint",
-            merge=lambda counts: _added_up(counts, "label"),
+            _BY_LANGUAGE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -59,32 +67,78 @@ class DailyLanguageScores(PublishingJob):
             utc_date(F.col("changed_at")).alias("change_day"),
             F.expr("received_at > changed_at + INTERVAL 1 HOUR").alias("is_late"),
         )
-        return first_arrivals(facts, facts.columns)
+        return facts.dropDuplicates(["update_id"])
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         if self._days.has_batch(batch):
             rebuild_state(rows)
             return
-        if not self._languages.folders():
+        if not self._languages.exists():
             self._languages.replace(question_languages(self._postings, self._vocabulary))
         counts = rows.selectExpr(
             "*", "1L AS n_updates", "score AS top_score", "CAST(is_late AS bigint) AS n_late"
         )
         # Adding up by thread first leaves even the busiest one a single row per day to join.
         labelled = (
-            _added_up(counts, "question_id")
+            _BY_THREAD.merged(counts)
             .join(self._languages.read(), "question_id")
             .withColumn("label", self._vocabulary.label_of(F.col("label_index")))
         )
-        self._days.upsert(_added_up(labelled, "label"), batch)
+        self._days.upsert(_BY_LANGUAGE.merged(labelled), batch)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
 
-def _added_up(counts: DataFrame, by: str) -> DataFrame:
-    return counts.groupBy("change_day", by).agg(
-        F.sum("n_updates").alias("n_updates"),
-        F.max("top_score").alias("top_score"),
-        F.sum("n_late").alias("n_late"),
-    )
+class LiveReport(PublishingJob):
+    """Keeps the summary and report of fixed centres current while ``postings`` change.
+
+    A batch takes the points of the threads that it touches out of a stored histogram and puts their
+    new points in. The histogram moves first and the postings follow, so that a batch which is cut
+    short in between can still be told from the postings when it is offered again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        postings: DataFrame,
+        centres: Centres,
+        vocabulary: Vocabulary,
+        spread: int = DEFAULT_SPREAD,
+    ):
+        super().__init__(spark, output)
+        self._first_postings = postings
+        self._centres = centres
+        self._vocabulary = vocabulary
+        self._spread = spread
+        self._postings = PostingStore(spark, f"{output}/postings")
+        schema = "x bigint, y bigint, weight bigint"
+        self._points = MergedTable(spark, f"{output}/points", schema, _POINT_WEIGHTS)
+        self._summary = Table(spark, f"{output}/summary")
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        if not self._summary.exists():
+            self._postings.load(self._first_postings)
+            self._points.replace(_POINT_WEIGHTS.merged(self._vectors(self._first_postings, 1)))
+            self._report()
+        return super().start(stream, **trigger)
+
+    def publish(self, rows: DataFrame, batch: int) -> None:
+        revision = self._postings.revision(rows)
+        moves = self._vectors(revision.before, -1).union(self._vectors(revision.after, 1))
+        self._points.upsert(_POINT_WEIGHTS.merged(moves).where("weight <> 0"), batch)
+        self._postings.apply(revision)
+        self._report()
+
+    def result(self) -> DataFrame:
+        return self._summary.read().drop("position")
+
+    def _vectors(self, postings: DataFrame, weight: int) -> DataFrame:
+        vectors = posting_vectors(postings, self._vocabulary, self._spread)
+        return vectors.withColumn("weight", F.lit(weight))
+
+    def _report(self) -> None:
+        points = WeightedPoints.hold(self._points.read())
+        summary = cluster_summary(points, self._centres, self._vocabulary, self._spread)
+        publish_summary(summary, self.output)
