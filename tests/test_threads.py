@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import answer, in_order, postings_of, question, rows
-from threadtiers.jobs.loading import store_vectors
+from tests.support import answer, in_order, plan_of, postings_of, question, rows
+from threadtiers.jobs.loading import store_threads, store_vectors
 from threadtiers.operators import features, languages, scoring, tags, threads
 from threadtiers.sources.table import Table
 from threadtiers.vocabulary import Vocabulary
@@ -94,3 +94,29 @@ def test_a_long_vocabulary_with_gaps(spark):
     histogram = languages.thread_size_histogram(postings, vocabulary)
     assert rows(histogram) == in_order((label, 1, 1, 1, 7.0) for label in named)
     assert rows(tags.encode_tag_lists(postings, vocabulary)) == [(1, 0, "L0", 4)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10MB"])
+@pytest.mark.parametrize("n_questions, n_answers", [(1_500, 1_500), (900, 300)])
+def test_a_thread_of_few_rows_and_many_pairs_is_spread(
+    spark, configure, broadcast_bytes, n_questions, n_answers
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    records = [question(1, score=n) for n in range(n_questions)]
+    records += [answer(-n, 1, 0) for n in range(n_answers)]
+    records += [row for n in range(2, 30_002) for row in (question(n), answer(-n, n, 0))]
+    pairs = threads.question_answer_pairs(postings_of(spark, records))
+    by_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    made = [count for (count,) in rows(by_task, "count")]
+    assert sum(made) == n_questions * n_answers + 30_000
+    assert max(made) < sum(made) / 3
+
+
+def test_a_salted_thread_is_described_over_all_its_pieces(spark, tmp_path):
+    records = [question(1, score=n % 40) for n in range(60)] + [question(2), answer(3, 2, -5)]
+    records += [answer(n % 70, 1, 2) for n in range(80)]
+    described = threads.describe_threads(store_threads(postings_of(spark, records), str(tmp_path)))
+    whole_threads = plan_of(described).split("HashAggregate")[0]
+    assert "Expand" not in plan_of(described)
+    assert "FileScan" in whole_threads and not {"Exchange", "Generate"} & set(whole_threads.split())
+    assert rows(described) == [(1, 4_800, 40, 70, 9_600), (2, 1, 1, 1, -5)]

@@ -57,9 +57,14 @@ def into_sections(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_dump(spark: SparkSession, dump: str, output: str, strict: bool = False) -> LoadedDump:
-    """Load the headerless text files at ``dump`` into ``<output>/loaded``. A rerun replaces it."""
-    return LoadedDump(spark, f"{output}/loaded").replace(read_lines(spark, dump), strict)
+def load_dump(
+    spark: SparkSession, dump: str, output: str, strict: bool = False, numbered: bool = False
+) -> LoadedDump:
+    """Load the headerless text files at ``dump`` into ``<output>/loaded``. A rerun replaces it.
+
+    If ``numbered``, the quarantine has line numbers, for which the files are read once more.
+    """
+    return LoadedDump(spark, f"{output}/loaded").replace(read_lines(spark, dump, numbered), strict)
 
 
 def load_valid_files(lines: DataFrame, output: str) -> DataFrame:
@@ -85,9 +90,19 @@ def split_postings(postings: DataFrame, output: str) -> tuple[DataFrame, DataFra
 
 
 def store_threads(postings: DataFrame, output: str) -> DataFrame:
-    """Write the nested threads to ``<output>/threads`` and read them back."""
-    table = Table(postings.sparkSession, f"{output}/threads", schemas.THREADS)
-    return table.replace(group_threads(postings)).read()
+    """Write the nested threads to ``<output>/threads`` and read them back.
+
+    Whole threads and the pieces of split ones are sections, so either can be read on its own.
+    """
+    sections = {"whole": True, "pieces": False}
+    table = SectionedTable(postings.sparkSession, f"{output}/threads", schemas.THREADS, [*sections])
+    section = F.when(F.col("is_whole"), "whole").otherwise("pieces")
+    table.replace(group_threads(postings).withColumn(SECTION, section))
+    whole, pieces = (
+        table.section(name).read().withColumn("is_whole", F.lit(is_whole))
+        for name, is_whole in sections.items()
+    )
+    return whole.union(pieces)
 
 
 def store_vectors(

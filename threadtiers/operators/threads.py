@@ -5,12 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtiers.plans.skew import SALT, hot_keys, salted, will_broadcast
+from threadtiers.plans.lineage import shuffle_partitions
+from threadtiers.plans.skew import SALT, heavy_keys, salted, salts_of, will_broadcast
 from threadtiers.schemas import ANSWER, QUESTION, RECORD
 
 # A longer thread is stored in several rows, so that no list outgrows a task's memory.
 MAX_PAIRS_PER_PIECE = 1_000
 
+# A thread with fewer pairs and rows than this is not worth dealing over several tasks.
+_MIN_WORK_TO_SPLIT = 2_000
+# While no question has more rows than this, an answer's pairs are few enough to make where it lies.
+_MAX_FAN_OUT = 32
+
 # Ways to show a pair, as column names with their paths in the pair.
 WHOLE_RECORDS = {"question": "question", "answer": "answer"}
 MAIN_FIELDS = {
@@ -63,25 +69,31 @@ def question_answer_pairs(postings: DataFrame) -> DataFrame:
     Nothing is deduplicated. Unanswered questions and answers without a question drop out.
     """
     asked, answered = _records(postings)
-    if will_broadcast(asked):
+    repeated = asked.groupBy("question_id").count().where(F.col("count") > _MAX_FAN_OUT)
+    if will_broadcast(asked) and repeated.isEmpty():
         return answered.join(asked, "question_id").select("question_id", "question", "answer")
-    return _salted_pairs(asked, answered).drop(SALT)
+    return _salted_pairs(postings).select("question_id", "question", "answer")
 
 
 def group_threads(postings: DataFrame, max_pairs: int = MAX_PAIRS_PER_PIECE) -> DataFrame:
     """Nest the ``pairs`` of each ``question_id``, in no particular order.
 
-    A thread takes several rows if it has over ``max_pairs`` pairs or would overfill a task.
-    Nesting reuses the partitioning and order of the join, so the pairs are never shuffled.
+    A thread takes several rows if it has over ``max_pairs`` pairs or would overfill a task. A row
+    that ``is_whole`` is known to be its thread's only one. Nesting reuses the partitioning and
+    order of the join, so the pairs are never shuffled.
     """
     share = ["question_id", SALT]
     so_far = Window.partitionBy(*share).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_whole = (F.max("salts") == 1) & (F.col("piece") == 1) & (F.count("*") < max_pairs)
     return (
-        _salted_pairs(*_records(postings))
+        _salted_pairs(postings)
         .withColumn("piece", F.ceil(F.count("*").over(so_far) / max_pairs))
         .groupBy(*share, "piece")
-        .agg(F.collect_list(F.struct("question", "answer")).alias("pairs"))
-        .select("question_id", "pairs")
+        .agg(
+            F.collect_list(F.struct("question", "answer")).alias("pairs"),
+            is_whole.alias("is_whole"),
+        )
+        .select("question_id", "pairs", "is_whole")
     )
 
 
@@ -99,17 +111,43 @@ def flatten_threads(threads: DataFrame, fields: Mapping[str, str] = WHOLE_RECORD
 
 
 def describe_threads(threads: DataFrame) -> DataFrame:
-    """Per thread, over all its pieces: pairs, question records, answer ids and summed scores."""
-    fields = {"question": "question", "answer_id": "answer.id", "answer_score": "answer.score"}
+    """Per thread of :func:`group_threads`: pairs, question records, answer ids and summed scores.
+
+    Each piece is described within its row. Only the pieces of split threads are then combined.
+    """
+    pieces = threads.select(
+        "question_id",
+        "is_whole",
+        F.size("pairs.answer.id").cast("bigint").alias("n_pairs"),
+        F.array_distinct("pairs.question").alias("versions"),
+        F.array_distinct("pairs.answer.id").alias("answer_ids"),
+        F.expr("aggregate(pairs.answer.score, 0L, (total, score) -> total + score) AS score_sum"),
+    )
+    whole = pieces.where("is_whole").select(
+        "question_id",
+        "n_pairs",
+        F.size("versions").cast("bigint").alias("n_versions"),
+        F.size("answer_ids").cast("bigint").alias("n_answers"),
+        "score_sum",
+    )
+    return whole.unionByName(_combined(pieces.where(~F.col("is_whole"))))
+
+
+def _combined(pieces: DataFrame) -> DataFrame:
+    """Add up the pieces of each thread, counting once what several of them have."""
+    fact = "struct({} AS version, {} AS id, {} AS n_pairs, {} AS score_sum)".format
+    facts = f"""concat(
+        transform(versions, version -> {fact("version", "NULL", 0, 0)}),
+        transform(answer_ids, id -> {fact("NULL", "id", 0, 0)}),
+        array({fact("NULL", "NULL", "n_pairs", "score_sum")})
+    )"""
+    sums = F.sum("n_pairs").alias("n_pairs"), F.sum("score_sum").alias("score_sum")
     return (
-        flatten_threads(threads, fields)
+        pieces.selectExpr("question_id", f"inline({facts})")
+        .groupBy("question_id", "version", "id")
+        .agg(*sums)
         .groupBy("question_id")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_distinct("question").alias("n_versions"),
-            F.count_distinct("answer_id").alias("n_answers"),
-            F.sum("answer_score").alias("score_sum"),
-        )
+        .agg(*sums, F.count("version").alias("n_versions"), F.count("id").alias("n_answers"))
     )
 
 
@@ -121,12 +159,27 @@ def _records(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _salted_pairs(asked: DataFrame, answered: DataFrame) -> DataFrame:
-    """Join with the hotter side of each hot thread dealt over the salts, whichever side it is."""
+def _salted_pairs(postings: DataFrame) -> DataFrame:
+    """Join so that each heavy thread is spread over tasks, and say over how many ``salts``.
+
+    A thread's work is its pairs, which a few rows on either side can make many of, so both sides
+    are counted exactly, in one pass. The longer side is dealt out and the shorter one copied.
+    """
     key = ["question_id"]
-    by_answers, by_questions = hot_keys(answered, key), hot_keys(asked, key)
-    many_answers = {k: n for k, n in by_answers.items() if n >= by_questions.get(k, 0)}
-    many_questions = {k: n for k, n in by_questions.items() if k not in many_answers}
-    return salted(asked, key, dealt=many_questions, copied=many_answers).join(
-        salted(answered, key, dealt=many_answers, copied=many_questions), [*key, SALT]
-    )
+    m, n = F.count_if(is_question()), F.count_if(is_answer())
+    sizes = thread_rows(postings).groupBy(F.xxhash64(*key).alias("hash"))
+    sizes = sizes.agg((m > n).alias("deal_questions"), (m * 1.0 * n + m + n).alias("work"))
+    loads = sizes.select(F.struct("hash", "deal_questions").alias("key"), "work")
+    heavy = heavy_keys(loads, _MIN_WORK_TO_SPLIT)
+    by_questions = {k.hash: salts for k, salts in heavy.items() if k.deal_questions}
+    by_answers = {k.hash: salts for k, salts in heavy.items() if not k.deal_questions}
+
+    asked, answered = _records(postings)
+    asked = salted(asked, key, dealt=by_questions, copied=by_answers)
+    answered = salted(answered, key, dealt=by_answers, copied=by_questions)
+    if heavy:
+        # Adaptive execution would merge these partitions, as it sees their bytes but not their pairs.
+        tasks = shuffle_partitions(postings.sparkSession)
+        asked, answered = (side.repartition(tasks, *key, SALT) for side in (asked, answered))
+    pairs = asked.hint("merge").join(answered, [*key, SALT])
+    return pairs.withColumn("salts", salts_of(key, by_questions | by_answers))

@@ -1,19 +1,23 @@
 """Reading and writing text dumps of postings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtiers.operators.parsing import OnError, parse_postings
+from threadtiers.plans.lineage import spooled
+from threadtiers.plans.skew import bounded_join
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """The ``file_name`` and unchanged ``line`` of every line of the text files at ``path``.
 
-    ``line_id`` is null: a file is read in parallel splits, which do not know their line numbers.
+    If ``numbered``, ``line_id`` counts a file's lines from 1, and otherwise it is null. A file is
+    read in parallel splits, so numbering takes a first pass that counts the lines of each.
     """
-    return _as_lines(spark.read.text(path))
+    text = spark.read.text(path)
+    return _as_numbered_lines(text) if numbered else _as_lines(text)
 
 
 def watch_lines(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -43,3 +47,23 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "bigint(NULL) AS line_id", "_metadata.file_path AS file_name", "value AS line"
     )
+
+
+def _as_numbered_lines(text: DataFrame) -> DataFrame:
+    split = ["file_name", "split_start"]
+    lines = text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_id",
+        "value AS line",
+    )
+    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
+        .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_row_id")).alias("shift"))
+    )
+    shifts = spooled(shifts, "splits")
+    return bounded_join(lines, shifts, split, shifts.count(), "left").selectExpr(
+        "row_id + shift AS line_id", "file_name", "line"
+    )
