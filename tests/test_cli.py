@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import rows
 from threadtiers.cli import main
+from threadtiers.jobs.loading import LoadedDump
 from threadtiers.queries.registry import named_queries
 from threadtiers.sources.table import Table
 from threadtiers.streaming.postings import DumpIngest
@@ -61,6 +62,27 @@ def test_validate_loads_only_clean_files(spark, tmp_path, run):
     assert rows(Table(spark, f"{tmp_path}/out/postings").read(), "id") == [(32,)]
 
 
+def test_bad_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, run, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    lines = [f"2,{n},,3,7" for n in range(500)]
+    lines[321] = lines[499] = ""
+    (tmp_path / "in" / "second.csv").write_text("\n".join(lines) + "\n")
+    run("validate")
+    verdicts = Table(spark, f"{tmp_path}/out/verdicts").read()
+    assert rows(verdicts, "n_lines", "first_bad_line_id") == [(7, 7), (500, 322)]
+    run("load")
+    quarantine = LoadedDump(spark, f"{tmp_path}/out/loaded").quarantine()
+    assert rows(quarantine, "line_id") == [(7,), (322,), (500,)]
+
+
+def test_cluster_warns_at_the_limit_and_reports_either_percent(run, caplog):
+    options = ["--spread", "1", "--k", "1", "--seeding", "uniform", *LANGUAGES]
+    assert "(66.7 %)" in run("cluster", *options)[-1]
+    assert caplog.messages == []
+    assert "(0.0  %)" in run("cluster", *options, "--share", "truncated", "--max-iter", "1")[-1]
+    assert caplog.messages == ["the fit reached its limit of 1 iterations before it converged"]
+
+
 def test_fit_from_given_centres_pauses_and_resumes(spark, tmp_path, run):
     spark.sql("SELECT 0L cluster_id, 0L x, 0L y").write.parquet(f"{tmp_path}/centres")
     options = [*LANGUAGES, "--centres", f"{tmp_path}/centres"]

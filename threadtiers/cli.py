@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.clustering.model import ModelStore
 from threadtiers.jobs.clustering import cluster_dump
-from threadtiers.jobs.loading import load_dump, load_valid_files, store_vectors
+from threadtiers.jobs.loading import LoadedDump, load_dump, load_valid_files, store_vectors
 from threadtiers.jobs.models import label_questions, refit
 from threadtiers.jobs.resumable import ResumableFit
 from threadtiers.queries.registry import named_queries
@@ -19,6 +20,7 @@ from threadtiers.settings import (
     Centres,
     Seeding,
     Settings,
+    Share,
     StopRule,
     collect_centres,
 )
@@ -47,6 +49,7 @@ def _cluster(options: argparse.Namespace) -> None:
         _settings(options),
         _centres(spark, options),
         options.strict,
+        numbered=True,
     )
     for (line,) in Table(spark, f"{options.output}/report").read().toLocalIterator():
         print(line)
@@ -54,13 +57,14 @@ def _cluster(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load a text dump into a postings table and a quarantine."""
-    loaded = load_dump(get_session(), options.input, options.output, options.strict)
+    loaded = _loaded(options)
     print(f"{loaded.postings().count()} postings, {loaded.quarantine().count()} malformed lines")
 
 
 def _validate(options: argparse.Namespace) -> None:
     """Load only the dump files in which every line parses, and store each file's verdict."""
-    verdicts = load_valid_files(read_lines(get_session(), options.input), options.output)
+    lines = read_lines(get_session(), options.input, numbered=True)
+    verdicts = load_valid_files(lines, options.output)
     print(f"{verdicts.where('ok').count()} of {verdicts.count()} files accepted")
 
 
@@ -125,8 +129,12 @@ def _queries(options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0].replace('``', '')}")
 
 
+def _loaded(options: argparse.Namespace) -> LoadedDump:
+    return load_dump(get_session(), options.input, options.output, options.strict, numbered=True)
+
+
 def _postings(options: argparse.Namespace) -> DataFrame:
-    return load_dump(get_session(), options.input, options.output, options.strict).postings()
+    return _loaded(options).postings()
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -137,6 +145,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         seed=options.seed,
         expected_rows=options.expected_rows,
         seeding=Seeding(options.seeding),
+        share=options.share,
     )
 
 
@@ -165,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--max-iter", type=int, default=defaults.stop.max_iter, help="most iterations")
     option("--seeding", choices=list(map(str, Seeding)), default=defaults.seeding)
     option("--seed", type=int, default=defaults.seed, help="seed for drawing start centres")
+    option("--share", choices=get_args(Share), default=defaults.share, help="percent to report")
     option("--centres", help="Parquet table of cluster_id, x and y to start from instead")
 
     parser = argparse.ArgumentParser(prog="threadtiers")

@@ -4,7 +4,6 @@
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +21,10 @@ from threadtiers.plans.ordering import (
     weighted_medians,
 )
 from threadtiers.plans.skew import bounded_join
-from threadtiers.settings import Centres, require_spread
+from threadtiers.settings import Centres, Share, require_spread
 from threadtiers.vocabulary import Vocabulary
 
-# An exact share is the true percent; a truncated one is 100 in a pure cluster and otherwise 0.
-Share = Literal["exact", "truncated"]
+FIGURES = ("dominant_label", "dominant_pct", "size", "median_score", "max_score")
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
@@ -49,20 +47,7 @@ def dominant_languages(
     assigned: DataFrame, vocabulary: Vocabulary, spread: int, share: Share = "exact"
 ) -> DataFrame:
     """Each cluster's commonest language, the lowest index on a tie; its share; and the ``size``."""
-    if share not in ("exact", "truncated"):
-        raise ValueError(f"share must be 'exact' or 'truncated', not {share!r}")
-    most, size = F.max("n"), F.sum("n")
-    pct = percent(most, size) if share == "exact" else (most == size).cast("double") * 100
-    commonest = F.min_by("label_index", F.struct(-F.col("n"), "label_index"))
-    return (
-        _language_counts(assigned, spread)
-        .groupBy("cluster_id")
-        .agg(
-            vocabulary.label_of(commonest).alias("dominant_label"),
-            pct.alias("dominant_pct"),
-            size.alias("size"),
-        )
-    )
+    return _dominant(_language_counts(assigned, spread), ["cluster_id"], vocabulary, share)
 
 
 def cluster_summary(
@@ -76,22 +61,29 @@ def cluster_summary(
 
     Rows are sorted by ``position``, which counts from 1 by median and then cluster id.
     """
-    assigned = points.assign(centres)
-    scores = weighted_medians(assigned, ["cluster_id"], "y", points.distinct)
-    return (
-        dominant_languages(assigned, vocabulary, spread, share)
-        .join(scores, "cluster_id")
-        .transform(numbered, ["median", "cluster_id"], "position")
-        .select(
-            "cluster_id",
-            "position",
-            "dominant_label",
-            "dominant_pct",
-            "size",
-            F.col("median").alias("median_score"),
-            F.col("highest").alias("max_score"),
-        )
+    assigned = points.assign(centres).withColumn("label_index", _label_index(spread))
+    return in_report_order(describe_clusters(assigned, [], vocabulary, share, points.distinct))
+
+
+def describe_clusters(
+    assigned: DataFrame, by: Sequence[str], vocabulary: Vocabulary, share: Share, row_bound: int
+) -> DataFrame:
+    """The figures of :func:`cluster_summary` for each clustering that the columns ``by`` name.
+
+    ``assigned`` has at most ``row_bound`` points, each with its ``label_index``.
+    """
+    key = [*by, "cluster_id"]
+    counts = assigned.groupBy(*key, "label_index").agg(F.sum("weight").alias("n"))
+    scores = weighted_medians(assigned, key, "y", row_bound).selectExpr(
+        *key, "median AS median_score", "highest AS max_score"
     )
+    return _dominant(counts, key, vocabulary, share).join(scores, key)
+
+
+def in_report_order(clusters: DataFrame) -> DataFrame:
+    """Sort the clusters of one clustering by median and id, and give each its ``position``."""
+    ordered = numbered(clusters, ["median_score", "cluster_id"], "position")
+    return ordered.select("cluster_id", "position", *FIGURES)
 
 
 def language_mix(assigned: DataFrame, vocabulary: Vocabulary, spread: int) -> DataFrame:
@@ -167,7 +159,25 @@ def for_every_centre(
     return places.join(totals, "cluster_id", "left").fillna(0, ["size", "cost"])
 
 
+def _dominant(
+    counts: DataFrame, key: Sequence[str], vocabulary: Vocabulary, share: Share
+) -> DataFrame:
+    if share not in ("exact", "truncated"):
+        raise ValueError(f"share must be 'exact' or 'truncated', not {share!r}")
+    most, size = F.max("n"), F.sum("n")
+    pct = percent(most, size) if share == "exact" else (most == size).cast("double") * 100
+    commonest = F.min_by("label_index", F.struct(-F.col("n"), "label_index"))
+    return counts.groupBy(*key).agg(
+        vocabulary.label_of(commonest).alias("dominant_label"),
+        pct.alias("dominant_pct"),
+        size.alias("size"),
+    )
+
+
 def _language_counts(assigned: DataFrame, spread: int) -> DataFrame:
+    return assigned.groupBy("cluster_id", _label_index(spread)).agg(F.sum("weight").alias("n"))
+
+
+def _label_index(spread: int) -> Column:
     require_spread(spread)
-    label_index = F.expr(f"x DIV {spread}").alias("label_index")
-    return assigned.groupBy("cluster_id", label_index).agg(F.sum("weight").alias("n"))
+    return F.expr(f"x DIV {spread}").alias("label_index")

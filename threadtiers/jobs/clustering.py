@@ -43,13 +43,15 @@ def cluster_dump(
     settings: Settings = Settings(),
     centres: Centres | None = None,
     strict: bool = False,
+    numbered: bool = False,
 ) -> Clustering:
     """Load the text files at ``dump`` and run :func:`cluster_postings` on them.
 
     Malformed lines go to the quarantine in ``<output>/loaded``, or fail the job if ``strict``.
+    If ``numbered``, the quarantine has their line numbers.
     """
     require_runnable(vocabulary, settings, centres)
-    postings = load_dump(spark, dump, output, strict).postings()
+    postings = load_dump(spark, dump, output, strict, numbered).postings()
     return cluster_postings(postings, output, vocabulary, settings, centres)
 
 
@@ -70,7 +72,8 @@ def cluster_postings(
     points = WeightedPoints.of(posting_vectors(postings, vocabulary, settings.spread))
     start = starting_model(points, vocabulary, settings, centres)
     model = train(points, start, ModelStore(postings.sparkSession, f"{output}/model"))
-    summary = cluster_summary(points, model.fit.centres, vocabulary, settings.spread)
+    fitted = model.fit.centres
+    summary = cluster_summary(points, fitted, vocabulary, settings.spread, settings.share)
     return Clustering(start.fit.centres, model, publish_summary(summary, output))
 
 

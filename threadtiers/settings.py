@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum, auto
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,9 @@ Centres = Mapping[int, Place]
 
 FEATURES = ("x", "y")
 
+# An exact share is the true percent; a truncated one is 100 in a pure cluster and otherwise 0.
+Share = Literal["exact", "truncated"]
+
 # Defaults: the distance between neighbouring languages, the number of clusters, the summed
 # squared move below which a fit has converged, and the most iterations of a fit.
 DEFAULT_SPREAD = 50_000
@@ -66,6 +70,7 @@ class Settings:
     seed: int = DEFAULT_SEED
     expected_rows: int | None = None
     seeding: Seeding = Seeding.AUTO
+    share: Share = "exact"
 
 
 @dataclass(frozen=True)
