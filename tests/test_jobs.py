@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_rows import update
-from tests.support import answer, postings_of, question, rows, sql_rows
+from tests.support import answer, in_order, postings_of, question, rows, sql_rows
 from threadtiers import schemas
 from threadtiers.clustering.kmeans import Fit
 from threadtiers.clustering.model import Model, ModelStore
 from threadtiers.jobs.clustering import cluster_dump, cluster_postings
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
 from threadtiers.jobs.resumable import ResumableFit
+from threadtiers.jobs.runs import report_runs
 from threadtiers.plans.bounded import local_frame
-from threadtiers.queries import whole_job
-from threadtiers.queries.common_sql import posting_points
+from threadtiers.queries import dumps, whole_job
+from threadtiers.queries.common_sql import MERGED_POSTINGS, posting_points, scored
 from threadtiers.queries.dumps_sql import FEATURE_VECTORS
-from threadtiers.settings import Settings, StopRule
+from threadtiers.settings import Run, Settings, StopRule
+from threadtiers.sources.dump import read_postings
 from threadtiers.sources.table import Table
 from threadtiers.vocabulary import DEFAULT_LANGUAGES, Vocabulary
 
@@ -59,7 +61,7 @@ def test_the_job_ends_where_its_seeds_lead(
     assert [row[3:] for row in found] == expected
     assert ModelStore(spark, f"{tmp_path}/model").load().fit.centres == centres
     logged = [message.splitlines()[0] for message in caplog.messages]
-    assert logged == [f"iteration {n}: total shift {shift}" for n, shift in enumerate(shifts, 1)]
+    assert logged == [f"iteration {n}: total shift {s}, tol 20" for n, s in enumerate(shifts, 1)]
 
     report = [line for (line,) in Table(spark, f"{tmp_path}/report").read().collect()]
     assert [int(line.split()[1]) for line in report[3:]] == sorted(e[3] for e in expected if e[2])
@@ -112,12 +114,20 @@ def test_a_restarted_fit_repeats_nothing_and_keeps_its_limit(spark, slow_to_sett
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_restarting_a_finished_job_reports_the_same_pause(spark, small_folder, tmp_path):
+    first = whole_job.cluster_postings_restart(spark, small_folder, str(tmp_path))
+    assert first.where("rounds > 5 AND saved_y <> y").count()
+    again = whole_job.cluster_postings_restart(spark, small_folder, str(tmp_path))
+    assert rows(again) == rows(first)
+
+
 def updates_of(spark, *updates):
     return local_frame(spark, updates, schemas.POSTING_UPDATES)
 
 
-def test_merges_survive_late_repeated_and_broken_batches(spark, tmp_path):
-    store = PostingStore(spark, str(tmp_path))
+@pytest.mark.parametrize("fold_share", [0, 100], ids=["folded", "pending"])
+def test_merges_survive_late_repeated_and_broken_batches(spark, tmp_path, fold_share):
+    store = PostingStore(spark, str(tmp_path), fold_share)
     store.load(postings_of(spark, map(question, [1, 1, 2, 2, 3])))
     newer = updates_of(
         spark,
@@ -141,6 +151,26 @@ def test_merges_survive_late_repeated_and_broken_batches(spark, tmp_path):
     assert rows(store.read(), "id") == [(1,), (1,), (2,), (4,)]
 
 
+def test_folding_empties_the_changes_and_remembers_where_an_id_came_from(spark, tmp_path):
+    store = PostingStore(spark, str(tmp_path), fold_share=0)
+    store.load(postings_of(spark, [question(1)]))
+    store.merge(updates_of(spark, update(1, question(1), 1, deleted=True), update(2, question(2), 1)))
+    store.merge(updates_of(spark, update(3, question(1), 2), update(4, question(2), 2)))
+    assert rows(store.read_with_origin(), "id", "origin") == [(1, "updated"), (2, "inserted")]
+    assert Table(spark, f"{tmp_path}/changes").folders() == []
+
+
+def test_batches_refreshed_one_by_one_give_the_scores_of_a_full_recompute(spark, small, tmp_path):
+    store, updates = HighScoreStore(spark, str(tmp_path)), small.posting_updates()
+    store.load(small.postings())
+    store.refresh(updates.where("update_id % 3 = 0"))
+    store.postings.fold()
+    store.refresh(updates.where("update_id % 3 = 1"))
+    store.refresh(updates.where("update_id % 3 = 2"))
+    scores = f"WITH {MERGED_POSTINGS} SELECT DISTINCT id, high_score FROM {scored('merged')}"
+    assert rows(Table(spark, f"{tmp_path}/scores").read()) == sql_rows(small.folder, scores)
+
+
 def test_refreshing_scores_applies_the_changes_once(spark, tmp_path):
     postings = postings_of(
         spark, [question(1), question(2), question(3), answer(11, 1, 5), answer(31, 3, 1)]
@@ -148,10 +178,28 @@ def test_refreshing_scores_applies_the_changes_once(spark, tmp_path):
     store = HighScoreStore(spark, str(tmp_path))
     store.load(postings)
     moved = update(1, answer(11, 2, 5), 0)
-    changes = store.refresh(postings, updates_of(spark, moved))
-    assert rows(store.refresh(postings, updates_of(spark, moved))) == []
+    changes = store.refresh(updates_of(spark, moved))
+    assert rows(store.refresh(updates_of(spark, moved))) == []
     assert rows(changes) == [(1, 5, None, "removed"), (2, None, 5, "added")]
     assert rows(store.read()) == [(2, 5), (3, 1)]
 
-    moved_on = updates_of(spark, moved, update(2, answer(11, 3, 5), 1))
-    assert rows(store.refresh(postings, moved_on)) == [(2, 5, None, "removed"), (3, 1, 5, "raised")]
+    moved_on = updates_of(spark, update(2, answer(11, 3, 5), 1))
+    assert rows(store.refresh(moved_on)) == [(2, 5, None, "removed"), (3, 1, 5, "raised")]
+
+
+def test_an_exported_dump_and_its_quarantine_make_up_the_postings(spark, odd_folder, tmp_path):
+    dumps.export_dump(spark, odd_folder, str(tmp_path))
+    (dump,) = Table(spark, f"{tmp_path}/dump").folders()
+    set_aside = rows(Table(spark, f"{tmp_path}/quarantine").read().drop("status"))
+    assert set_aside
+    everything = in_order(rows(read_postings(spark, dump)) + set_aside)
+    assert everything == sql_rows(odd_folder, "SELECT * FROM postings")
+
+
+def test_a_run_that_reaches_its_limit_warns_and_is_reported(spark, slow_to_settle, tmp_path, caplog):
+    runs = [Run("cut/short", 5, 3, StopRule(max_iter=2), SLOW_START), Run("unseeded", 5, 3)]
+    with caplog.at_level(logging.INFO, "threadtiers"):
+        found = rows(report_runs(slow_to_settle, runs, str(tmp_path)), "status", "rounds")
+    assert found == [("limit_reached", 2)] * 3 + [("refused", None)]
+    assert [record.levelname for record in caplog.records] == ["INFO", "INFO", "WARNING"]
+    assert Table(spark, f"{tmp_path}/reports/run-cut%2Fshort").read().count() == 3 + 3

@@ -35,12 +35,15 @@ STATEMENTS = {
     whole_job.cluster_postings_restart: whole_job_sql.PAUSED_AND_FINAL_CENTRES,
     whole_job.label_questions: whole_job_sql.LABELLED_QUESTIONS,
     whole_job.write_report: whole_job_sql.REPORT_LINES,
+    whole_job.report_configured_runs: whole_job_sql.CLUSTERS_OF_ALL_RUNS,
     dumps.parse_postings: dumps_sql.PARSED_POSTINGS,
     dumps.read_postings: dumps_sql.PARSED_POSTINGS,
     dumps.quarantine_lines: dumps_sql.MALFORMED_LINES,
     dumps.validate_dump_files: dumps_sql.FILE_VERDICTS,
     dumps.feature_vectors: dumps_sql.FEATURE_VECTORS,
     dumps.vector_funnel: dumps_sql.VECTOR_FUNNEL,
+    dumps.export_dump: dumps_sql.EXPORTED_LINES,
+    dumps.consolidate_postings: dumps_sql.POOLED_POSTINGS,
     threads.questions: threads_sql.QUESTIONS,
     threads.answers: threads_sql.ANSWERS,
     threads.split_postings: threads_sql.QUESTIONS_AND_ANSWERS,
@@ -64,6 +67,7 @@ STATEMENTS = {
     languages.top_questions_per_language: languages_sql.TOP_QUESTIONS_PER_LANGUAGE,
     languages.high_score_percentiles: languages_sql.HIGH_SCORE_PERCENTILES,
     languages.thread_size_histogram: languages_sql.THREAD_SIZE_HISTOGRAM,
+    languages.delivery_drift: languages_sql.DRIFT_BY_DELIVERY,
     samples.farthest_point_seeds: samples_sql.FARTHEST_POINT_SEEDS,
     centres.assign_clusters: centres_sql.ASSIGNMENTS,
     centres.cluster_sizes: centres_sql.CLUSTER_SIZES,
@@ -89,12 +93,14 @@ STATEMENTS = {
     learning.optimal_score_tiers: learning_sql.OPTIMAL_SCORE_TIERS,
     changes.merge_posting_updates: changes_sql.POSTINGS_AFTER_UPDATES,
     changes.refresh_high_scores: changes_sql.HIGH_SCORE_CHANGES,
+    changes.high_score_history: changes_sql.HIGH_SCORE_HISTORY,
     changes.refit_after_updates: changes_sql.CENTRE_DRIFT,
     streams.stream_read_postings: streams_sql.NUMBERED_POSTINGS,
     streams.stream_question_answer_pairs: streams_sql.DISTINCT_PAIRS,
     streams.stream_high_scores: streams_sql.THREAD_SCORES,
     streams.stream_latest_postings: streams_sql.LATEST_RECORDS,
     streams.stream_daily_language_scores: streams_sql.DAILY_LANGUAGE_SCORES,
+    streams.stream_maintain_report: streams_sql.SUMMARY_AFTER_UPDATES,
     streams.stream_cluster_summary: streams_sql.CLOSE_SUMMARY,
     streams.stream_kmeans: streams_sql.CENTRES_BY_DELIVERY,
 }

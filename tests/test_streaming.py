@@ -1,21 +1,25 @@
 """Streaming jobs: arrival order, and crashes between publishing a batch and committing it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.odd_rows import update
 from tests.support import answer, assert_matches_sql, postings_of, question, rows
 from threadtiers import schemas
+from threadtiers.filesystem import Folder
 from threadtiers.operators.sampling import sample_per_group
 from threadtiers.plans.bounded import local_frame
+from threadtiers.plans.lineage import shared_folder
 from threadtiers.queries import dumps_sql, streams, streams_sql
 from threadtiers.sources.journal import Journal
+from threadtiers.sources.table import IdRanges, Table
 from threadtiers.streaming.points import LiveSummary, SeedSampler, StreamingKMeans
 from threadtiers.streaming.postings import DumpIngest, HighScoreTracker, PairMatcher
 from threadtiers.streaming.replay import read_inbox
-from threadtiers.streaming.updates import DailyLanguageScores, LatestPostings
+from threadtiers.streaming.updates import DailyLanguageScores, LatestPostings, LiveReport
 
 
 @pytest.fixture
@@ -55,6 +59,11 @@ def with_a_crash(deliver, monkeypatch):
     return run
 
 
+def intermediate_results(spark):
+    folders = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    return [Folder(spark, path).names() for path in folders]
+
+
 def test_lines_are_stored_exactly_once(spark, small, output, deliver):
     def fail_on_late_lines(lines):
         return lines.where("assert_true(line_id < 2000, 'simulated crash') IS NULL")
@@ -95,13 +104,27 @@ def test_repeated_updates_are_counted_once(spark, small, output, with_a_crash, d
     job = deliver(new_job(), small.posting_updates())
     assert_matches_sql(job.result(), small.folder, streams_sql.DAILY_LANGUAGE_SCORES)
 
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert "RocksDB" in Folder(spark, f"{output}/checkpoint/offsets").read_text("0")
+
+
+def test_the_maintained_report_survives_a_crash(spark, small, output, with_a_crash):
+    def new_job():
+        centres = small.start_centres("wide")
+        return LiveReport(spark, output, small.postings(), centres, small.vocabulary())
+
+    job = with_a_crash(new_job, small.posting_updates())
+    assert_matches_sql(job.result(), small.folder, streams_sql.SUMMARY_AFTER_UPDATES)
+
 
 def test_the_summary_survives_a_crash(spark, small, output, with_a_crash):
     def new_job():
         return LiveSummary(spark, output, small.start_centres("close"), small.vocabulary(), 20)
 
+    before = intermediate_results(spark)
     job = with_a_crash(new_job, small.score_points())
     assert_matches_sql(job.result(), small.folder, streams_sql.CLOSE_SUMMARY)
+    assert intermediate_results(spark) == before
 
 
 def test_the_streamed_sample_is_the_batch_sample(spark, small, output, with_a_crash):
@@ -149,6 +172,42 @@ def test_an_answer_waits_for_its_question_and_repeats_add_nothing(spark, output,
     assert rows(deliver(job, again).result()) == [(1, 10, 5), (1, 10, 6)]
 
 
+def test_many_batches_leave_nothing_paired_waiting_and_few_folders(spark, output, tmp_path):
+    for n in range(20):
+        arriving = [question(n), answer(100 + n, n + 1, 5), answer(100, 1, 5)]
+        postings_of(spark, arriving).coalesce(1).write.parquet(f"{tmp_path}/inbox/{n}")
+    job, before = PairMatcher(spark, output, IdRanges("question_id", 4)), intermediate_results(spark)
+    job.catch_up(read_inbox(spark, f"{tmp_path}/inbox", schemas.POSTINGS, maxFilesPerTrigger=1))
+
+    tables = {name: Table(spark, f"{output}/{name}") for name in ("pairs", "waiting", "questions")}
+    assert tables["pairs"].has_batch(19)
+    assert rows(tables["pairs"].read()) == [(n + 1, 100 + n, 5) for n in range(19)]
+    assert rows(tables["waiting"].read()) == [(20, 119, 5)]
+    assert all(len(table.folders()) <= 8 for table in tables.values())
+    assert intermediate_results(spark) == before
+
+
+def test_the_path_alone_gives_the_current_scores(spark, small, output, deliver):
+    job, stored = HighScoreTracker(spark, output, small.vocabulary()), Table(spark, f"{output}/scores")
+    deliver(job, postings_of(spark, [answer(10, 1, -5), question(2)]))
+    assert rows(stored.read()) == []
+    deliver(job, postings_of(spark, [question(1, "PHP"), answer(11, 1, -2)]))
+    assert [row.asDict() for row in stored.read().collect()] == [
+        {"question_id": 1, "label_index": 2, "high_score": 0, "n_answer_rows": 2}
+    ]
+
+
+def test_the_path_alone_gives_the_current_records(spark, output, deliver):
+    def stored_after(*updates):
+        deliver(LatestPostings(spark, output), local_frame(spark, updates, schemas.POSTING_UPDATES))
+        return rows(Table(spark, f"{output}/changes").read().drop("changed_at"))
+
+    assert len(stored_after(update(1, question(1), 5), update(2, question(2), 5))) == 2
+    assert stored_after(update(3, question(1), 9, deleted=True)) == [(*question(2), 2)]
+    late = (update(3 + n, question(n, "Perl"), 1, timedelta(days=3)) for n in (1, 2))
+    assert stored_after(*late) == [(*question(2), 2)]
+
+
 def test_a_delivery_may_span_batches_but_not_come_late(spark, output, deliver):
     def point(score, day):
         return local_frame(spark, [(score, 0, score, date(2023, 1, day))], schemas.SCORE_POINTS)

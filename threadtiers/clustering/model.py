@@ -42,8 +42,9 @@ class ModelStore:
             }
         )
 
-    def load(self) -> Model:
-        saved = self._journal.latest()
+    def load(self, version: int | None = None) -> Model:
+        """The latest model, or the one with this ``version``, counted from 1."""
+        saved = self._journal.latest() if version is None else self._journal.entry(version)
         if saved is None:
             raise FileNotFoundError(f"no model has been saved at {self._journal.folder.path}")
         centres = {int(cluster_id): tuple(place) for cluster_id, place in saved["centres"].items()}

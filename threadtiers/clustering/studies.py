@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from threadtiers.clustering.kmeans import Fit, fit_many
 from threadtiers.clustering.points import Totals, WeightedPoints
 from threadtiers.clustering.seeding import draw_seeds
+from threadtiers.clustering.summary import describe_clusters
 from threadtiers.functions.literals import constant
 from threadtiers.functions.nearest import Place
 from threadtiers.functions.scalars import percent
 from threadtiers.operators.features import weigh_points, with_coordinates
 from threadtiers.plans.bounded import local_frame
-from threadtiers.settings import Run, Seeding, Settings
+from threadtiers.settings import Run, Seeding, Settings, Share
 from threadtiers.vocabulary import Vocabulary
 
 _SCORES = ("label_index", "score")
@@ -64,8 +65,12 @@ class Study:
         spreads = constant([run.spread for run in runs], "array<bigint>")
         copies = scores.select("*", F.posexplode(spreads).alias("run", "spread"))
         points = WeightedPoints.hold(with_coordinates(copies, F.col("spread")))
-        fits = fit_many(points, "run", [Fit(run.centres, run.stop) for run in runs])
-        return cls(runs, fits, points)
+        starts = [Fit(run.centres, run.stop) for run in runs]
+        return cls(runs, fit_many(points, "run", starts, [run.name for run in runs]), points)
+
+    def clusters(self, vocabulary: Vocabulary, share: Share = "exact") -> DataFrame:
+        """The summary figures of each ``run``'s non-empty clusters."""
+        return describe_clusters(self._assigned(), ["run"], vocabulary, share, self.points.distinct)
 
     def outcomes(self) -> DataFrame:
         """Per run: its ``rounds``, its non-empty clusters and their ``cost`` around its centres."""

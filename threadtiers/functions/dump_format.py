@@ -80,5 +80,17 @@ def posting_columns(fields: Column) -> dict[str, Column]:
     }
 
 
+def dump_line() -> Column:
+    """The line of a row with the posting columns. A null is an empty field."""
+    fields = (F.col(name).cast("string") for name in (*(f.name for f in _NUMBER_FIELDS), "tag"))
+    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
+
+
+def export_fault() -> Column:
+    """Why a row's :func:`dump_line` would read back as another row, or null."""
+    tag = F.col("tag")
+    return F.when(tag == "", "empty_tag").when(tag.rlike(r"[,\n\r]"), "separator_in_tag")
+
+
 def _opens_with_valid_fields(line: Column, count: int) -> Column:
     return line.rlike(r"\A" + "".join(field.pattern for field in _NUMBER_FIELDS[:count]))

@@ -46,6 +46,11 @@ class ResumableFit:
         self._held = self._held or WeightedPoints.hold(self._points.read())
         return self._held
 
+    def saved_after(self, iterations: int) -> Fit:
+        """The fit as it was saved after so many iterations, or after its last if it had fewer."""
+        done = self._models.load().fit.iterations
+        return self._models.load(version=1 + min(max(iterations, 0), done)).fit
+
     def run(self, pause_after: int | None = None) -> Fit:
         """Go on from the last saved iteration, saving each new one.
 

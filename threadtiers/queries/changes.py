@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtiers.clustering.model import ModelStore
 from threadtiers.jobs import models
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
-from threadtiers.operators import sketches
+from threadtiers.operators import history, sketches
 from threadtiers.operators.updates import apply_changes, latest_updates
 from threadtiers.plans.lineage import spooled
 from threadtiers.queries.common import output_folder, start_model
 from threadtiers.sources.catalog import Catalog
+from threadtiers.sources.table import Table
 
 
 def merge_posting_updates(
@@ -26,7 +27,14 @@ def refresh_high_scores(spark: SparkSession, folder: str, output: str | None = N
     """Store the best answer scores, keep them current as postings change, and list the changes."""
     tables, store = Catalog(spark, folder), HighScoreStore(spark, output_folder(spark, output))
     store.load(tables.postings())
-    return store.refresh(tables.postings(), tables.posting_updates())
+    return store.refresh(tables.posting_updates())
+
+
+def high_score_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the day-by-day history of every question's best answer score."""
+    tables, table = Catalog(spark, folder), Table(spark, f"{output_folder(spark, output)}/history")
+    versions = history.high_score_history(tables.postings(), tables.posting_updates())
+    return table.replace(versions).read()
 
 
 def refit_after_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -39,3 +39,41 @@ second_fit AS (
 SELECT cluster_id, a.x AS old_x, a.y AS old_y, a.size AS old_size, b.x, b.y, b.size, b.rounds
 FROM first_fit a JOIN second_fit b USING (cluster_id)
 """
+
+HIGH_SCORE_HISTORY = """
+WITH updates AS (
+    SELECT *, DATE '1970-01-01' + floor(epoch(changed_at) / 86400)::INTEGER AS changed_on
+    FROM posting_updates
+),
+days AS (
+    SELECT day, lead(day) OVER by_day AS next_day, row_number() OVER by_day AS state
+    FROM (SELECT changed_on AS day FROM updates UNION SELECT NULL)
+    WINDOW by_day AS (ORDER BY day NULLS FIRST)
+),
+latest AS (
+    SELECT * FROM days JOIN updates ON changed_on <= day
+    QUALIFY row_number() OVER (PARTITION BY state, id ORDER BY changed_at DESC, update_id DESC) = 1
+),
+states AS (
+    SELECT state, id, posting_type, parent_id, score
+    FROM (SELECT * FROM days, postings) ANTI JOIN latest USING (state, id)
+    UNION ALL
+    SELECT state, id, posting_type, parent_id, score FROM latest WHERE NOT is_deleted
+),
+scores AS (
+    SELECT a.state, a.parent_id AS question_id, greatest(max(a.score), 0) AS high_score
+    FROM states a SEMI JOIN states q ON q.state = a.state AND q.id = a.parent_id AND q.posting_type = 1
+    WHERE a.posting_type = 2 GROUP BY ALL
+),
+runs AS (
+    SELECT question_id, high_score, min(state) AS first_state, max(state) AS last_state
+    FROM (
+        SELECT *, state - row_number() OVER (PARTITION BY question_id, high_score ORDER BY state) run
+        FROM scores
+    ) GROUP BY question_id, high_score, run
+)
+SELECT question_id,
+    row_number() OVER (PARTITION BY question_id ORDER BY first_state)::INTEGER AS version,
+    high_score, f.day AS valid_from, l.next_day AS valid_to
+FROM runs JOIN days f ON f.state = first_state JOIN days l ON l.state = last_state
+"""

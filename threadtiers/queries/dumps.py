@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtiers.jobs import loading
+from threadtiers.jobs import exchange, loading
 from threadtiers.operators import audits, parsing
 from threadtiers.queries.common import output_folder, text_dump
 from threadtiers.sources.catalog import Catalog
@@ -49,3 +49,18 @@ def vector_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every line: how many survive each stage on the way to feature vectors."""
     tables = Catalog(spark, folder)
     return audits.vector_funnel(tables.posting_lines(), tables.vocabulary())
+
+
+def consolidate_postings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Pool the typed table, the text dump and the nested archive in one table without copies."""
+    tables, output = Catalog(spark, folder), output_folder(spark, output)
+    sources = tables.postings(), tables.posting_lines(), tables.thread_archive()
+    return exchange.consolidate_postings(*sources, output)
+
+
+def export_dump(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the postings as a text dump, setting aside the rows that would read back differently."""
+    postings = Catalog(spark, folder).postings()
+    dump, quarantine = exchange.export_dump(postings, output_folder(spark, output))
+    written = dump.read().selectExpr("bigint(split_part(line, ',', 2)) AS id", "'written'", "line")
+    return quarantine.read().selectExpr("id", "status", "string(NULL) AS line").union(written)

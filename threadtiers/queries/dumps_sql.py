@@ -39,3 +39,33 @@ stages(stage_no, stage, n) AS (
 )
 SELECT *, coalesce(lag(n) OVER (ORDER BY stage_no) - n, 0) AS lost FROM stages
 """
+
+POOLED_POSTINGS = f"""
+WITH {PARSED_LINES},
+archived AS (
+    SELECT unnest(record) FROM (
+        SELECT unnest([pair.question, pair.answer]) AS record
+        FROM (SELECT unnest(pairs) AS pair FROM thread_archive)
+    )
+),
+pooled AS (
+    SELECT {RECORD}, 1 AS source FROM postings
+    UNION ALL SELECT {RECORD}, 2 FROM parsed
+    UNION ALL SELECT {RECORD}, 3 FROM archived
+    WHERE id NOTNULL AND posting_type NOTNULL AND score NOTNULL
+)
+SELECT {RECORD}, bool_or(source = 1) AS in_table, bool_or(source = 2) AS in_dump,
+    bool_or(source = 3) AS in_archive, count(*) OVER (PARTITION BY id) AS n_versions
+FROM pooled GROUP BY {RECORD}
+"""
+
+EXPORTED_LINES = r"""
+SELECT id, CASE
+    WHEN tag = '' THEN 'empty_tag'
+    WHEN regexp_matches(tag, '[,\n\r]') THEN 'separator_in_tag'
+    ELSE 'written'
+END AS status, CASE WHEN status = 'written' THEN
+    concat(posting_type, ',', id, ',', accepted_answer_id, ',', parent_id, ',', score, ',', tag)
+END AS line
+FROM postings
+"""

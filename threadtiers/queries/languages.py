@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtiers.operators import languages
+from threadtiers.operators import drift, languages
 from threadtiers.sources.catalog import Catalog
 
 
@@ -34,3 +34,8 @@ def thread_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per language, how long threads are and how the best answer score rises with their length."""
     tables = Catalog(spark, folder)
     return languages.thread_size_histogram(tables.postings(), tables.vocabulary())
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Show when tiers need refitting: how far each delivery's scores depart from earlier ones."""
+    return drift.delivery_drift(Catalog(spark, folder).score_points())

@@ -55,3 +55,23 @@ SELECT label, coalesce(pow(2, floor(log2(n_answers))), 0)::BIGINT AS size_from,
 FROM {_LANGUAGE_QUESTIONS}
 GROUP BY 1, 2
 """
+
+DRIFT_BY_DELIVERY = """
+WITH compared AS (
+    SELECT day, label_index, score, count_if(delivered_on = day) AS new,
+        count_if(delivered_on < day) AS earlier
+    FROM (SELECT DISTINCT label_index, delivered_on AS day FROM score_points)
+    JOIN score_points USING (label_index) WHERE delivered_on <= day GROUP BY ALL
+),
+gaps AS (
+    SELECT day, label_index, score, sum(new) OVER whole AS n_new, sum(earlier) OVER whole AS n_earlier,
+        sum(earlier) OVER so_far * n_new - sum(new) OVER so_far * n_earlier AS scaled
+    FROM compared
+    WINDOW whole AS (PARTITION BY day, label_index),
+        so_far AS (PARTITION BY day, label_index ORDER BY score)
+)
+SELECT day AS delivered_on, label_index, n_new::BIGINT AS n_new, n_earlier::BIGINT AS n_earlier,
+    scaled / nullif(n_new * n_earlier, 0) AS gap, if(n_earlier > 0, score, NULL) AS at_score
+FROM gaps
+QUALIFY row_number() OVER (PARTITION BY day, label_index ORDER BY abs(scaled) DESC, score) = 1
+"""

@@ -11,7 +11,7 @@ from threadtiers.sources.catalog import Catalog
 from threadtiers.streaming.points import LiveSummary, SeedSampler, StreamingKMeans
 from threadtiers.streaming.postings import DumpIngest, HighScoreTracker, PairMatcher
 from threadtiers.streaming.replay import replay
-from threadtiers.streaming.updates import DailyLanguageScores, LatestPostings
+from threadtiers.streaming.updates import DailyLanguageScores, LatestPostings, LiveReport
 
 
 def stream_read_postings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -51,6 +51,16 @@ def stream_daily_language_scores(
     return replay(tables.posting_updates(), job)
 
 
+def stream_maintain_report(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Keep the report of the run ``wide`` current while postings are added, changed and removed."""
+    tables, output = Catalog(spark, folder), output_folder(spark, output)
+    centres = tables.start_centres("wide")
+    job = LiveReport(spark, output, tables.postings(), centres, tables.vocabulary())
+    return replay(tables.posting_updates(), job)
+
+
 def stream_cluster_summary(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from threadtiers.queries.common_sql import (
     given_centres,
     given_points,
     nearest,
+    posting_points,
 )
 
 _QUESTION_LANGUAGES = """(
@@ -66,3 +67,8 @@ states AS (
 )
 SELECT delivered_on, cluster_id, x, y, n_new, n_total FROM states WHERE run > 1
 """
+
+SUMMARY_AFTER_UPDATES = f"""
+WITH {MERGED_POSTINGS}, {as_given(posting_points(50_000, "merged"), "wide")}, {SUMMARY}
+SELECT * EXCLUDE (position) FROM summary
+"""

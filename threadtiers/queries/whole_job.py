@@ -9,9 +9,10 @@ from threadtiers.clustering.summary import centre_costs, cluster_summary
 from threadtiers.jobs import clustering, models
 from threadtiers.jobs.loading import store_vectors
 from threadtiers.jobs.resumable import ResumableFit
+from threadtiers.jobs.runs import report_runs
 from threadtiers.operators.features import posting_vectors
 from threadtiers.queries.common import SPREADS, output_folder, start_model, text_dump
-from threadtiers.settings import CLUSTERS_PER_LANGUAGE, Settings
+from threadtiers.settings import CLUSTERS_PER_LANGUAGE, Settings, Share
 from threadtiers.sources.catalog import Catalog
 from threadtiers.sources.report import report_lines
 
@@ -62,10 +63,11 @@ def cluster_postings_restart(
     if not first_run.has_begun():
         start = tables.start_centres("wide")
         first_run.begin(tables.postings(), tables.vocabulary(), centres=start)
-    paused = first_run.run(pause_after).centres_frame(spark)
+    first_run.run(pause_after)
 
     second_run = ResumableFit(spark, output)
     fit = second_run.run()
+    paused = second_run.saved_after(pause_after).centres_frame(spark)
     return (
         paused.selectExpr("cluster_id", "x AS saved_x", "y AS saved_y")
         .join(centre_costs(second_run.points(), fit.centres).drop("cost"), "cluster_id")
@@ -90,3 +92,18 @@ def write_report(spark: SparkSession, folder: str, output: str | None = None) ->
     points = WeightedPoints.of(posting_vectors(tables.postings(), vocabulary, spread))
     summary = cluster_summary(points, tables.start_centres("close"), vocabulary, spread)
     return report_lines(clustering.publish_summary(summary, output_folder(spark, output)))
+
+
+def report_configured_runs(
+    spark: SparkSession, folder: str, output: str | None = None, share: Share = "truncated"
+) -> DataFrame:
+    """Run the whole job for every configured run, say how it ended, and report its clusters.
+
+    The dominant language's share is ``whole_pct``, or ``dominant_pct`` if ``share`` is exact.
+    """
+    tables, output = Catalog(spark, folder), output_folder(spark, output)
+    runs = {run.name: run for run in tables.runs() + tables.runs_with_centres()}
+    clusters = report_runs(tables.postings(), [*runs.values()], output, tables.vocabulary(), share)
+    pct = "dominant_pct" if share == "exact" else "int(dominant_pct) AS whole_pct"
+    outcome = ("run_name", "cluster_id", "status", "rounds", "last_shift")
+    return clusters.selectExpr(*outcome, "dominant_label", pct, "size", "median_score", "max_score")

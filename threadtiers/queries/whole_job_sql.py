@@ -5,6 +5,7 @@ from threadtiers.queries.common_sql import (
     SUMMARY,
     as_given,
     default_fit,
+    fitted,
     posting_points,
 )
 
@@ -38,3 +39,35 @@ SELECT position, cluster_id, printf(
 ) AS line
 FROM summary
 """
+
+CLUSTERS_OF_ALL_RUNS = f"""
+WITH RECURSIVE points AS (
+    SELECT run_name AS run, label_index, label_index * spread AS x, y
+    FROM {posting_points(1)} JOIN cluster_runs ON spread >= 1
+),
+seeds AS (
+    SELECT run_name AS run, cluster_id, x, y, tol, max_iter
+    FROM start_centres JOIN cluster_runs USING (run_name) WHERE spread >= 1
+),
+{fitted()},
+outcomes AS (
+    SELECT run, max(iteration) AS rounds, max_by(total_shift, iteration)::DOUBLE AS last_shift,
+        if(last_shift < tol, 'converged', 'limit_reached') AS status
+    FROM history GROUP BY run, tol
+),
+dominant AS (
+    SELECT run, cluster_id, label_index, count(*) AS n FROM assigned GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY run, cluster_id ORDER BY n DESC, label_index) = 1
+),
+scores AS (
+    SELECT run, cluster_id, count(*) AS size, trunc(median(y))::BIGINT AS median_score,
+        max(y) AS max_score
+    FROM assigned GROUP BY ALL
+)
+SELECT run_name, coalesce(cluster_id, -1) AS cluster_id, coalesce(status, 'refused') AS status,
+    rounds, last_shift, label AS dominant_label, (n // size * 100)::INTEGER AS whole_pct,
+    size, median_score, max_score
+FROM cluster_runs LEFT JOIN outcomes ON run = run_name LEFT JOIN scores USING (run)
+LEFT JOIN dominant USING (run, cluster_id) LEFT JOIN vocabulary USING (label_index)
+WHERE size IS NOT NULL OR rounds IS NULL
+"""
