@@ -81,7 +81,7 @@ def rotate_perspectives(
     said = F.sort_array(F.collect_set(F.struct("order", "speaker", "content", "turn")))
     dialogues = (
         _with_parts(messages, part_size)
-        .groupBy("conversation", "part")
+        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "part")
         .agg(said.alias("said"))
         .withColumn("parties", F.array_remove(F.array_distinct("said.speaker"), SYSTEM))
         .withColumn("perspective", F.explode_outer("parties"))
@@ -93,7 +93,7 @@ def rotate_perspectives(
         return F.concat(template.header(message), template.body(message), F.lit("\n"))
 
     return dialogues.select(
-        "conversation.conv_id",
+        "conv_id",
         "part",
         "perspective",
         "messages",

@@ -1,7 +1,5 @@
 """The corpus tables, and what all operators assume about their rows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +45,27 @@ def sample_texts(docs: DataFrame, size: int, seed: int) -> DataFrame:
     return docs.select(whole_text()).where(drawn).distinct()
 
 
-def carried() -> Column:
-    """``row``: all input columns in one, where no working column can clash with their names."""
-    return F.struct("*").alias("row")
+def carrying(docs: DataFrame, *working: Column) -> DataFrame:
+    """Some working columns, beside all input columns under names that cannot clash with them."""
+    both = docs.select("*", *working)
+    return both.toDF(*_carried(docs), *both.columns[len(docs.columns) :])
+
+
+def carried_text(docs: DataFrame) -> str:
+    """The name under which :func:`carrying` has the ``text``, which spares a shuffle a copy."""
+    return _carried(docs)[[name.lower() for name in docs.columns].index("text")]
 
 
-def with_outputs(frame: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
-    """The :func:`carried` input columns, with ``outputs`` added or put in their namesakes' place."""
-    unused = "_" * (1 + max(map(len, frame.schema["row"].dataType.names)))
-    packed = F.struct(*(column.alias(name) for name, column in outputs.items()))
-    unpacked = {name: F.col(unused)[name] for name in outputs}
-    return frame.select("row.*", packed.alias(unused)).withColumns(unpacked).drop(unused)
+def restored(frame: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
+    """The columns of ``docs`` that ``frame`` is :func:`carrying`, with ``outputs`` added or put in."""
+    named = {name.lower(): (name, column) for name, column in outputs.items()}
+    columns = {
+        name.lower() if name.lower() in named else carried: (name, F.col(carried))
+        for name, carried in zip(docs.columns, _carried(docs))
+    }
+    names, values = zip(*(columns | named).values())
+    # Named last, or an output could take an input column for the working column of that name.
+    return frame.select(*(value.alias(f"_{n}") for n, value in enumerate(values))).toDF(*names)
 
 
 def once(value: Column) -> Column:
@@ -67,3 +75,7 @@ def once(value: Column) -> Column:
     it runs again for every array element. It does not look through a generator.
     """
     return F.explode(F.array(value))
+
+
+def _carried(docs: DataFrame) -> list[str]:
+    return [f"carried_{n}" for n in range(len(docs.columns))]

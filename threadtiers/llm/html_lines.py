@@ -29,7 +29,7 @@ _ENDED_BY = {
 }
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disqus foot footer header
@@ -37,7 +37,7 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Words that make a class name a remark on the layout, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
+_LAYOUT_WORDS = frozenset("category closed free has layout no open tag with without".split())
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -63,6 +63,7 @@ class Line:
     tags: int
     link_chars: int
     is_furniture: bool
+    in_form: bool
     in_article: bool
     region: Region
 
@@ -83,7 +84,12 @@ def read_lines(html: str) -> list[Line]:
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
-    return reader.lines
+    lines = reader.lines
+    # Some frameworks put one form around a whole page, its menus included.
+    wrapped = all(line.in_form for line in lines) and any(line.is_furniture for line in lines)
+    for line in lines:
+        line.is_furniture |= line.in_form and not wrapped
+    return lines
 
 
 class _LineReader(HTMLParser):
@@ -159,10 +165,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            at = self._open[-1]
-            self.lines.append(
-                Line(text, self._tags, self._link_chars, at.is_furniture, at.in_article, at.region)
-            )
+            at, in_form = self._open[-1], self._open_tags["form"] > 0
+            context = at.is_furniture, in_form, at.in_article, at.region
+            self.lines.append(Line(text, self._tags, self._link_chars, *context))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 

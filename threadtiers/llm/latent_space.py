@@ -102,8 +102,6 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
 
 
 def _squared_lengths(passages: Passages, idf: np.ndarray) -> np.ndarray:
-    """Of each TF-IDF row. The n-th occurrence of a term raises its count's square by 2n - 1."""
+    """Of each TF-IDF row. A term in both strips counts twice, and so four times in the square."""
     terms = passages.terms()
-    places = np.arange(terms.shape[1])
-    firsts = np.maximum.accumulate(places * (np.diff(terms, axis=1, prepend=-1) != 0), axis=1)
-    return (idf[terms] ** 2 * (2 * (places - firsts) + 1)).sum(axis=1)
+    return (idf[terms] ** 2 * np.where(np.diff(terms, axis=1, prepend=-1), 1, 3)).sum(axis=1)

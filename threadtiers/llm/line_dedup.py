@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.llm.corpus import WORD, carried, document_key, once, whole_text, with_outputs
+from threadtiers.llm.corpus import WORD, carried_text, carrying, document_key, once, restored, whole_text
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import lookup_join
 
@@ -96,10 +96,31 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
     pairs = lookup_join(variants, earliest, "key").where(F.col("earlier") < F.col("place"))
-    pairs = spooled(pairs.select("place", "earlier").distinct().join(lines, "place"), "line-pairs")
-    distance = F.levenshtein("line", "earlier_line", max_edits)
-    verified = lookup_join(pairs, lines.toDF("earlier", "earlier_line"), "earlier")
-    return verified.where(distance >= 0).select("place")
+    pairs = pairs.groupBy("place", "earlier").agg(F.min("gaps").alias("gaps"))
+    pairs = spooled(pairs.join(lines, "place"), "line-pairs")
+    pairs = lookup_join(pairs, lines.toDF("earlier", "earlier_line"), "earlier")
+    return pairs.where(_within_bound(max_edits)).select("place")
+
+
+def _within_bound(max_edits: int) -> Column:
+    """Whether ``line`` and ``earlier_line`` are as close as their shared key claims.
+
+    ``levenshtein`` takes quadratic time even with a threshold, so it sees only what lies between
+    the outermost ``gaps``. The text around them is compared directly.
+    """
+    gaps = F.col("gaps")
+    head = gaps[0]["low"]
+    cuts = sum(gaps[edit]["cut"] for edit in range(max_edits))
+    tail = F.length("line") - cuts - gaps[max_edits - 1]["high"]
+    (ends, middle), (earlier_ends, earlier_middle) = (
+        (
+            F.array(F.left(line, head), F.right(line, tail)),
+            F.substr(line, head + 1, F.length(line) - head - tail),
+        )
+        for line in ("line", "earlier_line")
+    )
+    same_ends = (ends == earlier_ends) & (F.length("earlier_line") >= head + tail)
+    return same_ends & (F.levenshtein(middle, earlier_middle, max_edits) >= 0)
 
 
 def _shared(keyed: DataFrame) -> DataFrame:
@@ -176,9 +197,9 @@ def _rewritten(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     firsts, nears = (F.coalesce(name, F.array()) for name in ("firsts", "nears"))
     wordless = F.array_compact(F.transform(lines, lambda line, i: F.when(~line.rlike(WORD), i)))
     rows = (
-        docs.select(carried(), document_key())
+        carrying(docs, document_key())
         .join(verdicts.hint("shuffle_hash"), "doc", "left")
-        .withColumn("lines", once(_lines("row.text")))
+        .withColumn("lines", once(_lines(carried_text(docs))))
         .withColumn("kept", once(F.sort_array(F.concat(F.array_except(firsts, nears), wordless))))
     )
     outputs = {
@@ -187,7 +208,7 @@ def _rewritten(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         "n_exact_lines": (F.size(lines) - F.size("kept") - F.size(nears)).cast("bigint"),
         "n_near_lines": F.size(nears).cast("bigint"),
     }
-    return with_outputs(rows, outputs)
+    return restored(rows, docs, **outputs)
 
 
 def _lines(text: str = "text") -> Column:

@@ -18,8 +18,8 @@ class Passages:
     """The passages of a batch of texts. A text with no words has none.
 
     ``strips`` has a row of terms per strip, filled up with the term ``n_terms``, which stands for
-    nothing. Passage ``i`` is strip ``first_strip[i]`` and the next; it begins at word ``start[i]``
-    of text ``text[i]``.
+    nothing. A term counts once per strip, so that one repeated word cannot drown the others.
+    Passage ``i`` is strip ``first_strip[i]`` and the next, from word ``start[i]`` of ``text[i]``.
     """
 
     hashes: np.ndarray
@@ -39,7 +39,8 @@ class Passages:
         shifts = first_strips * STRIP_WORDS - words.offsets
         terms[np.arange(len(hashes)) + np.repeat(shifts[:-1], counts)] = (hashes >> 32) * n_terms >> 32
         text, nth = runs(n_passages)
-        strips = terms.reshape(-1, STRIP_WORDS)
+        strips = np.sort(terms.reshape(-1, STRIP_WORDS), axis=1)
+        strips[:, 1:][strips[:, 1:] == strips[:, :-1]] = n_terms
         return cls(hashes, words.offsets, strips, first_strips[text] + nth, text, nth * STRIP_WORDS)
 
     def words_of(self, text: int) -> np.ndarray:

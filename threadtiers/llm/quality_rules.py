@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.llm.corpus import WORD, carried, once, whole_text, with_outputs
+from threadtiers.llm.corpus import WORD, carrying, once, restored, whole_text
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -66,7 +66,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """
     text, lines, words, faults = map(F.col, ("text", "lines", "words", "faults"))
     judged = (
-        docs.select(carried(), whole_text())
+        carrying(docs, whole_text())
         .withColumn("lines", once(F.split(text, "\n")))
         .withColumn("faults", once(F.transform(lines, lambda line: _broken_rule(line, rules))))
         .withColumn("words", once(_words(text)))
@@ -83,7 +83,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         "n_repeat_words": _repeated_words(F.col("windows")).cast("bigint"),
     }
     packed = F.struct(*(measure.alias(name) for name, measure in measures.items()))
-    measured = judged.select("row", F.length(text).alias("length"), F.inline(F.array(packed)))
+    measured = judged.select("*", F.length(text).alias("length"), F.inline(F.array(packed)))
 
     lost_share = (F.col("length") - F.length("clean_text")) / F.greatest("length", F.lit(1))
     base_failed = (F.col("n_words") < rules.min_words) | (
@@ -94,7 +94,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         "base_failed": base_failed,
         "kept": ~base_failed & (lost_share <= rules.max_lost_share),
     }
-    return with_outputs(measured, {name: F.col(name) for name in measures} | verdict)
+    return restored(measured, docs, **{name: F.col(name) for name in measures}, **verdict)
 
 
 def _broken_rule(line: Column, rules: QualityRules) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadtiers.llm.batches import Columns, map_batches, map_partitions, offsets_of, runs
 from threadtiers.llm.components import LINKS, connected_components, spanning_stars
-from threadtiers.llm.corpus import carried, document_key, whole_text
+from threadtiers.llm.corpus import carrying, document_key, restored, whole_text
 from threadtiers.llm.golay import MAX_DISTANCE, fuzzy_keys
 from threadtiers.llm.words import Words, hash_spans
 from threadtiers.plans.lineage import shuffle_partitions, spooled
@@ -58,15 +58,14 @@ def drop_near_duplicates(
     leaders = spooled(leaders, "leaders")
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        rows = docs.select(carried(), document_key())
-        return rows.join(chosen.hint("shuffle_hash"), "doc", "left_semi")
+        return carrying(docs, document_key()).join(chosen.hint("shuffle_hash"), "doc", "left_semi")
 
     kept = rows_of(leaders.where("n = 1"))
     if not (repeated := leaders.where("n > 1")).isEmpty():
         # Grouping by another key than the join's lets each task drop its own copies first.
-        single = rows_of(repeated).groupBy("doc.doc_id").agg(F.first("row").alias("row"))
-        kept = kept.select("row").union(single.select("row"))
-    return kept.select("row.*")
+        copies = rows_of(repeated).groupBy("doc.doc_id")
+        kept = kept.union(copies.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+    return restored(kept, docs)
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:

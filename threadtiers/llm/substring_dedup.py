@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from threadtiers.llm.batches import Columns, map_batches, runs
 from threadtiers.llm.corpus import (
-    carried,
+    carried_text,
+    carrying,
     document_id,
     document_key,
     once,
+    restored,
     text_digest,
     whole_text,
-    with_outputs,
 )
 from threadtiers.llm.words import WHITE_SPACE, hash_spans, mixed
 from threadtiers.plans.lineage import spooled
@@ -152,9 +153,9 @@ def _merged(spans: Column) -> Column:
 
 
 def _without_spans(docs: DataFrame, spans_by_doc: DataFrame) -> DataFrame:
-    text, spans = whole_text("row.text"), F.col("removed")
+    text, spans = whole_text(carried_text(docs)), F.col("removed")
     rows = (
-        docs.select(carried(), document_key())
+        carrying(docs, document_key())
         .join(spans_by_doc.hint("shuffle_hash"), "doc", "left")
         .withColumn("removed", once(F.coalesce("spans", F.array())))
     )
@@ -166,7 +167,5 @@ def _without_spans(docs: DataFrame, spans_by_doc: DataFrame) -> DataFrame:
     removed_chars = F.aggregate(
         spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]
     )
-    return with_outputs(
-        rows,
-        {"text": F.array_join(remains, ""), "removed_chars": removed_chars, "removed_spans": spans},
-    )
+    text = F.array_join(remains, "")
+    return restored(rows, docs, text=text, removed_chars=removed_chars, removed_spans=spans)

@@ -28,8 +28,8 @@ from threadtiers.plans.skew import bounded_join
 
 # A cue is this many characters from the start of a word that is followed by a space.
 _CUE_LENGTHS = (4, 5, 6, 32)
-# In longer texts cues turn up by chance, so there they count for less.
-_TYPICAL_WORDS = 300
+# A harmless text may have a cue by chance once in this many words.
+_WORDS_PER_STRAY_CUE = 100
 # Larger batches share more tokens.
 _BATCH_BYTES = 4 << 20
 
@@ -46,7 +46,7 @@ class ToxicityTraining:
     max_cues: int = 20_000
     min_toxic_texts: int = 3
     min_precision: float = 0.8
-    prior_variance: float = 30.0
+    prior_variance: float = 3_000.0
     seed: int = 42
 
 
@@ -98,7 +98,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def cue_features(tokens: Tokens, cues: pa.Array) -> SparseRows:
-    """The damped count of each cue in each text."""
+    """Each cue's share of a text's evidence: its cues, and as many as chance could explain.
+
+    So a few telling words count nearly as much as many, and one stray cue in a long text little.
+    """
     words = _words_in(tokens)
     rows, columns = [], []
     for stems in _stems(words.distinct):
@@ -107,8 +110,9 @@ def cue_features(tokens: Tokens, cues: pa.Array) -> SparseRows:
         columns.append(cue[cue >= 0])
     found = SparseRows.counting(np.hstack(rows), np.hstack(columns), (tokens.n_texts, len(cues)))
     lengths = np.bincount(words.text, minlength=tokens.n_texts)
-    discounts = np.sqrt(1 + lengths[found.rows] / _TYPICAL_WORDS)
-    return replace(found, values=np.sqrt(found.values) / discounts)
+    evidence = np.bincount(found.rows, found.values, tokens.n_texts)
+    evidence = evidence + 1 + lengths / _WORDS_PER_STRAY_CUE
+    return replace(found, values=found.values / evidence[found.rows])
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:

@@ -84,10 +84,13 @@ def text_measures(words: Words) -> Mapping[str, np.ndarray]:
 
     upper, wide = bytes(range(ord("A"), ord("Z") + 1)), bytes(range(128, 256))
     letters = upper + upper.lower() + wide
-    plain = among(first, letters + b"0123456789(\"'") & among(last, letters + b"0123456789)\"'.,:;?")
-    stops = among(last, b".?!") & among(data[words.ends - 2], letters)
     # Salted with the text, so that the words of different texts are never equal.
     own = mixed(hashes + text.astype(np.uint64))
+    # A word that only repeats the one before it is no sign of prose.
+    fresh = np.diff(own, prepend=~own[:1]) != 0
+    opens, closes = letters + b"0123456789(\"'", letters + b"0123456789)\"'.,:;?"
+    plain = fresh & among(first, opens) & among(last, closes)
+    stops = fresh & among(last, b".?!") & among(data[words.ends - 2], letters)
     phrases = mixed(mixed(own[:-2]) + own[1:-1]) + own[2:]
     codes = pa.array(phrases).dictionary_encode().indices.to_numpy()
     return {
@@ -96,7 +99,7 @@ def text_measures(words: Words) -> Mapping[str, np.ndarray]:
         "marked_share": share(among(last, b"!#$%&*+<=>@\\^_|~")),
         "lower_case_share": share(plain & among(first, upper.lower() + wide)),
         "short_word_share": share(plain & (words.ends - words.starts <= 3)),
-        "sentence_share": share(stops & (own != np.roll(own, 1))),
+        "sentence_share": share(stops),
         "echo_share": share(own[:-2] == own[2:]),
         "repeated_phrase_share": share(np.diff(np.maximum.accumulate(codes), prepend=-1) == 0),
     }
