@@ -61,6 +61,6 @@ ODD_DOCUMENTS = [
     (1006, prose(60, 1006)),
     (1006, prose(60, 1007)),
     (-(2**63), "İSTANBUL ΟΔΟΣ e\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}漢字\0 😀\x0bend\x1c."),
-    (2**63 - 2, prose(30_000, 1008)),
+    (2**63 - 1, prose(30_000, 1008)),
     (1009, "x" * 100_000),
 ]

@@ -12,15 +12,23 @@ from tests.llm.support import corpus_rows, prose, with_clashing_columns
 from tests.support import in_order, rows
 from threadtiers.llm import queries
 from threadtiers.llm.corpus import SCHEMAS
-from threadtiers.llm.html_extraction import extract_main_text, main_text, smoothed, two_means_threshold
+from threadtiers.llm.html_extraction import (
+    extract_main_text,
+    main_text,
+    smoothed,
+    two_means_threshold,
+)
 from threadtiers.plans.bounded import local_frame
 
 BLOCKS = ["A title", prose(80, 1), "Yes.", prose(50, 2), "End."]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8))
 ASIDE = f"<p>{prose(200, 3)}</p>"
+FRAGMENTS = [*"<>&/ a", "<a href>", *"<p> </p> <div> </div> <![ <!-- <h1> <td> <nav>".split()]
 
 LAYOUTS = {
+    "unmarked prose around": f"<div><p>{prose(30, 4)}</p></div><ul>{LINKS}</ul><div><a name='top'>"
+    f"{ARTICLE}</div><div><h3>Replies</h3><p>{prose(60, 5)}</p></div>",
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
     f"<section id='comments'><article>{ASIDE}</article></section></main><aside>{ASIDE}</aside>",
     "classes": f"<div class='cookieNotice'>{ASIDE}</div><div class='page has-sidebar'>"
@@ -29,7 +37,7 @@ LAYOUTS = {
     "no hints": f"<div><ul>{LINKS}</ul><div><b>Hot</b> <i>deal</i></div></div><div>{ARTICLE}</div>"
     f"<div><ul>{LINKS}</ul><p>© Nobody</p></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td><a href='/'>Top</a></table>",
-    "one form around all": f"<form id='page'><ul class='menu'>{LINKS}</ul><div>{ARTICLE}</div></form>",
+    "in a form": f"<form id='page'><ul class='menu'>{LINKS}</ul><div>{ARTICLE}</div></form>",
     "furniture inside": f"<article><header><h1>{BLOCKS[0]}</h1></header><div>"
     + ARTICLE.partition("</h1>")[2]
     + f"</div><form><label>Mail</label><input></form><ul>{LINKS}</ul><p hidden>Secret</p>"
@@ -46,7 +54,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<article><p><b>Fish &amp;\n\t chi<i>ps</i>&#33; &lt;b&gt;<br><p> See <a>this</a> too </div>"
+    page = "<article><p><b>Fish &amp;\n\t chi<i>ps</i>&#33; &lt;b&gt;<br>"
+    page += "<p> See <a href='/'>this</a> too </div>"
     assert main_text(page) == "Fish & chips! <b>\nSee this too"
 
 
@@ -56,7 +65,7 @@ def test_smoothing_keeps_the_level_and_clustering_finds_the_gap():
     assert two_means_threshold(np.array([9, 0, 2, 11, 1, 10.0])) == 2
 
 
-@given(st.lists(st.sampled_from([*"<>&/ a", *"<p> </p> <div> </div> <![ <!-- <a> <td> <nav>".split()])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     assert all(line == line.strip() != "" for line in main_text("".join(pieces)).splitlines())
 

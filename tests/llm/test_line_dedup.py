@@ -5,7 +5,13 @@ from functools import cache
 
 import pytest
 
-from tests.llm.support import ODD_DOCUMENTS, PYTHON_NODES, documents_of, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    PYTHON_NODES,
+    documents_of,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import in_order, plan_of, rows
 from threadtiers.llm import line_dedup
 from threadtiers.llm.line_dedup import dedup_lines
@@ -23,7 +29,8 @@ def within(a, b, edits):
 
 def brute_force(texts, max_edits, min_length):
     def repeats(line, other):
-        return line == other or min(len(line), len(other)) >= min_length and within(line, other, max_edits)
+        long_enough = min(len(line), len(other)) >= min_length
+        return line == other or (long_enough and within(line, other, max_edits))
 
     earlier = []
     for number, text in enumerate(texts):
@@ -59,7 +66,8 @@ def test_a_template_and_a_very_long_line_keep_their_earliest_natively(spark, mon
 
     monkeypatch.setattr(line_dedup, "spooled", checked)
     long = prose(30_000, 1)
-    texts = [long, long[:77_777] + long[77_778:], *(f"Entry {chr(0x4E00 + n)} of a list" for n in range(3_000))]
+    texts = [long, long[:77_777] + long[77_778:]]
+    texts += [f"Entry {chr(0x4E00 + n)} of a list" for n in range(3_000)]
     found = checked(dedup_lines(documents_of(spark, enumerate(texts))), "result")
     assert rows(found.where("text <> ''"), "doc_id") == [(0,), (2,)]
     assert found.where("n_lines = 1 AND n_near_lines = 1 AND n_exact_lines = 0").count() == 3_000

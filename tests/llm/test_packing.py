@@ -20,7 +20,8 @@ from threadtiers.llm.hilbert import hilbert_keys
 from threadtiers.llm.packing import Packing, assemble_sequences, pack_documents
 from threadtiers.llm.tokenization import Encoder, read_tokenizer
 
-FRAGMENTS = [*" \n\t\x0b\x1c\xa0'.,!*1aZÉßΣİ漢😀\N{COMBINING DIAERESIS}", "'s", "The", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\xa0'.,!*1aZÉßΣİ漢😀\N{COMBINING DIAERESIS}"]
+FRAGMENTS += ["'s", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -8,7 +8,14 @@ from tests.llm.support import ODD_DOCUMENTS, corpus_rows, documents_of, prose, w
 from tests.support import rows
 from threadtiers.llm import queries
 from threadtiers.llm.quality_classifier import fit_quality_model, score_quality
-from threadtiers.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, maximise_expectation, text_measures
+from threadtiers.llm.weak_labels import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    LABELLERS,
+    maximise_expectation,
+    text_measures,
+)
 from threadtiers.llm.words import Words
 
 

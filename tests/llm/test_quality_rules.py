@@ -25,8 +25,9 @@ def test_the_base_measures_match_their_statement(spark, small_folder):
 
 
 def test_the_base_measures_of_worked_examples(spark):
-    texts = ["a b c d a b c\nx\n\n\nx\nx \n<é>", "a a a a", "a a a", "a\N{NO-BREAK SPACE}b\vc", None]
-    assert rows(apply_quality_rules(documents_of(spark, enumerate(texts))), "doc_id", *MEASURES) == [
+    texts = ["a b c d a b c\nx\n\n\nx\nx \n<é>", "a a a a", "a a a", "a\N{NO-BREAK SPACE}b\vc"]
+    found = apply_quality_rules(documents_of(spark, enumerate([*texts, None])))
+    assert rows(found, "doc_id", *MEASURES) == [
         (0, 11, 13, 2, 1, 6, True),
         (1, 4, 4, 0, 0, 4, True),
         (2, 3, 3, 0, 0, 0, True),

@@ -32,7 +32,8 @@ def lowest_reachable(nodes, links):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for (a, x), (b, y) in combinations(prints, 2) if ((x ^ y) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance]
 
 
 def test_decoding_finds_the_codeword_within_three_bits():
@@ -46,7 +47,8 @@ def test_decoding_finds_the_codeword_within_three_bits():
 def test_fingerprints_within_four_bits_share_a_key_and_others_hardly_ever():
     def sharing(first, second):
         (keys, rows), (other_keys, other_rows) = map(golay.fuzzy_keys, (first, second))
-        return len(np.unique(np.intersect1d(rows << 40 | keys, other_rows << 40 | other_keys) >> 40))
+        shared = np.intersect1d(rows << 40 | keys, other_rows << 40 | other_keys)
+        return len(np.unique(shared >> 40))
 
     draw = np.random.default_rng(1)
     prints = changed = draw.integers(-(2**63), 2**63 - 1, 4_000)
@@ -61,7 +63,8 @@ def test_links_connect_what_all_pairs_would_also_in_a_crowd(spark, distance, blo
     draw = random.Random(2)
     centres = [draw.getrandbits(64) for _ in range(30)]
     prints = {
-        draw.choice(centres[: draw.choice((1, 30))]) ^ sum(1 << b for b in draw.sample(range(64), n))
+        draw.choice(centres[: draw.choice((1, 30))])
+        ^ sum(1 << bit for bit in draw.sample(range(64), n))
         for n in draw.choices(range(2, 6), k=900)
     }
     nodes = list(enumerate(value - 2**63 for value in prints))
@@ -101,7 +104,7 @@ def test_documents_match_brute_force_with_odd_rows_and_clashing_columns(spark, n
 
 def test_one_whole_row_of_each_group_stays(spark):
     first, second, third = (prose(80, seed) for seed in range(3))
-    records = [(5, first), (2, first.replace(" ", "\t")), (7, second), (7, second), (8, None), (9, "")]
+    records = [(5, first), (2, first.replace(" ", "\t")), *[(7, second)] * 2, (8, None), (9, "")]
     docs = with_clashing_columns(documents_of(spark, [*records, (None, third), (None, third)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

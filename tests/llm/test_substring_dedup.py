@@ -4,7 +4,13 @@ import numpy as np
 
 from tests.llm.support import ODD_DOCUMENTS, documents_of, prose, with_clashing_columns
 from tests.support import in_order, rows
-from threadtiers.llm.substring_dedup import GEAR, GEAR_SHIFT, cut_points, dedup_substrings, gear_hashes
+from threadtiers.llm.substring_dedup import (
+    GEAR,
+    GEAR_SHIFT,
+    cut_points,
+    dedup_substrings,
+    gear_hashes,
+)
 
 
 def test_the_gear_hash_is_the_rolling_one():
@@ -27,7 +33,9 @@ def test_an_insertion_disturbs_only_the_chunks_around_it():
 
 def test_planted_passages_go_from_all_but_their_first_document(spark, no_broadcast):
     passages = [prose(51, n) for n in range(200)]
-    texts = [f"{prose(5 + n % 40, 500 + n)} {passages[n % 200]} {prose(30, 999 + n)}" for n in range(400)]
+    texts = [
+        f"{prose(5 + n % 40, 500 + n)} {passages[n % 200]} {prose(30, 999 + n)}" for n in range(400)
+    ]
     found = sorted(dedup_substrings(documents_of(spark, enumerate(texts))).collect())
     assert [row.text for row in found[:200]] == texts[:200]
     for row, old, passage in zip(found[200:], texts[200:], passages):
@@ -44,7 +52,8 @@ def test_copies_repeats_within_a_text_and_short_phrases(spark):
     texts += [f"{prose(100, 5)} {prose(9, 6)} {prose(100, 5)}", unspaced, f"前{unspaced}後"]
     found = sorted(dedup_substrings(documents_of(spark, enumerate(texts))).collect())
     assert [row.text for row in found[:4]] == [text, "", *texts[2:4]]
-    assert found[4].text.startswith(f"{prose(100, 5)} {prose(9, 6)}") and found[4].removed_chars > 450
+    assert found[4].text.startswith(f"{prose(100, 5)} {prose(9, 6)}")
+    assert found[4].removed_chars > 450
     assert found[5].text == unspaced and found[6].removed_chars > 250
 
 

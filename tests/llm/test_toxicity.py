@@ -6,7 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_DOCUMENTS, corpus_rows, documents_of, with_clashing_columns, word_list
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    corpus_rows,
+    documents_of,
+    with_clashing_columns,
+    word_list,
+)
 from tests.support import in_order, rows
 from threadtiers.llm import queries
 from threadtiers.llm.character_model import ngrams_of
@@ -63,10 +69,16 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     paths = {"": 0.0}
     for readings in lattice(token):
-        steps = [(text + letter, cost + more) for text, cost in paths.items() for letter, _, more in readings]
+        steps = [
+            (text + letter, cost + more)
+            for text, cost in paths.items()
+            for letter, _, more in readings
+        ]
         paths = dict(sorted(steps, key=lambda step: -step[1]))
-    total = {t: cost + model.characters.costs[ngrams_of(pa.array([t]))].sum() for t, cost in paths.items()}
-    assert total[Decoder(model.characters).decode(token) + " "] == pytest.approx(min(total.values()))
+    costs = model.characters.costs
+    total = {text: cost + costs[ngrams_of(pa.array([text]))].sum() for text, cost in paths.items()}
+    decoded = Decoder(model.characters).decode(token)
+    assert total[f"{decoded} "] == pytest.approx(min(total.values()))
 
 
 def test_disguised_insults_score_as_plain_ones_do(spark, model):

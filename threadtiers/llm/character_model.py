@@ -17,7 +17,7 @@ SYMBOL_BITS, ORDER = 5, 4
 CONTEXT_MASK = (1 << SYMBOL_BITS * (ORDER - 1)) - 1
 
 _ASCII_SYMBOLS = {c: i for i, c in enumerate(ascii_lowercase, 1)} | dict.fromkeys(digits, DIGIT)
-_BYTE_SYMBOLS = bytes(_ASCII_SYMBOLS.get(chr(b), GAP) if b < 128 else OTHER_LETTER for b in range(256))
+_BYTE_SYMBOLS = bytes([_ASCII_SYMBOLS.get(chr(b), GAP) for b in range(128)] + [OTHER_LETTER] * 128)
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 

@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         skipped = lookup_join(hung, roots.toDF("root", "above"), "root", "left")
         # Links to one parent meet in a task, where they contract well; a hub's are dealt out.
         skipped = skipped.select("node", F.coalesce("above", "root").alias("parent"))
-        links = spooled(map_partitions(skipped.hint("rebalance", "parent"), _contract, LINKS), "links")
+        contracted = map_partitions(skipped.hint("rebalance", "parent"), _contract, LINKS)
+        links = spooled(contracted, "links")
 
 
 def spanning_stars(links: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Columns]:
@@ -57,7 +58,8 @@ def spanning_stars(links: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[C
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    return spanning_stars((batch["node"].to_numpy(), batch["parent"].to_numpy()) for batch in batches)
+    ends = ((batch["node"].to_numpy(), batch["parent"].to_numpy()) for batch in batches)
+    return spanning_stars(ends)
 
 
 def _stars(ends: np.ndarray) -> Columns:

@@ -57,7 +57,7 @@ def carried_text(docs: DataFrame) -> str:
 
 
 def restored(frame: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
-    """The columns of ``docs`` that ``frame`` is :func:`carrying`, with ``outputs`` added or put in."""
+    """The columns of ``docs`` that ``frame`` is :func:`carrying`, and ``outputs`` over them."""
     named = {name.lower(): (name, column) for name, column in outputs.items()}
     columns = {
         name.lower() if name.lower() in named else carried: (name, F.col(carried))

@@ -8,6 +8,7 @@ cost of the restored characters under the language model is least.
 import math
 import re
 from collections.abc import Iterator
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +47,7 @@ _SIGNS = re.escape("".join(LOOKALIKES))
 _SPACER = f"[{re.escape(SPACERS[1:])} ]"
 _SPELLED_OUT = re.compile(rf"(?<![^\W_])(?:(?:[^\W_]|[{_SIGNS}]){_SPACER}){{2,}}.(?![^\W_])")
 # A token without any of these has a lattice of one path.
-_AMBIGUOUS = "|".join([f"[{_SIGNS}]", f".{_SPACER}.", *(2 * c for c in "abcdefghijklmnopqrstuvwxyz")])
+_AMBIGUOUS = "|".join([f"[{_SIGNS}]", f".{_SPACER}.", *(2 * c for c in ascii_lowercase)])
 _LONE_CHARACTER = rf"^[\pL{_SIGNS}][.,!?]*$"
 # From a token's first letter or digit to its last.
 _CORE = re.compile(r"[^\W_](?:.*[^\W_])?")
@@ -59,7 +60,7 @@ Reading = tuple[str, int, float]
 
 
 class Tokens(NamedTuple):
-    """The restored tokens of a batch: the ``i``-th is ``distinct[codes[i]]``, in text ``text[i]``."""
+    """The tokens of a batch: the ``i``-th is ``distinct[codes[i]]``, in text ``text[i]``."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -77,7 +78,8 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
         lists = pa.ListArray.from_arrays(borders, tokens.distinct.take(tokens.codes))
         return {"doc_id": batch["doc_id"], "text": pc.binary_join(lists, " ")}
 
-    return map_batches(docs.select(document_id(), whole_text()), restore, "doc_id bigint, text string")
+    texts = docs.select(document_id(), whole_text())
+    return map_batches(texts, restore, "doc_id bigint, text string")
 
 
 class Decoder:
@@ -88,7 +90,7 @@ class Decoder:
         self._known: dict[str, str] = {}
 
     def tokens(self, texts: pa.Array) -> Tokens:
-        """Split texts at white space, keep letters that are spaced out together, and restore all."""
+        """Split texts at white space, keeping spaced-out letters together, and restore each."""
         plain = pc.ascii_trim_whitespace(pc.utf8_lower(texts.cast(pa.string())))
         split = pc.ascii_split_whitespace(plain)
         coded = split.values.dictionary_encode()
@@ -141,7 +143,8 @@ def lattice(token: str) -> Iterator[list[Reading]]:
         tripled = 3 * character in token[max(i - 2, 0) : i + 3]
         symbol = symbol_of(character)
         letters = LOOKALIKES.get(character, "")
-        readings = [(character, symbol, _INNER_SIGN_COST if letters and inside and not symbol else 0)]
+        splits_word = letters and inside and symbol == GAP
+        readings = [(character, symbol, _INNER_SIGN_COST if splits_word else 0)]
         # Beside a word, a trail of one sign is emphasis.
         if letters and (inside or not tripled):
             cost = _LOOKALIKE_COST if inside else _EDGE_LOOKALIKE_COST

@@ -13,7 +13,7 @@ A fingerprint is cut into three segments. If two fingerprints differ in at most
   index of each segment. Words one bit apart always share a *primary* index, so it suffices to make
   the keys in which at least two of the three are primary.
 
-That gives about a hundred keys, and two unrelated fingerprints meet once in some millions.
+That gives 128 keys on average, and two unrelated fingerprints meet about once in a million times.
 """
 
 from functools import cache
@@ -51,7 +51,8 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return a[:, :, None, None], b[:, None, :, None], c[:, None, None, :]
 
     for kind, (equal, near) in enumerate(permutations(range(3), 2), start=1):
-        add(kind << _KIND_SHIFT | segments[equal][:, None] << _INDEX_BITS | indices[near], valid[near])
+        exact = kind << _KIND_SHIFT | segments[equal][:, None] << _INDEX_BITS
+        add(exact | indices[near], valid[near])
     (a, b, c), (has_a, has_b, has_c), (p, q, r) = (crossed(*x) for x in (indices, valid, primary))
     add((a << _INDEX_BITS | b) << _INDEX_BITS | c, has_a & has_b & has_c & (p & q | (p | q) & r))
     return np.concatenate(keys), np.concatenate(owners)
@@ -60,9 +61,8 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _nearby_indices(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Six codeword indices per word, which of them are distinct, and which are primary.
 
-    Neighbours that decode differently do so to codewords seven bits apart, of which one has even
-    weight. Neighbours that decode alike have no more than three bits to that codeword, and one of
-    them has no other. So a word's own codeword and those of even weight are the primary ones.
+    Primary are a word's own codeword and those of even weight. Neighbours either have the same own
+    codeword, or each has the other's among its six; those are seven bits apart, so one is even.
     """
     codewords = words[:, None] ^ _nearby_errors()[_syndromes(words)]
     valid = np.diff(codewords, axis=1, prepend=-1) != 0
@@ -86,7 +86,7 @@ def _errors_by_syndrome() -> np.ndarray:
 
 @cache
 def _nearby_errors() -> np.ndarray:
-    """For each syndrome, the differences to the codewords within four bits: six, or one six times."""
+    """By syndrome, the differences to the codewords within four bits: six, or one six times."""
     words = _errors_by_syndrome()[:, None]
     differences = words ^ decode(words ^ 1 << np.arange(_WORD_BITS))
     return np.array([np.resize(np.unique(row), _MOST_INDICES) for row in differences])

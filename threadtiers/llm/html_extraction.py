@@ -7,6 +7,7 @@ Pages are independent, so there is no shuffle.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from threadtiers.llm.batches import Columns, map_batches, offsets_of
 from threadtiers.llm.corpus import whole_text
-from threadtiers.llm.html_lines import Line, read_lines
+from threadtiers.llm.html_lines import Line, Region, read_lines
 
-# The content region holds at least this share of the dense lines' text.
+# The content region holds this share of the dense lines' text, or the second one with the headline.
 _REGION_SHARE = 0.8
+_HEADLINED_SHARE = 0.4
 # A sparse line with more than this share of its text in links is a list of links.
 _MAX_LINK_SHARE = 0.8
 
@@ -27,14 +29,14 @@ _MAX_LINK_SHARE = 0.8
 def extract_main_text(
     pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), sigma: float = 1.0
 ) -> DataFrame:
-    """The columns in ``keep`` of every page, with the main ``text`` of its ``html`` and ``n_chars``.
+    """The ``keep`` columns of every page, with the main ``text`` of its ``html`` and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a line break. ``sigma`` is the width of the Gaussian smoothing, in lines.
 
     A page that is null, empty or has no content gives an empty text. Malformed markup is read as
-    far as it makes sense. Each row is treated on its own, so repeated rows are all returned. Columns
-    not in ``keep`` are ignored, and kept ones named like an output are replaced.
+    far as it makes sense. Each row is treated on its own, so repeated rows are all returned.
+    Columns not in ``keep`` are ignored, and kept ones named like an output are replaced.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -95,14 +97,21 @@ def _content_chars(lines: Sequence[Line]) -> np.ndarray:
 
 
 def _content_region(lines: Sequence[Line], dense_chars: np.ndarray) -> slice:
-    """The lines of the smallest container with most dense text, or of the article around it."""
+    """The lines of the smallest container with enough dense text, or of the article around it."""
     before = offsets_of(dense_chars)
-    holders = []
-    region = lines[np.searchsorted(before, before[-1] / 2) - 1].region
-    while region:
-        end = len(lines) if region.end is None else region.end
-        if before[end] - before[region.first] >= _REGION_SHARE * before[-1]:
-            holders.append(region)
-        region = region.parent
-    chosen = next((holder for holder in holders if holder.is_article), holders[0])
-    return slice(chosen.first, chosen.end)
+
+    def share(region: Region) -> float:
+        first, end, _ = region.lines.indices(len(lines))
+        return (before[end] - before[first]) / before[-1]
+
+    middle = lines[np.searchsorted(before, before[-1] / 2) - 1]
+    holders = [region for region in middle.region.outward() if share(region) >= _REGION_SHARE]
+    articles = (region for region in holders if region.is_article)
+    headlined = (
+        region
+        for line, own in zip(lines, dense_chars / before[-1])
+        if line.is_headline and own
+        for region in line.region.outward()
+        if share(region) - own >= _HEADLINED_SHARE * (1 - own)
+    )
+    return next(chain(articles, headlined, holders)).lines

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -54,6 +55,17 @@ class Region:
     is_article: bool = False
     end: int | None = None
 
+    @property
+    def lines(self) -> slice:
+        return slice(self.first, self.end)
+
+    def outward(self) -> Iterator["Region"]:
+        """This region and then those around it."""
+        region = self
+        while region:
+            yield region
+            region = region.parent
+
 
 @dataclass(slots=True)
 class Line:
@@ -62,6 +74,7 @@ class Line:
     text: str
     tags: int
     link_chars: int
+    is_headline: bool
     is_furniture: bool
     in_form: bool
     in_article: bool
@@ -74,6 +87,7 @@ class _Element:
     block: str
     region: Region
     unseen: bool = False
+    in_link: bool = False
     is_furniture: bool = False
     in_article: bool = False
 
@@ -122,7 +136,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+            self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where the base class would raise on a malformed one."""
@@ -137,6 +151,8 @@ class _LineReader(HTMLParser):
         marks = _furniture_marks(tag, attributes)
         if outer.in_article:
             marks.discard("header")
+        if self._open_tags["pre"] or self._open_tags["code"]:
+            marks.clear()
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         is_article = tag in _ARTICLE_TAGS or attributes.get("role") in _ARTICLE_TAGS
         region = outer.region
@@ -146,7 +162,8 @@ class _LineReader(HTMLParser):
             tag,
             block=tag if tag in _BLOCKS else outer.block,
             region=region,
-            unseen=bool(outer.unseen or tag in _UNSEEN or hidden or marks and tag not in _BLOCKS),
+            unseen=bool(outer.unseen or tag in _UNSEEN or hidden or (marks and tag not in _BLOCKS)),
+            in_link=outer.in_link or (tag == "a" and "href" in attributes),
             is_furniture=outer.is_furniture and tag != "main" or bool(marks),
             in_article=outer.in_article or is_article,
         )
@@ -166,7 +183,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at, in_form = self._open[-1], self._open_tags["form"] > 0
-            context = at.is_furniture, in_form, at.in_article, at.region
+            context = at.block == "h1", at.is_furniture, in_form, at.in_article, at.region
             self.lines.append(Line(text, self._tags, self._link_chars, *context))
             self._tags = 0
         self._pieces, self._link_chars = [], 0

@@ -21,7 +21,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.llm.corpus import WORD, carried_text, carrying, document_key, once, restored, whole_text
+from threadtiers.llm.corpus import (
+    WORD,
+    carried_text,
+    carrying,
+    document_key,
+    once,
+    restored,
+    whole_text,
+)
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import lookup_join
 

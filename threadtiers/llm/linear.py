@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def counting(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> "SparseRows":
+    def counting(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> Self:
         """How often each cell is named."""
         cells, counts = np.unique(rows.astype(np.int64) * shape[1] + columns, return_counts=True)
         return cls(shape, *np.divmod(cells, shape[1]), counts.astype(float))

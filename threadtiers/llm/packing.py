@@ -52,10 +52,12 @@ class Packing:
             raise ValueError(f"need a positive sequence_length and 2 to {MAX_KEY_BITS} dimensions")
 
 
-def pack_documents(docs: DataFrame, packing: Packing = Packing(), with_ids: bool = True) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, packing: Packing = Packing(), with_ids: bool = True
+) -> DataFrame:
     """One row per piece of a document in a sequence. Each token lies in exactly one piece.
 
-    A piece has ``length`` of the ``doc_tokens`` tokens of ``doc_id``, from ``start`` on, and lies at
+    A piece has ``length`` of the ``doc_tokens`` tokens of ``doc_id``, from ``start`` on, and is at
     ``offset`` in ``sequence_id``. ``ids`` has the tokens, unless ``with_ids`` is off, ``ids_crc32``
     their checksum as little-endian 32-bit integers, and ``curve_key`` the place on the curve.
 
@@ -72,7 +74,7 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), with_ids: bool
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """One row per sequence: ``input_ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Per sequence: ``input_ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
 
     A sequence is padded to ``sequence_length``, unless its number of tokens is a power of two.
     """
@@ -116,7 +118,8 @@ def _encoded(docs: DataFrame, packing: Packing) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> Columns:
         ids, offsets = encoder_for(definition.value).encode(batch["text"])
-        ids, offsets = np.insert(ids, offsets[1:], packing.end_id), offsets + np.arange(len(offsets))
+        ids = np.insert(ids, offsets[1:], packing.end_id)
+        offsets = offsets + np.arange(len(offsets))
         stored = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
         return {
             "doc_id": batch["doc_id"],
@@ -155,7 +158,8 @@ def _positions(encoded: DataFrame) -> DataFrame:
 def _pieces(batch: pa.RecordBatch, sequence_length: int, with_ids: bool) -> Columns:
     sizes, positions = batch["doc_tokens"].to_numpy(), batch["position"].to_numpy()
     stored = zip(batch["tokens"].to_pylist(), sizes.tolist())
-    ids = np.concatenate([np.frombuffer(raw, f"<u{len(raw) // n}") for raw, n in stored], dtype="<u4")
+    documents = [np.frombuffer(raw, f"<u{len(raw) // size}") for raw, size in stored]
+    ids = np.concatenate(documents, dtype="<u4")
     first_sequences = positions // sequence_length
     row, nth = runs((positions + sizes - 1) // sequence_length - first_sequences + 1)
     sequences = first_sequences[row] + nth

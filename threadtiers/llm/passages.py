@@ -37,7 +37,8 @@ class Passages:
         first_strips = offsets_of(n_passages + (counts > 0))
         terms = np.full(first_strips[-1] * STRIP_WORDS, n_terms, np.int32)
         shifts = first_strips * STRIP_WORDS - words.offsets
-        terms[np.arange(len(hashes)) + np.repeat(shifts[:-1], counts)] = (hashes >> 32) * n_terms >> 32
+        places = np.arange(len(hashes)) + np.repeat(shifts[:-1], counts)
+        terms[places] = ((hashes >> 32) * n_terms) >> 32
         text, nth = runs(n_passages)
         strips = np.sort(terms.reshape(-1, STRIP_WORDS), axis=1)
         strips[:, 1:][strips[:, 1:] == strips[:, :-1]] = n_terms

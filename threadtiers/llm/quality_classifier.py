@@ -40,7 +40,7 @@ def fit_quality_model(
     training_texts: int = 10_000,
     seed: int = 42,
 ) -> QualityModel:
-    """Fit the label model to all of ``docs``, and the scorer to about ``training_texts`` of them."""
+    """Fit the label model to all ``docs``, and the scorer to about ``training_texts`` of them."""
     labels = fit_label_model(docs, labellers)
 
     def label(batch: pa.RecordBatch) -> Columns:
@@ -54,7 +54,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """For each row: ``doc_id``, ``score``, the probability of being good, and whether it is ``kept``.
+    """For each row: ``doc_id``, its ``score`` as the probability of being good, and ``kept``.
 
     A text that is null or has no words scores 0. A score equal to ``threshold`` keeps. Each row is
     scored on its whole text alone, so repeated rows agree. Other columns are ignored.

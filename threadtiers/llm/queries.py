@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table. A query takes a session and the folder of the tables."""
+"""Each operator applied to its whole table. A query takes a session and the tables' folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _texts(spark, folder), read_table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scores = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

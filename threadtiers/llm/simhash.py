@@ -54,7 +54,9 @@ def drop_near_duplicates(
     """One whole row of each group of :func:`simhash_components`: one that has its lowest id."""
     grouped = _grouped(docs, shingle_words, max_distance, block_size)
     leaders = grouped.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
-    leaders = leaders.groupBy("component_id").agg(F.min("doc").alias("doc"), F.count("*").alias("n"))
+    leaders = leaders.groupBy("component_id").agg(
+        F.min("doc").alias("doc"), F.count("*").alias("n")
+    )
     leaders = spooled(leaders, "leaders")
 
     def rows_of(chosen: DataFrame) -> DataFrame:
@@ -106,11 +108,12 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, block_size: int) -> D
     keyed = _keyed(nodes.repartition(shuffle_partitions(nodes.sparkSession), "fingerprint"))
     if n_crowded := crowded.count():
         blocks = F.coalesce("blocks", F.lit(1))
+        block_pair = F.least("own", "other"), F.greatest("own", "other")
         keyed = (
             bounded_join(keyed, crowded, "key", n_crowded, "left")
             .withColumn("own", F.pmod(F.hash("fingerprint"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumn("key", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
+            .withColumn("key", F.xxhash64("key", *block_pair))
             .select(keyed.columns)
         )
 
@@ -134,8 +137,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     distinct = spooled(prints.groupBy("fingerprint").agg(F.min("node").alias("node")), "distinct")
     copies = lookup_join(prints, distinct.withColumnRenamed("node", "parent"), "fingerprint")
     copies = copies.where("parent < node").select("node", "parent")
-    roots = connected_components(fingerprint_links(distinct, max_distance, block_size).union(copies))
-    component_id = F.nullif(F.coalesce("root", "node"), F.lit(_NO_ID))
+    links = fingerprint_links(distinct, max_distance, block_size)
+    roots = connected_components(links.union(copies))
+    component_id = F.coalesce("root", "doc.doc_id")
     return lookup_join(prints, roots, "node", "left").withColumn("component_id", component_id)
 
 
@@ -150,7 +154,7 @@ def _keyed(nodes: DataFrame) -> DataFrame:
 def _close_pairs(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Merge-join rows sorted by key with themselves; the last bucket carries over to the next batch."""
+    """Merge-join rows sorted by key with themselves, carrying a batch's last bucket over."""
     open_bucket = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.stack([batch[name].to_numpy() for name in ("key", "fingerprint", "node")])

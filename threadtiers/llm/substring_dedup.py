@@ -88,13 +88,15 @@ def digest_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame
     def chunk(batch: pa.RecordBatch) -> Columns:
         chunked = [_chunks_of(text.encode(), chunking) for text in batch["text"].to_pylist()]
         row, _ = runs(np.array([len(digests) for digests, *_ in chunked]))
-        columns = zip(("digest", "start", "end", "seen_in_text"), map(np.concatenate, zip(*chunked)))
+        names = ("digest", "start", "end", "seen_in_text")
+        columns = zip(names, map(np.concatenate, zip(*chunked)))
         return {name: batch[name].take(row) for name in ("doc_id", "text_digest")} | dict(columns)
 
     return map_batches(
         docs.select(document_id(), text_digest(), whole_text()),
         chunk,
-        "doc_id bigint, text_digest bigint, digest bigint, start int, end int, seen_in_text boolean",
+        "doc_id bigint, text_digest bigint, "
+        "digest bigint, start int, end int, seen_in_text boolean",
     )
 
 

@@ -135,7 +135,8 @@ def _find_cues(labelled: DataFrame, decoder: Broadcast, training: ToxicityTraini
             for stems in _stems(words.distinct):
                 coded = stems.dictionary_encode("encode")
                 shape = words.n_texts, len(coded.dictionary)
-                found = SparseRows.counting(words.text, coded.indices.to_numpy()[words.codes], shape)
+                stem = coded.indices.to_numpy()[words.codes]
+                found = SparseRows.counting(words.text, stem, shape)
                 targets = batch["target"].to_numpy()[found.rows]
                 yield {
                     "cue": coded.dictionary,

@@ -19,7 +19,7 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``j`` has words ``offsets[j]:offsets[j+1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``j`` begins with word ``offsets[j]``."""
 
     data: bytes
     starts: np.ndarray
@@ -30,7 +30,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> "Words":
         data, text_starts = joined(texts)
-        in_word = np.frombuffer(data.translate(bytes(b not in separators for b in range(256))), bool)
+        is_letter = bytes(byte not in separators for byte in range(256))
+        in_word = np.frombuffer(data.translate(is_letter), bool)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = np.ascontiguousarray(edges.reshape(-1, 2).T)
         return cls(data, starts, ends, np.searchsorted(starts, text_starts), separators)
