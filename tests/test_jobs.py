@@ -154,7 +154,8 @@ def test_merges_survive_late_repeated_and_broken_batches(spark, tmp_path, fold_s
 def test_folding_empties_the_changes_and_remembers_where_an_id_came_from(spark, tmp_path):
     store = PostingStore(spark, str(tmp_path), fold_share=0)
     store.load(postings_of(spark, [question(1)]))
-    store.merge(updates_of(spark, update(1, question(1), 1, deleted=True), update(2, question(2), 1)))
+    removal = update(1, question(1), 1, deleted=True)
+    store.merge(updates_of(spark, removal, update(2, question(2), 1)))
     store.merge(updates_of(spark, update(3, question(1), 2), update(4, question(2), 2)))
     assert rows(store.read_with_origin(), "id", "origin") == [(1, "updated"), (2, "inserted")]
     assert Table(spark, f"{tmp_path}/changes").folders() == []
@@ -196,7 +197,7 @@ def test_an_exported_dump_and_its_quarantine_make_up_the_postings(spark, odd_fol
     assert everything == sql_rows(odd_folder, "SELECT * FROM postings")
 
 
-def test_a_run_that_reaches_its_limit_warns_and_is_reported(spark, slow_to_settle, tmp_path, caplog):
+def test_a_run_at_its_limit_warns_and_is_reported(spark, slow_to_settle, tmp_path, caplog):
     runs = [Run("cut/short", 5, 3, StopRule(max_iter=2), SLOW_START), Run("unseeded", 5, 3)]
     with caplog.at_level(logging.INFO, "threadtiers"):
         found = rows(report_runs(slow_to_settle, runs, str(tmp_path)), "status", "rounds")

@@ -134,7 +134,7 @@ def test_the_vocabulary_filter_reaches_the_scan(spark, small_folder, configure):
     assert "In(tag, [" in plan_of(threads.check_row_count(spark, small_folder))
 
 
-def test_the_vocabulary_filter_reaches_the_scan_past_a_salt(spark, tmp_path, configure, no_broadcast):
+def test_the_vocabulary_filter_gets_past_a_salt(spark, tmp_path, configure, no_broadcast):
     configure("spark.sql.maxMetadataStringLength", "1000")
     records = [question(1, score=n) for n in range(9_000)] + [answer(2, 1, 5)]
     postings_of(spark, records).write.parquet(f"{tmp_path}/postings")

@@ -157,7 +157,7 @@ def test_every_configured_run_is_seeded_or_refused(spark, odd_folder):
 
 
 def test_runs_draw_from_all_rows_and_independently_of_each_other(spark):
-    points = spark.range(6_000).selectExpr("id AS point_id", "id % 15 AS label_index", "id AS score")
+    points = scores_of(spark, ((n % 15, n) for n in range(6_000)))
     runs = [Run(f"run {n}", spread=1, k=45) for n in range(40)]
     drawn = rows(seed_runs(points, runs, Vocabulary.of()))
     # 1,800 independent draws reach about 1,560 of the 6,000 rows.

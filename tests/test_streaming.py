@@ -176,7 +176,8 @@ def test_many_batches_leave_nothing_paired_waiting_and_few_folders(spark, output
     for n in range(20):
         arriving = [question(n), answer(100 + n, n + 1, 5), answer(100, 1, 5)]
         postings_of(spark, arriving).coalesce(1).write.parquet(f"{tmp_path}/inbox/{n}")
-    job, before = PairMatcher(spark, output, IdRanges("question_id", 4)), intermediate_results(spark)
+    before = intermediate_results(spark)
+    job = PairMatcher(spark, output, IdRanges("question_id", bits=4))
     job.catch_up(read_inbox(spark, f"{tmp_path}/inbox", schemas.POSTINGS, maxFilesPerTrigger=1))
 
     tables = {name: Table(spark, f"{output}/{name}") for name in ("pairs", "waiting", "questions")}
@@ -188,7 +189,8 @@ def test_many_batches_leave_nothing_paired_waiting_and_few_folders(spark, output
 
 
 def test_the_path_alone_gives_the_current_scores(spark, small, output, deliver):
-    job, stored = HighScoreTracker(spark, output, small.vocabulary()), Table(spark, f"{output}/scores")
+    job = HighScoreTracker(spark, output, small.vocabulary())
+    stored = Table(spark, f"{output}/scores")
     deliver(job, postings_of(spark, [answer(10, 1, -5), question(2)]))
     assert rows(stored.read()) == []
     deliver(job, postings_of(spark, [question(1, "PHP"), answer(11, 1, -2)]))

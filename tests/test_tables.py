@@ -81,7 +81,7 @@ def test_compaction_keeps_the_rows_and_the_batch_number(spark, frame, tmp_path):
     assert len({file.split("/v")[-1].split("/")[0] for file in table.read().inputFiles()}) == 2
 
 
-def test_upserts_are_merged_for_any_reader_and_are_plain_files_once_compacted(spark, frame, tmp_path):
+def test_any_reader_gets_merged_rows_and_after_compaction_plain_files(spark, frame, tmp_path):
     writer, reader = MergedTable(spark, str(tmp_path), SCHEMA, ADD_UP), Table(spark, str(tmp_path))
     writer.upsert(frame((1, 1), (2, 1))).upsert(frame((1, 2), (2, -3)))
     assert rows(reader.read()) == [(1, 3)]

@@ -18,7 +18,7 @@ def count_distinct_small(number: str, size: int) -> Column:
 
 
 def members_of(bitset: str) -> Column:
-    """The numbers in a set. Of each word, only the bits from its lowest to its highest are tried."""
+    """The numbers in a set. Only the bits from each word's lowest to its highest are tried."""
     span = "sequence(instr(reverse(bin(word)), '1') - 1, length(bin(word)) - 1)"
     bits = f"filter({span}, bit -> word <> 0 AND getbit(word, bit) = 1)"
     return F.expr(f"flatten(transform({bitset}, (word, n) -> transform({bits}, b -> 64 * n + b)))")

@@ -23,10 +23,11 @@ def consolidate_postings(
     records without an id, a type or a score are skipped.
     """
     nested = F.concat(F.array_distinct("pairs.question"), "pairs.answer")
+    archived = archive.select(F.inline(nested)).dropna(subset=["id", "posting_type", "score"])
     sources = {
         "in_table": postings,
         "in_dump": LoadedDump(lines.sparkSession, f"{output}/loaded").replace(lines).postings(),
-        "in_archive": archive.select(F.inline(nested)).dropna(subset=["id", "posting_type", "score"]),
+        "in_archive": archived,
     }
     marked = (rows.select(*RECORD, F.lit(name).alias("source")) for name, rows in sources.items())
     found_in = (F.bool_or(F.col("source") == name).alias(name) for name in sources)
@@ -42,7 +43,7 @@ def consolidate_postings(
 def export_dump(postings: DataFrame, output: str) -> tuple[Table, Table]:
     """Write the text ``<output>/dump``, which loads back as exactly the rows that went into it.
 
-    A row whose tag would not survive goes unchanged to ``<output>/quarantine``, with its ``status``.
+    A row whose tag would not survive goes unchanged to ``<output>/quarantine`` with a ``status``.
     """
     spark, judged = postings.sparkSession, postings.withColumn("status", export_fault())
     lines = judged.where(F.col("status").isNull()).select(dump_line().alias("line"))

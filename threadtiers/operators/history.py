@@ -21,7 +21,7 @@ _STATES = f"""transform(
     day -> aggregate(
         filter(spans, span -> span.since <= day AND day < span.until),
         struct(false AS is_asked, bigint(NULL) AS top),
-        (s, span) -> struct(s.is_asked OR span.is_asked AS is_asked, greatest(s.top, span.top) AS top),
+        (s, t) -> struct(s.is_asked OR t.is_asked AS is_asked, greatest(s.top, t.top) AS top),
         s -> struct(day, if(s.is_asked AND s.top IS NOT NULL, greatest(s.top, 0), NULL) AS score)
     )
 )"""

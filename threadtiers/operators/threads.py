@@ -178,7 +178,7 @@ def _salted_pairs(postings: DataFrame) -> DataFrame:
     asked = salted(asked, key, dealt=by_questions, copied=by_answers)
     answered = salted(answered, key, dealt=by_answers, copied=by_questions)
     if heavy:
-        # Adaptive execution would merge these partitions, as it sees their bytes but not their pairs.
+        # Adaptive execution would merge these partitions, as it sees bytes and not pairs.
         tasks = shuffle_partitions(postings.sparkSession)
         asked, answered = (side.repartition(tasks, *key, SALT) for side in (asked, answered))
     pairs = asked.hint("merge").join(answered, [*key, SALT])

@@ -22,7 +22,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def newer_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Those of the :func:`latest_updates` that are later than all known ``versions`` of their id."""
+    """Those :func:`latest_updates` that are later than all known ``versions`` of their id."""
     if versions.isEmpty():
         return changes
     changes = spooled(changes, "changes")
@@ -72,10 +72,10 @@ def high_score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(new > old, "raised")
         .otherwise("lowered")
     )
+    old_scores = thread_high_scores(before).toDF("question_id", "old_high_score")
+    new_scores = thread_high_scores(after).toDF("question_id", "new_high_score")
     return (
-        thread_high_scores(before)
-        .toDF("question_id", "old_high_score")
-        .join(thread_high_scores(after).toDF("question_id", "new_high_score"), "question_id", "full")
+        old_scores.join(new_scores, "question_id", "full")
         .where(~old.eqNullSafe(new))
         .withColumn("change_kind", kind)
     )

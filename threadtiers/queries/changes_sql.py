@@ -62,13 +62,15 @@ states AS (
 ),
 scores AS (
     SELECT a.state, a.parent_id AS question_id, greatest(max(a.score), 0) AS high_score
-    FROM states a SEMI JOIN states q ON q.state = a.state AND q.id = a.parent_id AND q.posting_type = 1
+    FROM states a
+    SEMI JOIN states q ON q.state = a.state AND q.id = a.parent_id AND q.posting_type = 1
     WHERE a.posting_type = 2 GROUP BY ALL
 ),
 runs AS (
     SELECT question_id, high_score, min(state) AS first_state, max(state) AS last_state
     FROM (
-        SELECT *, state - row_number() OVER (PARTITION BY question_id, high_score ORDER BY state) run
+        SELECT *,
+            state - row_number() OVER (PARTITION BY question_id, high_score ORDER BY state) AS run
         FROM scores
     ) GROUP BY question_id, high_score, run
 )

@@ -59,7 +59,7 @@ def consolidate_postings(spark: SparkSession, folder: str, output: str | None =
 
 
 def export_dump(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the postings as a text dump, setting aside the rows that would read back differently."""
+    """Write the postings as a text dump, setting aside rows that would read back differently."""
     postings = Catalog(spark, folder).postings()
     dump, quarantine = exchange.export_dump(postings, output_folder(spark, output))
     written = dump.read().selectExpr("bigint(split_part(line, ',', 2)) AS id", "'written'", "line")

@@ -64,7 +64,8 @@ WITH compared AS (
     JOIN score_points USING (label_index) WHERE delivered_on <= day GROUP BY ALL
 ),
 gaps AS (
-    SELECT day, label_index, score, sum(new) OVER whole AS n_new, sum(earlier) OVER whole AS n_earlier,
+    SELECT day, label_index, score,
+        sum(new) OVER whole AS n_new, sum(earlier) OVER whole AS n_earlier,
         sum(earlier) OVER so_far * n_new - sum(new) OVER so_far * n_earlier AS scaled
     FROM compared
     WINDOW whole AS (PARTITION BY day, label_index),

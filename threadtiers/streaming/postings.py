@@ -61,12 +61,14 @@ class PairMatcher(PublishingJob):
     """Appends each distinct question, answer and answer score once, when both sides have come.
 
     An answer waits until its question has come, and then moves from ``waiting`` to ``pairs``. The
-    tables are kept by ``ranges`` of question ids, and a batch reads only the ranges that it touches.
+    tables are kept by ``ranges`` of question ids, and a batch reads only those that it touches.
     These are batch joins, which can split a hot thread, whereas a stream-to-stream join would keep
     it in one partition.
     """
 
-    def __init__(self, spark: SparkSession, output: str, ranges: IdRanges = IdRanges("question_id")):
+    def __init__(
+        self, spark: SparkSession, output: str, ranges: IdRanges = IdRanges("question_id")
+    ):
         super().__init__(spark, output)
         self._ranges = ranges
         self._pairs = RangedTable(spark, f"{output}/pairs", _ANSWERS, ranges)

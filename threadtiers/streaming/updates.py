@@ -18,7 +18,11 @@ from threadtiers.sources.table import MergedTable, MergeRule, Table
 from threadtiers.streaming.job import PublishingJob, rebuild_state
 from threadtiers.vocabulary import Vocabulary
 
-_DAILY_SUMS = {"n_updates": "sum(n_updates)", "top_score": "max(top_score)", "n_late": "sum(n_late)"}
+_DAILY_SUMS = {
+    "n_updates": "sum(n_updates)",
+    "top_score": "max(top_score)",
+    "n_late": "sum(n_late)",
+}
 _BY_THREAD = MergeRule(["change_day", "question_id"], _DAILY_SUMS)
 _BY_LANGUAGE = MergeRule(["change_day", "label"], _DAILY_SUMS)
 _POINT_WEIGHTS = MergeRule(FEATURES, {"weight": "sum(weight)"}, shown="weight > 0")
