@@ -163,6 +163,7 @@ def test_mixtures_beat_a_single_distribution(spark, medium_folder):
 
 
 def test_learning_runs_to_its_tolerance_and_warns_at_a_limit(spark, caplog):
+    caplog.set_level("WARNING", "threadtiers")
     points = [(0, n * n) for n in range(200)]
     bisecting.learn_centres(points_of(spark, points), k=3)
     score_mixture(scores_of(spark, points))

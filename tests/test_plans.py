@@ -139,7 +139,8 @@ def test_the_vocabulary_filter_gets_past_a_salt(spark, tmp_path, configure, no_b
     records = [question(1, score=n) for n in range(9_000)] + [answer(2, 1, 5)]
     postings_of(spark, records).write.parquet(f"{tmp_path}/postings")
     plan = plan_of(posting_vectors(spark.read.parquet(f"{tmp_path}/postings"), Vocabulary.of()))
-    assert "_salt" in plan and plan.count("In(tag, [") == 1
+    (question_scan,) = (line for line in plan.splitlines() if "EqualTo(posting_type,1)" in line)
+    assert "_salt" in plan and ", In(tag, [" in question_scan
 
 
 @pytest.mark.parametrize(

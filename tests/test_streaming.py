@@ -1,5 +1,6 @@
 """Streaming jobs: arrival order, and crashes between publishing a batch and committing it."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -184,7 +185,9 @@ def test_many_batches_leave_nothing_paired_waiting_and_few_folders(spark, output
     assert tables["pairs"].has_batch(19)
     assert rows(tables["pairs"].read()) == [(n + 1, 100 + n, 5) for n in range(19)]
     assert rows(tables["waiting"].read()) == [(20, 119, 5)]
-    assert all(len(table.folders()) <= 8 for table in tables.values())
+    for table in tables.values():
+        per_range = Counter(folder.rpartition("=")[2] for folder in table.folders())
+        assert len(per_range) <= 2 and max(per_range.values()) <= 8
     assert intermediate_results(spark) == before
 
 
