@@ -9,6 +9,7 @@ from threadtiers.llm.substring_dedup import (
     GEAR_SHIFT,
     cut_points,
     dedup_substrings,
+    digest_chunks,
     gear_hashes,
 )
 
@@ -57,9 +58,20 @@ def test_copies_repeats_within_a_text_and_short_phrases(spark):
     assert found[5].text == unspaced and found[6].removed_chars > 250
 
 
+def test_periodic_text_is_cut_down_without_a_row_per_period(spark):
+    docs = documents_of(spark, [(1, "the " * 5_000), (2, f"Before. {'the ' * 60}After.")])
+    assert digest_chunks(docs).count() < 100
+    first, second = (text for _, text in rows(dedup_substrings(docs), "doc_id", "text"))
+    assert 40 <= first.count("the") < 50
+    assert second.startswith("Before.") and second.endswith("After.") and second.count("the") < 15
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents_of(spark, ODD_DOCUMENTS)
     found = dedup_substrings(with_clashing_columns(docs, "removed_chars", "spans"))
-    expected = [(i, text or "", 0, "extra") for i, text in ODD_DOCUMENTS]
-    assert rows(found, "doc_id", "text", "removed_chars", "spans") == in_order(expected)
+    periodic = ODD_DOCUMENTS[-1][0]
+    outcome = rows(found, "doc_id", "text", "removed_chars", "spans")
+    expected = [(i, text or "", 0, "extra") for i, text in ODD_DOCUMENTS if i != periodic]
+    assert [row for row in outcome if row[0] != periodic] == in_order(expected)
+    assert [160 <= len(row[1]) < 200 for row in outcome if row[0] == periodic] == [True]
     assert rows(dedup_substrings(docs.limit(0))) == []

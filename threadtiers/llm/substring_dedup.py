@@ -1,6 +1,6 @@
 """Removing long repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes of a text, which is cut wherever the hash is lower than anywhere
+A gear hash rolls over the bytes of a text, which is cut wherever the hash is the lowest
 nearby. A cut depends only on the few dozen bytes around it, so a passage is cut alike wherever it
 stands, and an insertion disturbs only the chunks that it touches.
 
@@ -45,7 +45,7 @@ _FIRST_ID = -(2**63)
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cuts lie over ``radius`` bytes apart, and about twice that on average."""
+    """Cuts lie about twice ``radius`` bytes apart; in periodic text, a period apart."""
 
     radius: int = 16
     min_bytes: int = 160
@@ -119,7 +119,8 @@ def cut_points(text: bytes, radius: int) -> np.ndarray:
     while reach < radius:
         step = min(reach, radius - reach)
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    inner = np.flatnonzero(ranks < np.minimum(lowest[: len(ranks)], lowest[radius + 1 :])) + 1
+    nearby = np.minimum(lowest[: len(ranks)], lowest[radius + 1 :])
+    inner = np.flatnonzero((ranks <= nearby) & (ranks != _NO_CUT)) + 1
     return np.concatenate([[0], inner, [len(text)]])
 
 
@@ -132,6 +133,10 @@ def _chunks_of(text: bytes, chunking: Chunking) -> Iterable[np.ndarray]:
     digests = hash_spans(text, starts, ends).view(np.int64)
     _, first, kind = np.unique(digests, return_index=True, return_inverse=True)
     seen_in_text = ends[first[kind]] <= starts
+    # Periodic text has very many chunks. One row stands for a whole run that the text had before.
+    heads = np.flatnonzero(~(seen_in_text & np.roll(seen_in_text, 1)))
+    digests, starts, seen_in_text = digests[heads], starts[heads], seen_in_text[heads]
+    ends = np.maximum.reduceat(ends, heads)
     extra_bytes = np.flatnonzero(_continues_character(np.frombuffer(text, np.uint8)))
     starts, ends = (offsets - extra_bytes.searchsorted(offsets) for offsets in (starts, ends))
     return digests, starts, ends, seen_in_text
