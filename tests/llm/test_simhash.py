@@ -32,8 +32,7 @@ def lowest_reachable(nodes, links):
 
 
 def close_pairs(prints, distance):
-    pairs = combinations(prints, 2)
-    return [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance]
+    return [(x, y) for x, y in combinations(prints, 2) if ((x ^ y) % 2**64).bit_count() <= distance]
 
 
 def test_decoding_finds_the_codeword_within_three_bits():
@@ -67,10 +66,10 @@ def test_links_connect_what_all_pairs_would_also_in_a_crowd(spark, distance, blo
         ^ sum(1 << bit for bit in draw.sample(range(64), n))
         for n in draw.choices(range(2, 6), k=900)
     }
-    nodes = list(enumerate(value - 2**63 for value in prints))
-    frame = local_frame(spark, nodes, "node bigint, fingerprint bigint").coalesce(2)
-    links, ids = rows(fingerprint_links(frame, distance, block_size)), range(len(nodes))
-    assert lowest_reachable(ids, links) == lowest_reachable(ids, close_pairs(nodes, distance))
+    nodes = [value - 2**63 for value in prints]
+    frame = local_frame(spark, zip(nodes), "fingerprint bigint").coalesce(2)
+    links = rows(fingerprint_links(frame, distance, block_size))
+    assert lowest_reachable(nodes, links) == lowest_reachable(nodes, close_pairs(nodes, distance))
 
 
 def test_components_of_a_shuffled_path_a_hub_and_random_links(spark, configure, no_broadcast):
@@ -91,11 +90,13 @@ def test_documents_match_brute_force_with_odd_rows_and_clashing_columns(spark, n
         for n in range(12):
             words[50 * n] = "CHANGED"
             records.append((family + 4 * (n * 5 % 12), " \n".join(words)))
-    last = 2**63
-    prints = [(last if i is None else i, fingerprint(text)) for i, text in records]
-    roots = lowest_reachable(dict(prints), close_pairs(prints, 4))
-    expected = [(i, f"{value:016x}", roots[node]) for (i, _), (node, value) in zip(records, prints)]
-    assert len(set(roots.values())) < len({value for _, value in prints}) - 20
+    prints = [fingerprint(text) for _, text in records]
+    roots = lowest_reachable(prints, close_pairs(prints, 4))
+    assert len(set(roots.values())) < len(roots) - 20
+    names = {}
+    for doc_id, value in in_order((doc_id, value) for (doc_id, _), value in zip(records, prints)):
+        names.setdefault(roots[value], doc_id)
+    expected = [(i, f"{value:016x}", names[roots[value]]) for (i, _), value in zip(records, prints)]
 
     docs = with_clashing_columns(documents_of(spark, records), "fingerprint")
     assert rows(simhash_components(docs)) == in_order(expected)

@@ -22,8 +22,6 @@ from threadtiers.plans.skew import bounded_join, lookup_join
 
 HASH_SEED = 42
 
-# Stands in for a null id, so that it is the last to name a component.
-_NO_ID = 2**63 - 1
 # How many sampled fingerprints a full block is expected to have.
 _SIGHTINGS_PER_BLOCK = 16
 
@@ -38,10 +36,14 @@ def simhash_components(
     fingerprints is split over several tasks, which does not change the result.
 
     A text with no words, or a null one, has the fingerprint zero and links like any other. Repeated
-    rows are all returned, and texts that share an id are in one component. ``component_id`` is null
-    only where no reachable document has an id. Other columns are ignored.
+    rows are all returned. Only fingerprints make links, so a null or shared id makes none, and
+    ``component_id`` is null where no reachable document has an id. Other columns are ignored.
     """
-    return _grouped(docs, shingle_words, max_distance, block_size).select(
+    prints = _fingerprinted(docs, shingle_words)
+    members = _members(prints, max_distance, block_size)
+    names = _leaders(members).select("root", F.col("doc.doc_id").alias("component_id"))
+    named = lookup_join(members.select("fingerprint", "root"), names, "root")
+    return lookup_join(prints, named, "fingerprint").select(
         "doc.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -52,18 +54,14 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_size: int = 512
 ) -> DataFrame:
     """One whole row of each group of :func:`simhash_components`: one that has its lowest id."""
-    grouped = _grouped(docs, shingle_words, max_distance, block_size)
-    leaders = grouped.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
-    leaders = leaders.groupBy("component_id").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("n")
-    )
-    leaders = spooled(leaders, "leaders")
+    members = _members(_fingerprinted(docs, shingle_words), max_distance, block_size)
+    leaders = spooled(_leaders(members).select("doc", "n_rows"), "leaders")
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         return carrying(docs, document_key()).join(chosen.hint("shuffle_hash"), "doc", "left_semi")
 
-    kept = rows_of(leaders.where("n = 1"))
-    if not (repeated := leaders.where("n > 1")).isEmpty():
+    kept = rows_of(leaders.where("n_rows = 1"))
+    if not (repeated := leaders.where("n_rows > 1")).isEmpty():
         # Grouping by another key than the join's lets each task drop its own copies first.
         copies = rows_of(repeated).groupBy("doc.doc_id")
         kept = kept.union(copies.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
@@ -93,13 +91,15 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Links between rows of ``node`` and a distinct ``fingerprint`` that connect all close pairs.
+    """Links between the distinct values of ``fingerprint`` that connect all close pairs.
 
     A crowded key's fingerprints are dealt into blocks, and each pair of blocks is a bucket of its
     own. Crowding is estimated from a sample, which decides only how the work is spread.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
     one_in = max(block_size // _SIGHTINGS_PER_BLOCK, 1)
     sampled = _keyed(nodes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0))
     sizes = sampled.groupBy("key").agg(F.ceil(F.count("*") * one_in / block_size).alias("blocks"))
@@ -123,42 +123,50 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, block_size: int) -> D
     return map_partitions(keyed.repartition("key").sortWithinPartitions("key"), link, LINKS)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
-    if min(shingle_words, block_size) < 1:
-        raise ValueError("shingle_words and block_size must be positive")
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     def fingerprint(batch: pa.RecordBatch) -> Columns:
         return {"doc": batch["doc"], "fingerprint": fingerprints_of(batch["text"], shingle_words)}
 
     schema = "doc struct<doc_id: bigint, text_digest: bigint>, fingerprint bigint"
     prints = map_batches(docs.select(document_key(), whole_text()), fingerprint, schema)
-    prints = spooled(prints, "fingerprints")
-    prints = prints.withColumn("node", F.coalesce("doc.doc_id", F.lit(_NO_ID)))
-    distinct = spooled(prints.groupBy("fingerprint").agg(F.min("node").alias("node")), "distinct")
-    copies = lookup_join(prints, distinct.withColumnRenamed("node", "parent"), "fingerprint")
-    copies = copies.where("parent < node").select("node", "parent")
-    links = fingerprint_links(distinct, max_distance, block_size)
-    roots = connected_components(links.union(copies))
-    component_id = F.coalesce("root", "doc.doc_id")
-    return lookup_join(prints, roots, "node", "left").withColumn("component_id", component_id)
+    return spooled(prints, "fingerprints")
+
+
+def _members(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` document and its component's ``root``."""
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("is_nameless"), "doc", "n_rows")
+    documents = prints.groupBy("fingerprint", "doc").agg(F.count("*").alias("n_rows"))
+    distinct = spooled(documents.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance, block_size)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    members = distinct.join(roots, "fingerprint", "left")
+    return spooled(members.withColumn("root", F.coalesce("root", "fingerprint")), "members")
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each component's ``root``, its lowest ``doc``, and how many ``n_rows`` that one has."""
+    return members.groupBy("root").agg(F.min("first").alias("first")).select("root", "first.*")
 
 
 def _keyed(nodes: DataFrame) -> DataFrame:
     def expand(batch: pa.RecordBatch) -> Columns:
         keys, row = fuzzy_keys(batch["fingerprint"].to_numpy())
-        return {"key": keys} | {name: batch[name].take(row) for name in ("fingerprint", "node")}
+        return {"key": keys, "fingerprint": batch["fingerprint"].take(row)}
 
-    return map_batches(nodes, expand, "key bigint, fingerprint bigint, node bigint")
+    return map_batches(nodes, expand, "key bigint, fingerprint bigint")
 
 
 def _close_pairs(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Merge-join rows sorted by key with themselves, carrying a batch's last bucket over."""
-    open_bucket = np.empty((3, 0), np.int64)
+    open_bucket = np.empty((2, 0), np.int64)
     for batch in batches:
-        rows = np.stack([batch[name].to_numpy() for name in ("key", "fingerprint", "node")])
-        keys, fingerprints, nodes = rows = np.hstack([open_bucket, rows])
+        rows = np.stack([batch[name].to_numpy() for name in ("key", "fingerprint")])
+        keys, fingerprints = rows = np.hstack([open_bucket, rows])
         later = np.arange(open_bucket.shape[1], len(keys))
         for lag in range(1, len(keys)):
             later = later[(later >= lag) & (keys[later] == keys[later - lag])]
@@ -166,5 +174,5 @@ def _close_pairs(
                 break
             differing = (fingerprints[later] ^ fingerprints[later - lag]).view(np.uint64)
             close = later[np.bitwise_count(differing) <= max_distance]
-            yield nodes[close], nodes[close - lag]
+            yield fingerprints[close], fingerprints[close - lag]
         open_bucket = rows[:, keys.searchsorted(keys[-1]) :]
