@@ -81,6 +81,15 @@ def test_every_page_gives_its_article(spark, small_folder):
     assert rows(queries.page_texts(spark, small_folder)) == in_order(expected(*p) for p in pages)
 
 
+def test_the_ratios_alone_find_the_article_when_no_name_gives_it_away(small_folder):
+    def anonymous(page):
+        return re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+
+    pages = corpus_rows(small_folder, "SELECT html FROM pages")
+    alike = [main_text(anonymous(page)) == main_text(page) for (page,) in pages]
+    assert sum(alike) >= 0.9 * len(alike)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(40_000, 4)
     cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}", ""), (None, "😀 bare", "😀 bare")]

@@ -53,6 +53,7 @@ def test_copies_repeats_within_a_text_and_short_phrases(spark):
     texts += [f"{prose(100, 5)} {prose(9, 6)} {prose(100, 5)}", unspaced, f"前{unspaced}後"]
     found = sorted(dedup_substrings(documents_of(spark, enumerate(texts))).collect())
     assert [row.text for row in found[:4]] == [text, "", *texts[2:4]]
+    assert [row.has_repeats for row in found[:4]] == [True, True, False, False]
     assert found[4].text.startswith(f"{prose(100, 5)} {prose(9, 6)}")
     assert found[4].removed_chars > 450
     assert found[5].text == unspaced and found[6].removed_chars > 250

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -108,6 +109,7 @@ def _supply_package(spark: SparkSession) -> None:
             name = source.relative_to(_PACKAGE.parent).as_posix()
             archive.writestr(name, source.read_bytes())
     folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.write_bytes(f"{_PACKAGE.name}.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{_PACKAGE.name}.zip")
+    file_name = f"{_PACKAGE.name}-{uuid4().hex}.zip"
+    folder.write_bytes(file_name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{file_name}")
     _supplied.add(spark.sparkContext)

@@ -20,9 +20,9 @@ _LINKS_IN_MEMORY = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the lowest node that it reaches, for each node that is not a root.
 
-    ``links`` has rows of ``node`` and a lower ``parent``. Each round hangs a node's other parents
+    ``links`` has rows of ``node`` and a lower ``parent``. Each pass hangs a node's other parents
     under its lowest one and then skips a generation, as the star operations of Kiveris et al. do,
-    until all that is left is stars. Every round ends in the shared folder.
+    until all that is left is stars. Every pass ends in the shared folder.
     """
     links = spooled(links, "links")
     while True:

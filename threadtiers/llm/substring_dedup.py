@@ -63,6 +63,7 @@ def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     holds for passages of 50 words, and a few words stay at either end. Cuts fall between words
     where there are any, and never within a character. ``removed_spans`` has the ``start`` and
     ``end`` of each passage in code points of the old text, and ``removed_chars`` their sum.
+    ``has_repeats`` marks every row that takes part in a repeat, the first occurrence included.
 
     A null text becomes empty. Texts shorter than ``min_bytes`` never change. Rows that share an id
     take nothing from each other, so repeated rows get the same result. Input columns with the name
@@ -73,10 +74,10 @@ def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     owners = chunks.groupBy("digest").agg(F.min(rank).alias("owner"), F.count("*").alias("n"))
     owners = spooled(owners.where("n > 1").drop("n"), "repeated-chunks")
     repeats = lookup_join(chunks, owners.hint("shuffle_hash"), "digest")
+    removed = F.when((rank > F.col("owner")) | F.col("seen_in_text"), F.struct("start", "end"))
     spans = (
-        repeats.where((rank > F.col("owner")) | F.col("seen_in_text"))
-        .groupBy(F.struct("doc_id", "text_digest").alias("doc"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        repeats.groupBy(F.struct("doc_id", "text_digest").alias("doc"))
+        .agg(F.sort_array(F.collect_set(removed)).alias("spans"))
         .select("doc", _merged(F.col("spans")).alias("spans"))
     )
     return _without_spans(docs, spooled(spans, "repeated-spans"))
@@ -174,5 +175,11 @@ def _without_spans(docs: DataFrame, spans_by_doc: DataFrame) -> DataFrame:
     removed_chars = F.aggregate(
         spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]
     )
-    text = F.array_join(remains, "")
-    return restored(rows, docs, text=text, removed_chars=removed_chars, removed_spans=spans)
+    return restored(
+        rows,
+        docs,
+        text=F.array_join(remains, ""),
+        has_repeats=F.col("spans").isNotNull(),
+        removed_chars=removed_chars,
+        removed_spans=spans,
+    )
