@@ -36,6 +36,8 @@ LAYOUTS = {
     f"<div class='side sidebar'>{ASIDE}</div></div>",
     "no hints": f"<div><ul>{LINKS}</ul><div><b>Hot</b> <i>deal</i></div></div><div>{ARTICLE}</div>"
     f"<div><ul>{LINKS}</ul><p>© Nobody</p></div>",
+    "long replies in the main part": f"<main><article>{ARTICLE}</article><div>{ASIDE}</div></main>",
+    "no headline": f"<div>{ASIDE}</div><article>{ARTICLE.replace('h1>', 'h2>')}</article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td><a href='/'>Top</a></table>",
     "in a form": f"<form id='page'><ul class='menu'>{LINKS}</ul><div>{ARTICLE}</div></form>",
     "furniture inside": f"<article><header><h1>{BLOCKS[0]}</h1></header><div>"
@@ -59,6 +61,11 @@ def test_references_white_space_and_unclosed_tags():
     assert main_text(page) == "Fish & chips! <b>\nSee this too"
 
 
+def test_endless_tags_and_references_neither_stall_nor_raise():
+    assert main_text("<p>Cut off" + "<a " * 30_000) == "Cut off"
+    assert main_text(f"<p>&#{'9' * 5_000}; & so on") == "\N{REPLACEMENT CHARACTER} & so on"
+
+
 def test_smoothing_keeps_the_level_and_clustering_finds_the_gap():
     assert smoothed(np.full(3, 5.0), 2) == pytest.approx([5, 5, 5])
     assert smoothed(np.eye(9)[4], 1)[3:6] == pytest.approx([0.242, 0.399, 0.242], abs=1e-3)

@@ -7,7 +7,6 @@ Pages are independent, so there is no shuffle.
 """
 
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +60,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # Ratios span orders of magnitude; unscaled, one long paragraph would be a cluster of its own.
     levels = np.log1p(ratios) * (chars > 0)
     dense = levels > two_means_threshold(np.append(levels, 0))
-    region = _content_region(lines, chars * dense)
+    region = _content_region(lines, chars, dense)
     return "\n".join(
         line.text
         for line, is_dense in zip(lines[region], dense[region])
@@ -87,31 +86,35 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_chars(lines: Sequence[Line]) -> np.ndarray:
-    """Characters that may be content: not in links or furniture, and in the article if marked."""
+    """The characters of each line that count as text: none in links or furniture.
+
+    On a page with landmarks only those count, and only the ones with a headline if any has one.
+    """
     chars = np.array(
         [0 if line.is_furniture else max(len(line.text) - line.link_chars, 0) for line in lines],
         np.int64,
     )
-    in_article = chars * np.array([line.in_article for line in lines], bool)
-    return in_article if in_article.any() else chars
+    marked = [line for line, n in zip(lines, chars) if n and line.region.landmark]
+    marked = [line for line in marked if line.is_headline] or marked
+    within = np.full(len(lines), not marked)
+    for landmark in {line.region.landmark for line in marked}:
+        within[landmark.lines] = True
+    return chars * within
 
 
-def _content_region(lines: Sequence[Line], dense_chars: np.ndarray) -> slice:
-    """The lines of the smallest container with enough dense text, or of the article around it."""
-    before = offsets_of(dense_chars)
+def _content_region(lines: Sequence[Line], chars: np.ndarray, dense: np.ndarray) -> slice:
+    """The lines of the smallest container with enough dense text, or of the landmark around it."""
+    before = offsets_of(chars * dense) / (chars @ dense)
 
     def share(region: Region) -> float:
         first, end, _ = region.lines.indices(len(lines))
-        return (before[end] - before[first]) / before[-1]
-
-    middle = lines[np.searchsorted(before, before[-1] / 2) - 1]
-    holders = [region for region in middle.region.outward() if share(region) >= _REGION_SHARE]
-    articles = (region for region in holders if region.is_article)
-    headlined = (
-        region
-        for line, own in zip(lines, dense_chars / before[-1])
-        if line.is_headline and own
-        for region in line.region.outward()
-        if share(region) - own >= _HEADLINED_SHARE * (1 - own)
-    )
-    return next(chain(articles, headlined, holders)).lines
+        return before[end] - before[first]
+
+    headlines = [n for n, line in enumerate(lines) if line.is_headline and chars[n]]
+    if headlines:
+        anchor, own = headlines[0], np.diff(before)[headlines[0]]
+        enough = min(own + _HEADLINED_SHARE * (1 - own), 1)
+    else:
+        anchor, enough = np.searchsorted(before, 0.5) - 1, _REGION_SHARE
+    region = next(region for region in lines[anchor].region.outward() if share(region) >= enough)
+    return (region.landmark or region).lines

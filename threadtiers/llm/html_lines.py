@@ -32,27 +32,33 @@ _ENDED_BY = {
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright crumbs dialog foot
+    footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay pager
+    pagination popup promo recommended related replies reply respond responses share sharing side
+    sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav trending
+    widget""".split()
 )
 # Words that make a class name a remark on the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("category closed free has layout no open tag with without".split())
-_ARTICLE_TAGS = frozenset({"article", "main"})
+_LANDMARKS = frozenset({"article", "main"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# The parser raises on a reference with too many digits to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _FEED_CHARS = 1 << 16
 
 
 @dataclass(slots=True, eq=False)
 class Region:
-    """A container element, as the range of the lines within it."""
+    """A container element, as the range of its lines. A ``landmark`` is an article or a main."""
 
     parent: "Region | None"
     first: int
     is_article: bool = False
+    landmark: "Region | None" = None
     end: int | None = None
 
     @property
@@ -77,7 +83,6 @@ class Line:
     is_headline: bool
     is_furniture: bool
     in_form: bool
-    in_article: bool
     region: Region
 
 
@@ -89,12 +94,11 @@ class _Element:
     unseen: bool = False
     in_link: bool = False
     is_furniture: bool = False
-    in_article: bool = False
 
 
 def read_lines(html: str) -> list[Line]:
     """The visible text blocks of a page, in order. Unclosed and stray tags are tolerated."""
-    reader = _LineReader()
+    reader, html = _LineReader(), _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
@@ -143,29 +147,31 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """Drop a tag that never ends, as browsers do. It costs the base class quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_line()
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
         marks = _furniture_marks(tag, attributes)
-        if outer.in_article:
+        if outer.region.landmark:
             marks.discard("header")
         if self._open_tags["pre"] or self._open_tags["code"]:
             marks.clear()
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        is_article = tag in _ARTICLE_TAGS or attributes.get("role") in _ARTICLE_TAGS
+        kinds = {tag, attributes.get("role")} & _LANDMARKS
         region = outer.region
         if tag in _CONTAINERS:
-            region = Region(region, len(self.lines), is_article)
+            region = Region(outer.region, len(self.lines), "article" in kinds)
+            region.landmark = region if kinds else outer.region.landmark
         return _Element(
             tag,
             block=tag if tag in _BLOCKS else outer.block,
             region=region,
             unseen=bool(outer.unseen or tag in _UNSEEN or hidden or (marks and tag not in _BLOCKS)),
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            is_furniture=outer.is_furniture and tag != "main" or bool(marks),
-            in_article=outer.in_article or is_article,
+            is_furniture=(outer.is_furniture and tag != "main") or bool(marks),
         )
 
     def _close(self, tag: str) -> None:
@@ -183,7 +189,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at, in_form = self._open[-1], self._open_tags["form"] > 0
-            context = at.block == "h1", at.is_furniture, in_form, at.in_article, at.region
+            context = at.block == "h1", at.is_furniture, in_form, at.region
             self.lines.append(Line(text, self._tags, self._link_chars, *context))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
