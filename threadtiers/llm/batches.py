@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadtiers.filesystem import Folder
-from threadtiers.plans.lineage import scratch_folder
+from threadtiers.plans.lineage import shared_folder
 
 Columns = Mapping[str, Any]
 
@@ -108,7 +108,7 @@ def _supply_package(spark: SparkSession) -> None:
         for source in _PACKAGE.rglob("*.py"):
             name = source.relative_to(_PACKAGE.parent).as_posix()
             archive.writestr(name, source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
+    folder = Folder(spark, shared_folder(spark)).make_temporary_child("code")
     file_name = f"{_PACKAGE.name}-{uuid4().hex}.zip"
     folder.write_bytes(file_name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{file_name}")

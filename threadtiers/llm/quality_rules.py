@@ -1,4 +1,4 @@
-"""Line-first cleaning: remove the lines that break a rule, then judge what the document lost.
+"""Line-first cleaning: remove the lines that break a rule, then weigh what the document lost.
 
 All of it is one projection of built-in functions, with no shuffle.
 """
