@@ -6,20 +6,21 @@ Each task multiplies its own passages, Spark sums the products by blocks of term
 basis, whose size the parameters fix, reaches the application.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadtiers.llm.batches import Columns, count_cells, map_partitions
 from threadtiers.llm.passages import Passages
+from threadtiers.plans.lineage import short_lived_results, spooled
 
-_SUM_BLOCK = 1 << 14
+# Products travel as blocks of this many 32-bit floats, each with the number of its first cell.
+_BLOCK_CELLS = 1 << 12
+_BLOCKS = "first bigint, cells binary"
 
 
 @dataclass(frozen=True)
@@ -88,19 +89,33 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
             passages = Passages.of(batch["text"], len(idf) - 1)
             scales = batch["weight"].to_numpy()[passages.text] / _squared_lengths(passages, idf)
             passages.add_transposed_times(passages.times(shared.value) * scales[:, None], total)
-        borders = np.append(np.arange(0, total.size, _SUM_BLOCK), total.size)
-        yield {"first": borders[:-1], "cells": pa.ListArray.from_arrays(borders, total.ravel())}
+        firsts = range(0, total.size, _BLOCK_CELLS)
+        blocks = (total.ravel()[first : first + _BLOCK_CELLS] for first in firsts)
+        yield {"first": firsts, "cells": [block.tobytes() for block in blocks]}
 
-    partial = map_partitions(texts, multiply, "first bigint, cells array<float>")
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells"))), "float32")
-    blocks = partial.groupBy("first").agg(summed.alias("cells")).toArrow()
+    with short_lived_results(texts.sparkSession):
+        partial = map_partitions(texts, multiply, _BLOCKS).repartition("first")
+        summed = spooled(map_partitions(partial, _add_blocks, _BLOCKS), "product").toArrow()
     shared.destroy()
     product = np.zeros(basis.size)
-    for first, cells in zip(blocks["first"].to_pylist(), blocks["cells"]):
-        product[first : first + len(cells)] = cells.values.to_numpy()
+    for first, cells in _blocks_in(summed):
+        product[first : first + len(cells)] = cells
     return product.reshape(basis.T.shape).T * idf[:, None]
 
 
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    sums = defaultdict(np.float64)
+    for batch in batches:
+        for first, cells in _blocks_in(batch):
+            sums[first] += cells
+    yield {"first": list(sums), "cells": [s.astype(np.float32).tobytes() for s in sums.values()]}
+
+
+def _blocks_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    for first, cells in zip(rows["first"].to_pylist(), rows["cells"].to_pylist()):
+        yield first, np.frombuffer(cells, np.float32)
+
+
 def _squared_lengths(passages: Passages, idf: np.ndarray) -> np.ndarray:
     """Of each TF-IDF row. A term in both strips counts twice, and so four times in the square."""
     terms = passages.terms()
