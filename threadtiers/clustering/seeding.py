@@ -134,16 +134,22 @@ def _draw_for_runs(
         for run in runs
     ]
     order_type = "array<struct<run_name: string, spread: bigint, strategy: string, quota: int>>"
-    stratified = F.col("strategy") == Seeding.STRATIFIED.value
-    entries = (
-        known.select("point_id", "label_index", "score", F.inline(constant(orders, order_type)))
-        .withColumn("stratum", F.when(stratified, F.col("label_index")))
-        .withColumn("luck", random_rank(seed, "run_name", "point_id"))
+    by_run = constant(orders, order_type)
+    # Each row is ranked once per run, so it carries only numbers until the draw is cut.
+    stratified = F.col("order.strategy") == Seeding.STRATIFIED.value
+    entries = known.select("*", F.posexplode(by_run).alias("run", "order")).select(
+        "run",
+        F.when(stratified, F.col("label_index")).alias("stratum"),
+        random_rank(seed, "order.run_name", "point_id").alias("luck"),
+        "point_id",
+        "label_index",
+        "score",
     )
     order, most = ["luck", "point_id"], max(order["quota"] for order in orders)
-    in_run = Window.partitionBy("run_name").orderBy("label_index", *order)
+    in_run = Window.partitionBy("run").orderBy("label_index", *order)
     return (
-        top_per_group(entries, ["run_name", "stratum"], order, most, "pick")
+        top_per_group(entries, ["run", "stratum"], order, most, "pick")
+        .select("*", F.inline(F.array(by_run[F.col("run")])))
         .where(F.col("pick") <= F.col("quota"))
         .withColumn("cluster_id", (F.row_number().over(in_run) - 1).cast("bigint"))
         .transform(with_coordinates, F.col("spread"))
