@@ -61,9 +61,10 @@ def randomised_svd(
     basis = random.standard_normal((len(idf), shape.rank + shape.oversampling), np.float32)
     for _ in range(shape.power_iterations + 1):
         product = _gram_times(texts, idf, basis)
-        squares, axes = _eigenpairs(product.T @ product, tolerance=1e-10)
-        basis = (product @ (axes / np.sqrt(squares))).astype(np.float32)
-    squares, axes = _eigenpairs(basis.T @ _gram_times(texts, idf, basis), tolerance=1e-5)
+        squares, axes = _eigenpairs(_inner_products(product, product), tolerance=1e-10)
+        basis = product @ (axes / np.sqrt(squares)).astype(np.float32)
+    product = _gram_times(texts, idf, basis)
+    squares, axes = _eigenpairs(_inner_products(basis, product), tolerance=1e-5)
     return np.sqrt(squares[: shape.rank]), basis @ axes[:, : shape.rank].astype(np.float32)
 
 
@@ -72,6 +73,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Of two matrices' columns, in double precision but without doubling either whole matrix."""
+    parts = zip(np.array_split(left, 16), np.array_split(right, 16))
+    return sum(a.T.astype(float) @ b for a, b in parts)
+
+
 def _eigenpairs(symmetric: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues that stand out from rounding errors, largest first, with their vectors."""
     values, vectors = np.linalg.eigh(symmetric)
@@ -97,7 +104,7 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
         partial = map_partitions(texts, multiply, _BLOCKS).repartition("first")
         summed = spooled(map_partitions(partial, _add_blocks, _BLOCKS), "product").toArrow()
     shared.destroy()
-    product = np.zeros(basis.size)
+    product = np.zeros(basis.size, np.float32)
     for first, cells in _blocks_in(summed):
         product[first : first + len(cells)] = cells
     return product.reshape(basis.T.shape).T * idf[:, None]
