@@ -22,9 +22,11 @@ from threadtiers.plans.bounded import local_frame
 
 BLOCKS = ["A title", prose(80, 1), "Yes.", prose(50, 2), "End."]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+HEADLINE, BODY = f"<h1>{BLOCKS[0]}</h1>", ARTICLE.partition("</h1>")[2]
 LINKS = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8))
 ASIDE = f"<p>{prose(200, 3)}</p>"
 FRAGMENTS = [*"<>&/ a", "<a href>", *"<p> </p> <div> </div> <![ <!-- <h1> <td> <nav>".split()]
+FRAGMENTS += ["</nav>", "<article>", "<form>", "<main>", "<div id=side>", "<h2>2 comments</h2>"]
 
 LAYOUTS = {
     "unmarked prose around": f"<div><p>{prose(30, 4)}</p></div><ul>{LINKS}</ul><div><a name='top'>"
@@ -46,6 +48,30 @@ LAYOUTS = {
     "<script>let p = '</p>';</script><style>p {}</style><footer>Filed.</footer></article>",
     "unmarked comments": f"<div>{ARTICLE}</div><div>"
     + "<div><img><a href='/u'>Reader</a><span><i></i></span><p>I agree.</p></div>" * 6,
+    "wrapper named after its sidebar": f"<div class='content-sidebar-wrap'><div>{ARTICLE}</div>"
+    f"<div class='sidebar'>{ASIDE}</div></div><p>© Nobody</p>",
+    "article with a misleading class": f"<article class='post sponsored'>{ARTICLE}</article>"
+    f"<div id='comments'><article><h1>Re</h1>{ASIDE}</article></div><footer>{ASIDE}</footer>",
+    "article in a widget": f"<div class='widget'><div>{ARTICLE}</div><div class='comments'>{ASIDE}"
+    f"</div></div><div class='widget'>{ASIDE}</div><aside><h1>About</h1>{ASIDE}</aside>",
+    "menu that is never closed": f"<nav><ul>{LINKS}</ul><article>{ARTICLE}</article>",
+    "form that is never closed": f"<div class='cookie'>Accept?</div><form><input><div>{ARTICLE}",
+    "site name as a first headline": f"<div><h1>Site</h1><p>A motto</p></div><div>{ARTICLE}</div>"
+    "<p>© Nobody</p>",
+    "site name as the only headline": f"<div><h1>Site</h1></div><ul>{LINKS}</ul>"
+    f"<div>{ARTICLE.replace('h1>', 'h2>')}</div><p>© Nobody</p>",
+    "header of a post": f"<header>Site</header><div class='post'><header>{HEADLINE}</header>{BODY}",
+    "header class of a post": f"<div class='header'>Site</div><div><div class='entry-header'>"
+    f"{HEADLINE}</div><div>{BODY}</div></div>",
+    "linked headline": f"<article><h1><a href='/self'>{BLOCKS[0]}</a></h1>{BODY}</article>",
+    "headline with a slug": f"<article><h1 id='related-work'>{BLOCKS[0]}</h1>{BODY}</article>",
+    "comments as inner articles": f"<article>{ARTICLE}<article>{ASIDE}</article></article>",
+    "body as an inner article": f"<article>{HEADLINE}<article>{BODY}</article></article>",
+    "comments under a heading": f"<main>{ARTICLE}<h2>3 Comments</h2><div>{ASIDE}</div></main>",
+    "related posts between paragraphs": f"<article>{HEADLINE}<p>{BLOCKS[1]}</p><aside>"
+    f"<h2>Related posts</h2>{ASIDE}</aside>{BODY.partition('</p>')[2]}</article>",
+    "embedded services": f"<article>{ARTICLE}<ins class='adsbygoogle'>Buy now.</ins>"
+    f"<div id='disqus_thread'>{ASIDE}</div><div aria-hidden='true'>{ASIDE}</div></article>",
 }
 
 
@@ -55,6 +81,21 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<header><h1>Site</h1>{ASIDE}</header>",
+        "<div class='header'><h1>Site</h1><p>A motto</p></div>",
+        f"<div class='ad'>{ASIDE}</div><form>{ASIDE}</form>",
+        f"<div id='comments'><article><h1>Re</h1>{ASIDE}</article></div>",
+    ],
+    ids=["header", "header class", "advert and form", "comments"],
+)
+def test_furniture_does_not_stand_in_for_a_tiny_or_missing_article(furniture):
+    assert main_text(f"{furniture}<div></div>") == ""
+    assert main_text(f"{furniture}<div><p>Yes.</p></div>") == "Yes."
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p><b>Fish &amp;\n\t chi<i>ps</i>&#33; &lt;b&gt;<br>"
     page += "<p> See <a href='/'>this</a> too </div>"

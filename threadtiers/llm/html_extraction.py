@@ -6,7 +6,9 @@ dense lines select the content region, all of whose text is kept, down to one-wo
 Pages are independent, so there is no shuffle.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from threadtiers.llm.batches import Columns, map_batches, offsets_of
 from threadtiers.llm.corpus import whole_text
 from threadtiers.llm.html_lines import Line, Region, read_lines
+from threadtiers.llm.html_marks import Mark
 
 # The content region holds this share of the dense lines' text, or the second one with the headline.
 _REGION_SHARE = 0.8
 _HEADLINED_SHARE = 0.4
 # A sparse line with more than this share of its text in links is a list of links.
 _MAX_LINK_SHARE = 0.8
+# Less text than this beside a headline may be the tagline of a site.
+_TAGLINE_CHARS = 200
 
 
 def extract_main_text(
@@ -53,20 +58,18 @@ def extract_main_text(
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = read_lines(html)
-    chars = _content_chars(lines)
+    harmless = {None, *_wrappers(lines)}
+    furniture = np.array([line.mark not in harmless for line in lines], bool)
+    chars = _content_chars(lines, furniture)
     if not chars.any():
         return ""
     ratios = smoothed(chars / np.maximum([line.tags for line in lines], 1), sigma)
     # Ratios span orders of magnitude; unscaled, one long paragraph would be a cluster of its own.
     levels = np.log1p(ratios) * (chars > 0)
     dense = levels > two_means_threshold(np.append(levels, 0))
+    kept = ~furniture & (dense | [not _is_link_list(line) for line in lines])
     region = _content_region(lines, chars, dense)
-    return "\n".join(
-        line.text
-        for line, is_dense in zip(lines[region], dense[region])
-        if not line.is_furniture
-        and (is_dense or line.link_chars <= _MAX_LINK_SHARE * len(line.text))
-    )
+    return "\n".join(line.text for line, is_kept in zip(lines[region], kept[region]) if is_kept)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -85,15 +88,39 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[np.argmax(excess**2 / (below * below[::-1]))]
 
 
-def _content_chars(lines: Sequence[Line]) -> np.ndarray:
+def _is_link_list(line: Line) -> bool:
+    """Whether a line is nearly all links. An article's headline may link to the article."""
+    is_linked = line.link_chars > _MAX_LINK_SHARE * len(line.text)
+    return is_linked and not (line.is_headline and line.in_article)
+
+
+def _wrappers(lines: Sequence[Line]) -> list[Mark]:
+    """The seeming furniture that in fact holds the article, on a page with none in the open."""
+
+    def is_open(line: Line) -> bool:
+        return line.mark is None and line.unlinked_chars > 0
+
+    headlined = (a.is_headline and is_open(a) and is_open(b) for a, b in pairwise(lines))
+    if any(line.in_article and is_open(line) for line in lines) or any(headlined):
+        return []
+    chars = Counter()
+    for line in lines:
+        chars[line.mark] += line.unlinked_chars
+    suspects = (
+        mark
+        for mark, n in chars.items()
+        if mark and not mark.is_firm and len(mark.signs) + (n >= _TAGLINE_CHARS) > 1
+    )
+    best = max(suspects, key=chars.get, default=None)
+    return list(best.outward()) if chars[best] > chars[None] else []
+
+
+def _content_chars(lines: Sequence[Line], furniture: np.ndarray) -> np.ndarray:
     """The characters of each line that count as text: none in links or furniture.
 
     On a page with landmarks only those count, and only the ones with a headline if any has one.
     """
-    chars = np.array(
-        [0 if line.is_furniture else max(len(line.text) - line.link_chars, 0) for line in lines],
-        np.int64,
-    )
+    chars = np.array([line.unlinked_chars for line in lines], np.int64) * ~furniture
     marked = [line for line, n in zip(lines, chars) if n and line.region.landmark]
     marked = [line for line in marked if line.is_headline] or marked
     within = np.full(len(lines), not marked)
@@ -110,11 +137,27 @@ def _content_region(lines: Sequence[Line], chars: np.ndarray, dense: np.ndarray)
         first, end, _ = region.lines.indices(len(lines))
         return before[end] - before[first]
 
-    headlines = [n for n, line in enumerate(lines) if line.is_headline and chars[n]]
-    if headlines:
-        anchor, own = headlines[0], np.diff(before)[headlines[0]]
+    headlines = (n for n, line in enumerate(lines) if line.is_headline and chars[n])
+    anchor = next((n for n in headlines if not _names_site(lines, chars, n)), None)
+    if anchor is not None:
+        own = before[anchor + 1] - before[anchor]
         enough = min(own + _HEADLINED_SHARE * (1 - own), 1)
     else:
         anchor, enough = np.searchsorted(before, 0.5) - 1, _REGION_SHARE
     region = next(region for region in lines[anchor].region.outward() if share(region) >= enough)
     return (region.landmark or region).lines
+
+
+def _names_site(lines: Sequence[Line], chars: np.ndarray, headline: int) -> bool:
+    """Whether just a tagline parts a headline from another one, or from a menu and a heading."""
+    if lines[headline].region.landmark:
+        return False
+    tagline, has_menu = 0, False
+    for n in range(headline + 1, len(lines)):
+        if not chars[n] or _is_link_list(lines[n]):
+            has_menu = True
+        elif lines[n].is_heading:
+            return has_menu or lines[n].is_headline
+        elif (tagline := tagline + chars[n]) >= _TAGLINE_CHARS:
+            break
+    return False

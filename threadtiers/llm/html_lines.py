@@ -6,13 +6,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from threadtiers.llm.html_marks import (
+    CLOSING_HEADING,
+    COMMENT_WORDS,
+    FURNITURE_TAGS,
+    Mark,
+    furniture_names,
+    name_words,
+    names_story,
+)
+
 # Element names by their part in the layout, after the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body center div main section td".split())
-_BLOCKS = _CONTAINERS | frozenset(
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hr html legend li menu nav ol p pre summary table th tr
-    ul""".split()
+    footer form header hr html legend li menu nav ol p pre summary table th tr ul""".split()
 )
 _UNSEEN = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -29,20 +39,7 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright crumbs dialog foot
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay pager
-    pagination popup promo recommended related replies reply respond responses share sharing side
-    sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav trending
-    widget""".split()
-)
-# Words that make a class name a remark on the layout, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("category closed free has layout no open tag with without".split())
 _LANDMARKS = frozenset({"article", "main"})
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 # The parser raises on a reference with too many digits to convert.
@@ -75,16 +72,34 @@ class Region:
 
 @dataclass(slots=True)
 class Line:
-    """A block of visible text, with the number of tags since the block before it."""
+    """A ``block`` of visible text, with the number of tags since the block before it.
+
+    ``mark`` is the innermost element around it that seems to be furniture.
+    """
 
     text: str
     tags: int
     link_chars: int
-    is_headline: bool
-    is_furniture: bool
-    in_form: bool
+    block: str
+    mark: Mark | None
     region: Region
 
+    @property
+    def unlinked_chars(self) -> int:
+        return max(len(self.text) - self.link_chars, 0)
+
+    @property
+    def is_heading(self) -> bool:
+        return self.block in _HEADINGS
+
+    @property
+    def is_headline(self) -> bool:
+        return self.block == "h1"
+
+    @property
+    def in_article(self) -> bool:
+        return bool(self.region.landmark and self.region.landmark.is_article)
+
 
 @dataclass(slots=True)
 class _Element:
@@ -93,7 +108,9 @@ class _Element:
     region: Region
     unseen: bool = False
     in_link: bool = False
-    is_furniture: bool = False
+    in_story: bool = False
+    mark: Mark | None = None
+    own_mark: Mark | None = None
 
 
 def read_lines(html: str) -> list[Line]:
@@ -102,12 +119,7 @@ def read_lines(html: str) -> list[Line]:
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
-    lines = reader.lines
-    # Some frameworks put one form around a whole page, its menus included.
-    wrapped = all(line.in_form for line in lines) and any(line.is_furniture for line in lines)
-    for line in lines:
-        line.is_furniture |= line.in_form and not wrapped
-    return lines
+    return reader.lines
 
 
 class _LineReader(HTMLParser):
@@ -118,6 +130,8 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open = [_Element("", "", Region(None, 0))]
         self._open_tags = Counter()
+        self._marks: list[Mark] = []
+        self._last_prose = -1
         self._pieces: list[str] = []
         self._tags = self._link_chars = 0
 
@@ -151,16 +165,27 @@ class _LineReader(HTMLParser):
         if not _MARKUP_START.match(self.rawdata):
             super().close()
         self._end_line()
+        for mark in self._marks:
+            mark.is_firm |= bool(mark.parent and mark.parent.is_firm)
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
-        marks = _furniture_marks(tag, attributes)
-        if outer.region.landmark:
-            marks.discard("header")
-        if self._open_tags["pre"] or self._open_tags["code"]:
-            marks.clear()
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        # Class names within code only colour it, and a heading's id only repeats its text.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        words = set() if in_code else name_words(tag, attributes, with_id=tag not in _HEADINGS)
         kinds = {tag, attributes.get("role")} & _LANDMARKS
+        in_story = outer.in_story or bool(kinds) or names_story(words)
+        names = furniture_names(tag, words, in_story)
+        if attributes.get("aria-hidden") == "true":
+            names.add("aria-hidden")
+        if "article" in kinds and self._follows_prose_of(outer.region.landmark):
+            names.add("comment")
+        own_mark = self._mark(outer.mark, names) if names and tag in _BLOCKS else None
+        mark = own_mark or (None if tag == "main" else outer.mark)
+        if mark and (kinds or tag == "h1"):
+            mark.add_sign("landmark" if kinds else "headline")
+
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         region = outer.region
         if tag in _CONTAINERS:
             region = Region(outer.region, len(self.lines), "article" in kinds)
@@ -169,11 +194,23 @@ class _LineReader(HTMLParser):
             tag,
             block=tag if tag in _BLOCKS else outer.block,
             region=region,
-            unseen=bool(outer.unseen or tag in _UNSEEN or hidden or (marks and tag not in _BLOCKS)),
+            unseen=bool(outer.unseen or tag in _UNSEEN or hidden or (names and not own_mark)),
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            is_furniture=(outer.is_furniture and tag != "main") or bool(marks),
+            in_story=in_story,
+            mark=mark,
+            own_mark=own_mark,
         )
 
+    def _follows_prose_of(self, landmark: Region | None) -> bool:
+        """Whether an article has had a paragraph; one within it is then a comment on it."""
+        return bool(landmark and landmark.is_article and landmark.first <= self._last_prose)
+
+    def _mark(self, outer: Mark | None, names: set[str]) -> Mark:
+        if outer and outer.is_form:
+            outer.signs.add("furniture")
+        self._marks.append(Mark(outer, bool(names & COMMENT_WORDS), "form" in names))
+        return self._marks[-1]
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, and all that was left open inside it."""
         while True:
@@ -184,24 +221,28 @@ class _LineReader(HTMLParser):
                 element.region.end = len(self.lines)
             self._open_tags[self._open.pop().tag] -= 1
             if element.tag == tag:
-                return
+                break
+        if element.own_mark and tag in FURNITURE_TAGS:
+            element.own_mark.is_firm = True
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            at, in_form = self._open[-1], self._open_tags["form"] > 0
-            context = at.block == "h1", at.is_furniture, in_form, at.region
-            self.lines.append(Line(text, self._tags, self._link_chars, *context))
+            at = self._open[-1]
+            if at.block in _HEADINGS - {"h1"} and CLOSING_HEADING.fullmatch(text):
+                self._mark_rest_of_container()
+            if at.block == "p" and not at.mark:
+                self._last_prose = len(self.lines)
+            line = Line(text, self._tags, self._link_chars, at.block, at.mark, at.region)
+            self.lines.append(line)
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
-
-def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """What in an element's name, class, id or role says that it is no part of an article."""
-    marks = {tag} & _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body", "main"):
-        for key in ("class", "id", "role"):
-            for name in (attributes.get(key) or "").split():
-                words = {word.lower() for word in _NAME_WORD.findall(name)}
-                if not words & _LAYOUT_WORDS:
-                    marks |= words & _FURNITURE_WORDS
-    return marks
+    def _mark_rest_of_container(self) -> None:
+        """Take what follows for comments, unless the page has yet to have its first paragraph."""
+        if self._last_prose < 0:
+            return
+        mark = self._mark(None, {"comments"})
+        for element in reversed(self._open):
+            element.mark = mark
+            if element.tag in _CONTAINERS or element.own_mark:
+                return
