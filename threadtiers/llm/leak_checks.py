@@ -12,12 +12,14 @@ class LeakRule:
 
     The share is ``min_share``, or ``min_share_with_answer`` if the answer is there word for word.
     Fewer than ``min_words`` words can agree by chance, so a shorter item must occur unchanged.
+    An excerpt of ``min_run`` words in a row, ``min_words`` of them different, leaks at any share.
     """
 
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     min_words: int = 10
     stretch: float = 1.5
+    min_run: int = 20
 
 
 class Leak(NamedTuple):
@@ -45,7 +47,8 @@ class Item:
     def leak_in(self, region: list[int], rule: LeakRule) -> Leak | None:
         size = len(self.words)
         least = min(rule.min_words, size)
-        if self.common_length(region) < max(least, rule.min_share_with_answer * size):
+        least = min(max(least, rule.min_share_with_answer * size), rule.min_run)
+        if self.common_length(region) < least:
             return None
         has_answer = bool(self.answer) and _occurs(self.answer, region)
         if _occurs(self.words, region):
@@ -54,10 +57,18 @@ class Item:
         starts = (i for i, word in enumerate(region) if word in self._places)
         common = max(self.common_length(region[start : start + reach]) for start in starts)
         share = rule.min_share_with_answer if has_answer else rule.min_share
-        if common < max(rule.min_words, share * size):
+        if common < max(rule.min_words, share * size) and not self._is_quoted_in(region, rule):
             return None
         return Leak(common / size, has_answer)
 
+    def _is_quoted_in(self, region: list[int], rule: LeakRule) -> bool:
+        shared = _runs(self.words, rule.min_run) & _runs(region, rule.min_run)
+        return any(len(set(run)) >= rule.min_words for run in shared)
+
+
+def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
 
 def _occurs(run: Sequence[int], words: Sequence[int]) -> bool:
     return any(words[i : i + len(run)] == run for i, word in enumerate(words) if word == run[0])
