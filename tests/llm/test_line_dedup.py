@@ -73,6 +73,20 @@ def test_a_template_and_a_very_long_line_keep_their_earliest_natively(spark, mon
     assert found.where("n_lines = 1 AND n_near_lines = 1 AND n_exact_lines = 0").count() == 3_000
 
 
+def test_long_runs_of_one_character_open_few_variants(spark, monkeypatch):
+    stored = {}
+
+    def recorded(frame, purpose):
+        stored[purpose] = spooled(frame, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(line_dedup, "spooled", recorded)
+    rules = ["-" * length for length in (40_000, 40_001, 40_003, 40_002)]
+    found = dedup_lines(documents_of(spark, enumerate(rules)))
+    assert rows(found.where("text <> ''"), "doc_id") == [(0,), (2,)]
+    assert stored["variants"].count() < 1_000
+
+
 def test_odd_rows_and_clashing_columns(spark):
     nameless = ODD_DOCUMENTS[3][1]
     docs = documents_of(spark, [*ODD_DOCUMENTS, (1, f"Own.\n\n{nameless}\nOwn.\nOwl.")])

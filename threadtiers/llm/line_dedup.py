@@ -99,7 +99,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
 
     wide = suspects.select("place", "line", F.explode("choices").alias("gaps"))
     narrow = spooled(_opened(wide, max_edits, lambda width: F.ceil(F.sqrt(width))), "windows")
-    narrow = _shared(narrow).join(lines, "place")
+    narrow = _shared(narrow, once_per_group=max_edits == 1).join(lines, "place")
     variants = spooled(_opened(narrow, max_edits, lambda _: F.lit(1)), "variants")
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
@@ -131,12 +131,22 @@ def _within_bound(max_edits: int) -> Column:
     return same_ends & (F.levenshtein(middle, earlier_middle, max_edits) >= 0)
 
 
-def _shared(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` another line has too."""
+def _shared(keyed: DataFrame, once_per_group: bool = False) -> DataFrame:
+    """The rows whose ``key`` another line has too.
+
+    Lines that are one edit apart share a variant in every window whose key they share, and in a run
+    of one character that is all windows. So of the keys that the very same lines have with the same
+    cuts, ``once_per_group`` keeps one, which spares such lines quadratic work.
+    """
     line = F.xxhash64("place")
-    owners = keyed.groupBy("key").agg((F.min(line) < F.max(line)).alias("several"))
-    shared = spooled(owners.where("several").select("key"), "shared-keys")
-    return lookup_join(keyed, shared, "key", "left_semi")
+    group = F.bit_xor(F.xxhash64("place", "gaps.cut")) if once_per_group else F.lit(0)
+    owners = keyed.groupBy("key").agg(
+        (F.min(line) < F.max(line)).alias("several"), group.alias("group")
+    )
+    shared = owners.where("several")
+    if once_per_group:
+        shared = shared.groupBy("group").agg(F.min("key").alias("key"))
+    return lookup_join(keyed, spooled(shared.select("key"), "shared-keys"), "key", "left_semi")
 
 
 def _with_lines(places: DataFrame, docs: DataFrame) -> DataFrame:
