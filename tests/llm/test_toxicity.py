@@ -33,6 +33,13 @@ DISGUISES = {
     "worthlesssss!!!": "worthless!!!",
     "st*pid": "stupid",
     "id\N{ZERO WIDTH SPACE}iot": "idiot",
+    "s - t - u - p - i - d": "stupid",
+    "i..d..i..o..t": "idiot",
+    "l/o/s/e/r": "loser",
+    "wort.hless": "worthless",
+    "st|_|pid": "stupid",
+    "w()rt|-|less": "worthless",
+    "l\N{CYRILLIC SMALL LETTER O}s\N{CYRILLIC SMALL LETTER IE}r": "loser",
 }
 
 
@@ -61,11 +68,12 @@ def test_the_language_model_is_a_distribution_in_every_context(model):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = ["the bace! of 1984, (it is) $15 - a | b", "dimo-nupa", text_with([], 999), ""]
+    plain += ["сор и роса", "bace() and/or the.ke"]
     restored = restore_texts(documents_of(spark, enumerate([*DISGUISES, *plain])), model.characters)
     assert [text for _, text in rows(restored)] == [*DISGUISES.values(), *plain]
 
 
-@pytest.mark.parametrize("token", ["1d10t", "b a c 3", "g*uu!", "l1l1ss"])
+@pytest.mark.parametrize("token", ["1d10t", "b a c 3", "g*uu!", "l1l1ss", "l()s.3r", "t..o..a"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     paths = {"": 0.0}
     for readings in lattice(token):

@@ -1,8 +1,8 @@
 """Restoring words disguised by leetspeak, spacing or repetition, as a noisy channel.
 
-Each written character may stand for itself, for a letter that it resembles, or for nothing. These
-readings form a lattice. Viterbi decoding finds the path on which the cost of the disguise plus the
-cost of the restored characters under the language model is least.
+Each written character, or drawing of several, may stand for itself, for a letter that it resembles,
+or for nothing. These readings form a lattice. Viterbi decoding finds the path on which the cost of
+the disguise plus the cost of the restored characters under the language model is least.
 """
 
 import math
@@ -31,8 +31,18 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
     "9": "g", "!": "il", "$": "s", "(": "c", "+": "t", "@": "a", "|": "il", "*": "aeiou",
 }
+# Letters as they are drawn with several signs.
+DRAWINGS = {
+    "/\\": "a", "|)": "d", "|-|": "h", "|<": "k", "|_": "l", "|\\/|": "m", "/\\/\\": "m",
+    "|\\|": "n", "()": "o", "[]": "o", "|_|": "u", "\\/": "v", "\\/\\/": "w", "><": "x",
+}
+# Cyrillic and then Greek letters that pass for Latin ones.
+HOMOGLYPHS = {
+    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
+    "ј": "j", "α": "a", "ι": "i", "ν": "v", "ο": "o", "ρ": "p", "υ": "u",
+}
 # What is put between letters to space a word out; the last three are invisible.
-SPACERS = " .-_*~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
+SPACERS = " .,/-_*~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 
 # Costs of the channel, as negative log probabilities.
 _LOOKALIKE_COST = 1.5
@@ -40,15 +50,27 @@ _LOOKALIKE_COST = 1.5
 _EDGE_LOOKALIKE_COST = 4.0
 _INNER_SIGN_COST = 6.0
 _SPACER_COST = 0.3
+# A lone sign within a word usually joins two words.
+_LONE_SPACER_COST = 6.0
 _REPEAT_COST = 0.3
 _DOUBLING_COST = 5.0
 
 _SIGNS = re.escape("".join(LOOKALIKES))
 _SPACER = f"[{re.escape(SPACERS[1:])} ]"
-_SPELLED_OUT = re.compile(rf"(?<![^\W_])(?:(?:[^\W_]|[{_SIGNS}]){_SPACER}){{2,}}.(?![^\W_])")
+_SPELLED_OUT = re.compile(
+    rf"(?<![^\W_])(?:(?:[^\W_]|[{_SIGNS}]){_SPACER}{{1,3}}+){{2,}}.(?![^\W_])"
+)
+_DRAWING = "|".join(map(re.escape, sorted(DRAWINGS, key=len, reverse=True)))
+_GLYPH = re.compile(f"{_DRAWING}|.", re.DOTALL)
+_MIXED_SCRIPTS = re.compile("[a-z]{0}|{0}[a-z]".format(f"[{''.join(HOMOGLYPHS)}]"))
+_STANDS_FOR = LOOKALIKES | DRAWINGS
+_STANDS_FOR_IN_MIXED_SCRIPTS = _STANDS_FOR | HOMOGLYPHS
 # A token without any of these has a lattice of one path.
-_AMBIGUOUS = "|".join([f"[{_SIGNS}]", f".{_SPACER}.", *(2 * c for c in ascii_lowercase)])
-_LONE_CHARACTER = rf"^[\pL{_SIGNS}][.,!?]*$"
+_AMBIGUOUS = "|".join(
+    [f"[{_SIGNS}]", f".{_SPACER}.", _DRAWING, _MIXED_SCRIPTS.pattern]
+    + [2 * letter for letter in ascii_lowercase]
+)
+_LONE_CHARACTER = rf"^(?:[\pL{_SIGNS}][.,!?]*|{_SPACER})$"
 # From a token's first letter or digit to its last.
 _CORE = re.compile(r"[^\W_](?:.*[^\W_])?")
 _MIN_SPELLED_OUT = 3
@@ -135,24 +157,29 @@ class Decoder:
 
 
 def lattice(token: str) -> Iterator[list[Reading]]:
-    """The readings of each character of a token that has letters, and of the gap after it."""
+    """The readings of each character or drawing of a token with letters, and of the gap after."""
     core = _CORE.search(token)
     spelled = {i for found in _SPELLED_OUT.finditer(token) for i in range(*found.span())}
-    for i, character in enumerate(token):
+    stands_for = _STANDS_FOR_IN_MIXED_SCRIPTS if _MIXED_SCRIPTS.search(token) else _STANDS_FOR
+    for found in _GLYPH.finditer(token):
+        i, glyph = found.start(), found[0]
         inside = core.start() <= i < core.end()
-        tripled = 3 * character in token[max(i - 2, 0) : i + 3]
-        symbol = symbol_of(character)
-        letters = LOOKALIKES.get(character, "")
+        tripled = 3 * glyph in token[max(i - 2, 0) : i + 3]
+        symbol = symbol_of(glyph[0])
+        letters = stands_for.get(glyph, "")
         splits_word = letters and inside and symbol == GAP
-        readings = [(character, symbol, _INNER_SIGN_COST if splits_word else 0)]
+        readings = [(glyph, symbol, _INNER_SIGN_COST if splits_word else 0)]
         # Beside a word, a trail of one sign is emphasis.
         if letters and (inside or not tripled):
             cost = _LOOKALIKE_COST if inside else _EDGE_LOOKALIKE_COST
             readings += [(letter, symbol_of(letter), cost) for letter in letters]
-        if character in SPACERS and (i in spelled or not character.isprintable()):
+        is_spacer = len(glyph) == 1 and glyph in SPACERS
+        if is_spacer and (i in spelled or not glyph.isprintable()):
             readings.append(("", GAP, _SPACER_COST))
-        elif inside and i and token[i - 1] == character:
+        elif inside and i and token[i - 1] == glyph:
             readings.append(("", GAP, _REPEAT_COST if tripled else _DOUBLING_COST))
+        elif inside and is_spacer:
+            readings.append(("", GAP, _LONE_SPACER_COST))
         yield readings
     yield [(" ", GAP, 0)]
 
