@@ -2,29 +2,23 @@
 
 A tag's scores are first reduced to a histogram. Nearly all histograms are short, and each of
 those is fitted from start to end by one expression on one row. Longer ones stay spread over the
-cluster and go through the same passes as any other k-means fit.
+cluster and advance together, pass by pass, with their centres in a table. Nothing is collected.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtiers.clustering.kmeans import Fit, fit_many
-from threadtiers.clustering.points import WeightedPoints
-from threadtiers.functions.literals import constant, look_up
 from threadtiers.operators.features import weigh_points
-from threadtiers.plans.lineage import checkpointed
+from threadtiers.plans.lineage import checkpointed, spooled
 from threadtiers.plans.ordering import weighted_medians
-from threadtiers.plans.skew import lookup_join
+from threadtiers.plans.skew import Probe, lookup_join
 from threadtiers.settings import StopRule
 
 # The most distinct scores that are gathered into one row.
 MAX_SCORES_PER_ROW = 20_000
 
-_LONG_TAGS_PER_FIT = 256
+# A `fit` that has not yet left the centres `start`.
+_UNSTARTED = "struct(start AS centres, start AS before, 0 AS rounds)"
 
 # The centre of `fit` that is nearest to `score`.
 _NEAREST = """
@@ -59,50 +53,70 @@ def kmeans_per_tag(
     histogram = checkpointed(weigh_points(tagged, ["tag", "y"]))
     long_tags = histogram.groupBy("tag").count().where(F.col("count") > max_scores).select("tag")
     if long_tags.isEmpty():
-        return _fit_in_rows(histogram, stop)
+        return _clusters(_fit_in_rows(histogram, stop))
 
-    short = lookup_join(histogram, long_tags, "tag", "left_anti")
-    starts = weighted_medians(lookup_join(histogram, long_tags, "tag", "left_semi"), ["tag"], "y")
-    groups = batched(starts.toLocalIterator(), _LONG_TAGS_PER_FIT)
-    long_fits = (_fit_in_passes(histogram, group, stop) for group in groups)
-    return reduce(DataFrame.unionByName, long_fits, _fit_in_rows(short, stop))
+    probe = Probe(histogram, "tag")
+    short, long = (
+        lookup_join(histogram, long_tags, "tag", how, probe) for how in ("left_anti", "left_semi")
+    )
+    return _clusters(_fit_in_rows(short, stop).unionByName(_fit_in_passes(long, stop)))
 
 
 def _fit_in_rows(histogram: DataFrame, stop: StopRule) -> DataFrame:
+    """Each ``score`` of a ``tag`` beside the tag's finished ``fit``."""
     median = F.percentile("y", 0.5, F.col("weight")).cast("bigint")
     tags = histogram.groupBy("tag").agg(
         F.collect_list(F.struct("y", "weight")).alias("scores"),
         F.array(F.min("y"), median, F.max("y")).alias("start"),
     )
-    has_stopped = f"fit.rounds < n - 1 OR (n > 1 AND {_SHIFT} < double('{stop.tol}'))"
+    has_stopped = f"fit.rounds < n - 1 OR {_has_converged(stop)}"
     fit = f"""aggregate(
         sequence(1, {max(stop.max_iter, 1)}),
-        struct(start AS centres, start AS before, 0 AS rounds),
+        {_UNSTARTED},
         (fit, n) -> if(
             {has_stopped}, fit, struct({_MOVED} AS centres, fit.centres AS before, n AS rounds)
         )
     )"""
-    return (
-        tags.selectExpr("tag", "scores", f"{fit} AS fit")
-        .selectExpr("tag", "fit", "explode(scores) AS score")
-        .groupBy(
-            "tag",
-            F.expr(f"bigint({_NEAREST}) AS cluster_id"),
-            F.expr(f"fit.centres[{_NEAREST}] AS centre"),
-        )
-        .agg(F.sum("score.weight").alias("size"), F.max("fit.rounds").alias("rounds"))
-    )
+    fits = tags.selectExpr("tag", "scores", f"{fit} AS fit")
+    return fits.selectExpr("tag", "fit", "explode(scores) AS score")
+
+
+def _fit_in_passes(histogram: DataFrame, stop: StopRule) -> DataFrame:
+    """What :func:`_fit_in_rows` gives, by one join and aggregate per iteration for all tags."""
+    histogram = spooled(histogram, "long-tags")
+    scores = histogram.select("tag", F.struct("y", "weight").alias("score"))
+    probe = Probe(scores, "tag")
+    start = F.array("lowest", "median", "highest").alias("start")
+    starts = weighted_medians(histogram, ["tag"], "y").select("tag", start)
+    fits = spooled(starts.selectExpr("tag", f"{_UNSTARTED} AS fit"), "tag-fits")
+    converged = F.expr(_has_converged(stop))
+    for _ in range(max(stop.max_iter, 1)):
+        if (running := fits.where(~converged)).isEmpty():
+            break
+        advanced = _advanced(lookup_join(scores, running, "tag", probe=probe))
+        fits = spooled(fits.where(converged).union(advanced), "tag-fits")
+    return lookup_join(scores, fits, "tag", probe=probe)
+
+
+def _advanced(scores: DataFrame) -> DataFrame:
+    """The ``fit`` of each ``tag`` after one more iteration over the rows of its ``score``."""
+
+    def mean(number: int) -> str:
+        weight = f"if({_NEAREST} = {number}, score.weight, NULL)"
+        return f"sum({weight} * score.y) DIV sum({weight})"
+
+    means = F.array(*(F.expr(mean(number)) for number in range(3))).alias("means")
+    moved = "zip_with(means, fit.centres, (mean, centre) -> coalesce(mean, centre))"
+    fit = f"struct({moved} AS centres, fit.centres AS before, fit.rounds + 1 AS rounds)"
+    return scores.groupBy("tag", "fit").agg(means).selectExpr("tag", f"{fit} AS fit")
+
+
+def _has_converged(stop: StopRule) -> str:
+    return f"(fit.rounds > 0 AND {_SHIFT} < double('{stop.tol}'))"
 
 
-def _fit_in_passes(histogram: DataFrame, starts: Sequence[Row], stop: StopRule) -> DataFrame:
-    numbers = {start.tag: number for number, start in enumerate(starts)}
-    numbered = histogram.withColumn("fit", look_up(numbers, F.col("tag"), "string", "int"))
-    points = WeightedPoints.hold(numbered.where(F.col("fit").isNotNull()), ["y"])
-    seeds = ({0: (s.lowest,), 1: (s.median,), 2: (s.highest,)} for s in starts)
-    fits = fit_many(points, "fit", [Fit(centres, stop) for centres in seeds])
-    rounds = constant([fit.iterations for fit in fits], "array<int>")[F.col("fit")]
-    return (
-        points.assign_by("fit", [fit.centres for fit in fits])
-        .groupBy("tag", "cluster_id", F.col("centre")[0].alias("centre"))
-        .agg(F.sum("weight").alias("size"), F.max(rounds).alias("rounds"))
+def _clusters(scores: DataFrame) -> DataFrame:
+    cluster = F.expr(f"bigint({_NEAREST}) AS cluster_id")
+    return scores.groupBy("tag", cluster, F.expr(f"fit.centres[{_NEAREST}] AS centre")).agg(
+        F.sum("score.weight").alias("size"), F.max("fit.rounds").alias("rounds")
     )
