@@ -1,12 +1,17 @@
 """Content-defined chunks, and the passages that they find."""
 
+import random
+
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCUMENTS, documents_of, prose, with_clashing_columns
 from tests.support import in_order, rows
 from threadtiers.llm.substring_dedup import (
     GEAR,
     GEAR_SHIFT,
+    Chunking,
     cut_points,
     dedup_substrings,
     digest_chunks,
@@ -23,7 +28,7 @@ def test_the_gear_hash_is_the_rolling_one():
 
 def test_an_insertion_disturbs_only_the_chunks_around_it():
     def chunks(text):
-        cuts = cut_points(text.encode(), 16)
+        cuts = cut_points(text.encode(), Chunking().max_chunk)
         return [text.encode()[start:end].decode() for start, end in zip(cuts, cuts[1:])]
 
     text = prose(2_000, 2)
@@ -32,6 +37,25 @@ def test_an_insertion_disturbs_only_the_chunks_around_it():
     assert len(set(before) - set(after)) <= 3
 
 
+@given(st.text("ab é漢😀", max_size=200), st.integers(4, 40))
+def test_no_chunk_outgrows_the_window_or_splits_a_character(text, max_chunk):
+    cuts = cut_points(text.encode(), max_chunk)
+    assert np.diff(cuts).max() <= max_chunk
+    assert "".join(text.encode()[start:end].decode() for start, end in zip(cuts, cuts[1:])) == text
+
+
+def test_every_passage_of_the_sure_length_is_found_in_any_surroundings(spark):
+    draw = random.Random(0)
+    passages = [prose(80, n).encode("ascii", "ignore").decode() for n in range(1_000)]
+    passages += [draw.randbytes(200).hex() for _ in range(1_000)]
+    texts = [
+        draw.randbytes(n % 40).hex() + passage[: Chunking().sure_bytes] + prose(n % 30, 5_000 + n)
+        for n, passage in enumerate(passages + passages[::-1])
+    ]
+    found = dedup_substrings(documents_of(spark, enumerate(texts))).where("removed_chars > 0")
+    assert rows(found, "doc_id") == [(n,) for n in range(2_000, 4_000)]
+
+
 def test_planted_passages_go_from_all_but_their_first_document(spark, no_broadcast):
     passages = [prose(51, n) for n in range(200)]
     texts = [

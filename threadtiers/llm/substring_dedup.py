@@ -1,8 +1,9 @@
 """Removing long repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes of a text, which is cut wherever the hash is the lowest
-nearby. A cut depends only on the few dozen bytes around it, so a passage is cut alike wherever it
-stands, and an insertion disturbs only the chunks that it touches.
+A gear hash rolls over the bytes of a text, and every window of ``max_chunk`` bytes is cut where its
+hash is lowest. A cut depends only on the bytes around it, so a passage is cut alike wherever it
+stands, and an insertion disturbs only the chunks near it. As no chunk outgrows the window, a repeat
+of a certain length is sure to be found.
 
 Chunks are short, to follow a passage closely to its ends. But in a large corpus every short phrase
 occurs twice, so a chunk's digest also covers as many following chunks as make up ``min_bytes``.
@@ -36,6 +37,7 @@ GEAR = (mixed(mixed(np.arange(1, 257, dtype=np.uint64))) >> 32).astype(np.uint32
 # Each step shifts the 32-bit hash by this much, so that it forgets a byte after 16 steps.
 GEAR_SHIFT = 2
 
+_LONGEST_CHARACTER = 4
 _NO_CUT = np.uint32(2**32 - 1)
 # Cuts within a word rank after all cuts between words.
 _RANK_AFTER = np.array([0 if byte in WHITE_SPACE else 1 << 31 for byte in range(256)], np.uint32)
@@ -45,24 +47,30 @@ _FIRST_ID = -(2**63)
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cuts lie about twice ``radius`` bytes apart; in periodic text, a period apart."""
+    """Chunks have half of ``max_chunk`` bytes on average; in periodic text, a period."""
 
-    radius: int = 16
+    max_chunk: int = 56
     min_bytes: int = 160
 
     def __post_init__(self):
-        if min(self.radius, self.min_bytes) < 1:
-            raise ValueError("radius and min_bytes must be positive")
+        if self.max_chunk < _LONGEST_CHARACTER or self.min_bytes < 1:
+            raise ValueError("max_chunk must hold any character, and min_bytes must be positive")
+
+    @property
+    def sure_bytes(self) -> int:
+        """The length from which a passage gives equal digests in whatever text it stands."""
+        return 32 // GEAR_SHIFT + 2 * self.max_chunk + self.min_bytes
 
 
 def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of ``docs``, with the passages that occurred earlier cut out of its ``text``.
 
     Earlier means under a lower ``doc_id``, null first, or further up in the same text. A passage is
-    removed from its first cut to its last if those are ``min_bytes`` apart; with the defaults that
-    holds for passages of 50 words, and a few words stay at either end. Cuts fall between words
-    where there are any, and never within a character. ``removed_spans`` has the ``start`` and
-    ``end`` of each passage in code points of the old text, and ``removed_chars`` their sum.
+    removed from its first cut to its last if those are ``min_bytes`` apart, so a few words stay at
+    either end. With the defaults that is certain from 288 bytes, about 50 words, and likely from
+    240. Cuts fall between words where there are any, and never within a character.
+    ``removed_spans`` has the ``start`` and ``end`` of each passage in code points of the old text,
+    and ``removed_chars`` their sum.
     ``has_repeats`` marks every row that takes part in a repeat, the first occurrence included.
 
     A null text becomes empty. Texts shorter than ``min_bytes`` never change. Rows that share an id
@@ -110,23 +118,31 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_points(text: bytes, radius: int) -> np.ndarray:
+def cut_points(text: bytes, max_chunk: int) -> np.ndarray:
     """The byte offsets at which a UTF-8 text is cut, its start and end included."""
+    if len(text) <= max_chunk:
+        return np.array([0, len(text)])
     data = np.frombuffer(text, np.uint8)
     ranks = gear_hashes(data[:-1]) >> 1 | _RANK_AFTER.take(data[:-1])
     ranks[_continues_character(data[1:])] = _NO_CUT
-    margin = np.full(radius, _NO_CUT)
-    lowest, reach = np.concatenate([margin, ranks, margin]), 1
-    while reach < radius:
-        step = min(reach, radius - reach)
-        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    nearby = np.minimum(lowest[: len(ranks)], lowest[radius + 1 :])
-    inner = np.flatnonzero((ranks <= nearby) & (ranks != _NO_CUT)) + 1
+    margin = np.zeros(max_chunk - 1, np.uint32)
+    lowest = np.concatenate([margin, _sliding(np.minimum, ranks, max_chunk), margin])
+    # A rank is the lowest of some window if it is the highest of its windows' lowest.
+    inner = np.flatnonzero(ranks == _sliding(np.maximum, lowest, max_chunk)) + 1
     return np.concatenate([[0], inner, [len(text)]])
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The extreme of every ``width`` values in a row, by doubling the reach."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values
+
+
 def _chunks_of(text: bytes, chunking: Chunking) -> Iterable[np.ndarray]:
-    cuts = cut_points(text, chunking.radius)
+    cuts = cut_points(text, chunking.max_chunk)
     starts = cuts[cuts <= len(text) - chunking.min_bytes]
     ends = cuts[cuts.searchsorted(starts + chunking.min_bytes)]
     if len(ends) and ends[-1] < len(text):
