@@ -57,6 +57,26 @@ def test_long_conversations_and_crowded_turns_come_in_parts_that_lose_nothing(sp
     assert max(map(len, tied)) < 150
 
 
+def test_copies_beyond_the_part_size_do_not_split_a_dialogue(spark):
+    records = [(1, 0, "system", "Be brief."), (1, 1, "user", "Why?"), (1, 2, "assistant", "So.")]
+    plain = sorted(rotate_perspectives(turns_of(spark, records)).collect())
+    copied = rotate_perspectives(turns_of(spark, records + [records[1]] * 2_000))
+    assert sorted(copied.collect()) == plain
+
+
+def test_every_part_has_all_parties_and_the_system_messages_so_far(spark, no_broadcast):
+    speakers = ["system", "Ada", "Cy", "Ada", "system", "Bo", "Ada", "Bo"]
+    turns = turns_of(spark, [(None, n, speaker, str(n)) for n, speaker in enumerate(speakers)])
+    found = rotate_perspectives(turns, part_size=3).collect()
+    parts = [[0, 1, 2], [0, 3, 4, 5], [0, 4, 6, 7]]
+    assert sorted((r.part, r.perspective, [m.turn for m in r.messages]) for r in found) == [
+        (n, party, part) for n, part in enumerate(parts) for party in ("Ada", "Bo", "Cy")
+    ]
+    for row in found:
+        own = [f"{n}<|im_end|>" for n in parts[row.part] if speakers[n] == row.perspective]
+        assert (learned(row), row.n_participants) == (own, 3)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     records = [
         *[(1, 0, "a", "z")] * 2,

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from threadtiers.llm.corpus import once, whole_text
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.ordering import running_totals
-from threadtiers.plans.skew import bounded_join
+from threadtiers.plans.skew import Probe, bounded_join, lookup_join
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
 _LAST_TURN = 2**63 - 1
+_MESSAGE = ("order", "speaker", "content", "turn")
 
 
 @dataclass(frozen=True)
@@ -57,14 +58,15 @@ def rotate_perspectives(
       the end left out. A span is the content and the end marker of one of the party's messages;
     - ``n_messages``, ``n_participants`` and ``n_loss_chars``.
 
-    So that no conversation is gathered whole, one of more than ``part_size`` rows comes in
-    consecutive parts of about that many, each rendered for those who speak in it.
+    So that no conversation is gathered whole, one of more than ``part_size`` distinct messages
+    comes in consecutive parts of about that many. Each part also has all system messages up to its
+    last turn, and is rendered for every party of the conversation; one who is silent in it has no
+    spans there.
 
-    The speaker ``system`` keeps that role and is no party; a part with no other speaker gives one
-    row with a null perspective and no spans. A null or blank speaker is ``unknown``, and a null
-    text is empty. Null turns come last, tied turns are ordered by speaker and text, and copies of
-    a row count once. The rows with a null ``conv_id`` form one conversation. Other columns are
-    ignored.
+    The speaker ``system`` keeps that role and is no party; a conversation with no other speaker
+    has a null perspective and no spans. A null or blank speaker is ``unknown``, and a null text is
+    empty. Null turns come last, tied turns are ordered by speaker and text, and copies of a row
+    count once. The rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
     if part_size < 1:
         raise ValueError("part_size must be positive")
@@ -72,18 +74,20 @@ def rotate_perspectives(
     name = F.when(name == "", UNKNOWN_SPEAKER).otherwise(template.defused(name))
     turn = F.col("turn").cast("bigint")
     messages = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        F.struct("conv_id").cast(turns.select("conv_id").schema.toNullable()).alias("conversation"),
         F.coalesce(turn, F.lit(_LAST_TURN)).alias("order"),
         name.alias("speaker"),
         template.defused(whole_text()).alias("content"),
         turn.alias("turn"),
     )
-    said = F.sort_array(F.collect_set(F.struct("order", "speaker", "content", "turn")))
+    later = _later_turns(messages, part_size)
+    parts = (
+        _with_parts(messages, later, part_size)
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_set(F.struct(*_MESSAGE))).alias("said"))
+    )
     dialogues = (
-        _with_parts(messages, part_size)
-        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "part")
-        .agg(said.alias("said"))
-        .withColumn("parties", F.array_remove(F.array_distinct("said.speaker"), SYSTEM))
+        _with_context(parts, messages, later)
         .withColumn("perspective", F.explode_outer("parties"))
         .withColumn("messages", once(F.transform("said", _recast)))
         .withColumn("loss_spans", once(_loss_spans(F.col("messages"), template)))
@@ -93,7 +97,7 @@ def rotate_perspectives(
         return F.concat(template.header(message), template.body(message), F.lit("\n"))
 
     return dialogues.select(
-        "conv_id",
+        F.col("conversation.conv_id").alias("conv_id"),
         "part",
         "perspective",
         "messages",
@@ -107,21 +111,55 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(messages: DataFrame, part_size: int) -> DataFrame:
+def _later_turns(messages: DataFrame, part_size: int) -> DataFrame:
+    """The turns that reach beyond a first part, with running counts of distinct messages."""
+    # Counting hashes keeps the texts out of the shuffle; a collision could only enlarge a part.
+    weight = F.count_distinct(F.xxhash64(*_MESSAGE))
+    histogram = messages.groupBy("conversation", "order").agg(weight.alias("weight"))
+    ranks = running_totals(histogram, ["conversation"], "order")
+    later = ranks.where(F.col("weight_so_far") > part_size).drop("weight_in_all")
+    return spooled(later, "later-turns")
+
+
+def _with_parts(messages: DataFrame, later: DataFrame, part_size: int) -> DataFrame:
     """Number the ``part`` of each message, from running counts of its conversation's turns.
 
-    The messages of one turn take their ranks by hash, so even a turn with very many is split.
+    The messages of one turn take their ranks by hash, so even a turn with very many is split,
+    and copies stay together.
     """
     key = ["conversation", "order"]
-    histogram = messages.groupBy(*key).agg(F.count("*").alias("weight"))
-    ranks = running_totals(histogram, ["conversation"], "order")
-    later = ranks.where(F.col("weight_so_far") > part_size).drop("weight_in_all")
-    later = spooled(later, "later-turns")
     rank = F.col("weight_so_far") - 1 - F.pmod(F.xxhash64("speaker", "content"), F.col("weight"))
     part = F.coalesce(F.floor(rank / part_size), F.lit(0))
     return bounded_join(messages, later, key, later.count(), "left").withColumn("part", part)
 
 
+def _with_context(parts: DataFrame, messages: DataFrame, later: DataFrame) -> DataFrame:
+    """Give each part the ``parties`` of its whole conversation, and the system messages so far.
+
+    A conversation without ``later`` turns is one part, which has both already.
+    """
+    key, probe = "conversation", Probe(messages, "conversation")
+    split = later.select(key).distinct()
+    prompt = F.when(F.col("speaker") == SYSTEM, F.struct(*_MESSAGE))
+    context = (
+        bounded_join(messages, split, key, later.count(), "left_semi", probe)
+        .groupBy(key)
+        .agg(F.collect_set("speaker").alias("speakers"), F.collect_set(prompt).alias("prompts"))
+    )
+    last_turn = F.element_at("said", -1)["order"]
+    prompted = F.concat(
+        F.filter("prompts", lambda message: message["order"] <= last_turn),
+        F.filter("said", lambda message: message["speaker"] != SYSTEM),
+    )
+    speakers = F.coalesce("speakers", F.array_distinct("said.speaker"))
+    return lookup_join(parts, spooled(context, "chat-context"), key, "left", probe).select(
+        key,
+        "part",
+        F.array_remove(speakers, SYSTEM).alias("parties"),
+        F.coalesce(F.sort_array(prompted), "said").alias("said"),
+    )
+
+
 def _recast(message: Column) -> Column:
     """A message as the party in ``perspective`` sees it."""
     own = message["speaker"].eqNullSafe(F.col("perspective"))
