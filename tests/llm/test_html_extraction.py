@@ -96,6 +96,31 @@ def test_furniture_does_not_stand_in_for_a_tiny_or_missing_article(furniture):
     assert main_text(f"{furniture}<div><p>Yes.</p></div>") == "Yes."
 
 
+@pytest.mark.parametrize("headline", ["", HEADLINE])
+@pytest.mark.parametrize(
+    "teaser",
+    [
+        "<article><p>Teaser.</p></article>",
+        "<main><p>Teaser.</p></main>",
+        "<article><h1>Next</h1><p>Teaser.</p></article>",
+        f"<article>{ASIDE}</article>",
+    ],
+    ids=["article", "main", "with a headline", "dense"],
+)
+def test_a_teaser_in_a_landmark_does_not_displace_the_text(headline, teaser):
+    long = prose(2_000, 6)
+    story, teaser = f"<div>{headline}<p>{long}</p></div>", f"<div>{teaser}</div>"
+    for page in (story + teaser, teaser + story):
+        found = main_text(page).split("\n")
+        assert found == [BLOCKS[0], long] if headline else long in found
+
+
+def test_a_landmark_with_the_dense_text_is_preferred_to_the_name_of_the_site():
+    for between in ("", f"<ul>{LINKS}</ul>"):
+        page = f"<div><h1>Site</h1></div>{between}<article>{BODY}</article><p>© Nobody</p>"
+        assert main_text(page).split("\n") == BLOCKS[1:]
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p><b>Fish &amp;\n\t chi<i>ps</i>&#33; &lt;b&gt;<br>"
     page += "<p> See <a href='/'>this</a> too </div>"

@@ -24,6 +24,8 @@ from threadtiers.llm.html_marks import Mark
 # The content region holds this share of the dense lines' text, or the second one with the headline.
 _REGION_SHARE = 0.8
 _HEADLINED_SHARE = 0.4
+# An article or a main without the headline needs this share of that text to be preferred.
+_LANDMARK_SHARE = 1 / 3
 # A sparse line with more than this share of its text in links is a list of links.
 _MAX_LINK_SHARE = 0.8
 # Less text than this beside a headline may be the tagline of a site.
@@ -60,7 +62,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines = read_lines(html)
     harmless = {None, *_wrappers(lines)}
     furniture = np.array([line.mark not in harmless for line in lines], bool)
-    chars = _content_chars(lines, furniture)
+    chars = np.array([line.unlinked_chars for line in lines], np.int64) * ~furniture
     if not chars.any():
         return ""
     ratios = smoothed(chars / np.maximum([line.tags for line in lines], 1), sigma)
@@ -115,48 +117,76 @@ def _wrappers(lines: Sequence[Line]) -> list[Mark]:
     return list(best.outward()) if chars[best] > chars[None] else []
 
 
-def _content_chars(lines: Sequence[Line], furniture: np.ndarray) -> np.ndarray:
-    """The characters of each line that count as text: none in links or furniture.
-
-    On a page with landmarks only those count, and only the ones with a headline if any has one.
-    """
-    chars = np.array([line.unlinked_chars for line in lines], np.int64) * ~furniture
-    marked = [line for line, n in zip(lines, chars) if n and line.region.landmark]
-    marked = [line for line in marked if line.is_headline] or marked
-    within = np.full(len(lines), not marked)
-    for landmark in {line.region.landmark for line in marked}:
-        within[landmark.lines] = True
-    return chars * within
-
-
 def _content_region(lines: Sequence[Line], chars: np.ndarray, dense: np.ndarray) -> slice:
     """The lines of the smallest container with enough dense text, or of the landmark around it."""
-    before = offsets_of(chars * dense) / (chars @ dense)
-
-    def share(region: Region) -> float:
-        first, end, _ = region.lines.indices(len(lines))
-        return before[end] - before[first]
-
-    headlines = (n for n, line in enumerate(lines) if line.is_headline and chars[n])
-    anchor = next((n for n in headlines if not _names_site(lines, chars, n)), None)
-    if anchor is not None:
+    anchor, landmarks = _hints(lines, chars, dense)
+    if landmarks:
+        chars = chars * _within(landmarks, len(lines))
+    weights = chars * dense if chars @ dense else chars
+    before = offsets_of(weights) / weights.sum()
+    if anchor is not None and chars[anchor]:
         own = before[anchor + 1] - before[anchor]
         enough = min(own + _HEADLINED_SHARE * (1 - own), 1)
     else:
         anchor, enough = np.searchsorted(before, 0.5) - 1, _REGION_SHARE
-    region = next(region for region in lines[anchor].region.outward() if share(region) >= enough)
+    regions = lines[anchor].region.outward()
+    region = next(region for region in regions if _held(region, before) >= enough)
     return (region.landmark or region).lines
 
 
-def _names_site(lines: Sequence[Line], chars: np.ndarray, headline: int) -> bool:
-    """Whether just a tagline parts a headline from another one, or from a menu and a heading."""
+def _hints(
+    lines: Sequence[Line], chars: np.ndarray, dense: np.ndarray
+) -> tuple[int | None, set[Region]]:
+    """The line of the page's headline, and the landmarks to prefer to the text beside them.
+
+    Landmarks are preferred if one has the headline and is no teaser, or if one has a real share of
+    the dense text and no headline stands over a text outside them.
+    """
+    text, dense_text = offsets_of(chars), offsets_of(chars * dense)
+    landmark_of = [line.region.landmark if n else None for line, n in zip(lines, chars)]
+    landmarks = set(landmark_of) - {None}
+    major = {at for at in landmarks if _held(at, dense_text) >= _LANDMARK_SHARE * dense_text[-1]}
+    has_text_outside = (chars * dense) @ ~_within(landmarks, len(lines)) >= _TAGLINE_CHARS
+    teasers = set()
+    if major or has_text_outside:
+        teasers = {at for at in landmarks - major if _held(at, text) < _TAGLINE_CHARS}
+
+    headlines = [n for n, line in enumerate(lines) if line.is_headline and chars[n]]
+    headlines = [n for n in headlines if not _names_site(lines, chars, n, major)]
+    anchor = min(headlines, key=lambda n: landmark_of[n] in teasers, default=None)
+    if anchor is not None and landmark_of[anchor] in landmarks - teasers:
+        return anchor, {landmark_of[n] for n in headlines} - {None}
+    is_rivalled = anchor is not None and has_text_outside
+    return anchor, landmarks if major and not is_rivalled else set()
+
+
+def _held(region: Region, before: np.ndarray) -> float:
+    """How much of an amount lies in a region, given how much lies ``before`` each line."""
+    first, end, _ = region.lines.indices(len(before) - 1)
+    return before[end] - before[first]
+
+
+def _within(regions: set[Region], n_lines: int) -> np.ndarray:
+    within = np.zeros(n_lines, bool)
+    for region in regions:
+        within[region.lines] = True
+    return within
+
+
+def _names_site(
+    lines: Sequence[Line], chars: np.ndarray, headline: int, major: set[Region]
+) -> bool:
+    """Whether just a tagline parts a headline from another one, or from a menu and a story.
+
+    A story begins with a heading or with one of the ``major`` landmarks.
+    """
     if lines[headline].region.landmark:
         return False
     tagline, has_menu = 0, False
     for n in range(headline + 1, len(lines)):
         if not chars[n] or _is_link_list(lines[n]):
             has_menu = True
-        elif lines[n].is_heading:
+        elif lines[n].is_heading or (has_menu and lines[n].region.landmark in major):
             return has_menu or lines[n].is_headline
         elif (tagline := tagline + chars[n]) >= _TAGLINE_CHARS:
             break
