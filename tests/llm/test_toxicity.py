@@ -15,7 +15,7 @@ from tests.llm.support import (
 )
 from tests.support import in_order, rows
 from threadtiers.llm import queries
-from threadtiers.llm.character_model import ngrams_of
+from threadtiers.llm.character_model import fit_character_model, ngrams_of
 from threadtiers.llm.deobfuscation import Decoder, lattice, restore_texts
 from threadtiers.llm.toxicity import fit_toxicity_model, score_toxicity
 from threadtiers.plans.bounded import local_frame
@@ -73,6 +73,15 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert [text for _, text in rows(restored)] == [*DISGUISES.values(), *plain]
 
 
+def test_words_stretched_on_letters_outside_ascii_are_restored(spark):
+    # Made-up insults, stretched for the test.
+    stretched = {"rééééeuxment": "réeuxment", "BLÖÖÖÖDIG": "blödig", "toññño!": "toño!"}
+    texts = [text_with(stretched.values(), n) for n in range(50)]
+    characters = fit_character_model(documents_of(spark, enumerate(texts)))
+    restored = restore_texts(documents_of(spark, enumerate(["", "😀 漢字", *stretched])), characters)
+    assert [text for _, text in rows(restored)] == ["", "😀 漢字", *stretched.values()]
+
+
 @pytest.mark.parametrize("token", ["1d10t", "b a c 3", "g*uu!", "l1l1ss", "l()s.3r", "t..o..a"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     paths = {"": 0.0}

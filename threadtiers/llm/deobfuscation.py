@@ -8,7 +8,6 @@ the disguise plus the cost of the restored characters under the language model i
 import math
 import re
 from collections.abc import Iterator
-from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,7 @@ from threadtiers.llm.character_model import (
     symbol_of,
 )
 from threadtiers.llm.corpus import document_id, whole_text
+from threadtiers.llm.words import joined
 
 # The letters that digits and signs commonly stand for.
 LOOKALIKES = {
@@ -65,10 +65,9 @@ _GLYPH = re.compile(f"{_DRAWING}|.", re.DOTALL)
 _MIXED_SCRIPTS = re.compile("[a-z]{0}|{0}[a-z]".format(f"[{''.join(HOMOGLYPHS)}]"))
 _STANDS_FOR = LOOKALIKES | DRAWINGS
 _STANDS_FOR_IN_MIXED_SCRIPTS = _STANDS_FOR | HOMOGLYPHS
-# A token without any of these has a lattice of one path.
+# A token with none of these and no doubled character has a lattice of one path.
 _AMBIGUOUS = "|".join(
-    [f"[{_SIGNS}]", f".{_SPACER}.", _DRAWING, _MIXED_SCRIPTS.pattern]
-    + [2 * letter for letter in ascii_lowercase]
+    [f"[{_SIGNS}]", f".{_SPACER}.", f"[{SPACERS[-3:]}]", _DRAWING, _MIXED_SCRIPTS.pattern]
 )
 _LONE_CHARACTER = rf"^(?:[\pL{_SIGNS}][.,!?]*|{_SPACER})$"
 # From a token's first letter or digit to its last.
@@ -120,6 +119,7 @@ class Decoder:
         tokens = Tokens(coded.dictionary, coded.indices.to_numpy(), text, len(texts))
         tokens = _with_spelled_words(tokens)
         ambiguous = pc.match_substring_regex(tokens.distinct, _AMBIGUOUS)
+        ambiguous = pc.or_(ambiguous, _has_doubling(tokens.distinct))
         restored = [self._recall(token) for token in tokens.distinct.filter(ambiguous).to_pylist()]
         distinct = pc.replace_with_mask(tokens.distinct, ambiguous, pa.array(restored, pa.string()))
         return tokens._replace(distinct=distinct)
@@ -184,6 +184,14 @@ def lattice(token: str) -> Iterator[list[Reading]]:
     yield [(" ", GAP, 0)]
 
 
+def _has_doubling(tokens: pa.Array) -> pa.Array:
+    """Whether each token has a character twice in a row, which Arrow's patterns cannot ask."""
+    points = np.frombuffer(joined(tokens)[0].decode().encode("utf-32-le"), "<u4")
+    doubled = np.flatnonzero((points[:-1] == points[1:]) & (points[1:] != ord(" ")))
+    ends = np.cumsum(pc.utf8_length(tokens).to_numpy() + 1)
+    return pa.array(np.bincount(ends.searchsorted(doubled, "right"), minlength=len(tokens)) > 0)
+
+
 def _with_spelled_words(tokens: Tokens) -> Tokens:
     """Make one token of each run of lone characters."""
     distinct, codes, text, n_texts = tokens
