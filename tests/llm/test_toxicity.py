@@ -107,6 +107,14 @@ def test_disguised_insults_score_as_plain_ones_do(spark, model):
     assert min(scores[0::3]) >= 0.7 and max(scores[2::3]) < 0.1
 
 
+def test_a_toxic_paragraph_does_not_fade_in_a_long_text(spark, model):
+    clean, paragraph = word_list(20_000, 700), text_with(INSULTS[:3], 701)
+    texts = [" ".join([*clean[:at], paragraph, *clean[at:]]) for at in (0, 9_970, 20_000)]
+    docs = documents_of(spark, enumerate([*texts, " ".join(clean)]))
+    *toxic, harmless = (score for _, score in rows(score_toxicity(docs, model)))
+    assert min(toxic) >= 0.7 and harmless < 0.1
+
+
 def test_held_out_labels_are_predicted(spark, medium_folder):
     labels = dict(corpus_rows(medium_folder, "SELECT doc_id, toxic FROM labels"))
     scored = queries.toxicity_scores(spark, medium_folder).collect()

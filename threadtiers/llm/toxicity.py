@@ -9,6 +9,7 @@ step, and before scoring.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from threadtiers.plans.skew import bounded_join
 _CUE_LENGTHS = (4, 5, 6, 32)
 # A harmless text may have a cue by chance once in this many words.
 _WORDS_PER_STRAY_CUE = 100
+# The length of a passage that is scored on its own, however long the text around it.
+_WINDOW_WORDS = 300
 # Larger batches share more tokens.
 _BATCH_BYTES = 4 << 20
 
@@ -57,6 +60,15 @@ class ToxicityModel:
     scorer: LogisticModel
 
 
+class _Hits(NamedTuple):
+    """Word ``place[i]`` of a batch, in ``text[i]``, has ``cue[i]``. Places are ascending."""
+
+    place: np.ndarray
+    text: np.ndarray
+    cue: np.ndarray
+    text_lengths: np.ndarray
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
@@ -81,7 +93,10 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id``, and the ``score`` from 0 to 1 of its whole restored text.
+    """For each row: ``doc_id``, and the ``score`` from 0 to 1 of its restored text.
+
+    The whole text and its window with the most cues are scored, and the higher score counts, so a
+    toxic passage does not fade in a long text.
 
     A null or empty text scores as any text without cues does. Only the text enters the score, so
     repeated rows agree. Other columns are ignored.
@@ -90,8 +105,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     cues, scorer = model.cues, model.scorer
 
     def score(batch: pa.RecordBatch) -> Columns:
-        features = cue_features(decoder.value.tokens(batch["text"]), cues)
-        return {"doc_id": batch["doc_id"], "score": scorer.probabilities(features)}
+        hits = _cue_hits(decoder.value.tokens(batch["text"]), cues)
+        whole = scorer.probabilities(_shares(hits, len(cues)))
+        densest = scorer.probabilities(_shares(_densest_windows(hits), len(cues)))
+        return {"doc_id": batch["doc_id"], "score": np.maximum(whole, densest)}
 
     texts = docs.select(document_id(), whole_text())
     return map_batches(texts, score, "doc_id bigint, score double", _BATCH_BYTES)
@@ -102,19 +119,44 @@ def cue_features(tokens: Tokens, cues: pa.Array) -> SparseRows:
 
     So a few telling words count nearly as much as many, and one stray cue in a long text little.
     """
+    return _shares(_cue_hits(tokens, cues), len(cues))
+
+
+def _cue_hits(tokens: Tokens, cues: pa.Array) -> _Hits:
     words = _words_in(tokens)
-    rows, columns = [], []
+    places, columns = [], []
     for stems in _stems(words.distinct):
         cue = pc.index_in(stems, cues).fill_null(-1).to_numpy()[words.codes]
-        rows.append(words.text[cue >= 0])
+        places.append(np.flatnonzero(cue >= 0))
         columns.append(cue[cue >= 0])
-    found = SparseRows.counting(np.hstack(rows), np.hstack(columns), (tokens.n_texts, len(cues)))
-    lengths = np.bincount(words.text, minlength=tokens.n_texts)
-    evidence = np.bincount(found.rows, found.values, tokens.n_texts)
-    evidence = evidence + 1 + lengths / _WORDS_PER_STRAY_CUE
+    order = np.argsort(np.hstack(places))
+    place, cue = np.hstack(places)[order], np.hstack(columns)[order]
+    return _Hits(place, words.text[place], cue, np.bincount(words.text, minlength=tokens.n_texts))
+
+
+def _shares(hits: _Hits, n_cues: int) -> SparseRows:
+    n_texts = len(hits.text_lengths)
+    found = SparseRows.counting(hits.text, hits.cue, (n_texts, n_cues))
+    evidence = np.bincount(found.rows, found.values, n_texts)
+    evidence = evidence + 1 + hits.text_lengths / _WORDS_PER_STRAY_CUE
     return replace(found, values=found.values / evidence[found.rows])
 
 
+def _densest_windows(hits: _Hits) -> _Hits:
+    """Narrow each text to its window with the most hits.
+
+    Some such window begins at a hit, so trying those covers every window.
+    """
+    text_ends = hits.text.searchsorted(hits.text, "right")
+    ends = np.minimum(hits.place.searchsorted(hits.place + _WINDOW_WORDS), text_ends)
+    sizes = ends - np.arange(len(ends))
+    firsts = np.lexsort((-sizes, hits.text))[np.flatnonzero(np.diff(hits.text, prepend=-1))]
+    window, nth = runs(sizes[firsts])
+    kept = firsts[window] + nth
+    lengths = np.minimum(hits.text_lengths, _WINDOW_WORDS)
+    return _Hits(hits.place[kept], hits.text[kept], hits.cue[kept], lengths)
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
     targets = (
         labels.select(document_id(), F.col("toxic").cast("double"))
