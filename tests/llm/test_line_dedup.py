@@ -13,7 +13,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import in_order, plan_of, rows
-from threadtiers.llm import line_dedup
+from threadtiers.llm import line_dedup, queries
 from threadtiers.llm.line_dedup import dedup_lines
 from threadtiers.plans.lineage import spooled
 
@@ -27,8 +27,11 @@ def within(a, b, edits):
     return any(within(x, y, edits - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def brute_force(texts, max_edits, min_length):
+def brute_force(texts, max_edits, min_length, min_words=None):
     def repeats(line, other):
+        words = tuple(line.split()), tuple(other.split())
+        if min_words and min(map(len, words)) >= min_words and within(*words, 1):
+            return True
         long_enough = min(len(line), len(other)) >= min_length
         return line == other or (long_enough and within(line, other, max_edits))
 
@@ -59,6 +62,21 @@ def test_it_matches_brute_force(spark, no_broadcast, max_edits):
     assert rows(found, "doc_id", "text") == list(brute_force(texts, max_edits, 4))
 
 
+def test_the_query_also_removes_lines_one_word_apart(spark, tmp_path):
+    def reworded(words):
+        for _ in range(draw.randrange(3)):
+            at, new = draw.randint(0, len(words)), draw.choices(choices, k=draw.randrange(2))
+            words = words[:at] + new + words[at + draw.randrange(2) :]
+        return " ".join(words)
+
+    draw, choices = random.Random(0), ["or", "or", "or", "of", "ly", "é😀", "longer"]
+    stems = [draw.choices(choices, k=length) for length in (*range(5, 12), 20, 33, 64)]
+    texts = ["\n".join(reworded(draw.choice(stems)) for _ in range(6)) for _ in range(70)]
+    documents_of(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(queries.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text")
+    assert found == list(brute_force(texts, 1, 16, 8)) != list(brute_force(texts, 1, 16))
+
+
 def test_a_template_and_a_very_long_line_keep_their_earliest_natively(spark, monkeypatch):
     def checked(frame, purpose):
         assert not any(node in plan_of(frame) for node in PYTHON_NODES)

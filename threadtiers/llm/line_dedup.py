@@ -11,6 +11,8 @@ what all variants with gaps in those windows have in common: the text outside th
 two lines share are opened further, until the windows are single places and the keys are the
 variants themselves. That skips no variant that has a partner.
 
+The same join, over a line's words in place of its characters, finds the lines one word apart.
+
 Only built-in functions are used. Exact copies are collapsed first, by a partial aggregate.
 """
 
@@ -42,12 +44,51 @@ class _Gap(NamedTuple):
     cut: Column
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 16) -> DataFrame:
+class _Unit(NamedTuple):
+    """What an edit changes: how to ``split`` a line into such units, and count and slice those.
+
+    ``within`` says whether two stretches that lie between the same gaps are close enough.
+    """
+
+    name: str
+    split: Callable[[Column], Column]
+    size: Callable[[Column | str], Column]
+    slice: Callable[[Column | str, Column, Column], Column]
+    within: Callable[[Column, Column, int], Column]
+
+
+_CHARACTERS = _Unit(
+    "characters",
+    lambda line: line,
+    F.length,
+    F.substr,
+    lambda a, b, edits: F.levenshtein(a, b, edits) >= 0,
+)
+_WORDS = _Unit(
+    "words",
+    lambda line: F.split(line, "(?<=[^ \t])[ \t]"),
+    F.size,
+    F.slice,
+    lambda a, b, edits: F.greatest(F.size(a), F.size(b)) <= edits,
+)
+
+
+class _Bound(NamedTuple):
+    unit: _Unit
+    max_edits: int
+    min_length: int
+
+
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_length: int = 16, min_words: int | None = None
+) -> DataFrame:
     """Every row of ``docs``, with the lines that repeat an earlier line taken out of its ``text``.
 
     Lines are ordered by ``doc_id``, null first, and then by their place in the text. A line goes if
     an earlier one, kept or not, is equal to it, or is at most ``max_edits`` character edits away
     while both have ``min_length`` characters or more; one edit makes a shorter line another line.
+    Given ``min_words``, it also goes if both have that many words and differ by one that is added,
+    dropped or replaced. Words are parted by one space or tab; further ones belong to the next word.
     ``n_lines``, ``n_exact_lines`` and ``n_near_lines`` count all lines and those two kinds.
 
     Lines without a word always stay. A null text becomes empty, as does one that loses all lines.
@@ -56,11 +97,16 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 16) -> Da
     """
     if not 0 <= 2 * max_edits <= min_length:
         raise ValueError("max_edits must lie between 0 and half of min_length")
-    firsts = spooled(_first_occurrences(docs, max_edits), "lines")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    bounds = [_Bound(_CHARACTERS, max_edits, min_length)] if max_edits else []
+    bounds += [_Bound(_WORDS, 1, min_words)] if min_words else []
+    firsts = spooled(_first_occurrences(docs, bounds), "lines")
     marks = firsts.select("place.doc", F.col("place.line_no").alias("first"))
     marks = marks.withColumn("near", F.lit(None).cast("int"))
-    if max_edits:
-        near = _near_repeats(docs, firsts.where(F.col("length") >= min_length), max_edits)
+    for unit, edits, least in bounds:
+        long_enough = firsts.select("place", f"{unit.name}.*").where(F.col("length") >= least)
+        near = _near_repeats(docs, long_enough, unit, edits)
         near = near.select("place.doc", F.col("place.line_no").alias("near"))
         marks = marks.unionByName(near, allowMissingColumns=True)
     verdicts = marks.groupBy("doc").agg(
@@ -69,17 +115,21 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 16) -> Da
     return _rewritten(docs, spooled(verdicts, "kept-lines"))
 
 
-def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
-    """Each distinct line's earliest ``place``, ``length`` and widest ``keys``, without its text."""
-    lines = docs.select(document_key(), F.posexplode(_lines()).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("length", F.length("line"))
-    described = F.struct(
-        F.struct("doc", "line_no").alias("place"),
-        "length",
-        F.array(*map(_key, _widest_gaps(max_edits))).alias("keys"),
-    )
+def _first_occurrences(docs: DataFrame, bounds: Sequence[_Bound]) -> DataFrame:
+    """Each distinct line's earliest ``place``, and by unit its ``length`` and widest ``keys``."""
+    lines = docs.select(document_key(), F.posexplode(_lines()).alias("line_no", "text"))
+    lines = lines.where(F.col("text").rlike(WORD))
+    for unit, max_edits, _ in bounds:
+        keys = F.array(*(_key(gaps, unit) for gaps in _widest_gaps(max_edits)))
+        lines = (
+            lines.withColumn("line", unit.split(F.col("text")))
+            .withColumn("length", unit.size("line"))
+            .withColumn(unit.name, F.struct("length", keys.alias("keys")))
+        )
+    place = F.struct("doc", "line_no").alias("place")
+    described = F.struct(place, *(bound.unit.name for bound in bounds))
     # Two hashes, as 64 bits alone would confuse some of a trillion lines.
-    digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
+    digest = [F.xxhash64(F.lit(half), "text").alias(f"digest_{half}") for half in range(2)]
     return (
         lines.select(*digest, described.alias("line"))
         .groupBy("digest_0", "digest_1")
@@ -88,29 +138,30 @@ def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(docs: DataFrame, firsts: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
     """The ``place`` of each distinct line that is within the edit bound of an earlier one."""
     widest = F.array(*map(_packed, _widest_gaps(max_edits)))
     keyed = firsts.select("place", "length", F.posexplode("keys").alias("choice", "key"))
     suspects = _shared(keyed).select("place", widest[F.col("choice")].alias("gaps"))
     suspects = suspects.groupBy("place").agg(F.collect_list("gaps").alias("choices"))
     suspects = spooled(_with_lines(suspects, docs), "suspect-lines")
+    suspects = suspects.withColumn("line", unit.split(F.col("line")))
     lines = suspects.select("place", "line")
 
     wide = suspects.select("place", "line", F.explode("choices").alias("gaps"))
-    narrow = spooled(_opened(wide, max_edits, lambda width: F.ceil(F.sqrt(width))), "windows")
+    narrow = spooled(_opened(wide, unit, max_edits, lambda width: F.ceil(F.sqrt(width))), "windows")
     narrow = _shared(narrow, once_per_group=max_edits == 1).join(lines, "place")
-    variants = spooled(_opened(narrow, max_edits, lambda _: F.lit(1)), "variants")
+    variants = spooled(_opened(narrow, unit, max_edits, lambda _: F.lit(1)), "variants")
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
     pairs = lookup_join(variants, earliest, "key").where(F.col("earlier") < F.col("place"))
     pairs = pairs.groupBy("place", "earlier").agg(F.min("gaps").alias("gaps"))
     pairs = spooled(pairs.join(lines, "place"), "line-pairs")
     pairs = lookup_join(pairs, lines.toDF("earlier", "earlier_line"), "earlier")
-    return pairs.where(_within_bound(max_edits)).select("place")
+    return pairs.where(_within_bound(unit, max_edits)).select("place")
 
 
-def _within_bound(max_edits: int) -> Column:
+def _within_bound(unit: _Unit, max_edits: int) -> Column:
     """Whether ``line`` and ``earlier_line`` are as close as their shared key claims.
 
     ``levenshtein`` takes quadratic time even with a threshold, so it sees only what lies between
@@ -119,16 +170,19 @@ def _within_bound(max_edits: int) -> Column:
     gaps = F.col("gaps")
     head = gaps[0]["low"]
     cuts = sum(gaps[edit]["cut"] for edit in range(max_edits))
-    tail = F.length("line") - cuts - gaps[max_edits - 1]["high"]
+    tail = unit.size("line") - cuts - gaps[max_edits - 1]["high"]
     (ends, middle), (earlier_ends, earlier_middle) = (
         (
-            F.array(F.left(line, head), F.right(line, tail)),
-            F.substr(line, head + 1, F.length(line) - head - tail),
+            F.array(
+                unit.slice(line, F.lit(1), head),
+                unit.slice(line, F.greatest(unit.size(line) - tail, F.lit(0)) + 1, tail),
+            ),
+            unit.slice(line, head + 1, F.greatest(unit.size(line) - head - tail, F.lit(0))),
         )
         for line in ("line", "earlier_line")
     )
-    same_ends = (ends == earlier_ends) & (F.length("earlier_line") >= head + tail)
-    return same_ends & (F.levenshtein(middle, earlier_middle, max_edits) >= 0)
+    same_ends = (ends == earlier_ends) & (unit.size("earlier_line") >= head + tail)
+    return same_ends & unit.within(middle, earlier_middle, max_edits)
 
 
 def _shared(keyed: DataFrame, once_per_group: bool = False) -> DataFrame:
@@ -162,9 +216,11 @@ def _with_lines(places: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _opened(rows: DataFrame, max_edits: int, new_width: Callable[[Column], Column]) -> DataFrame:
+def _opened(
+    rows: DataFrame, unit: _Unit, max_edits: int, new_width: Callable[[Column], Column]
+) -> DataFrame:
     """Split the windows of ``gaps`` into narrower ones, and key every ordered choice of those."""
-    rows = rows.withColumn("length", F.length("line"))
+    rows = rows.withColumn("length", unit.size("line"))
     gaps = []
     for edit in range(max_edits):
         gap = _Gap(*(F.col("gaps")[edit][name] for name in _Gap._fields))
@@ -174,7 +230,7 @@ def _opened(rows: DataFrame, max_edits: int, new_width: Callable[[Column], Colum
         if gaps:
             rows = rows.where(gaps[-1].low <= low)
         gaps.append(_Gap(low, F.least(low + width - 1, gap.high), gap.cut))
-    return rows.select("place", _packed(gaps).alias("gaps"), _key(gaps).alias("key"))
+    return rows.select("place", _packed(gaps).alias("gaps"), _key(gaps, unit).alias("key"))
 
 
 def _widest_gaps(max_edits: int) -> list[list[_Gap]]:
@@ -194,13 +250,13 @@ def _widest_gaps(max_edits: int) -> list[list[_Gap]]:
     ]
 
 
-def _key(gaps: Sequence[_Gap]) -> Column:
+def _key(gaps: Sequence[_Gap], unit: _Unit) -> Column:
     """A hash of the windows and of all that ``line`` has outside them."""
     parts, start, deleted = [], F.lit(0), F.lit(0)
     for gap in gaps:
-        parts += [F.substr("line", start + deleted + 1, gap.low - start), gap.low, gap.high]
+        parts += [unit.slice("line", start + deleted + 1, gap.low - start), gap.low, gap.high]
         start, deleted = gap.high, deleted + gap.cut
-    return F.xxhash64(*parts, F.substr("line", start + deleted + 1))
+    return F.xxhash64(*parts, unit.slice("line", start + deleted + 1, F.col("length")))
 
 
 def _packed(gaps: Sequence[_Gap]) -> Column:

@@ -43,8 +43,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Take out of every document the lines that are within one edit of an earlier line."""
-    return dedup_lines(_texts(spark, folder))
+    """Take out of every document the lines within one character or one word of an earlier one."""
+    return dedup_lines(_texts(spark, folder), min_words=8)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
