@@ -24,17 +24,22 @@ _COSINES_AT_ONCE = 1 << 18
 
 
 class BenchmarkIndex:
-    """The items' sections as words, and their passages as unit vectors in the latent space."""
+    """The items' sections as words, and their passages as unit vectors in the latent space.
 
-    def __init__(self, items: Sequence[Row], idf: np.ndarray, axes: np.ndarray):
+    A section overlaps the next by ``min_run - 1`` words, so any excerpt of ``min_run`` lies in one.
+    The overlap does not count towards the section's length, of which other leaks need a share.
+    """
+
+    def __init__(self, items: Sequence[Row], idf: np.ndarray, axes: np.ndarray, min_run: int):
         self._term_weights, self._term_vectors = idf**2, axes * idf[:, None]
-        self._item_ids, texts, answers = zip(*(part for item in items for part in _sections(item)))
+        sections = (part for item in items for part in _overlapping_sections(item, min_run - 1))
+        self._item_ids, texts, answers, lengths = zip(*sections)
         self._passages, self._vectors = own, _ = self._embedded(pa.array(texts))
         answers = Words.normalised(pa.array(answers))
-        self._sections = [
-            Item(own.words_of(i).tolist(), answer.tolist())
-            for i, answer in enumerate(np.split(answers.hashes(), answers.offsets[1:-1]))
-        ]
+        self._sections = []
+        for i, answer in enumerate(np.split(answers.hashes(), answers.offsets[1:-1])):
+            words = own.words_of(i).tolist()
+            self._sections.append(Item(words[: lengths[i]], answer.tolist(), words[lengths[i] :]))
         # A short section is only a part of the passage that contains it, which lowers their cosine.
         sizes = np.diff(own.offsets)[own.text]
         self._allowances = np.sqrt(np.minimum(sizes / STRIP_WORDS, 1)).astype(np.float32)
@@ -55,7 +60,8 @@ class BenchmarkIndex:
             text, section = int(passages.text[theirs]), self._passages.text[ours]
             item, skipped = self._sections[section], self._passages.start[ours]
             first = passages.start[theirs] - int(rule.stretch * skipped) - PASSAGE_WORDS
-            end = first + int(rule.stretch * len(item.words)) + len(item.answer) + 2 * PASSAGE_WORDS
+            reach = int(rule.stretch * (len(item.words) + len(item.onward)))
+            end = first + reach + len(item.answer) + 2 * PASSAGE_WORDS
             if leak := item.leak_in(passages.words_of(text)[max(first, 0) : end].tolist(), rule):
                 key = text, self._item_ids[section]
                 best[key] = max(best.get(key, (leak, cosine)), (leak, cosine))
@@ -90,6 +96,19 @@ class BenchmarkIndex:
         return np.einsum("ij,ij->i", self._term_weights.take(terms), is_shared)
 
 
+def _overlapping_sections(item: Row, overlap: int) -> Iterator[tuple[int | None, str, str, int]]:
+    """The sections, each text with ``overlap`` more words and with its number of own words.
+
+    Words are counted as they are compared, so lone signs take up none of the overlap.
+    """
+    sections = list(_sections(item))
+    words = Words.normalised(pa.array([text for _, text, _ in sections]))
+    strings = words.strings()
+    for (item_id, text, answer), length, end in zip(sections, words.counts, words.offsets[1:]):
+        onward = strings[end : end + overlap].to_pylist() if length else []
+        yield item_id, " ".join([text, *onward]), answer, length
+
+
 def _sections(item: Row) -> Iterator[tuple[int | None, str, str]]:
     """An item's id with the text and the answer of each of its sections, which are equally long."""
     words = item.text.split()

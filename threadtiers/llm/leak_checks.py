@@ -28,10 +28,13 @@ class Leak(NamedTuple):
 
 
 class Item:
-    """The words of a benchmark item and of its answer, prepared for many comparisons."""
+    """The words of a benchmark item and of its answer, prepared for many comparisons.
 
-    def __init__(self, words: list[int], answer: list[int]):
-        self.words, self.answer = words, answer
+    For a section of an item, ``onward`` has the words after it into which an excerpt may run.
+    """
+
+    def __init__(self, words: list[int], answer: list[int], onward: Sequence[int] = ()):
+        self.words, self.answer, self.onward = words, answer, onward
         self._places = defaultdict(int)
         for place, word in enumerate(words):
             self._places[word] |= 1 << place
@@ -48,7 +51,7 @@ class Item:
         size = len(self.words)
         least = min(rule.min_words, size)
         least = min(max(least, rule.min_share_with_answer * size), rule.min_run)
-        if self.common_length(region) < least:
+        if self.common_length(region) < least and not self._is_quoted_across(region, rule):
             return None
         has_answer = bool(self.answer) and _occurs(self.answer, region)
         if _occurs(self.words, region):
@@ -62,8 +65,17 @@ class Item:
         return Leak(common / size, has_answer)
 
     def _is_quoted_in(self, region: list[int], rule: LeakRule) -> bool:
-        shared = _runs(self.words, rule.min_run) & _runs(region, rule.min_run)
-        return any(len(set(run)) >= rule.min_words for run in shared)
+        return _share_run([*self.words, *self.onward], region, rule)
+
+    def _is_quoted_across(self, region: list[int], rule: LeakRule) -> bool:
+        """Whether a region has an excerpt, and the two words at the section's border."""
+        border = [*self.words[-1:], *self.onward[:1]]
+        return len(border) == 2 and _occurs(border, region) and self._is_quoted_in(region, rule)
+
+
+def _share_run(words: Sequence[int], region: Sequence[int], rule: LeakRule) -> bool:
+    shared = _runs(words, rule.min_run) & _runs(region, rule.min_run)
+    return any(len(set(run)) >= rule.min_words for run in shared)
 
 
 def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
