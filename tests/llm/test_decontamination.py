@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, documents_of, prose, with_clashing_columns, word_list
 from tests.support import in_order, rows
+from threadtiers.llm import decontamination, latent_space
 from threadtiers.llm.decontamination import Retrieval, find_leaks, flag_contamination
 from threadtiers.llm.latent_space import Decomposition, inverse_frequencies, randomised_svd
 from threadtiers.llm.leak_checks import Item, LeakRule
@@ -158,3 +159,40 @@ def test_odd_rows_and_clashing_columns(spark):
     assert rows(flag_contamination(docs.limit(0), wordless, retrieval=SMALL)) == []
     unchecked = flag_contamination(docs, items.limit(0))
     assert rows(unchecked, "contaminated") == [(False,)] * len(expected)
+
+
+def test_one_pass_gives_the_svd_of_a_matrix_of_low_rank(spark):
+    texts = [" ".join(word_list(25, n % 5 % 4)) for n in range(60)]
+    frame = documents_of(spark, enumerate(texts)).withColumn("weight", F.lit(1.0))
+    idf, shape = inverse_frequencies(frame, 256), Decomposition(n_terms=256, rank=4)
+    terms = Passages.of(pa.array(texts), 256).terms()
+    matrix = np.array([np.bincount(row, minlength=257) for row in terms]) * idf
+    _, exact_values, exact_axes = np.linalg.svd(latent_space.unit_rows(matrix))
+    values, axes = latent_space.single_pass_svd(frame, idf, exact_axes[:1].T, shape)
+    assert values == pytest.approx(exact_values[:4], rel=0.001)
+    assert np.linalg.svd(exact_axes[:4] @ axes)[1] == pytest.approx(np.ones(4), abs=0.001)
+
+
+@pytest.fixture
+def fitted_terms(monkeypatch):
+    """For each latent space that is searched, the terms that have a place in it."""
+    spaces, build = [], decontamination.BenchmarkIndex
+
+    def recording(items, idf, axes, min_run):
+        spaces.append(set(np.flatnonzero(axes.any(axis=1))))
+        return build(items, idf, axes, min_run)
+
+    monkeypatch.setattr(decontamination, "BenchmarkIndex", recording)
+    return spaces
+
+
+def terms_of(texts):
+    n_terms = Decomposition().n_terms
+    return set(Passages.of(pa.array(texts), n_terms).strips.ravel()) - {n_terms}
+
+
+def test_every_document_shapes_the_latent_space(spark, fitted_terms):
+    texts = [prose(30, 1), *(f"the word{n}" for n in range(3_000))]
+    docs, items = documents_of(spark, enumerate(texts)), items_of(spark, [(1, texts[0], None)])
+    assert rows(find_leaks(docs, items), "doc.doc_id", "item_id") == [(0, 1)]
+    assert fitted_terms == [terms_of(texts)]

@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from threadtiers.llm.batches import Columns, map_partitions
 from threadtiers.llm.benchmark_index import BenchmarkIndex
-from threadtiers.llm.corpus import carrying, document_key, restored, sample_texts, whole_text
-from threadtiers.llm.latent_space import Decomposition, inverse_frequencies, randomised_svd
+from threadtiers.llm.corpus import carrying, document_key, restored, whole_text
+from threadtiers.llm.latent_space import (
+    Decomposition,
+    inverse_frequencies,
+    randomised_svd,
+    single_pass_svd,
+)
 from threadtiers.llm.leak_checks import Leak, LeakRule
 from threadtiers.plans.bounded import collect_bounded, local_frame
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import bounded_join
 
-_TEXTS_PER_FIT_TASK = 500
 _LEAKS = (
     "doc struct<doc_id: bigint, text_digest: bigint>, item_id bigint, "
     "lcs_share double, has_answer boolean, cosine double"
@@ -37,12 +41,12 @@ class Retrieval:
     """How candidates are found.
 
     Term frequencies cover the whole corpus. The space is fitted to a block of about
-    ``block_chars`` characters of the benchmark, together with about ``fit_texts`` sampled documents
-    that weigh as much in all. Every document is then searched.
+    ``block_chars`` characters of the benchmark together with all documents, which weigh as much in
+    all. The fit starts from the block's own axes, so it reads the corpus once. Every document is
+    then searched.
     """
 
     min_cosine: float = 0.4
-    fit_texts: int = 1_000
     block_chars: int = 1_000_000
     decomposition: Decomposition = Decomposition()
 
@@ -99,16 +103,16 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each row of ``docs``, as its key ``doc``, and each ``item_id`` that it leaks."""
     spark, shape = docs.sparkSession, retrieval.decomposition
-    idf = inverse_frequencies(docs.select(whole_text()), shape.n_terms)
-    background = spooled(sample_texts(docs, retrieval.fit_texts, shape.seed), "background")
-    background_chars = background.agg(F.sum(F.length("text"))).first()[0] or 1
+    texts = docs.select(whole_text())
+    idf = inverse_frequencies(texts, shape.n_terms)
+    corpus_chars = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     found = [local_frame(spark, [], _LEAKS)]
     for items in _blocks(benchmark, answer, retrieval.block_chars):
-        weight = sum(len(item.text) for item in items) / background_chars
+        weight = sum(len(item.text) for item in items) / corpus_chars
         own = local_frame(spark, [(item.text, 1.0) for item in items], "text string, weight double")
-        fitted = own.union(background.withColumn("weight", F.lit(weight)))
-        tasks = math.ceil(retrieval.fit_texts / _TEXTS_PER_FIT_TASK)
-        _, axes = randomised_svd(fitted.repartition(tasks), idf, shape)
+        _, axes = randomised_svd(own.coalesce(1), idf, shape)
+        fitted = texts.withColumn("weight", F.lit(weight)).union(own.coalesce(1))
+        _, axes = single_pass_svd(fitted, idf, axes, shape)
         index = BenchmarkIndex(items, idf, axes, rule.min_run)
         found.append(_search(docs, index, retrieval.min_cosine, rule))
     return reduce(DataFrame.union, found)

@@ -68,6 +68,26 @@ def randomised_svd(
     return np.sqrt(squares[: shape.rank]), basis @ axes[:, : shape.rank].astype(np.float32)
 
 
+def single_pass_svd(
+    texts: DataFrame, idf: np.ndarray, start: np.ndarray, shape: Decomposition
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`randomised_svd`, but reading ``texts`` once, by the same paper's Nyström method.
+
+    The basis is the columns of ``start``, filled up with random ones. AᵀA is reproduced exactly on
+    that basis, so ``start`` should span the directions that matter most.
+    """
+    random = np.random.default_rng(shape.seed)
+    basis = random.standard_normal((len(idf), shape.rank + shape.oversampling), np.float32)
+    basis /= basis.shape[1] ** 0.5
+    basis[:, : start.shape[1]] = start
+    product = _gram_times(texts, idf, basis)
+    squares, axes = _eigenpairs(_inner_products(basis, product), tolerance=1e-5)
+    factor = product @ (axes / np.sqrt(squares)).astype(np.float32)
+    squares, axes = _eigenpairs(_inner_products(factor, factor), tolerance=1e-5)
+    values = np.sqrt(squares[: shape.rank])
+    return values, factor @ (axes[:, : shape.rank] / values).astype(np.float32)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
@@ -88,14 +108,18 @@ def _eigenpairs(symmetric: np.ndarray, tolerance: float) -> tuple[np.ndarray, np
 
 def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times ``basis``, in one pass over the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(basis * idf[:, None])
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(basis * idf[:, None])
+    # Every task sends a whole product, however few its texts, so there is one task to a core.
+    texts = texts.coalesce(context.defaultParallelism)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = np.zeros(shared.value.T.shape, np.float32)
+        total = np.zeros(shared.value.shape, np.float32)
         for batch in batches:
             passages = Passages.of(batch["text"], len(idf) - 1)
             scales = batch["weight"].to_numpy()[passages.text] / _squared_lengths(passages, idf)
-            passages.add_transposed_times(passages.times(shared.value) * scales[:, None], total)
+            vectors = passages.times(shared.value) * scales.astype(np.float32)[:, None]
+            passages.add_transposed_times(vectors, total)
         firsts = range(0, total.size, _BLOCK_CELLS)
         blocks = (total.ravel()[first : first + _BLOCK_CELLS] for first in firsts)
         yield {"first": firsts, "cells": [block.tobytes() for block in blocks]}
@@ -107,7 +131,7 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
     product = np.zeros(basis.size, np.float32)
     for first, cells in _blocks_in(summed):
         product[first : first + len(cells)] = cells
-    return product.reshape(basis.T.shape).T * idf[:, None]
+    return product.reshape(basis.shape) * idf[:, None]
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -62,10 +62,17 @@ class Passages:
         return sums[self.first_strip] + sums[self.first_strip + 1]
 
     def add_transposed_times(self, passage_vectors: np.ndarray, total: np.ndarray) -> None:
-        """Add each passage's vector to the column of ``total`` of each of its terms."""
-        by_strip = np.zeros((len(total), len(self.strips)))
-        by_strip[:, self.first_strip] += passage_vectors.T
-        by_strip[:, self.first_strip + 1] += passage_vectors.T
-        terms = self.strips.ravel().astype(np.intp)
-        for row, amounts in zip(total, by_strip):
-            row += np.bincount(terms, amounts.repeat(STRIP_WORDS), len(row))
+        """Add each passage's vector to the row of ``total`` of each of its terms but the filler."""
+        by_strip = np.zeros((len(self.strips), total.shape[1]), total.dtype)
+        by_strip[self.first_strip] = passage_vectors
+        by_strip[self.first_strip + 1] += passage_vectors
+        terms = self.strips.ravel().astype(np.min_scalar_type(len(total)))
+        strips = np.argsort(terms, kind="stable") // STRIP_WORDS
+        counts = np.bincount(terms, minlength=len(total))[:-1]
+        seen = np.flatnonzero(counts)
+        firsts, counts = offsets_of(counts), counts[seen]
+        # Terms that occur equally often are summed together.
+        for count in np.unique(counts):
+            some = seen[counts == count]
+            places = firsts[some] + np.arange(count)[:, None]
+            total[some] += by_strip.take(strips[places], axis=0).sum(axis=0)
