@@ -11,6 +11,7 @@ from threadtiers.operators.threads import thread_rows
 from threadtiers.operators.updates import (
     VERSION,
     apply_changes,
+    changed_ids,
     high_score_changes,
     latest_updates,
     newer_changes,
@@ -19,7 +20,8 @@ from threadtiers.operators.updates import (
     with_origins,
 )
 from threadtiers.plans.lineage import spooled
-from threadtiers.plans.skew import Probe, bounded_join
+from threadtiers.plans.sieve import Sieve
+from threadtiers.plans.skew import Probe
 from threadtiers.sources.table import (
     SECTION,
     LatestRowTable,
@@ -46,7 +48,10 @@ def change_table(spark: SparkSession, path: str) -> MergedTable:
 
 @dataclass(frozen=True)
 class Revision:
-    """The ``changes`` of a batch that take effect, and their threads ``before`` and ``after``."""
+    """The ``changes`` of a batch that take effect, and their threads ``before`` and ``after``.
+
+    Some other threads may come along. Those are whole, and the same on both sides.
+    """
 
     changes: DataFrame
     before: DataFrame
@@ -91,25 +96,23 @@ class PostingStore:
     def revision(self, updates: DataFrame) -> Revision:
         """What a batch would do, for updating derived tables before it is passed to :meth:`apply`.
 
-        The base is scanned for the changed ids and then for their threads. Only those are shuffled.
+        The base is sifted for the changed ids and then for their threads. Only rows that may have a
+        change are shuffled.
         """
         pending = spooled(self._pending.read_with_markers(), "pending")
         versions = pending.select("id", *VERSION).union(self._folded_versions().drop("origin"))
         changes = spooled(newer_changes(latest_updates(updates), versions), "changes")
-        base = self._base_postings().drop("origin")
-
-        def current(key: str, wanted: DataFrame) -> DataFrame:
-            def among(postings: DataFrame) -> DataFrame:
-                return bounded_join(thread_rows(postings), wanted, key, most_rows, "left_semi")
+        base, changed, overlaid = self._base_postings(), changed_ids(changes), changed_ids(pending)
 
-            most_rows = wanted.count()
-            kept = untouched(spooled(among(base), "candidates"), pending)
-            return kept.unionByName(among(surviving(pending)))
+        def current(wanted: Sieve) -> DataFrame:
+            kept = overlaid.join(wanted.candidates(thread_rows(base.drop("origin"))), "left_anti")
+            rows = kept.unionByName(wanted.candidates(thread_rows(surviving(pending))))
+            return spooled(rows.select(*schemas.RECORD), "candidates")
 
-        replaced = current("id", changes.select("id")).select("question_id")
-        touched = replaced.union(thread_rows(surviving(changes)).select("question_id")).distinct()
-        before = current("question_id", spooled(touched, "touched-threads")).select(*schemas.RECORD)
-        return Revision(changes, before, apply_changes(before, changes))
+        old, new = changed.join(current(changed), "left_semi"), surviving(changes)
+        touched = thread_rows(old.union(new)).select("question_id").distinct()
+        before = current(Sieve(spooled(touched, "touched-threads"), "question_id"))
+        return Revision(changes, before, changed.join(before, "left_anti").unionByName(new))
 
     def apply(self, revision: Revision) -> None:
         self._add(revision.changes)

@@ -91,9 +91,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass a ``probe`` when several
     joins meet the same keys, or when a cheaper frame than ``rows`` has them.
     """
-    key = _names(on)
-    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in key):
-        raise TypeError(f"both sides must have the same types in {key}, to hash alike")
+    key = _common_key(rows, lookup, on)
     hot = {} if will_broadcast(lookup) else (probe or Probe(rows, key)).hot
     if not hot:
         return rows.join(lookup, key, how)
@@ -101,6 +99,27 @@ def lookup_join(
     return salted(rows, key, dealt=hot, copied={}).join(copies, [*key, SALT], how).drop(SALT)
 
 
+def shuffled_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: Probe | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
+    """A :func:`lookup_join` that never broadcasts, in so many ``tasks`` if they are given.
+
+    Ids compress so well that Spark's size check would let it broadcast millions of them.
+    """
+    key = _common_key(rows, lookup, on)
+    if hot := (probe or Probe(rows, key)).hot:
+        rows, lookup = salted(rows, key, hot, copied={}), salted(lookup, key, {}, copied=hot)
+        key = [*key, SALT]
+    if tasks:
+        rows, lookup = (side.repartition(tasks, *key) for side in (rows, lookup))
+    return rows.join(lookup.hint("merge"), key, how).drop(SALT)
+
+
 def bounded_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -133,5 +152,12 @@ def salts_of(key: Sequence[str], hot: HotKeys) -> Column:
     return salts
 
 
+def _common_key(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> list[str]:
+    key = _names(on)
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in key):
+        raise TypeError(f"both sides must have the same types in {key}, to hash alike")
+    return key
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
