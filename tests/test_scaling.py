@@ -3,13 +3,17 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import update
-from tests.support import answer, postings_of, question, rows
+from tests.support import answer, postings_of, question, rows, scores_of
 from threadtiers import schemas
+from threadtiers.clustering import seeding
 from threadtiers.jobs.maintenance import PostingStore
 from threadtiers.plans import sieve, skew
 from threadtiers.plans.bounded import local_frame
+from threadtiers.settings import Run
+from threadtiers.vocabulary import Vocabulary
 
 
 @pytest.fixture
@@ -61,3 +65,27 @@ def test_a_revision_shuffles_only_what_may_change(spark, tmp_path, joined_rows):
     assert before - after == {answer(-1, 2, 9): 1} and after - before == {answer(-1, 3, 8): 1}
     assert Counter(short_threads(3)[2:]) <= before
     assert max(joined_rows) < 100
+
+
+@pytest.mark.parametrize("point_id", ["point_id", "point_id % 2"], ids=["unique", "repeated"])
+def test_seeds_from_the_heads_are_those_of_a_full_ranking(spark, monkeypatch, point_id):
+    points = scores_of(spark, ((n % 15, n % 2) for n in range(9_000)))
+    points = points.withColumn("point_id", F.expr(point_id))
+    runs = [Run("together", spread=1, k=45), Run("apart", spread=500, k=30)]
+    drawn = rows(seeding.seed_runs(points, runs, Vocabulary.of()))
+    monkeypatch.setattr(seeding, "_SPARE_ROWS", 9_000)
+    assert len(drawn) == 75 and drawn == rows(seeding.seed_runs(points, runs, Vocabulary.of()))
+
+
+def test_seeding_sorts_few_rows_however_many_there_are(spark, monkeypatch):
+    sizes, top_per_group = [], seeding.top_per_group
+
+    def counting(frame, *arguments):
+        sizes.append(frame.count())
+        return top_per_group(frame, *arguments)
+
+    monkeypatch.setattr(seeding, "top_per_group", counting)
+    points = scores_of(spark, ((n % 15, n) for n in range(30_000)))
+    runs = [Run("together", spread=1, k=45), Run("apart", spread=500, k=30)]
+    assert seeding.seed_runs(points, runs, Vocabulary.of()).count() == 75
+    assert sum(sizes) < 1_500

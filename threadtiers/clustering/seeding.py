@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from threadtiers.clustering.distant_seeds import distance_weighted_seeds, farthest_point_seeds
 from threadtiers.clustering.points import WeightedPoints
 from threadtiers.functions.literals import constant
-from threadtiers.functions.randomness import DEFAULT_SEED, exponential, random_rank
+from threadtiers.functions.randomness import DEFAULT_SEED, exponential, random_rank, uniform
 from threadtiers.operators.features import with_coordinates
 from threadtiers.plans.bounded import local_frame
+from threadtiers.plans.lineage import spooled
 from threadtiers.plans.ordering import top_per_group
 from threadtiers.settings import MAX_CENTRES, Centres, Run, Seeding, Settings, require_spread
 from threadtiers.vocabulary import Vocabulary
 
 _QUEUE = ("turn", "x", "y")
 
+# A draw first looks at the head of its queue that should hold twice its quota and these rows.
+_SPARE_ROWS = 64
+_WIDENING = 16
+
 _RUN_SEEDS = (
     "run_name string, cluster_id bigint, strategy string, status string, "
     "point_id bigint, x bigint, y bigint"
@@ -70,6 +75,8 @@ def seed_runs(
 
     The points are scanned twice, however many runs there are: once to count them and once to draw.
     Each run ranks all rows by a hash of its own, so its draw does not depend on the other runs.
+    Only the head of each ranking is sorted. Should a head prove too short, as when ids repeat, the
+    draw is made again from longer ones, so it is always that of the full ranking.
     """
     known = score_points.where(vocabulary.has_index("label_index"))
     counted = dict(known.groupBy("label_index").count().collect())
@@ -84,7 +91,12 @@ def seed_runs(
     accepted = [run for run, status in statuses if status == "ok"]
     if not accepted:
         return refused
-    drawn = _draw_for_runs(known, accepted, sizes, seed)
+    wanted, reach = sum(run.k for run in accepted), 1
+    while True:
+        drawn = spooled(_draw_for_runs(known, accepted, sizes, seed, reach), "seeds")
+        if drawn.count() == wanted or reach >= sum(sizes.values()):
+            break
+        reach *= _WIDENING
     return drawn.withColumn("status", F.lit("ok")).select(refused.columns).unionByName(refused)
 
 
@@ -122,7 +134,7 @@ def _status(run: Run, sizes: Mapping[int, int]) -> str:
 
 
 def _draw_for_runs(
-    known: DataFrame, runs: Sequence[Run], sizes: Mapping[int, int], seed: int
+    known: DataFrame, runs: Sequence[Run], sizes: Mapping[int, int], seed: int, reach: int
 ) -> DataFrame:
     orders = [
         {
@@ -137,7 +149,14 @@ def _draw_for_runs(
     by_run = constant(orders, order_type)
     # Each row is ranked once per run, so it carries only numbers until the draw is cut.
     stratified = F.col("order.strategy") == Seeding.STRATIFIED.value
-    entries = known.select("*", F.posexplode(by_run).alias("run", "order")).select(
+    labels = local_frame(known.sparkSession, sizes.items(), "label_index bigint, n_points bigint")
+    points = known.select("point_id", "label_index", "score")
+    sized = points.join(F.broadcast(labels), "label_index")
+    queue_length = F.when(stratified, F.col("n_points")).otherwise(sum(sizes.values()))
+    head = (F.col("order.quota") * 2.0 + _SPARE_ROWS) * reach
+    in_head = uniform(seed, "order.run_name", "point_id") * queue_length <= head
+    heads = sized.select("*", F.posexplode(by_run).alias("run", "order")).where(in_head)
+    entries = heads.select(
         "run",
         F.when(stratified, F.col("label_index")).alias("stratum"),
         random_rank(seed, "order.run_name", "point_id").alias("luck"),
