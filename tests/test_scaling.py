@@ -10,7 +10,7 @@ from tests.support import answer, postings_of, question, rows, scores_of
 from threadtiers import schemas
 from threadtiers.clustering import seeding
 from threadtiers.jobs.maintenance import PostingStore
-from threadtiers.plans import sieve, skew
+from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
 from threadtiers.settings import Run
 from threadtiers.vocabulary import Vocabulary
@@ -89,3 +89,24 @@ def test_seeding_sorts_few_rows_however_many_there_are(spark, monkeypatch):
     runs = [Run("together", spread=1, k=45), Run("apart", spread=500, k=30)]
     assert seeding.seed_runs(points, runs, Vocabulary.of()).count() == 75
     assert sum(sizes) < 1_500
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", 100)
+
+
+@pytest.mark.parametrize("fold_share", [0, 100], ids=["folded", "pending"])
+def test_many_changes_are_merged_in_many_tasks(spark, tmp_path, many_keys, small_tasks, fold_share):
+    store = PostingStore(spark, str(tmp_path), fold_share)
+    store.load(postings_of(spark, map(question, [0, *range(1_000)])))
+    changes = (update(n, question(n, "C#"), 0, deleted=n == 500) for n in range(500, 2_500))
+    store.merge(updates_of(spark, *changes))
+    merged = store.read_with_origin()
+    assert rows(merged) == [
+        *((*question(n), "kept") for n in [0, *range(500)]),
+        *((*question(n, "C#"), "updated" if n < 1_000 else "inserted") for n in range(501, 2_500)),
+    ]
+    if fold_share:
+        changed = merged.withColumn("task", F.spark_partition_id()).where("origin <> 'kept'")
+        assert max(Counter(rows(changed, "task")).values()) < 200

@@ -16,7 +16,6 @@ from threadtiers.operators.updates import (
     latest_updates,
     newer_changes,
     surviving,
-    untouched,
     with_origins,
 )
 from threadtiers.plans.lineage import spooled
@@ -143,11 +142,12 @@ class PostingStore:
     def _folded(self) -> tuple[DataFrame, DataFrame]:
         """The postings and the versions that the base would have after a fold."""
         base, versions = self._base_postings(), self._folded_versions()
-        pending, probe = self._pending.read_with_markers(), Probe(base, "id")
-        changes = with_origins(pending, base, versions, probe)
+        pending = spooled(self._pending.read_with_markers(), "pending")
+        ids, probe = changed_ids(pending), Probe(base, "id")
+        changes = with_origins(pending, ids.join(base, "left_semi", probe), versions)
         changed = changes.where(~F.col("is_deleted")).select(base.columns)
         return (
-            untouched(base, pending, probe).unionByName(changed),
+            ids.join(base, "left_anti", probe).unionByName(changed),
             versions.join(pending, "id", "left_anti").unionByName(changes.select(versions.columns)),
         )
 

@@ -7,7 +7,8 @@ from threadtiers.operators.scoring import thread_high_scores
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.ordering import top_per_group
 from threadtiers.plans.sieve import Sieve
-from threadtiers.plans.skew import Probe, lookup_join
+from threadtiers.plans.sizing import tasks_for
+from threadtiers.plans.skew import Probe
 from threadtiers.schemas import RECORD
 
 # Of two updates of an id, the later is the greater in these columns.
@@ -48,7 +49,7 @@ def apply_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
 
 def untouched(postings: DataFrame, changes: DataFrame, probe: Probe | None = None) -> DataFrame:
     """The postings whose id has no change."""
-    return lookup_join(postings, changes.select("id"), "id", "left_anti", probe)
+    return changed_ids(spooled(changes.select("id"), "ids")).join(postings, "left_anti", probe)
 
 
 def surviving(changes: DataFrame) -> DataFrame:
@@ -56,17 +57,17 @@ def surviving(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("is_deleted")).select(*RECORD)
 
 
-def with_origins(
-    changes: DataFrame, postings: DataFrame, earlier: DataFrame, probe: Probe | None = None
-) -> DataFrame:
+def with_origins(changes: DataFrame, replaced: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``origin``: ``updated`` if a change's id was there before all changes, else ``inserted``.
 
-    ``postings`` and ``earlier`` changes tell that by origins of their own, ``kept`` among them.
+    The ``replaced`` postings and ``earlier`` changes tell that by origins of their own, ``kept``
+    among them.
     """
-    replaced = lookup_join(postings, changes.select("id"), "id", "left_semi", probe)
     known = replaced.select("id", "origin").union(earlier.select("id", "origin"))
     updated = known.where("origin <> 'inserted'").selectExpr("id", "'updated' AS origin").distinct()
-    return changes.join(updated, "id", "left").fillna("inserted", ["origin"])
+    tasks = tasks_for(changes.sparkSession, changes.count())
+    changes, updated = (side.repartition(tasks, "id") for side in (changes, updated))
+    return changes.join(updated.hint("merge"), "id", "left").fillna("inserted", ["origin"])
 
 
 def high_score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
