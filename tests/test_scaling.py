@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import update
-from tests.support import answer, postings_of, question, rows, scores_of
+from tests.support import answer, in_order, plan_of, postings_of, question, rows, scores_of
 from threadtiers import schemas
 from threadtiers.clustering import seeding
+from threadtiers.jobs import exchange
 from threadtiers.jobs.maintenance import PostingStore
 from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
@@ -110,3 +111,31 @@ def test_many_changes_are_merged_in_many_tasks(spark, tmp_path, many_keys, small
     if fold_share:
         changed = merged.withColumn("task", F.spark_partition_id()).where("origin <> 'kept'")
         assert max(Counter(rows(changed, "task")).values()) < 200
+
+
+def test_collapsing_adds_up_the_salts_of_a_hot_key(spark):
+    ones = spark.range(20_000).selectExpr("if(id < 100, id, NULL) AS key", "1L AS n")
+    counts = sizing.collapsed(ones, ["key"], 5, F.sum("n").alias("n"))
+    assert "_salt" in plan_of(counts)
+    assert rows(counts) == [*((key, 1) for key in range(100)), (None, 19_900)]
+
+
+def test_pooling_takes_more_tasks_for_more_records(
+    spark, tmp_path, many_keys, small_tasks, monkeypatch
+):
+    tasks, spooled = [], exchange.spooled
+
+    def counting(frame, purpose):
+        tasks.append(frame.rdd.getNumPartitions())
+        return spooled(frame, purpose)
+
+    monkeypatch.setattr(exchange, "spooled", counting)
+    postings = postings_of(spark, short_threads(999))
+    lines = [(0, "a", "1,1,,,0,Java"), (1, "a", "1,1,,,5,Java")]
+    lines = local_frame(spark, lines, schemas.POSTING_LINES)
+    archive = local_frame(spark, [], schemas.THREADS)
+    pooled = exchange.consolidate_postings(postings, lines, archive, str(tmp_path))
+    expected = [(*question(1, score=score), score == 0, True, False, 2) for score in (0, 5)]
+    expected += [(*record, True, False, False, 1) for record in short_threads(999)[1:]]
+    assert rows(pooled) == in_order(expected)
+    assert tasks == [20, 20]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from threadtiers.functions.dump_format import dump_line, export_fault
 from threadtiers.jobs.loading import LoadedDump
 from threadtiers.plans.lineage import spooled
-from threadtiers.plans.skew import bounded_join
+from threadtiers.plans.sieve import Sieve
+from threadtiers.plans.sizing import collapsed, tasks_for
 from threadtiers.schemas import RECORD
 from threadtiers.sources.table import Table
 
@@ -29,13 +30,19 @@ def consolidate_postings(
         "in_dump": LoadedDump(lines.sparkSession, f"{output}/loaded").replace(lines).postings(),
         "in_archive": archived,
     }
-    marked = (rows.select(*RECORD, F.lit(name).alias("source")) for name, rows in sources.items())
-    found_in = (F.bool_or(F.col("source") == name).alias(name) for name in sources)
-    records = spooled(reduce(DataFrame.union, marked).groupBy(*RECORD).agg(*found_in), "records")
+    marked = (
+        rows.select(*RECORD, *(F.lit(name == source).alias(name) for name in sources))
+        for source, rows in sources.items()
+    )
+    everything = reduce(DataFrame.union, marked)
+    tasks = tasks_for(postings.sparkSession, everything.count())
+    found_in = (F.bool_or(name).alias(name) for name in sources)
+    records = spooled(collapsed(everything, RECORD, tasks, *found_in), "records")
 
-    versions = records.groupBy("id").agg(F.count("*").alias("n_versions"))
+    ones = records.selectExpr("id", "1L AS n_versions")
+    versions = collapsed(ones, ["id"], tasks, F.sum("n_versions").alias("n_versions"))
     conflicts = spooled(versions.where("n_versions > 1"), "conflicts")
-    pooled = bounded_join(records, conflicts, "id", conflicts.count(), "left")
+    pooled = Sieve(conflicts, "id").join(records, "left")
     table = Table(postings.sparkSession, f"{output}/postings")
     return table.replace(pooled.fillna(1, ["n_versions"])).read()
 

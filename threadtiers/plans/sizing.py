@@ -5,10 +5,12 @@ or a sort, so steps that hold all of a task's rows are sized by their count inst
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadtiers.plans.lineage import shuffle_partitions
+from threadtiers.plans.skew import SALT, hot_keys, salted
 
 _ROWS_PER_TASK = 1_000_000
 
@@ -17,3 +19,18 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to give each a bounded share of ``rows``, and to keep the cores busy."""
     least = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return max(math.ceil(rows / _ROWS_PER_TASK), least)
+
+
+def collapsed(frame: DataFrame, key: Sequence[str], tasks: int, *aggregates: Column) -> DataFrame:
+    """Aggregate by a ``key`` that few rows share, in so many ``tasks``.
+
+    Rows are shuffled first: a partial aggregate would hold a whole input split and save little.
+    Hot keys are salted and aggregated twice, so ``aggregates`` must apply to their own results.
+    """
+
+    def by(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.repartition(tasks, *names).groupBy(*names).agg(*aggregates)
+
+    if hot := hot_keys(frame, key):
+        frame = by(salted(frame, key, dealt=hot, copied={}), *key, SALT)
+    return by(frame, *key)
