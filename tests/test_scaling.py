@@ -10,7 +10,7 @@ from tests.support import answer, in_order, plan_of, postings_of, question, rows
 from threadtiers import schemas
 from threadtiers.clustering import seeding
 from threadtiers.jobs import exchange
-from threadtiers.jobs.maintenance import PostingStore
+from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
 from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
 from threadtiers.settings import Run
@@ -139,3 +139,13 @@ def test_pooling_takes_more_tasks_for_more_records(
     expected += [(*record, True, False, False, 1) for record in short_threads(999)[1:]]
     assert rows(pooled) == in_order(expected)
     assert tasks == [20, 20]
+
+
+def test_a_refresh_shuffles_only_what_may_change(spark, tmp_path, joined_rows):
+    store = HighScoreStore(spark, str(tmp_path))
+    store.load(postings_of(spark, short_threads(1_000)))
+    batch = updates_of(spark, update(1, answer(-1, 2, 9), 0), update(2, answer(-3, 3, -4), 0))
+    expected = [(1, 1, None, "removed"), (2, 2, 9, "raised"), (3, 3, 0, "lowered")]
+    assert rows(store.refresh(batch)) == expected
+    assert rows(store.refresh(batch)) == []
+    assert max(joined_rows) < 100
