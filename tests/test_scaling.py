@@ -11,6 +11,7 @@ from threadtiers import schemas
 from threadtiers.clustering import seeding
 from threadtiers.jobs import exchange
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
+from threadtiers.operators.history import high_score_history
 from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
 from threadtiers.settings import Run
@@ -149,3 +150,12 @@ def test_a_refresh_shuffles_only_what_may_change(spark, tmp_path, joined_rows):
     assert rows(store.refresh(batch)) == expected
     assert rows(store.refresh(batch)) == []
     assert max(joined_rows) < 100
+
+
+def test_the_history_is_gathered_in_tasks_of_few_threads(spark, joined_rows, small_tasks):
+    moved = updates_of(spark, update(1, answer(-1, 2, 9), 0))
+    history = high_score_history(postings_of(spark, short_threads(1_000)), moved)
+    expected = [*((n, 1, n % 7) for n in range(1, 1_001)), (2, 2, 9)]
+    assert rows(history, "question_id", "version", "high_score") == in_order(expected)
+    assert max(Counter(rows(history.select(F.spark_partition_id()))).values()) < 100
+    assert max(joined_rows) < 100

@@ -8,7 +8,8 @@ from threadtiers.operators.threads import is_answer, is_question, thread_rows
 from threadtiers.operators.updates import VERSION
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.ordering import top_per_group
-from threadtiers.plans.skew import lookup_join
+from threadtiers.plans.sieve import Sieve
+from threadtiers.plans.sizing import tasks_for
 
 # Day numbers that stand for the time before all updates, and for no end.
 _BEGINNING, _NEVER = -(2**31) + 1, 2**31 - 1
@@ -41,6 +42,7 @@ def high_score_history(postings: DataFrame, updates: DataFrame) -> DataFrame:
     Every version of a posting holds for a span of days. A thread's postings are aggregated by span
     before they are gathered, so the calendar bounds what a row holds, however long the thread.
     """
+    tasks = tasks_for(postings.sparkSession, postings.count() + updates.count())
     spans = (
         thread_rows(_versions(postings, updates))
         .groupBy("question_id", "since", "until")
@@ -48,6 +50,7 @@ def high_score_history(postings: DataFrame, updates: DataFrame) -> DataFrame:
             F.bool_or(is_question()).alias("is_asked"),
             F.max(F.when(is_answer(), F.col("score"))).alias("top"),
         )
+        .repartition(tasks, "question_id")
         .groupBy("question_id")
         .agg(F.collect_list(F.struct("since", "until", "is_asked", "top")).alias("spans"))
     )
@@ -72,7 +75,7 @@ def _versions(postings: DataFrame, updates: DataFrame) -> DataFrame:
     until = F.lead("since", default=_NEVER).over(Window.partitionBy("id").orderBy("since"))
     daily = spooled(daily.select(*_FACTS, "is_deleted", "since", until.alias("until")), "daily")
 
-    first_changes = daily.groupBy("id").agg(F.min("since").alias("until"))
-    loaded = lookup_join(postings.select(*_FACTS), first_changes, "id", "left")
+    first_changes = spooled(daily.groupBy("id").agg(F.min("since").alias("until")), "first-changes")
+    loaded = Sieve(first_changes, "id").join(postings.select(*_FACTS), "left")
     loaded = loaded.fillna(_NEVER, ["until"]).withColumn("since", F.lit(_BEGINNING))
     return loaded.unionByName(daily.where(~F.col("is_deleted")).drop("is_deleted"))
