@@ -1,5 +1,6 @@
 """The plans that large tables get, on made-up rows and with the size bounds scaled down."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from threadtiers.clustering import seeding
 from threadtiers.jobs import exchange
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
 from threadtiers.operators.history import high_score_history
+from threadtiers.operators.languages import accepted_versus_best
 from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
 from threadtiers.settings import Run
@@ -159,3 +161,16 @@ def test_the_history_is_gathered_in_tasks_of_few_threads(spark, joined_rows, sma
     assert rows(history, "question_id", "version", "high_score") == in_order(expected)
     assert max(Counter(rows(history.select(F.spark_partition_id()))).values()) < 100
     assert max(joined_rows) < 100
+
+
+def test_accepted_answers_are_compared_in_tasks_of_few_rows(spark, no_broadcast, small_tasks):
+    choices = [question(1, accepted=-1), question(2, accepted=-2), question(3, accepted=-4)]
+    postings = postings_of(spark, [*short_threads(998), *choices, answer(5_000, 2, 6)])
+    outcomes = accepted_versus_best(postings, Vocabulary.of())
+    assert set(re.findall(r"hashpartitioning.*answer_id\S+ (\d+)\)", plan_of(outcomes))) == {"20"}
+    assert rows(outcomes) == [
+        ("Java", "beaten", 1, 4.0),
+        ("Java", "best", 1, 0.0),
+        ("Java", "none", 998, None),
+        ("Java", "not_in_thread", 1, None),
+    ]

@@ -7,12 +7,13 @@ from threadtiers.functions.bitsets import bitset_of, members_of
 from threadtiers.functions.literals import constant
 from threadtiers.functions.scalars import percent, power_of_two_floor
 from threadtiers.operators.features import weigh_points
-from threadtiers.operators.scoring import answered_questions, distinct_answers, high_score
+from threadtiers.operators.scoring import distinct_answers, high_score, top_scores
 from threadtiers.operators.threads import answers, is_answer, is_question, questions, thread_rows
 from threadtiers.plans.bounded import local_frame
 from threadtiers.plans.lineage import checkpointed, spooled
 from threadtiers.plans.ordering import running_totals, top_per_group, weighted_medians
-from threadtiers.plans.skew import bounded_join, lookup_join
+from threadtiers.plans.sizing import tasks_for
+from threadtiers.plans.skew import bounded_join, lookup_join, shuffled_join
 from threadtiers.vocabulary import Vocabulary
 
 
@@ -96,12 +97,14 @@ def high_score_percentiles(postings: DataFrame, vocabulary: Vocabulary) -> DataF
 
 def accepted_versus_best(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per ``label`` and ``outcome``: how the accepted answer compares with the best-scored one."""
+    tasks = tasks_for(postings.sparkSession, postings.count())
+    known = questions(postings).where(vocabulary.contains("tag"))
     choices = (
-        answered_questions(postings)
-        .where(vocabulary.contains("tag"))
+        shuffled_join(known, top_scores(postings), "question_id", tasks=tasks)
         .distinct()
         .withColumnsRenamed({"tag": "label", "accepted_answer_id": "answer_id"})
         .transform(weigh_points, ["question_id", "answer_id", "label", "top_score"])
+        .repartition(tasks, "question_id", "answer_id")
     )
     gap = F.col("top_score") - F.col("score")
     outcome = (

@@ -18,6 +18,7 @@ from threadtiers.operators.threads import (
     thread_rows,
 )
 from threadtiers.plans.ordering import top_per_group
+from threadtiers.plans.sizing import collapsed, tasks_for
 from threadtiers.plans.skew import lookup_join
 from threadtiers.schemas import RECORD
 
@@ -77,8 +78,9 @@ def score_threads(threads: DataFrame, floor: int | None = 0) -> DataFrame:
 
 def distinct_answers(postings: DataFrame) -> DataFrame:
     """Each ``answer_id`` once per ``question_id``, with its highest ``score`` there."""
-    by_answer = answers(postings).groupBy("question_id", F.col("id").alias("answer_id"))
-    return by_answer.agg(F.max("score").alias("score"))
+    scores = answers(postings).select("question_id", F.col("id").alias("answer_id"), "score")
+    tasks = tasks_for(postings.sparkSession, postings.count())
+    return collapsed(scores, ["question_id", "answer_id"], tasks, F.max("score").alias("score"))
 
 
 def answer_counts(postings: DataFrame) -> DataFrame:
