@@ -14,6 +14,7 @@ from threadtiers.jobs import exchange
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
 from threadtiers.operators.history import high_score_history
 from threadtiers.operators.languages import accepted_versus_best
+from threadtiers.operators.scoring import distinct_answers, top_answers
 from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
 from threadtiers.settings import Run
@@ -174,3 +175,11 @@ def test_accepted_answers_are_compared_in_tasks_of_few_rows(spark, no_broadcast,
         ("Java", "none", 998, None),
         ("Java", "not_in_thread", 1, None),
     ]
+
+
+def test_the_answers_of_a_long_thread_are_ranked_in_tasks_of_few_rows(spark, small_tasks):
+    answers = [answer(n, 1, n - lower) for n in range(2, 1_002) for lower in (0, 5)]
+    postings = postings_of(spark, [question(1), *answers])
+    tasks = Counter(rows(distinct_answers(postings).select(F.spark_partition_id())))
+    assert max(tasks.values()) < 100
+    assert rows(top_answers(postings)) == [(1, n + 1, 1_001 - n, 1_001 - n, n) for n in range(3)]
