@@ -196,3 +196,12 @@ def test_every_document_shapes_the_latent_space(spark, fitted_terms):
     docs, items = documents_of(spark, enumerate(texts)), items_of(spark, [(1, texts[0], None)])
     assert rows(find_leaks(docs, items), "doc.doc_id", "item_id") == [(0, 1)]
     assert fitted_terms == [terms_of(texts)]
+
+
+def test_dropping_leaks_fits_each_block_to_the_whole_corpus(spark, fitted_terms):
+    texts = [*(prose(30, n) for n in range(8)), *(f"the word{n}" for n in range(3_000))]
+    items = items_of(spark, [(n, texts[n], None) for n in range(8)])
+    docs, retrieval = documents_of(spark, enumerate(texts)), Retrieval(block_chars=1_000)
+    kept = decontamination.drop_contaminated(docs, items, retrieval=retrieval)
+    assert rows(kept, "doc_id") == [(n,) for n in range(8, 3_008)]
+    assert fitted_terms == [terms_of(texts)] * 2
