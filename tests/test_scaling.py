@@ -15,6 +15,7 @@ from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
 from threadtiers.operators.history import high_score_history
 from threadtiers.operators.languages import accepted_versus_best
 from threadtiers.operators.scoring import distinct_answers, top_answers
+from threadtiers.operators.threads import question_ids
 from threadtiers.plans import sieve, sizing, skew
 from threadtiers.plans.bounded import local_frame
 from threadtiers.settings import Run
@@ -183,3 +184,25 @@ def test_the_answers_of_a_long_thread_are_ranked_in_tasks_of_few_rows(spark, sma
     tasks = Counter(rows(distinct_answers(postings).select(F.spark_partition_id())))
     assert max(tasks.values()) < 100
     assert rows(top_answers(postings)) == [(1, n + 1, 1_001 - n, 1_001 - n, n) for n in range(3)]
+
+
+def test_more_threads_are_ranked_in_more_tasks(spark, no_broadcast, small_tasks):
+    tied = [answer(n, 1, n // 2 - lower) for n in range(2_000, 2_200) for lower in (0, 5)]
+    orphans = [answer(4_001, 0, 1), *(answer(n, 9_999, n) for n in range(3_000, 3_200))]
+    others = [question(1), question(2), answer(-2, 2, -8), answer(4_000, 2, -1)]
+    top = top_answers(postings_of(spark, [*short_threads(1_000), *tied, *orphans, *others]))
+    expected = [(1, 1, 2_198, 1_099, 0), (1, 2, 2_199, 1_099, 0), (1, 3, 2_196, 1_098, 1)]
+    expected += [(2, 2, 4_000, -1, 3), *((n, 1, -n, n % 7, 0) for n in range(2, 1_001))]
+    assert rows(top) == in_order(expected)
+    assert max(Counter(rows(top.select(F.spark_partition_id()))).values()) < 100
+
+
+def test_only_groups_that_would_crowd_a_task_are_large(spark):
+    keys = spark.range(500_000).selectExpr("if(id < 200000, -1, id % 10) AS key")
+    assert rows(sizing.large_groups(keys, ["key"])) == [(-1,)]
+
+
+def test_a_much_repeated_question_is_listed_once(spark):
+    ids = question_ids(postings_of(spark, [*[question(1)] * 9_000, *short_threads(50)]), tasks=5)
+    assert "_salt" in plan_of(ids)
+    assert rows(ids) == [(n,) for n in range(1, 51)]

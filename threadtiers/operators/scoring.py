@@ -18,7 +18,7 @@ from threadtiers.operators.threads import (
     thread_rows,
 )
 from threadtiers.plans.ordering import top_per_group
-from threadtiers.plans.sizing import collapsed, tasks_for
+from threadtiers.plans.sizing import collapsed, large_groups, tasks_for
 from threadtiers.plans.skew import lookup_join
 from threadtiers.schemas import RECORD
 
@@ -78,7 +78,7 @@ def score_threads(threads: DataFrame, floor: int | None = 0) -> DataFrame:
 
 def distinct_answers(postings: DataFrame) -> DataFrame:
     """Each ``answer_id`` once per ``question_id``, with its highest ``score`` there."""
-    scores = answers(postings).select("question_id", F.col("id").alias("answer_id"), "score")
+    scores = _answer_scores(postings)
     tasks = tasks_for(postings.sparkSession, postings.count())
     return collapsed(scores, ["question_id", "answer_id"], tasks, F.max("score").alias("score"))
 
@@ -93,10 +93,32 @@ def answer_counts(postings: DataFrame) -> DataFrame:
 
 
 def top_answers(postings: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` best answers of each question, with their ``place`` and ``gap`` to the best."""
-    order = [F.desc("score"), "answer_id"]
-    leaders = top_per_group(distinct_answers(postings), ["question_id"], order, n, "place")
+    """The ``n`` best answers of each question, with their ``place`` and ``gap`` to the best.
+
+    Threads are ranked whole, in tasks whose number follows the number of postings. A thread that
+    is too long for that is first cut down to its ``n`` best answers, by many tasks.
+    """
+
+    def leaders(scores: DataFrame) -> DataFrame:
+        return top_per_group(scores, ["question_id"], [F.desc("score"), "answer_id"], n, "place")
+
+    tasks = tasks_for(postings.sparkSession, postings.count())
+    long_threads = F.broadcast(large_groups(answers(postings), ["parent_id"]))
+    heads = leaders(distinct_answers(postings.join(long_threads, "parent_id", "left_semi")))
+    contenders = (
+        _answer_scores(postings.join(long_threads, "parent_id", "left_anti"))
+        .unionByName(heads.drop("place"))
+        .repartition(tasks, "question_id")
+        .groupBy("question_id", "answer_id")
+        .agg(F.max("score").alias("score"))
+    )
     gap = F.max("score").over(Window.partitionBy("question_id")) - F.col("score")
-    return leaders.select("question_id", "place", "answer_id", "score", gap.alias("gap")).join(
-        question_ids(postings), "question_id", "left_semi"
+    return (
+        leaders(contenders)
+        .select("question_id", "place", "answer_id", "score", gap.alias("gap"))
+        .join(question_ids(postings, tasks).hint("merge"), "question_id")
     )
+
+
+def _answer_scores(postings: DataFrame) -> DataFrame:
+    return answers(postings).select("question_id", F.col("id").alias("answer_id"), "score")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtiers.plans.lineage import shuffle_partitions
+from threadtiers.plans.sizing import collapsed
 from threadtiers.plans.skew import SALT, heavy_keys, salted, salts_of, will_broadcast
 from threadtiers.schemas import ANSWER, QUESTION, RECORD
 
@@ -58,9 +59,10 @@ def thread_rows(postings: DataFrame) -> DataFrame:
     return in_thread.select(thread_id().alias("question_id"), "*")
 
 
-def question_ids(postings: DataFrame) -> DataFrame:
-    """Each ``question_id`` once."""
-    return postings.where(is_question()).select(F.col("id").alias("question_id")).distinct()
+def question_ids(postings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each ``question_id`` once, in so many ``tasks`` if they are given."""
+    ids = postings.where(is_question()).select(F.col("id").alias("question_id"))
+    return collapsed(ids, ["question_id"], tasks) if tasks else ids.distinct()
 
 
 def question_answer_pairs(postings: DataFrame) -> DataFrame:

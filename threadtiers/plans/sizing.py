@@ -8,11 +8,16 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadtiers.plans.lineage import shuffle_partitions
+from threadtiers.plans.lineage import shuffle_partitions, spooled
 from threadtiers.plans.skew import SALT, hot_keys, salted
 
 _ROWS_PER_TASK = 1_000_000
+# A group is large from this share of a task's rows on.
+_LARGE_SHARE = 0.1
+# So many rows of the smallest large group are expected in the sample that finds it.
+_SIGHTINGS = 100
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
@@ -21,15 +26,31 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / _ROWS_PER_TASK), least)
 
 
+def large_groups(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``key`` with too many rows to deal to one task; about ten per task at most.
+
+    Sizes are estimated from a sample, so they may decide only how work is spread. The keys are
+    stored, which makes them the same for every join that reads them.
+    """
+    least = _LARGE_SHARE * _ROWS_PER_TASK
+    fraction = min(_SIGHTINGS / least, 1.0)
+    sightings = frame.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    return spooled(sightings.where(F.col("count") >= fraction * least).select(*key), "large-groups")
+
+
 def collapsed(frame: DataFrame, key: Sequence[str], tasks: int, *aggregates: Column) -> DataFrame:
     """Aggregate by a ``key`` that few rows share, in so many ``tasks``.
 
     Rows are shuffled first: a partial aggregate would hold a whole input split and save little.
     Hot keys are salted and aggregated twice, so ``aggregates`` must apply to their own results.
+    Without any, the result is the distinct keys.
     """
 
     def by(rows: DataFrame, *names: str) -> DataFrame:
-        return rows.repartition(tasks, *names).groupBy(*names).agg(*aggregates)
+        dealt = rows.repartition(tasks, *names)
+        if not aggregates:
+            return dealt.select(*names).distinct()
+        return dealt.groupBy(*names).agg(*aggregates)
 
     if hot := hot_keys(frame, key):
         frame = by(salted(frame, key, dealt=hot, copied={}), *key, SALT)
