@@ -60,6 +60,27 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stored(frame: DataFrame, path: Path) -> DataFrame:
+    frame.write.parquet(str(path))
+    return frame.sparkSession.read.parquet(str(path))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the session's tasks read from their inputs while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = (found.apply(n) for n in range(found.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    earlier = by_stage()
+    work()
+    return sum(count for stage, count in by_stage().items() if stage not in earlier)
+
+
 def copy_tables(source: str, target: Path, change: Callable[[str, pa.Table], pa.Table]) -> str:
     """Copy the input tables, passing each one with its name through ``change``."""
     for name in TABLES:

@@ -7,11 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import update
-from tests.support import answer, in_order, plan_of, postings_of, question, rows, scores_of
+from tests.support import (
+    answer,
+    in_order,
+    plan_of,
+    postings_of,
+    question,
+    rows,
+    rows_read,
+    scores_of,
+    stored,
+)
 from threadtiers import schemas
 from threadtiers.clustering import seeding
 from threadtiers.jobs import exchange
 from threadtiers.jobs.maintenance import HighScoreStore, PostingStore
+from threadtiers.operators.features import posting_vectors
 from threadtiers.operators.history import high_score_history
 from threadtiers.operators.languages import accepted_versus_best
 from threadtiers.operators.scoring import distinct_answers, top_answers
@@ -73,6 +84,42 @@ def test_a_revision_shuffles_only_what_may_change(spark, tmp_path, joined_rows):
     assert max(joined_rows) < 100
 
 
+def test_a_batch_scans_the_stored_postings_twice(spark, tmp_path, many_keys):
+    store = PostingStore(spark, str(tmp_path))
+    store.load(postings_of(spark, short_threads(1_000)))
+    store.merge(updates_of(spark, update(1, answer(-1, 2, 9), 0)))
+    batch = updates_of(spark, update(2, answer(-1, 3, 8), 1))
+    assert 4_000 <= rows_read(spark, lambda: store.apply(store.revision(batch))) < 5_000
+
+
+def test_loaded_questions_and_answers_are_scanned_apart(spark, tmp_path, no_broadcast):
+    postings = stored(postings_of(spark, short_threads(1_000)), tmp_path / "input")
+    loaded = PostingStore(spark, str(tmp_path / "store")).load(postings)
+    assert rows(loaded) == rows(postings)
+    assert rows_read(spark, lambda: posting_vectors(loaded, Vocabulary.of()).collect()) == 3_000
+
+
+@pytest.mark.parametrize("few_keys", [0, 100], ids=["sifted", "broadcast"])
+def test_a_revision_copes_with_nulls_and_repeated_ids(spark, tmp_path, monkeypatch, few_keys):
+    monkeypatch.setattr(sieve, "_FEW_KEYS", few_keys)
+    staying = [question(1, None), question(1, None), question(2), answer(None, 1, 4)]
+    replaced = [answer(10, 1, 5), answer(10, 1, 5), answer(10, 2, None), question(10)]
+    outdated = [answer(11, 1, 6), answer(12, 1, 7), answer(13, 1, 8)]
+    threadless = [answer(14, None, 9), (15, None, None, 1, 9, None)]
+    store = PostingStore(spark, str(tmp_path), fold_share=100)
+    store.load(postings_of(spark, staying + replaced + outdated + threadless))
+    earlier = [answer(11, 2, 1), answer(12, 2, 2), answer(13, 1, 8), answer(None, 2, 3)]
+    pending = (update(n, record, 0, deleted=n == 2) for n, record in enumerate(earlier))
+    store.merge(updates_of(spark, *pending))
+
+    new = [answer(10, None, 0), answer(11, 3, 0), answer(14, 1, 0), answer(None, 1, 0)]
+    revision = store.revision(updates_of(spark, *(update(n, r, 1) for n, r in enumerate(new, 10))))
+    staying += [answer(12, 2, 2), answer(None, 2, 3)]
+    assert rows(revision.before) == in_order([*staying, *replaced, answer(11, 2, 1)])
+    assert rows(revision.after) == in_order(staying + new)
+    assert "Join" not in plan_of(revision.after)
+
+
 @pytest.mark.parametrize("point_id", ["point_id", "point_id % 2"], ids=["unique", "repeated"])
 def test_seeds_from_the_heads_are_those_of_a_full_ranking(spark, monkeypatch, point_id):
     points = scores_of(spark, ((n % 15, n % 2) for n in range(9_000)))

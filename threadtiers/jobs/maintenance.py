stream_maintain_report: scan the stored postings twice per batch

Symptom: Keeping the report of 8 million postings current over three batches read 233 million rows.
Evidence: The first scoring read the input four times. A later batch read the stored postings seven times and its threads ten times, because the joins to changed ids were worked out again for every use.
Fix: A batch finds its threads in one scan and stores them in a second, then joins only rows that may have a change, once. Questions lie in files of their own, so scoring skips what it does not need, and the postings are counted once per load or fold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2030 -> 1550 s, shuffle 2.41 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 15.81 -> 7.00 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 7409 -> 5579 s, shuffle 14.75 -> 14.65 GB, spill 0.00 -> 0.00 GB, read 93.92 -> 41.37 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1943 -> 1700 s, shuffle 2.39 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 7.16 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtiers import schemas
 from threadtiers.operators.scoring import thread_high_scores
-from threadtiers.operators.threads import thread_rows
+from threadtiers.operators.threads import is_question, thread_rows
 from threadtiers.operators.updates import (
     VERSION,
     apply_changes,
@@ -18,9 +18,10 @@ from threadtiers.operators.updates import (
     surviving,
     with_origins,
 )
-from threadtiers.plans.lineage import spooled
+from threadtiers.plans.lineage import spooled, spooled_apart
 from threadtiers.plans.sieve import Sieve
-from threadtiers.plans.skew import Probe
+from threadtiers.plans.skew import Probe, shuffled_join
+from threadtiers.session import PREFERRED_SETTINGS, preferring
 from threadtiers.sources.table import (
     SECTION,
     LatestRowTable,
@@ -31,7 +32,7 @@ from threadtiers.sources.table import (
 )
 
 _VERSIONED = f"{schemas.POSTINGS}, update_id bigint, changed_at timestamp"
-_POSTINGS, _VERSIONS = "postings", "versions"
+_QUESTIONS, _POSTINGS, _VERSIONS, _CANDIDATES = "questions", "postings", "versions", "candidates"
 
 
 def change_table(spark: SparkSession, path: str) -> MergedTable:
@@ -67,15 +68,17 @@ class PostingStore:
 
     def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.2):
         schema = f"{_VERSIONED}, origin string"
-        self._base = SectionedTable(spark, f"{path}/base", schema, [_POSTINGS, _VERSIONS])
+        self._base = SectionedTable(spark, f"{path}/base", schema, [_QUESTIONS, _POSTINGS])
+        self._base_size: int | None = None
         self._pending = change_table(spark, f"{path}/changes")
         self._fold_share = fold_share
 
-    def load(self, postings: DataFrame) -> None:
-        """Start afresh from these postings."""
-        unchanged = dict.fromkeys(VERSION) | {"origin": "kept", SECTION: _POSTINGS}
+    def load(self, postings: DataFrame) -> DataFrame:
+        """Start afresh from these postings, and return them as stored."""
+        unchanged = dict.fromkeys(VERSION) | {"origin": "kept", SECTION: _posting_section()}
         self._pending.clear()
-        self._base.replace(postings.withColumns({k: F.lit(v) for k, v in unchanged.items()}))
+        self._replace_base(postings.withColumns({k: F.lit(v) for k, v in unchanged.items()}))
+        return self._base_postings().drop("origin")
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch. If that is cut short, the table stays as it was."""
@@ -95,23 +98,21 @@ class PostingStore:
     def revision(self, updates: DataFrame) -> Revision:
         """What a batch would do, for updating derived tables before it is passed to :meth:`apply`.
 
-        The base is sifted for the changed ids and then for their threads. Only rows that may have a
-        change are shuffled.
+        The base is scanned twice: for the threads of the changed ids, and for the rows of those
+        threads. Only rows that may have a change are shuffled, and both sides come out stored.
         """
         pending = spooled(self._pending.read_with_markers(), "pending")
         versions = pending.select("id", *VERSION).union(self._folded_versions().drop("origin"))
         changes = spooled(newer_changes(latest_updates(updates), versions), "changes")
-        base, changed, overlaid = self._base_postings(), changed_ids(changes), changed_ids(pending)
-
-        def current(wanted: Sieve) -> DataFrame:
-            kept = overlaid.join(wanted.candidates(thread_rows(base.drop("origin"))), "left_anti")
-            rows = kept.unionByName(wanted.candidates(thread_rows(surviving(pending))))
-            return spooled(rows.select(*schemas.RECORD), "candidates")
+        base = self._base_postings().drop("origin").withColumn("in_base", F.lit(True))
+        stored = thread_rows(base.union(surviving(pending).withColumn("in_base", F.lit(False))))
 
-        old, new = changed.join(current(changed), "left_semi"), surviving(changes)
-        touched = thread_rows(old.union(new)).select("question_id").distinct()
-        before = current(Sieve(spooled(touched, "touched-threads"), "question_id"))
-        return Revision(changes, before, changed.join(before, "left_anti").unionByName(new))
+        changed, overlaid, new = changed_ids(changes), changed_ids(pending), surviving(changes)
+        threads = _touched_threads(stored, changed, new).candidates(stored)
+        threads = changed.marked(overlaid.marked(threads, "maybe_overlaid"), "maybe_changed")
+        before = _current_rows(threads, pending, changes)
+        after = before.where(~F.col("is_changed")).select(*schemas.RECORD).union(new)
+        return Revision(changes, before.select(*schemas.RECORD), after)
 
     def apply(self, revision: Revision) -> None:
         self._add(revision.changes)
@@ -120,10 +121,10 @@ class PostingStore:
         """Write the pending changes into the base. Cut short, this leaves the same postings."""
         postings, versions = self._folded()
         sections = (
-            rows.withColumn(SECTION, F.lit(name))
-            for name, rows in ((_POSTINGS, postings), (_VERSIONS, versions))
+            postings.withColumn(SECTION, _posting_section()),
+            versions.withColumn(SECTION, F.lit(_VERSIONS)),
         )
-        self._base.replace(DataFrame.unionByName(*sections, allowMissingColumns=True))
+        self._replace_base(DataFrame.unionByName(*sections, allowMissingColumns=True))
         self._pending.clear()
 
     def read(self) -> DataFrame:
@@ -136,9 +137,16 @@ class PostingStore:
 
     def _add(self, changes: DataFrame) -> None:
         self._pending.upsert(changes)
-        if self._pending.count_written() > self._fold_share * self._base_postings().count():
+        if self._base_size is None:
+            self._base_size = self._base_postings().count()
+        if self._pending.count_written() > self._fold_share * self._base_size:
             self.fold()
 
+    def _replace_base(self, rows: DataFrame) -> None:
+        self._base_size = None
+        with preferring(rows.sparkSession, PREFERRED_SETTINGS):
+            self._base.replace(rows)
+
     def _folded(self) -> tuple[DataFrame, DataFrame]:
         """The postings and the versions that the base would have after a fold."""
         base, versions = self._base_postings(), self._folded_versions()
@@ -152,7 +160,7 @@ class PostingStore:
         )
 
     def _base_postings(self) -> DataFrame:
-        return self._base.section(_POSTINGS).read().select(*schemas.RECORD, "origin")
+        return self._base.read().select(*schemas.RECORD, "origin")
 
     def _folded_versions(self) -> DataFrame:
         return self._base.section(_VERSIONS).read().select("id", *VERSION, "origin")
@@ -187,3 +195,40 @@ class HighScoreStore:
     def read(self) -> DataFrame:
         """The current ``question_id`` and ``high_score``."""
         return self._scores.read()
+
+
+def _posting_section() -> Column:
+    """Questions get files of their own, so that a scan for one posting type skips the other."""
+    return F.when(is_question(), _QUESTIONS).otherwise(_POSTINGS)
+
+
+def _touched_threads(stored: DataFrame, changed: Sieve, new: DataFrame) -> Sieve:
+    """The threads with a ``new`` row or a ``stored`` row of a ``changed`` id, outdated or not."""
+    places = spooled(changed.candidates(stored.select("id", "question_id")), "places")
+    left = changed.join(places, "left_semi").select("question_id")
+    entered = thread_rows(new).select("question_id")
+    return Sieve(spooled(left.union(entered).distinct(), "touched-threads"), "question_id")
+
+
+def _current_rows(marked: DataFrame, pending: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``marked`` rows that nothing ``pending`` has replaced, and whether each ``is_changed``.
+
+    One pass sets apart the rows whose id may have a change, old or new. Only those are joined.
+    """
+    is_candidate = F.col("maybe_overlaid") | F.col("maybe_changed")
+    section = F.when(is_candidate, _CANDIDATES).otherwise(_posting_section())
+    rows = marked.select(*schemas.RECORD, "in_base", section.alias(SECTION))
+    rows = spooled_apart(rows, "threads", SECTION)
+
+    candidates = rows.where(F.col(SECTION) == _CANDIDATES)
+    probe = Probe(candidates, "id")
+    for name, updates in (("is_overlaid", pending), ("is_changed", changes)):
+        ids = updates.select("id", F.lit(True).alias(name))
+        candidates = shuffled_join(candidates, ids, "id", "left", probe)
+    current = candidates.where("NOT in_base OR is_overlaid IS NULL").select(
+        *schemas.RECORD,
+        F.col("is_changed").isNotNull().alias("is_changed"),
+        _posting_section().alias(SECTION),
+    )
+    others = rows.where(F.col(SECTION) != _CANDIDATES).withColumn("is_changed", F.lit(False))
+    return spooled_apart(current, "candidates", SECTION).unionByName(others.drop("in_base"))

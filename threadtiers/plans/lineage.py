@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtiers.filesystem import Folder
-from threadtiers.session import preferring
+from threadtiers.session import PREFERRED_SETTINGS, preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -78,6 +78,18 @@ def spooled(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spooled_apart(frame: DataFrame, purpose: str, by: str) -> DataFrame:
+    """:func:`spooled`, in a folder for each of the two or three values of ``by``.
+
+    A scan that wants only some of the folders skips the others. ``by`` becomes the last column.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with preferring(spark, _RELEASE_SHUFFLES | PREFERRED_SETTINGS):
+        frame.write.partitionBy(by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session asks of a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -42,11 +42,18 @@ class Sieve:
             return rows.join(F.broadcast(self._lookup), self._key, "left_semi")
         return self._sifted(rows, passing=True)
 
-    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+    def marked(self, rows: DataFrame, mark: str) -> DataFrame:
+        """Add the column ``mark``, which is false only for rows that surely have no partner."""
+        if self.size <= _FEW_KEYS:
+            keys = self._lookup.select(self._key).distinct().withColumn(mark, F.lit(True))
+            return rows.join(F.broadcast(keys), self._key, "left").fillna(False, [mark])
         word, bits = self._place()
         passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
         placed = rows.join(F.broadcast(self._words), word == F.col("_word"), "left")
-        return placed.where(passes if passing else ~passes).drop("_word", "_bits")
+        return placed.withColumn(mark, passes).drop("_word", "_bits")
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        return self.marked(rows, "_passes").where(F.col("_passes") == passing).drop("_passes")
 
     @cached_property
     def _words(self) -> DataFrame:

@@ -123,8 +123,8 @@ class LiveReport(PublishingJob):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         if not self._summary.exists():
-            self._postings.load(self._first_postings)
-            self._points.replace(_POINT_WEIGHTS.merged(self._vectors(self._first_postings, 1)))
+            stored = self._postings.load(self._first_postings)
+            self._points.replace(_POINT_WEIGHTS.merged(self._vectors(stored, 1)))
             self._report()
         return super().start(stream, **trigger)
 
