@@ -60,7 +60,7 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def stored(frame: DataFrame, path: Path) -> DataFrame:
+def written(frame: DataFrame, path: Path) -> DataFrame:
     frame.write.parquet(str(path))
     return frame.sparkSession.read.parquet(str(path))
 

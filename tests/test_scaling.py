@@ -16,7 +16,7 @@ from tests.support import (
     rows,
     rows_read,
     scores_of,
-    stored,
+    written,
 )
 from threadtiers import schemas
 from threadtiers.clustering import seeding
@@ -93,7 +93,7 @@ def test_a_batch_scans_the_stored_postings_twice(spark, tmp_path, many_keys):
 
 
 def test_loaded_questions_and_answers_are_scanned_apart(spark, tmp_path, no_broadcast):
-    postings = stored(postings_of(spark, short_threads(1_000)), tmp_path / "input")
+    postings = written(postings_of(spark, short_threads(1_000)), tmp_path / "input")
     loaded = PostingStore(spark, str(tmp_path / "store")).load(postings)
     assert rows(loaded) == rows(postings)
     assert rows_read(spark, lambda: posting_vectors(loaded, Vocabulary.of()).collect()) == 3_000

@@ -8,7 +8,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_rows import update
-from tests.support import answer, assert_matches_sql, postings_of, question, rows
+from tests.support import (
+    answer,
+    assert_matches_sql,
+    in_order,
+    postings_of,
+    question,
+    rows,
+    rows_read,
+    written,
+)
 from threadtiers import schemas
 from threadtiers.filesystem import Folder
 from threadtiers.operators.sampling import sample_per_group
@@ -173,6 +182,24 @@ def test_an_answer_waits_for_its_question_and_repeats_add_nothing(spark, output,
     assert rows(deliver(job, again).result()) == [(1, 10, 5), (1, 10, 6)]
 
 
+def test_pairing_reads_a_batch_and_its_placed_answers_once(spark, output, tmp_path):
+    arriving = [question(0), *(answer(n, n % 2, 5) for n in range(2, 1_002))]
+    batch, job = written(postings_of(spark, arriving), tmp_path / "in"), PairMatcher(spark, output)
+    assert 2_000 <= rows_read(spark, lambda: job.publish(batch, 0)) < 2_500
+    assert rows(job.result()) == [(0, n, 5) for n in range(2, 1_002, 2)]
+    assert not batch.storageLevel.useDisk
+
+
+def test_pairing_copes_with_nulls_odd_types_and_empty_batches(spark, output, deliver):
+    job = PairMatcher(spark, output)
+    threadless = [question(None), answer(9, None, 1), (2, 3, None, 1, 0, None), (2, *[None] * 5)]
+    early = [answer(None, 1, 1), answer(10, 1, None), answer(10, 1, None), answer(11, 2, 1)]
+    for arriving in ([], threadless, early, [question(1, None), question(1), answer(1, 1, 7)]):
+        deliver(job, postings_of(spark, arriving))
+    assert rows(job.result()) == in_order([(1, None, 1), (1, 10, None), (1, 1, 7)])
+    assert rows(Table(spark, f"{output}/waiting").read()) == [(2, 11, 1)]
+
+
 def test_many_batches_leave_nothing_paired_waiting_and_few_folders(spark, output, tmp_path):
     for n in range(20):
         arriving = [question(n), answer(100 + n, n + 1, 5), answer(100, 1, 5)]

@@ -5,6 +5,7 @@ what is known about a thread can never expire. These jobs therefore keep that kn
 Parquet tables, and not in state stores that would have to hold every thread on the executors.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from threadtiers.functions.scalars import floored
 from threadtiers.jobs import loading
 from threadtiers.operators.threads import answers, is_answer, is_question, question_ids, thread_rows
-from threadtiers.plans.lineage import spooled
+from threadtiers.plans.lineage import spooled, spooled_apart
 from threadtiers.plans.skew import Probe, lookup_join
 from threadtiers.schemas import RECORD
 from threadtiers.sources.table import SECTION, IdRanges, MergedTable, MergeRule, RangedTable
@@ -20,6 +21,8 @@ from threadtiers.streaming.job import PublishingJob, StreamJob
 from threadtiers.vocabulary import Vocabulary
 
 _ANSWERS = "question_id bigint, answer_id bigint, answer_score bigint"
+# When an answer's question was asked, as seen from the current batch.
+_EARLIER, _NOW, _NOT_YET = range(3)
 
 _THREAD_SCORES = MergeRule(
     ["question_id"],
@@ -82,24 +85,40 @@ class PairMatcher(PublishingJob):
         # Answers leave `waiting` last, so a batch that is cut short loses none of them.
         if self._waiting.has_batch(batch):
             return
-        touched = self._ranges.touched_by(thread_rows(rows))
-        asked = self._questions.read_ranges(touched)
-        self._questions.append(question_ids(rows).join(asked, "question_id", "left_anti"), batch)
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            touched = self._ranges.touched_by(thread_rows(rows))
+            placed = self._place_answers(rows, touched, self._add_questions(rows, touched, batch))
+        finally:
+            rows.unpersist()
+
+        first, further, unpaired = (
+            placed.where(F.col("asked") == when).drop("asked")
+            for when in (_NOW, _EARLIER, _NOT_YET)
+        )
+        # Only a question of an earlier batch can have pairs already.
+        further = further.join(self._pairs.read_ranges(touched), further.columns, "left_anti")
+        self._pairs.append(first.union(further), batch)
+        self._waiting.replace_ranges(touched, unpaired, batch)
+
+    def result(self) -> DataFrame:
+        return self._pairs.read()
+
+    def _add_questions(self, rows: DataFrame, touched: set[str], batch: int) -> DataFrame:
+        """Store the new questions, and give all of the touched ranges with when they were asked."""
+        known = self._questions.read_ranges(touched)
+        new = spooled(question_ids(rows).join(known, "question_id", "left_anti"), "questions")
+        self._questions.append(new, batch)
+        earlier = known.withColumn("asked", F.lit(_EARLIER))
+        return earlier.union(new.withColumn("asked", F.lit(_NOW)))
 
+    def _place_answers(self, rows: DataFrame, touched: set[str], asked: DataFrame) -> DataFrame:
+        """The distinct new and waiting answers, stored apart by when their question was asked."""
         waiting = self._waiting.read_ranges(touched)
         unplaced = waiting.union(answers(rows).select("question_id", "id", "score"))
-        asked = self._questions.read_ranges(touched).withColumn("is_asked", F.lit(True))
         probe = Probe(unplaced, "question_id")
         placed = lookup_join(unplaced.distinct(), asked, "question_id", "left", probe)
-        placed = spooled(placed, "answers")
-
-        paired = placed.where("is_asked").drop("is_asked")
-        new = paired.join(self._pairs.read_ranges(touched), paired.columns, "left_anti")
-        self._pairs.append(new, batch)
-        self._waiting.replace_ranges(touched, placed.where("is_asked IS NULL"), batch)
-
-    def result(self) -> DataFrame:
-        return self._pairs.read()
+        return spooled_apart(placed.fillna(_NOT_YET, ["asked"]), "answers", "asked")
 
 
 class HighScoreTracker(PublishingJob):
