@@ -193,6 +193,37 @@ def test_pooling_takes_more_tasks_for_more_records(
     assert tasks == [20, 20]
 
 
+def test_pooling_seeks_hot_keys_in_one_scan(spark, tmp_path, no_broadcast):
+    postings = postings_of(spark, [*short_threads(1_000), question(1, score=5)])
+    postings = written(postings, tmp_path / "input")
+    empty = [local_frame(spark, [], schema) for schema in (schemas.POSTING_LINES, schemas.THREADS)]
+    read = rows_read(spark, lambda: exchange.consolidate_postings(postings, *empty, str(tmp_path)))
+    assert read // postings.count() == 5
+
+
+def test_a_sieve_of_few_keys_shuffles_nothing(spark, no_broadcast):
+    joined = sieve.Sieve(spark.range(10), "id").join(spark.range(1_000), "left")
+    assert "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    ("copies", "versions"), [(2, 2), (6_000, 1), (1, 6_000)], ids=["even", "copies", "versions"]
+)
+def test_pooling_copes_with_nulls_and_repeated_ids(spark, tmp_path, many_keys, copies, versions):
+    repeated = [question(7, None, score) for score in range(versions)]
+    nameless = [question(None), question(None, "")]
+    postings = postings_of(spark, repeated * copies + nameless * 2)
+    # Made-up lines, the last two of them malformed on purpose.
+    lines = [(0, "a", "1,7,,,0"), (1, "a", ""), (2, "a", None)]
+    lines = local_frame(spark, lines, schemas.POSTING_LINES)
+    pairs = [{"question": dict(zip(schemas.RECORD, repeated[0])), "answer": None}]
+    archive = local_frame(spark, [(7, pairs), (8, []), (9, None)], schemas.THREADS)
+    pooled = exchange.consolidate_postings(postings, lines, archive, str(tmp_path))
+    expected = [(*record, True, n == 0, n == 0, versions) for n, record in enumerate(repeated)]
+    expected += [(*record, True, False, False, 1) for record in nameless]
+    assert rows(pooled) == in_order(expected)
+
+
 def test_a_refresh_shuffles_only_what_may_change(spark, tmp_path, joined_rows):
     store = HighScoreStore(spark, str(tmp_path))
     store.load(postings_of(spark, short_threads(1_000)))

@@ -10,6 +10,7 @@ from threadtiers.jobs.loading import LoadedDump
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.sieve import Sieve
 from threadtiers.plans.sizing import collapsed, tasks_for
+from threadtiers.plans.skew import Probe
 from threadtiers.schemas import RECORD
 from threadtiers.sources.table import Table
 
@@ -36,13 +37,16 @@ def consolidate_postings(
     )
     everything = reduce(DataFrame.union, marked)
     tasks = tasks_for(postings.sparkSession, everything.count())
+    # Every key below includes the id, so none of them is hot unless an id is.
+    ids = Probe(everything, "id")
+    even = not ids.hot
     found_in = (F.bool_or(name).alias(name) for name in sources)
-    records = spooled(collapsed(everything, RECORD, tasks, *found_in), "records")
+    records = spooled(collapsed(everything, RECORD, tasks, *found_in, even=even), "records")
 
     ones = records.selectExpr("id", "1L AS n_versions")
-    versions = collapsed(ones, ["id"], tasks, F.sum("n_versions").alias("n_versions"))
+    versions = collapsed(ones, ["id"], tasks, F.sum("n_versions").alias("n_versions"), even=even)
     conflicts = spooled(versions.where("n_versions > 1"), "conflicts")
-    pooled = Sieve(conflicts, "id").join(records, "left")
+    pooled = Sieve(conflicts, "id").join(records, "left", ids)
     table = Table(postings.sparkSession, f"{output}/postings")
     return table.replace(pooled.fillna(1, ["n_versions"])).read()
 

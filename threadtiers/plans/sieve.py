@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from threadtiers.plans.lineage import spooled
 from threadtiers.plans.skew import Probe, lookup_join, shuffled_join
 
-# Up to this many keys, joining at once is cheaper than building a filter.
+# Up to this many keys, broadcasting them is cheaper than building a filter.
 _FEW_KEYS = 100_000
 # With three bits for each key, about one row in a hundred then passes without having a partner.
 _KEYS_PER_WORD = 4
@@ -30,7 +30,7 @@ class Sieve:
     def join(self, rows: DataFrame, how: str, probe: Probe | None = None) -> DataFrame:
         """What :func:`lookup_join` gives, without a shuffle of the rows that have no partner."""
         if self.size <= _FEW_KEYS:
-            return lookup_join(rows, self._lookup, self._key, how, probe)
+            return lookup_join(rows, F.broadcast(self._lookup), self._key, how, probe)
         joined = shuffled_join(self.candidates(rows), self._lookup, self._key, how, probe)
         if how in ("inner", "left_semi"):
             return joined

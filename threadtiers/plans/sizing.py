@@ -38,12 +38,15 @@ def large_groups(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return spooled(sightings.where(F.col("count") >= fraction * least).select(*key), "large-groups")
 
 
-def collapsed(frame: DataFrame, key: Sequence[str], tasks: int, *aggregates: Column) -> DataFrame:
+def collapsed(
+    frame: DataFrame, key: Sequence[str], tasks: int, *aggregates: Column, even: bool = False
+) -> DataFrame:
     """Aggregate by a ``key`` that few rows share, in so many ``tasks``.
 
     Rows are shuffled first: a partial aggregate would hold a whole input split and save little.
     Hot keys are salted and aggregated twice, so ``aggregates`` must apply to their own results.
-    Without any, the result is the distinct keys.
+    Without any, the result is the distinct keys. A frame known to be ``even`` is not searched for
+    hot keys, which saves a scan.
     """
 
     def by(rows: DataFrame, *names: str) -> DataFrame:
@@ -52,6 +55,6 @@ def collapsed(frame: DataFrame, key: Sequence[str], tasks: int, *aggregates: Col
             return dealt.select(*names).distinct()
         return dealt.groupBy(*names).agg(*aggregates)
 
-    if hot := hot_keys(frame, key):
+    if not even and (hot := hot_keys(frame, key)):
         frame = by(salted(frame, key, dealt=hot, copied={}), *key, SALT)
     return by(frame, *key)
